@@ -1,0 +1,66 @@
+"""Keyed changes to stored tables. Each is published in one step and can be repeated safely."""
+
+from collections.abc import Mapping, Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerloom.functions.periods import EPOCH
+from ledgerloom.storage.tables import Table
+
+
+def without_keys(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], null_safe: bool = True
+) -> DataFrame:
+    """The rows whose key does not occur in ``other``; with ``null_safe``, null matches null."""
+    equals = "<=>" if null_safe else "="
+    same_key = " AND ".join(f"own.`{key}` {equals} other.`{key}`" for key in keys)
+    return rows.alias("own").join(other.select(*keys).alias("other"), F.expr(same_key), "left_anti")
+
+
+def upsert(
+    table: Table,
+    rows: DataFrame,
+    *,
+    deleting: DataFrame | None = None,
+    null_safe: bool = True,
+    progress: Mapping[str, Any] | None = None,
+) -> None:
+    """Replace stored rows that have the key of a new row, insert the others and keep the rest.
+
+    An absent table is created. Stored rows with a key in ``deleting`` go in the same step.
+    ``rows`` must have one row per key, and the key must decide the partition; then only the
+    partitions of the given rows are read and rewritten. Without ``null_safe``, keys with a null
+    never match, as in SQL, and every run inserts them again.
+    """
+    staged = table.stage(rows)
+    if not table.exists():
+        table.publish(staged, progress=progress)
+        return
+    keys = table.spec.keys
+    touched, leaving = set(staged.folders), table.rows_of(staged).select(*keys)
+    if deleting is not None:
+        touched |= table.partitions_of(deleting)
+        leaving = leaving.unionByName(deleting.select(*keys))
+    kept = table.stage(without_keys(table.scan(touched), leaving, keys, null_safe))
+    table.publish(staged, kept, replacing=touched, progress=progress)
+
+
+def insert_new(table: Table, rows: DataFrame) -> None:
+    """Append the rows whose key is not stored yet. The key must decide the partition."""
+    if table.exists():
+        partitions = table.partitions_of(rows) if table.spec.partition_date else None
+        rows = without_keys(rows, table.scan(partitions), table.spec.keys)
+    table.append(rows)
+
+
+def from_high_water(rows: DataFrame, table: Table, column: str) -> DataFrame:
+    """The rows dated on or after the newest stored date, or all rows if the table is absent.
+
+    For a table without dates the mark is 1970-01-01. Undated rows never pass it.
+    """
+    if not table.exists():
+        return rows
+    (mark,) = table.read().select(F.unix_date(F.coalesce(F.max(column), F.lit(EPOCH)))).first()
+    return rows.where(F.col(column) >= F.date_from_unix_date(F.lit(mark)))
