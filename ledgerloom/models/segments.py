@@ -8,6 +8,7 @@ assigned without training again.
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +52,7 @@ def train(behaviour: DataFrame, segments: int = 6) -> DataFrame:
         return literal_rows(spark, [], _MODEL_COLUMNS)
 
     # Users share few distinct points, so those are clustered, each weighted by its users.
-    point = F.array(*[_standardised(name, *scaling[name]) for name in MEASURES])
+    point = array_to_vector(F.array(*[_standardised(name, *scaling[name]) for name in MEASURES]))
     points = materialize(behaviour.groupBy(*MEASURES).count().select(point.alias("features"), "count"))
     starts = [
         KMeans(k=segments, weightCol="count", seed=seed, maxIter=50, tol=1e-2)

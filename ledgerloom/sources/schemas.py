@@ -66,3 +66,12 @@ TRADE_LINES = RawTable("raw_trade_lines", {"line_id": NUMBER, "file_name": TEXT,
 TRANSFER_MESSAGES = RawTable(
     "raw_p2p_messages", {"message_id": NUMBER, "received_at": INSTANT, "payload": TEXT}
 )
+
+ALL_TABLES = (
+    *BASE_TABLES,
+    TRADE_BATCHES,
+    TRANSFER_BATCHES,
+    USER_EXTRACTS,
+    TRADE_LINES,
+    TRANSFER_MESSAGES,
+)
