@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerloom.compliance import patterns
 from ledgerloom.core.facts import dated, is_unfilled, successful
 from ledgerloom.operators.joins import join_lookup
-from ledgerloom.operators.running import running_aggregate
+from ledgerloom.operators.running import running_sum
 from ledgerloom.parallel import concurrently
 from ledgerloom.storage.scratch import materialize
 
@@ -36,14 +36,16 @@ CELLS_PER_DOUBLING = 8
 REASON_SHARE = 0.02
 SCORE_DIGITS = 6
 
+_OF_TRADES = ("user_id", "token_id", "status", "event_ts_utc", "price_usd", "trade_value_usd")
+_OF_TRANSFERS = ("transfer_id", "sender_id", "receiver_id", "token_id", "status", "event_ts_utc")
+
 
 def account_signals(latest_trades: DataFrame, latest_transfers: DataFrame) -> DataFrame:
     """One row per account that trades, sends or receives, with its activity and its signals."""
-    trade_columns = ("user_id", "token_id", "status", "event_ts_utc", "price_usd", "trade_value_usd")
     trading, sending = concurrently(
         latest_trades.sparkSession,
-        lambda: _trading(materialize(latest_trades.select(*trade_columns))),
-        lambda: _transferring(materialize(latest_transfers.select(*_TRANSFER_COLUMNS))),
+        lambda: _trading(materialize(latest_trades.select(*_OF_TRADES))),
+        lambda: _transferring(materialize(latest_transfers.select(*_OF_TRANSFERS))),
     )
     parts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [*trading, *sending])
     measures = [name for name in parts.columns if name != "user_id"]
@@ -77,18 +79,16 @@ def rank_accounts(signals: DataFrame) -> DataFrame:
     )
     # Each account counts from the next position on, so the running sum is of higher scores only.
     points = scored.selectExpr(
-        "0 AS everyone", "stack(2, position, 0, true, position + 1, 1, false) AS (position, value, wanted)"
+        "0 AS everyone",
+        "stack(2, position, 0, true, position + 1, 1, false) AS (position, value, wanted)",
     )
-    higher = running_aggregate(points, ["everyone"], F.sum, slot_width=10 ** (SCORE_DIGITS - 1))
+    higher = running_sum(points, ["everyone"], slot_width=10 ** (SCORE_DIGITS - 1))
     ranks = higher.select("position", (F.col("value") + 1).alias("review_rank"))
     return join_lookup(scored, ranks, ["position"]).select(
         "user_id", "review_rank", "score", "reasons", *signals.drop("user_id").columns
     )
 
 
-_TRANSFER_COLUMNS = ("transfer_id", "sender_id", "receiver_id", "token_id", "status", "event_ts_utc")
-
-
 def _trading(trades: DataFrame) -> list[DataFrame]:
     totals = trades.groupBy("user_id").agg(
         F.count("*").alias("trades"),

@@ -4,67 +4,80 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.compliance import accounts, network, patterns, thresholds
-from ledgerloom.core.ledger import LatestLedger, Ledger
+from ledgerloom.compliance import accounts, corridors, network, patterns, thresholds
+from ledgerloom.core.ledger import LatestLedger, Ledger, Source
 from ledgerloom.defaults import RUN_TIME
 
 _TRADE = ("trade_id", "user_id", "token_id", "event_ts_utc")
 _TRANSFER = ("transfer_id", "sender_id", "receiver_id", "token_id", "event_ts_utc")
 
 
-def high_value_trades(spark: SparkSession, source: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def high_value_trades(
+    spark: SparkSession, source: Source, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """List the trades whose value exceeds the 99.9th percentile of the last 30 days."""
-    large = thresholds.large_trades(Ledger(spark, source).trades, run_time)
+    large = thresholds.large_trades(Ledger.open(spark, source).trades, run_time)
     return large.select(*_TRADE, "trade_value_usd", "threshold_usd")
 
 
 def high_p2p_transfers(
-    spark: SparkSession, source: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """List the transfers whose amount exceeds their token's 99.9th percentile of the last 30 days."""
-    large = thresholds.large_transfers(Ledger(spark, source).transfers, run_time)
+    """List the transfers that exceed their token's 99.9th percentile of the last 30 days."""
+    large = thresholds.large_transfers(Ledger.open(spark, source).transfers, run_time)
     return large.select(*_TRANSFER, "amount", "threshold")
 
 
-def approx_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate percentiles of trade value per token and month, to set and review thresholds."""
-    return thresholds.value_quantiles(Ledger(spark, source).trades)
+    return thresholds.value_quantiles(Ledger.open(spark, source).trades)
 
 
 def off_market_trades(
-    spark: SparkSession, source: str, lower: float = 0.8, upper: float = 1.25
+    spark: SparkSession, source: Source, lower: float = 0.8, upper: float = 1.25
 ) -> DataFrame:
     """List filled trades priced far from their token's median price of the day."""
-    outliers = patterns.off_market_trades(Ledger(spark, source).trades, lower, upper)
+    outliers = patterns.off_market_trades(Ledger.open(spark, source).trades, lower, upper)
     return outliers.select(*_TRADE, "price_usd", "median_price_usd", "price_ratio")
 
 
-def transfer_bursts(spark: SparkSession, source: str, min_transfers: int = 10) -> DataFrame:
+def transfer_bursts(spark: SparkSession, source: Source, min_transfers: int = 10) -> DataFrame:
     """Find senders who make many transfers within 24 hours, a way to stay under size limits."""
-    return patterns.transfer_bursts(LatestLedger(spark, source).transfers, min_transfers)
+    return patterns.transfer_bursts(LatestLedger.open(spark, source).transfers, min_transfers)
 
 
-def round_trip_transfers(spark: SparkSession, source: str, hours: int = 24) -> DataFrame:
+def round_trip_transfers(spark: SparkSession, source: Source, hours: int = 24) -> DataFrame:
     """Find transfers that come back from their receiver within a day."""
-    return patterns.round_trips(LatestLedger(spark, source).transfers, hours)
+    return patterns.round_trips(LatestLedger.open(spark, source).transfers, hours)
+
+
+def reversed_trades(spark: SparkSession, source: Source, minutes: int = 10) -> DataFrame:
+    """Find filled trades that their user undoes within minutes, a sign of wash trading."""
+    return patterns.reversed_trades(LatestLedger.open(spark, source).trades, minutes)
+
+
+def transfer_corridors(spark: SparkSession, source: Source) -> DataFrame:
+    """Sum the dollar value of each month's transfers by the regions of sender and receiver."""
+    ledger = LatestLedger.open(spark, source)
+    return corridors.corridors(ledger.transfers, ledger.trades, ledger.users)
 
 
-def transfer_clusters(spark: SparkSession, source: str) -> DataFrame:
+def transfer_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Group the accounts that chains of successful transfers link together."""
-    return network.clusters(Ledger(spark, source).transfers)
+    return network.clusters(Ledger.open(spark, source).transfers)
 
 
-def transfer_influence_rank(spark: SparkSession, source: str) -> DataFrame:
+def transfer_influence_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Score accounts by their importance to the flow of funds."""
-    return network.influence(Ledger(spark, source).transfers)
+    return network.influence(Ledger.open(spark, source).transfers)
 
 
-def funds_trace(spark: SparkSession, source: str) -> DataFrame:
-    """Follow the largest transfers forward in time to every account that they could have reached."""
-    return network.trace_funds(Ledger(spark, source).transfers)
+def funds_trace(spark: SparkSession, source: Source) -> DataFrame:
+    """Follow the largest transfers forward in time to all accounts they could have reached."""
+    return network.trace_funds(Ledger.open(spark, source).transfers)
 
 
-def suspicious_account_scores(spark: SparkSession, source: str) -> DataFrame:
+def suspicious_account_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Rank accounts for review by how unusual their trading and transfers are, and say why."""
-    ledger = LatestLedger(spark, source)
+    ledger = LatestLedger.open(spark, source)
     return accounts.rank_accounts(accounts.account_signals(ledger.trades, ledger.transfers))

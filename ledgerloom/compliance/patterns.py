@@ -1,6 +1,6 @@
 """Patterns that point to bad data, inflated activity or the dodging of limits."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.core.facts import dated, filled, successful
@@ -8,7 +8,7 @@ from ledgerloom.functions.times import MICROS_PER_HOUR, utc_date
 from ledgerloom.market.prices import quotes
 from ledgerloom.operators.joins import join_lookup
 from ledgerloom.operators.quantiles import exact_quantiles
-from ledgerloom.operators.running import join_as_of, running_aggregate
+from ledgerloom.operators.running import join_as_of, running_sum
 from ledgerloom.storage.scratch import materialize
 
 DAY_MICROS = 24 * MICROS_PER_HOUR
@@ -59,7 +59,7 @@ def transfer_bursts(latest_transfers: DataFrame, min_transfers: int = 10) -> Dat
     )
     instant = F.timestamp_micros("position")
     return (
-        running_aggregate(changes, ["sender_id"], F.sum)
+        running_sum(changes, ["sender_id"])
         .where(F.col("value") >= min_transfers)
         .groupBy("sender_id", utc_date(instant).alias("date"))
         .agg(
@@ -75,21 +75,13 @@ def round_trips(latest_transfers: DataFrame, hours: int = 24) -> DataFrame:
     Each comes with its earliest such return; ties go to the smaller id.
     """
     route = ["sender_id", "receiver_id", "token_id"]
-    sent = materialize(
+    sent = (
         successful(latest_transfers)
         .where("sender_id != receiver_id AND token_id IS NOT NULL AND event_ts_utc IS NOT NULL")
         .select("transfer_id", *route, "event_ts_utc")
     )
-    # Most pairs only ever send a token one way. A hash is enough to set those aside: a collision
-    # merely lets a few more rows through to the exact match.
-    pair = F.expr("xxhash64(least(sender_id, receiver_id), greatest(sender_id, receiver_id), token_id)")
-    paired = sent.withColumn("pair", pair)
-    two_way = (
-        paired.groupBy("pair")
-        .agg(F.expr("any(sender_id < receiver_id) AND any(sender_id > receiver_id)").alias("both"))
-        .where(F.col("both"))
-    )
-    mutual = materialize(join_lookup(paired, two_way, ["pair"], "left_semi").drop("pair"))
+    pair = [F.least("sender_id", "receiver_id"), F.greatest("sender_id", "receiver_id"), "token_id"]
+    mutual = _going_both_ways(sent, pair, F.col("sender_id") < F.col("receiver_id"))
     returns = mutual.selectExpr(
         "receiver_id AS sender_id",
         "sender_id AS receiver_id",
@@ -103,6 +95,7 @@ def round_trips(latest_transfers: DataFrame, hours: int = 24) -> DataFrame:
         route,
         "event_ts_utc",
         "return_ts",
+        carry="return_transfer_id",
         forward=True,
         strict=True,
         within_micros=hours * MICROS_PER_HOUR,
@@ -111,6 +104,40 @@ def round_trips(latest_transfers: DataFrame, hours: int = 24) -> DataFrame:
     return matched.select(*sent.columns, "return_transfer_id", "return_ts")
 
 
+def reversed_trades(latest_trades: DataFrame, minutes: int = 10) -> DataFrame:
+    """Filled trades whose user fills the opposite side of the same token within the minutes.
+
+    Each comes with its earliest such reversal, which may be simultaneous; ties go to the smaller
+    id. Sizes and prices do not matter.
+    """
+    holding = ["user_id", "token_id"]
+    executed = (
+        filled(latest_trades)
+        .where("side IN ('BUY', 'SELL')")
+        .select("trade_id", *holding, "side", "event_ts_utc")
+        .dropna()
+    )
+    two_sided = _going_both_ways(executed, holding, F.col("side") == "BUY")
+    reversals = two_sided.selectExpr(
+        *holding,
+        "if(side = 'BUY', 'SELL', 'BUY') AS side",
+        "event_ts_utc AS reversal_ts",
+        "trade_id AS reversal_trade_id",
+    )
+    matched = join_as_of(
+        two_sided,
+        reversals,
+        [*holding, "side"],
+        "event_ts_utc",
+        "reversal_ts",
+        carry="reversal_trade_id",
+        forward=True,
+        within_micros=minutes * MICROS_PER_HOUR // 60,
+        how="inner",
+    )
+    return matched.select(*executed.columns, "reversal_trade_id", "reversal_ts")
+
+
 def receipts(transfers: DataFrame) -> DataFrame:
     """Who received which token when, through which successful transfer. Repeats stay."""
     received = successful(transfers).selectExpr(
@@ -143,3 +170,17 @@ def received_then_sold(received: DataFrame, sold: DataFrame) -> DataFrame:
         "event_ts_utc AS received_ts",
         "first_sold_ts",
     )
+
+
+def _going_both_ways(rows: DataFrame, group: list[Column | str], direction: Column) -> DataFrame:
+    """The rows of the groups in which both directions occur, which most groups lack.
+
+    A hash of the group is enough: a collision merely lets a few more rows through.
+    """
+    hashed = materialize(rows).withColumn("group", F.xxhash64(*group))
+    both_ways = (
+        hashed.groupBy("group")
+        .agg((F.bool_or(direction) & F.bool_or(~direction)).alias("is_mixed"))
+        .where("is_mixed")
+    )
+    return materialize(join_lookup(hashed, both_ways, ["group"], "left_semi").drop("group"))

@@ -1 +1 @@
-"""Staging views, the trade and transfer facts, and the activity and profile tables built on them."""
+"""Staging views, the two facts, and the activity and profile tables built on them."""

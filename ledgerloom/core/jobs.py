@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.core import activity, profiles, staging
 from ledgerloom.core.facts import stamped
-from ledgerloom.core.ledger import Ledger
+from ledgerloom.core.ledger import Ledger, Source
 from ledgerloom.core.loading import FactLoader
 from ledgerloom.core.products import TRADES, TRANSFERS, Product
 from ledgerloom.defaults import RUN_TIME
@@ -55,7 +55,7 @@ def fact_p2p(
 def fact_trades_merge(
     spark: SparkSession, source: str, target: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Bring the stored trade fact to the latest version of each trade, one daily batch at a time."""
+    """Bring the stored trade fact to the latest version of each trade, batch by batch."""
     return _merge_daily(spark, source, target, run_time, TRADES)
 
 
@@ -75,14 +75,22 @@ def latest_trade_versions(spark: SparkSession, source: str) -> DataFrame:
     return latest.select("trade_id", "version.*", "rows_seen").select(*raw.columns, "rows_seen")
 
 
-def first_activity(spark: SparkSession, source: str) -> DataFrame:
+def first_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Find each user's first trade and first transfer, and the cohort that they imply."""
-    return activity.first_activity(Ledger(spark, source).events)
+    return activity.first_activity(Ledger.open(spark, source).events)
 
 
-def activity_events(spark: SparkSession, source: str) -> DataFrame:
+def user_cohorts(spark: SparkSession, source: Source) -> DataFrame:
+    """List who is in each retention cohort: every active listed user, once per listed region."""
+    ledger = Ledger.open(spark, source)
+    firsts = activity.first_activity(activity.attributable(ledger.events))
+    members = activity.of_listed_users(firsts, ledger.users, "region")
+    return members.select("user_id", "region", "cohort_type", "cohort_date")
+
+
+def activity_events(spark: SparkSession, source: Source) -> DataFrame:
     """List trades and transfers as one table of events, tagged with product and token category."""
-    ledger = Ledger(spark, source)
+    ledger = Ledger.open(spark, source)
     return activity.with_token_category(ledger.events, ledger.tokens).select(
         "activity",
         "event_id",
@@ -110,7 +118,7 @@ def _merge_daily(
     raw = RawSource(spark, source)
     batches = raw.read(product.batches)
     loader = FactLoader(Warehouse(spark, target), product)
-    loader.load(raw.read(product.raw), run_time)
+    loader.load(raw, run_time)
     for batch in loader.pending_batches(batches):
         loader.merge_batches(batches, [batch])
     return loader.table.read()

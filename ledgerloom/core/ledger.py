@@ -5,12 +5,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.core.activity import all_events
-from ledgerloom.core.products import TRADES, TRANSFERS, Product
+from ledgerloom.core.loading import is_merged
+from ledgerloom.core.products import PRODUCTS, TRADES, TRANSFERS, Product
 from ledgerloom.core.staging import stage_tokens, stage_users
 from ledgerloom.sources.raw import RawSource
 from ledgerloom.sources.schemas import RAW_TOKENS, RAW_USERS
+from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.tables import Warehouse
 
+# What an analysis reads: the folder of raw tables, or a ledger such as that of a warehouse.
+type Source = str | Ledger
+
 
 class Ledger:
     """Lazy facts over the raw tables, with every version and copy of a record."""
@@ -20,10 +25,23 @@ class Ledger:
     def __init__(self, spark: SparkSession, source: str):
         self.raw = RawSource(spark, source)
 
+    @classmethod
+    def open(cls, spark: SparkSession, source: Source) -> "Ledger":
+        """A ledger of this kind over a folder, or the given ledger if it can stand in for one."""
+        if not isinstance(source, Ledger):
+            return cls(spark, source)
+        if cls.unique_ids and not source.unique_ids:
+            raise ValueError("This job needs facts with one row per id, as a refresh stores them")
+        return source
+
     def facts(self, product: Product) -> DataFrame:
         """The fact rows of one product."""
         return product.facts(self.raw.read(product.raw))
 
+    def rereadable(self, facts: DataFrame) -> DataFrame:
+        """Columns of the facts, in the form that is cheapest to read several times."""
+        return facts
+
     @cached_property
     def trades(self) -> DataFrame:
         """The trade fact."""
@@ -66,14 +84,22 @@ class LatestLedger(Ledger):
             versions = versions.unionByName(self.raw.read(product.batches).drop("batch_date"))
         return product.facts(product.latest(versions))
 
+    def rereadable(self, facts: DataFrame) -> DataFrame:
+        """The columns materialized, as every read would shuffle all versions again."""
+        return materialize(facts)
+
 
 class StoredLedger(Ledger):
-    """The facts as stored in a warehouse, which spares readers the cleaning and parsing."""
+    """The facts as stored in a warehouse, which spares readers the parsing and choosing."""
 
-    def __init__(self, warehouse: Warehouse, source: str, unique_ids: bool = False):
+    def __init__(self, warehouse: Warehouse, source: str):
         super().__init__(warehouse.spark, source)
         self.warehouse = warehouse
-        self.unique_ids = unique_ids
+
+    @property
+    def unique_ids(self) -> bool:
+        """Whether the stored facts were merged, rather than built with all versions and copies."""
+        return all(is_merged(self.warehouse.table(product.table)) for product in PRODUCTS)
 
     def facts(self, product: Product) -> DataFrame:
         """The stored fact rows of one product."""

@@ -1,9 +1,8 @@
 """Keeping a stored fact at the latest version of each record as deliveries come in."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,18 +10,26 @@ from pyspark.sql import functions as F
 from ledgerloom.core.facts import LOADED_AT, stamped
 from ledgerloom.core.products import Product
 from ledgerloom.functions.times import utc_midnight
-from ledgerloom.operators.joins import fits_broadcast, reusable, source_bytes
-from ledgerloom.storage.tables import Warehouse
+from ledgerloom.sources.raw import RawSource
+from ledgerloom.storage.merge import upsert
+from ledgerloom.storage.scratch import reusable
+from ledgerloom.storage.sizes import fits_broadcast
+from ledgerloom.storage.tables import Progress, Table, Warehouse
 
 _ONE_ROW_PER_ID = "one row per id"
 
 
+def is_merged(fact: Table) -> bool:
+    """Whether a stored fact has one row per id, unlike a full load with all versions and copies."""
+    return _ONE_ROW_PER_ID in fact.progress
+
+
 @dataclass(frozen=True, order=True)
 class Batch:
-    """The deliveries of one date. The fingerprint changes whenever their rows do."""
+    """The deliveries of one date. A batch that gains rows is merged again."""
 
     date: date
-    fingerprint: str
+    rows: int
 
     @property
     def name(self) -> str:
@@ -45,19 +52,22 @@ class FactLoader:
             name: f"_raw_{name}" for name in product.raw.columns if name not in product.unchanged
         }
 
-    def load(self, raw: DataFrame, run_time: datetime) -> None:
-        """Merge the product's raw table, unless it has not grown since it was last merged."""
-        name, size = self.product.raw.name, source_bytes(raw)
-        if size is None or self.table.progress.get(name) != size:
-            self.merge(stamped(raw, run_time), {name: size})
+    def load(self, source: RawSource, run_time: datetime) -> None:
+        """Merge the product's raw table, unless its size is the same as when it was last merged.
+
+        A fact that was built in full, with all versions and copies, is replaced.
+        """
+        raw = self.product.raw
+        versions, size = stamped(source.read(raw), run_time), source.size(raw)
+        if not is_merged(self.table):
+            self._create(versions, {raw.name: size})
+        elif self.table.progress.get(raw.name) != size:
+            self.merge(versions, {raw.name: size})
 
     def pending_batches(self, batches: DataFrame) -> list[Batch]:
         """The batches that the fact does not reflect yet, oldest first."""
-        checksum = F.sum(F.xxhash64(*self.product.raw.columns).cast("decimal(20)"))
-        fingerprint = F.concat_ws(":", F.count("*"), checksum)
-        found = [Batch(*row) for row in batches.groupBy("batch_date").agg(fingerprint).collect()]
-        merged = self.table.progress
-        return sorted(batch for batch in found if merged.get(batch.name) != batch.fingerprint)
+        found = [Batch(*row) for row in batches.groupBy("batch_date").count().collect()]
+        return sorted(batch for batch in found if self.table.progress.get(batch.name) != batch.rows)
 
     def merge_batches(self, batches: DataFrame, chosen: Sequence[Batch]) -> None:
         """Merge the chosen batches in one step, each loaded at UTC midnight of its date."""
@@ -65,32 +75,34 @@ class FactLoader:
             return
         rows = batches.where(F.col("batch_date").isin([batch.date for batch in chosen]))
         versions = rows.withColumn(LOADED_AT, utc_midnight("batch_date")).drop("batch_date")
-        self.merge(versions, {batch.name: batch.fingerprint for batch in chosen})
+        self.merge(versions, {batch.name: batch.rows for batch in chosen})
 
-    def merge(self, versions: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
+    def merge(self, versions: DataFrame, progress: Progress | None = None) -> None:
         """Merge raw rows that have a ``loaded_at_utc``: replace, insert, and keep the rest.
 
         A correction can move a record to another date, so the ids of all partitions are searched.
-        Only the partitions that hold a delivered id are rewritten; new records are just added.
+        If the delivered ids fit a broadcast, only the stored rows that they name are shuffled.
+        Otherwise the partitions that hold any of them are, once, together with the delivery.
         """
         table, key = self.table, self.product.id
-        progress = {**(progress or {}), _ONE_ROW_PER_ID: True}
         if not table.exists():
-            table.append(self._latest_facts(versions), progress)
+            self._create(versions, progress or {})
             return
-        if not table.progress.get(_ONE_ROW_PER_ID):
-            raise ValueError(f"{table.path} is a full load with repeated ids; it cannot be merged")
+        if not is_merged(table):
+            raise ValueError(f"{table.path} is a full load with repeated ids; refresh it first")
+
+        def winners(held: DataFrame) -> DataFrame:
+            return self._latest_facts(self._as_delivered(held).unionByName(versions))
 
         ids = reusable(versions.select(key).distinct())
-        few_ids = fits_broadcast(ids)
-        ids = F.broadcast(ids) if few_ids else ids
-        touched = table.partitions_of(table.scan().join(ids, key, "left_semi"))
-        held = table.scan(touched)
-        contested = held.join(ids, key, "left_semi") if few_ids else held
-        rows = self._latest_facts(self._as_delivered(contested).unionByName(versions))
-        if few_ids:
-            rows = rows.unionByName(held.join(ids, key, "left_anti"))
-        table.publish(table.stage(rows), replacing=touched, progress=progress)
+        contested = table.scan().join(ids, key, "left_semi")
+        if fits_broadcast(ids):
+            upsert(table, winners(contested), progress=progress)
+        else:
+            table.rewrite(table.partitions_of(contested), winners, progress=progress)
+
+    def _create(self, versions: DataFrame, progress: Progress) -> None:
+        self.table.overwrite(self._latest_facts(versions), {**progress, _ONE_ROW_PER_ID: True})
 
     def _latest_facts(self, versions: DataFrame) -> DataFrame:
         latest = self.product.latest(versions, F.asc(LOADED_AT))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,8 @@ class Product:
     @property
     def table(self) -> TableSpec:
         """The stored fact, partitioned by the UTC date of the event."""
-        return TableSpec(self.fact_name, (self.id,), lambda: utc_date("event_ts_utc"))
+        event_date = partial(utc_date, "event_ts_utc")
+        return TableSpec(self.fact_name, (self.id,), event_date, keys_move=True)
 
     @property
     def version_columns(self) -> list[str]:

@@ -34,17 +34,21 @@ def apply_extracts(history: Table, extracts: DataFrame, dates: Sequence[date]) -
     if applied and str(dates[0]) < applied[-1]:
         raise ValueError(f"The extract of {dates[0]} is older than that of {applied[-1]}")
 
-    spans = _listings(extracts, dates)
-    if applied:
-        still_open = history.scan([UNDATED]).select(
+    spans, progress = _listings(extracts, dates), {_APPLIED: [*applied, *map(str, dates)]}
+
+    def continued(open_versions: DataFrame) -> DataFrame:
+        so_far = open_versions.select(
             "user_id",
             F.struct(*_PROFILE).alias("profile"),
             "valid_from",
             F.lit(dates[0]).alias("valid_to"),
         )
-        spans = spans.unionByName(still_open)
-    progress = {_APPLIED: [*applied, *map(str, dates)]}
-    history.publish(history.stage(_join_spans(spans)), replacing=[UNDATED], progress=progress)
+        return _join_spans(spans.unionByName(so_far))
+
+    if applied:
+        history.rewrite([UNDATED], continued, progress=progress)
+    else:
+        history.overwrite(_join_spans(spans), progress)
 
 
 def _listings(extracts: DataFrame, dates: Sequence[date]) -> DataFrame:

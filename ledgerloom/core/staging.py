@@ -1,4 +1,4 @@
-"""Staging views: raw rows under the names that the facts read, with unparsed fields marked ``_raw``.
+"""Staging views: raw rows as the facts read them, with unparsed fields marked ``_raw``.
 
 Nothing is filtered or merged here, and columns beyond the raw table's own are passed on.
 """

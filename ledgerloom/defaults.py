@@ -1,7 +1,7 @@
 """Default run times of the jobs.
 
 Jobs never read the clock: the run time is an argument, so a run can be repeated with the same
-result. The command line passes the current time unless it is given another.
+result. The commands that maintain a warehouse pass the current time unless they are given another.
 """
 
 from datetime import UTC, datetime

@@ -101,7 +101,7 @@ def _monthly_moves(events: DataFrame) -> DataFrame:
     ``from_state`` is null in a user's first month. The same move may be on several rows.
     """
     in_order = Window.partitionBy("user_id").orderBy("start")
-    state = F.expr("CASE WHEN NOT sent THEN 'trade_only' WHEN traded THEN 'both' ELSE 'p2p_only' END")
+    state = F.expr("if(sent, if(traded, 'both', 'p2p_only'), 'trade_only')")
     follows = Period.MONTHLY.distance(F.lag("start").over(in_order), "start") == 1
     came_from = F.when(follows, F.lag("state").over(in_order)).when(~follows, INACTIVE)
     spells = (
@@ -118,7 +118,7 @@ def _monthly_moves(events: DataFrame) -> DataFrame:
         .withColumn("idle", F.explode(idle_months))
         .selectExpr(
             "add_months(start, idle) AS month",
-            f"CASE idle WHEN 0 THEN came_from WHEN 1 THEN state ELSE '{INACTIVE}' END AS from_state",
+            f"if(idle = 0, came_from, if(idle = 1, state, '{INACTIVE}')) AS from_state",
             f"if(idle = 0, state, '{INACTIVE}') AS to_state",
             "users",
         )

@@ -2,57 +2,71 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.core.ledger import Ledger
-from ledgerloom.engagement import activation, cohorts, growth, sketches
+from ledgerloom.core.ledger import LatestLedger, Ledger, Source
+from ledgerloom.engagement import activation, cohorts, growth, sketches, visits
 from ledgerloom.storage.tables import Warehouse
 
 
-def weekly_retention_rates(spark: SparkSession, source: str) -> DataFrame:
+def weekly_retention_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Compute the share of each weekly cohort that is active in every later week."""
-    ledger = Ledger(spark, source)
+    ledger = Ledger.open(spark, source)
     return cohorts.weekly_retention(ledger.events, ledger.users)
 
 
-def cohort_cumulative_value(spark: SparkSession, source: str) -> DataFrame:
+def cohort_cumulative_value(spark: SparkSession, source: Source) -> DataFrame:
     """Compute the cumulative traded value per user of each monthly cohort."""
-    ledger = Ledger(spark, source)
+    ledger = Ledger.open(spark, source)
     return cohorts.cumulative_value(ledger.events, ledger.users)
 
 
-def cross_adoption_curve(spark: SparkSession, source: str) -> DataFrame:
+def cross_adoption_curve(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the share of users who have taken up their second product by each day."""
-    ledger = Ledger(spark, source)
+    ledger = Ledger.open(spark, source)
     return cohorts.adoption_curve(ledger.events, ledger.users)
 
 
-def rolling_active_users(spark: SparkSession, source: str) -> DataFrame:
+def rolling_active_users(spark: SparkSession, source: Source) -> DataFrame:
     """Count exact daily, 7-day and 30-day active users of trading, transfers and either."""
-    return growth.rolling_active_users(Ledger(spark, source).events)
+    return growth.rolling_active_users(Ledger.open(spark, source).events)
 
 
-def monthly_growth_accounting(spark: SparkSession, source: str) -> DataFrame:
+def monthly_growth_accounting(spark: SparkSession, source: Source) -> DataFrame:
     """Explain each month's active users as new, retained and returning, and count the churned."""
-    return growth.growth_accounting(Ledger(spark, source).events)
+    return growth.growth_accounting(Ledger.open(spark, source).events)
 
 
-def product_mix_transitions(spark: SparkSession, source: str) -> DataFrame:
+def product_mix_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """Count monthly moves between trading only, transferring only, both and inactivity."""
-    return growth.product_mix_transitions(Ledger(spark, source).events)
+    return growth.product_mix_transitions(Ledger.open(spark, source).events)
 
 
-def signup_activation(spark: SparkSession, source: str) -> DataFrame:
+def signup_activation(spark: SparkSession, source: Source) -> DataFrame:
     """Show per signup month how many users ever become active, and how quickly."""
-    ledger = Ledger(spark, source)
+    ledger = Ledger.open(spark, source)
     return activation.signup_activation(ledger.users, ledger.events)
 
 
-def recipient_activation(spark: SparkSession, source: str) -> DataFrame:
+def recipient_activation(spark: SparkSession, source: Source) -> DataFrame:
     """Show whether people whose first contact is receiving a transfer go on to send or trade."""
-    ledger = Ledger(spark, source)
+    ledger = Ledger.open(spark, source)
     return activation.recipient_activation(ledger.transfers, ledger.events)
 
 
-def approx_active_users(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def activity_sessions(spark: SparkSession, source: Source, gap_minutes: int = 30) -> DataFrame:
+    """Group each user's trades and transfers into sessions, to show which are used together."""
+    return visits.sessions(LatestLedger.open(spark, source).events, gap_minutes)
+
+
+def dormant_reactivations(
+    spark: SparkSession, source: Source, min_idle_days: int = 60
+) -> DataFrame:
+    """List users who come back after a long silence: won back, or with a stolen account."""
+    return visits.reactivations(LatestLedger.open(spark, source).events, min_idle_days)
+
+
+def approx_active_users(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Store a sketch of each token's daily users, and estimate every longer period from those."""
-    daily = sketches.daily_sketches(Ledger(spark, source).events)
+    daily = sketches.daily_sketches(Ledger.open(spark, source).events)
     return sketches.active_users(Warehouse(spark, target).store(sketches.USER_SKETCHES, daily))

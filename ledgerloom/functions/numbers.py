@@ -5,8 +5,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ASCII digits with optional sign, point and exponent. Possessive, so long text cannot backtrack.
-DECIMAL_NUMBER = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
+# Text of only ASCII digits, signs, points, exponent marks and white space. Spelling the characters
+# out, without ranges, lets Java test each with a single lookup.
+_NUMBER_CHARACTERS = r"^[0123456789+\-.eE \t\n\x0b\f\r]*\z"
 
 
 def finite(number: Column) -> Column:
@@ -19,8 +20,11 @@ def finite(number: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """The text as a finite double, else null. A bare cast would also take '1.5d' or '0x1p3'."""
-    return finite(F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double")))
+    """Digits with optional sign, point and exponent as a finite double; anything else is null.
+
+    A bare cast would also take '1.5d', '0x1p3' or 'NaN'.
+    """
+    return finite(F.when(text.rlike(_NUMBER_CHARACTERS), text.try_cast("double")))
 
 
 def if_positive(number: Column) -> Column:

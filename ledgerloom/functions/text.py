@@ -11,11 +11,14 @@ WHITE_SPACE = (
 )
 
 
-def trimmed(text: Column | str) -> Column:
-    """The text without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def trimmed(column: str) -> Column:
+    """A column's text without Unicode white space at either end."""
+    text = F.col(column)
+    # Trimming by a list of characters is slow, and needless if both ends are visible ASCII.
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
-def clean_code(text: Column | str) -> Column:
-    """The text trimmed and upper-cased; null stays null and blank text becomes empty."""
-    return F.upper(trimmed(text))
+def clean_code(column: str) -> Column:
+    """A column's text trimmed and upper-cased; null stays null and blank text becomes empty."""
+    return F.upper(trimmed(column))

@@ -12,7 +12,7 @@ SECONDS_PER_DAY = 86_400
 MICROS_PER_HOUR = 3_600_000_000
 
 _DATE = r"^(?!0000)\d{4}-\d\d-\d\d"
-_DATE_AND_TIME = _DATE + r"[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+_INSTANT = _DATE + r"[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?\z"
 _EPOCH_WALL_CLOCK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -57,10 +57,9 @@ def parse_instant(text: Column) -> Column:
 
     Other text and impossible times give null.
     """
-    zoned = F.when(text.rlike(_DATE_AND_TIME + r"\z"), F.concat(text, F.lit("Z"))).when(
-        text.rlike(_DATE_AND_TIME + r"(?:Z|[+-]\d\d:\d\d)\z"), text
-    )
-    return zoned.try_cast("timestamp")
+    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(_INSTANT), zoned.try_cast("timestamp"))
 
 
 def parse_date(text: Column) -> Column:

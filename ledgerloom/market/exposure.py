@@ -1,11 +1,9 @@
-"""Who carries the volume and the holdings: by region, by token category and by user."""
+"""Where the volume comes from: by the region of the trader and the category of the token."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.core.activity import UNKNOWN
-from ledgerloom.core.facts import dated, filled, successful
-from ledgerloom.functions.numbers import sum_if
+from ledgerloom.core.activity import UNKNOWN, home_regions
 from ledgerloom.functions.periods import month_id
 from ledgerloom.market.volume import traded_volume
 from ledgerloom.operators.joins import join_lookup
@@ -21,13 +19,12 @@ def by_region_and_category(trades: DataFrame, users: DataFrame, tokens: DataFram
     A user or token listed with several values takes the smallest, so nothing is counted twice.
     """
     categories = tokens.groupBy("token_id").agg(F.min("category").alias("token_category"))
-    regions = users.groupBy("user_id").agg(F.min("region").alias("region"))
     categorised = join_lookup(trades, categories, ["token_id"], "left")
     month, region, category = F.col("month"), F.col("region"), F.col("token_category")
     subtotals = [[month, region, category], [month, region], [month, category], [month]]
     return (
         traded_volume(categorised, "month", "user_id", "token_category")
-        .join(regions, "user_id", "left")
+        .join(home_regions(users), "user_id", "left")
         .fillna(UNKNOWN, ["region", "token_category"])
         .groupingSets(subtotals, month, region, category)
         .agg(
@@ -84,33 +81,3 @@ def by_historical_region(trades: DataFrame, extracts: DataFrame) -> DataFrame:
         )
         .select(month_id("month"), "region", "volume_usd", "trade_rows", "traders")
     )
-
-
-def positions(latest_trades: DataFrame, latest_transfers: DataFrame) -> DataFrame:
-    """Running inflow, outflow and net holding per user and token, on each date with a movement.
-
-    Filled trades and successful transfers move tokens. Opening balances are not known, so a net
-    position may be negative.
-    """
-    traded = dated(filled(latest_trades)).where("side IN ('BUY', 'SELL')")
-    movements = traded.selectExpr(
-        "user_id", "side = 'BUY' AS incoming", "token_id", "date", "quantity AS size"
-    ).unionByName(
-        dated(successful(latest_transfers)).selectExpr(
-            "stack(2, sender_id, false, receiver_id, true) AS (user_id, incoming)",
-            "token_id",
-            "date",
-            "amount AS size",
-        )
-    )
-    so_far = Window.partitionBy("user_id", "token_id").orderBy("date")
-    return (
-        movements.where("user_id IS NOT NULL AND token_id IS NOT NULL AND size > 0")
-        .groupBy("user_id", "token_id", "date")
-        .agg(
-            sum_if(F.col("incoming"), "size").alias("total_in"),
-            sum_if(~F.col("incoming"), "size").alias("total_out"),
-        )
-        .withColumns({name: F.sum(name).over(so_far) for name in ("total_in", "total_out")})
-        .withColumn("net_position", F.col("total_in") - F.col("total_out"))
-    )

@@ -2,62 +2,68 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.core.ledger import LatestLedger, Ledger
-from ledgerloom.market import exposure, prices, tokens, traders
+from ledgerloom.core.ledger import LatestLedger, Ledger, Source
+from ledgerloom.market import exposure, holdings, prices, tokens, traders
 from ledgerloom.sources.schemas import USER_EXTRACTS
 
 
-def concentration_index(spark: SparkSession, source: str) -> DataFrame:
+def concentration_index(spark: SparkSession, source: Source) -> DataFrame:
     """Give each day, week and month its Herfindahl index and the shares of its largest tokens."""
-    return tokens.concentration_index(Ledger(spark, source).trades)
+    return tokens.concentration_index(Ledger.open(spark, source).trades)
 
 
-def rolling_token_share(spark: SparkSession, source: str, days: int = 30) -> DataFrame:
+def rolling_token_share(spark: SparkSession, source: Source, days: int = 30) -> DataFrame:
     """Compute each token's share of the market over a moving window, for every day."""
-    return tokens.rolling_share(Ledger(spark, source).trades, days)
+    return tokens.rolling_share(Ledger.open(spark, source).trades, days)
 
 
-def top_traders_per_token(spark: SparkSession, source: str, count: int = 10) -> DataFrame:
+def top_traders_per_token(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
     """List the users with the most volume in each token and month."""
-    return traders.top_traders(Ledger(spark, source).trades, count)
+    return traders.top_traders(Ledger.open(spark, source).trades, count)
 
 
-def trader_volume_curve(spark: SparkSession, source: str) -> DataFrame:
+def trader_volume_curve(spark: SparkSession, source: Source) -> DataFrame:
     """Show how much of each month's volume comes from its top 1%, 2% and so on of traders."""
-    return traders.volume_curve(Ledger(spark, source).trades)
+    return traders.volume_curve(Ledger.open(spark, source).trades)
 
 
-def user_portfolio_concentration(spark: SparkSession, source: str) -> DataFrame:
+def user_portfolio_concentration(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how concentrated each user's own trading is, and name their dominant token."""
-    return traders.portfolio_concentration(Ledger(spark, source).trades)
+    return traders.portfolio_concentration(Ledger.open(spark, source).trades)
 
 
-def exposure_by_region_and_category(spark: SparkSession, source: str) -> DataFrame:
+def exposure_by_region_and_category(spark: SparkSession, source: Source) -> DataFrame:
     """Break monthly volume and traders down by region and token category, with subtotals."""
-    ledger = Ledger(spark, source)
+    ledger = Ledger.open(spark, source)
     return exposure.by_region_and_category(ledger.trades, ledger.users, ledger.tokens)
 
 
-def volume_by_historical_region(spark: SparkSession, source: str) -> DataFrame:
+def volume_by_historical_region(spark: SparkSession, source: Source) -> DataFrame:
     """Break monthly trading down by the region that users had when they traded."""
-    ledger = Ledger(spark, source)
+    ledger = Ledger.open(spark, source)
     return exposure.by_historical_region(ledger.trades, ledger.raw.read(USER_EXTRACTS))
 
 
-def user_token_positions(spark: SparkSession, source: str) -> DataFrame:
+def user_token_positions(spark: SparkSession, source: Source) -> DataFrame:
     """Follow each user's holding of each token through filled trades and successful transfers."""
-    ledger = LatestLedger(spark, source)
-    return exposure.positions(ledger.trades, ledger.transfers)
+    ledger = LatestLedger.open(spark, source)
+    return holdings.positions(ledger.trades, ledger.transfers)
 
 
-def token_daily_prices(spark: SparkSession, source: str) -> DataFrame:
+def token_holder_concentration(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure how much of each token its largest holders have, who could move its price."""
+    ledger = LatestLedger.open(spark, source)
+    return holdings.holder_concentration(ledger.trades, ledger.transfers)
+
+
+def token_daily_prices(spark: SparkSession, source: Source) -> DataFrame:
     """Compute each token's daily open, high, low, close and volume-weighted price."""
-    return prices.daily_prices(LatestLedger(spark, source).trades)
+    return prices.daily_prices(LatestLedger.open(spark, source).trades)
 
 
-def p2p_usd_value(spark: SparkSession, source: str) -> DataFrame:
+def p2p_usd_value(spark: SparkSession, source: Source) -> DataFrame:
     """Value each transfer in dollars at its token's last traded price."""
-    ledger = Ledger(spark, source)
+    ledger = Ledger.open(spark, source)
     return prices.valued_transfers(ledger.transfers, ledger.trades).select(
         "transfer_id",
         "sender_id",

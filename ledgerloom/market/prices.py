@@ -40,5 +40,7 @@ def valued_transfers(transfers: DataFrame, trades: DataFrame) -> DataFrame:
     The highest of simultaneous quotes counts. A transfer with no earlier quote gets nulls.
     """
     prices = quotes(trades).selectExpr("token_id", "event_ts_utc AS price_ts", "price_usd")
-    priced = join_as_of(transfers, prices, ["token_id"], "event_ts_utc", "price_ts")
+    priced = join_as_of(
+        transfers, prices, ["token_id"], "event_ts_utc", "price_ts", carry="price_usd"
+    )
     return priced.withColumn("value_usd", F.col("amount") * F.col("price_usd"))

@@ -12,7 +12,7 @@ from ledgerloom.functions.periods import Period
 
 
 def traded_volume(trades: DataFrame, *keys: str) -> DataFrame:
-    """``volume_usd`` and ``trade_rows`` per value of the keys, which may be ``date`` or ``month``."""
+    """``volume_usd`` and ``trade_rows`` by the keys, which may include ``date`` and ``month``."""
     value = if_positive(F.col("trade_value_usd"))
     # Dropping valueless groups rather than valueless rows lets Spark parse each number only once.
     return (

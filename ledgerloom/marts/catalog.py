@@ -1,10 +1,10 @@
 """The definition of each stored mart: its table, the facts it reads and how it is refreshed."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
+from enum import StrEnum
 from threading import Lock
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,21 @@ from ledgerloom.core.ledger import Ledger
 from ledgerloom.core.products import PRODUCTS, TRADES, Product
 from ledgerloom.functions.periods import CALENDAR_PERIODS, Period
 from ledgerloom.marts import concentration, funnel, quality_report, retention, summaries
-from ledgerloom.operators.merge import from_high_water, upsert
+from ledgerloom.parallel import concurrently
+from ledgerloom.storage.merge import high_water_mark, upsert
 from ledgerloom.storage.scratch import materialize
-from ledgerloom.storage.tables import TableSpec, Warehouse
+from ledgerloom.storage.tables import Progress, TableSpec, Warehouse
+
+
+class RefreshMode(StrEnum):
+    """How a refresh treats the rows that a mart already has."""
+
+    # Merge, but leave cohorts and snapshots before the newest stored one as they are.
+    HIGH_WATER = "high-water"
+    # Merge all dates. As in any merge, rows that the facts no longer yield stay.
+    ALL_DATES = "all-dates"
+    # Replace all rows, so that the mart says exactly what the facts do.
+    REBUILD = "rebuild"
 
 
 class Run:
@@ -31,11 +43,14 @@ class Run:
 
 @dataclass(frozen=True)
 class Mart:
-    """A stored mart. With a ``high_water`` column, a refresh leaves older dates as they are."""
+    """A stored mart, whose rows ``compute`` works out from a :class:`Run`.
+
+    With a ``high_water`` column, ``compute`` also takes the date from which rows are wanted.
+    """
 
     table: TableSpec
     reads: tuple[Product, ...]
-    compute: Callable[[Run], DataFrame]
+    compute: Callable[..., DataFrame]
     high_water: str | None = None
 
     def build(self, warehouse: Warehouse, run: Run) -> DataFrame:
@@ -43,14 +58,21 @@ class Mart:
         return warehouse.store(self.table, self.compute(run))
 
     def refresh(
-        self, warehouse: Warehouse, run: Run, progress: Mapping[str, Any] | None = None
-    ) -> DataFrame:
-        """Merge the rows of this run into the stored mart; rows that it no longer yields stay."""
-        table, rows = warehouse.table(self.table), self.compute(run)
-        if self.high_water:
-            rows = from_high_water(rows, table, self.high_water)
-        upsert(table, rows, progress=progress)
-        return table.read()
+        self,
+        warehouse: Warehouse,
+        run: Run,
+        mode: RefreshMode = RefreshMode.HIGH_WATER,
+        progress: Progress | None = None,
+    ) -> None:
+        """Bring the rows of this run into the stored mart, or create it."""
+        table = warehouse.table(self.table)
+        if mode == RefreshMode.REBUILD or not table.exists():
+            table.overwrite(self.compute(run), progress)
+        elif mode == RefreshMode.HIGH_WATER and self.high_water:
+            since = high_water_mark(table, self.high_water)
+            upsert(table, self.compute(run, since), progress=progress)
+        else:
+            upsert(table, self.compute(run), progress=progress)
 
 
 def _once(compute: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
@@ -83,18 +105,25 @@ def _token_concentration(period: Period) -> Mart:
     return Mart(TableSpec(f"token_concentration_{period}", keys), (TRADES,), compute)
 
 
-def _retention(run: Run) -> DataFrame:
-    rows = retention.user_retention(run.ledger.events, run.ledger.users, run.ledger.tokens)
+def _retention(run: Run, since: date | None = None) -> DataFrame:
+    rows = retention.user_retention(run.ledger.events, run.ledger.users, run.ledger.tokens, since)
     return stamped(rows, run.time, "loaded_at")
 
 
-def _funnel(run: Run) -> DataFrame:
-    return stamped(funnel.funnel_by_first_transfer(run.ledger.events, run.ledger.users), run.time)
+def _funnel(run: Run, since: date | None = None) -> DataFrame:
+    rows = funnel.funnel_by_first_transfer(run.ledger.events, run.ledger.users, since=since)
+    return stamped(rows, run.time)
 
 
-def _quality(run: Run) -> DataFrame:
-    facts = run.ledger
-    rows = quality_report.quality_report(facts.trades, facts.transfers, run.time, facts.unique_ids)
+def _quality(run: Run, since: date | None = None) -> DataFrame:
+    ledger = run.ledger
+    ids = [] if ledger.unique_ids else ["trade_id"]
+    trades = ledger.trades.select(*ids, "status", "event_ts_utc", "trade_value_usd")
+    transfers = ledger.transfers.select("token_id", "event_ts_utc", "amount")
+    facts = concurrently(
+        trades.sparkSession, lambda: ledger.rereadable(trades), lambda: ledger.rereadable(transfers)
+    )
+    rows = quality_report.quality_report(*facts, run.time, ledger.unique_ids, since)
     return stamped(rows, run.time, "loaded_at")
 
 

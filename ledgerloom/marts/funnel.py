@@ -3,10 +3,19 @@
 A window runs from UTC midnight of the cohort date to exactly so many days later, ends included.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.core.activity import attributable, cohort_activity, first_activity, of_listed_users
+from ledgerloom.core.activity import (
+    attributable,
+    cohort_activity,
+    first_activity,
+    from_cohort,
+    lumped_before,
+    of_listed_users,
+)
 from ledgerloom.functions.numbers import sum_if
 from ledgerloom.functions.times import utc_date, utc_midnight
 
@@ -14,16 +23,23 @@ FUNNEL_KEYS = ("cohort_date", "cohort_type", "region")
 
 
 def funnel_by_first_transfer(
-    events: DataFrame, users: DataFrame, p2p_days: int = 7, trade_days: int = 30
+    events: DataFrame,
+    users: DataFrame,
+    p2p_days: int = 7,
+    trade_days: int = 30,
+    since: date | None = None,
 ) -> DataFrame:
     """The funnel mart, in which a user's cohort date is that of their first transfer.
 
     Only users without a transfer are dated by their first trade, so the days to a trade can be
     negative. ``cohort_size`` counts users; the other measures count a user once per profile row.
+    With ``since``, only the cohorts from that date on are worked out.
     """
-    days = cohort_activity(events.where("user_id IS NOT NULL"), ["event_date"]).withColumn(
+    events = lumped_before(events.where("user_id IS NOT NULL"), since, "event_date")
+    days = cohort_activity(events, ["event_date"]).withColumn(
         "cohort_date", utc_date(F.coalesce("first_p2p_ts", "first_trade_ts"))
     )
+    days = from_cohort(days, since)
     # Windows begin at midnight, so a date has an event inside one exactly if its first event is.
     members = days.groupBy("user_id", "cohort_date", "cohort_type", "first_trade_ts").agg(
         F.bool_or(_in_window("p2p_ts", p2p_days)).alias("sent"),

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.core.facts import filled, stamped
-from ledgerloom.core.ledger import LatestLedger, Ledger
+from ledgerloom.core.ledger import LatestLedger, Ledger, Source
 from ledgerloom.defaults import RUN_TIME
 from ledgerloom.functions.periods import Period
 from ledgerloom.functions.times import local_date
@@ -15,110 +15,113 @@ from ledgerloom.storage.tables import Warehouse
 
 
 def user_trx_summary_daily(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
     """Store trade count, value and successes per user and UTC day."""
     return _store_summary(spark, source, target, Period.DAILY)
 
 
 def user_trx_summary_weekly(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
     """Store trade count, value and successes per user and ISO week."""
     return _store_summary(spark, source, target, Period.WEEKLY)
 
 
 def user_trx_summary_monthly(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
     """Store trade count, value and successes per user and month."""
     return _store_summary(spark, source, target, Period.MONTHLY)
 
 
 def user_trx_summary_lifetime(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
     """Store trade count, value and successes per user over all time."""
     return _store_summary(spark, source, target, Period.LIFETIME)
 
 
 def token_concentration_daily(
-    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, target: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Store each token's volume and share of the market per UTC day."""
     return _store_concentration(spark, source, target, run_time, Period.DAILY)
 
 
 def token_concentration_weekly(
-    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, target: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Store each token's volume and share of the market per ISO week."""
     return _store_concentration(spark, source, target, run_time, Period.WEEKLY)
 
 
 def token_concentration_monthly(
-    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, target: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Store each token's volume and share of the market per month."""
     return _store_concentration(spark, source, target, run_time, Period.MONTHLY)
 
 
 def user_retention(
-    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, target: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Store active users by cohort, region, token category and days since the cohort date."""
-    return catalog.RETENTION.build(Warehouse(spark, target), Run(Ledger(spark, source), run_time))
+    run = Run(Ledger.open(spark, source), run_time)
+    return catalog.RETENTION.build(Warehouse(spark, target), run)
 
 
 def cross_product_funnel(
-    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, target: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Store how many users of each cohort sent a transfer within 7 days and traded within 30."""
-    return catalog.FUNNEL.build(Warehouse(spark, target), Run(Ledger(spark, source), run_time))
+    run = Run(Ledger.open(spark, source), run_time)
+    return catalog.FUNNEL.build(Warehouse(spark, target), run)
 
 
 def data_quality_check(
-    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, target: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Store daily counts of duplicate and unfilled trades, and counts of unusually large rows."""
-    return catalog.QUALITY.build(Warehouse(spark, target), Run(Ledger(spark, source), run_time))
+    run = Run(Ledger.open(spark, source), run_time)
+    return catalog.QUALITY.build(Warehouse(spark, target), run)
 
 
-def funnel_first_activity(spark: SparkSession, source: str) -> DataFrame:
+def funnel_first_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Compute the funnel with cohorts dated by earliest activity, so it agrees with retention."""
-    ledger = Ledger(spark, source)
+    ledger = Ledger.open(spark, source)
     return funnel.funnel_by_first_activity(ledger.events, ledger.users)
 
 
-def filled_trade_summary(spark: SparkSession, source: str) -> DataFrame:
+def filled_trade_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise users over all four periods, counting each trade once and FILLED as success."""
-    return summaries.filled_summary(LatestLedger(spark, source).trades)
+    return summaries.filled_summary(LatestLedger.open(spark, source).trades)
 
 
-def filled_token_concentration(spark: SparkSession, source: str) -> DataFrame:
+def filled_token_concentration(spark: SparkSession, source: Source) -> DataFrame:
     """Compute daily volume and market share from only the trades whose latest version is filled."""
-    executed = filled(LatestLedger(spark, source).trades)
+    executed = filled(LatestLedger.open(spark, source).trades)
     shares = concentration.token_concentration(executed, Period.DAILY)
     return shares.withColumnRenamed("total_volume_usd", "filled_volume_usd")
 
 
-def jakarta_day_concentration(spark: SparkSession, source: str) -> DataFrame:
+def jakarta_day_concentration(spark: SparkSession, source: Source) -> DataFrame:
     """Compute volume and market share by the exchange's local day instead of the UTC day."""
     day = local_date("event_ts_utc").alias("local_date")
-    volumes = concentration.token_volumes(Ledger(spark, source).trades, day)
+    volumes = concentration.token_volumes(Ledger.open(spark, source).trades, day)
     return concentration.with_market_share(volumes, "local_date")
 
 
 def _store_summary(
-    spark: SparkSession, source: str, target: str | None, period: Period
+    spark: SparkSession, source: Source, target: str | None, period: Period
 ) -> DataFrame:
-    rows = summaries.user_summary(Ledger(spark, source).trades, period)
+    rows = summaries.user_summary(Ledger.open(spark, source).trades, period)
     return Warehouse(spark, target).store(catalog.USER_SUMMARIES[period].table, rows)
 
 
 def _store_concentration(
-    spark: SparkSession, source: str, target: str | None, run_time: datetime, period: Period
+    spark: SparkSession, source: Source, target: str | None, run_time: datetime, period: Period
 ) -> DataFrame:
-    rows = concentration.token_concentration(Ledger(spark, source).trades, period)
+    rows = concentration.token_concentration(Ledger.open(spark, source).trades, period)
     table = catalog.TOKEN_CONCENTRATIONS[period].table
     return Warehouse(spark, target).store(table, stamped(rows, run_time))

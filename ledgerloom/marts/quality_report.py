@@ -1,6 +1,6 @@
 """The quality report: duplicate and unfilled trades per day, and counts of unusually large rows."""
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +13,17 @@ from ledgerloom.parallel import concurrently
 
 
 def quality_report(
-    trades: DataFrame, transfers: DataFrame, run_time: datetime, unique_ids: bool = False
+    trades: DataFrame,
+    transfers: DataFrame,
+    run_time: datetime,
+    unique_ids: bool = False,
+    since: date | None = None,
 ) -> DataFrame:
     """All four checks, as (``snapshot_date``, ``check_name``, ``cnt``).
 
     The daily checks have no rows for clean days. The two counts of large rows are dated by the run
-    and are there even when they are zero. ``unique_ids`` skips the search for duplicates.
+    and are there even when they are zero. ``unique_ids`` skips the search for duplicates, and
+    ``since`` keeps only the rows from that date on. The facts are read several times.
     """
     high_trades, high_transfers = concurrently(
         trades.sparkSession,
@@ -32,7 +37,8 @@ def quality_report(
     ]
     if not unique_ids:
         checks.append(duplicate_trades(trades))
-    return reduce(DataFrame.unionByName, checks)
+    report = reduce(DataFrame.unionByName, checks)
+    return report if since is None else report.where(F.col("snapshot_date") >= since)
 
 
 def duplicate_trades(trades: DataFrame) -> DataFrame:

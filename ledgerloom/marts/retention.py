@@ -1,11 +1,15 @@
 """Cohort retention: how many users of each cohort are active so many days after they began."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.core.activity import (
     attributable,
     cohort_activity,
+    from_cohort,
+    lumped_before,
     of_listed_users,
     with_token_category,
 )
@@ -14,16 +18,21 @@ RETENTION_KEYS = ("cohort_date", "cohort_type", "region", "token_category", "per
 ACTIVE_USERS = "users_active_in_period"
 
 
-def user_retention(events: DataFrame, users: DataFrame, tokens: DataFrame) -> DataFrame:
+def user_retention(
+    events: DataFrame, users: DataFrame, tokens: DataFrame, since: date | None = None
+) -> DataFrame:
     """Distinct active users per cohort date and type, region, token category and day offset.
 
-    Only users with a profile count, in each region that they are listed with.
+    Only users with a profile count, in each region that they are listed with. With ``since``, only
+    the cohorts from that date on are worked out.
     """
-    categorised = with_token_category(attributable(events), tokens)
+    listings = tokens.select("token_id", "category").distinct()
+    categorised = with_token_category(attributable(events), listings)
     # One row per user, date and category makes the final count of users a plain count of rows.
-    active = cohort_activity(categorised, ["event_date", "token_category"])
+    by = ["event_date", "token_category"]
+    active = cohort_activity(lumped_before(categorised, since, *by), by)
     return (
-        of_listed_users(active, users, "region")
+        of_listed_users(from_cohort(active, since), users, "region")
         .withColumn("period_offset", F.date_diff("event_date", "cohort_date"))
         .groupBy(*RETENTION_KEYS)
         .agg(F.count("*").alias(ACTIVE_USERS))

@@ -73,9 +73,13 @@ def filled_summary(latest_trades: DataFrame) -> DataFrame:
     }
     return (
         dated(latest_trades)
-        .select("user_id", each_period(F.col("date")), "status", "trade_value_usd")
-        .groupBy("user_id", "period_type", "period_start")
+        .groupBy("user_id", "date")
         .agg(*[measure.alias(name) for name, measure in measures.items()])
+        # A user has few dates, and bringing them together first spares shuffling them four times.
+        .repartition("user_id")
+        .select("user_id", each_period(F.col("date")), *measures)
+        .groupBy("user_id", "period_type", "period_start")
+        .agg(*[F.sum(name).alias(name) for name in measures])
         .select(
             "user_id",
             "period_type",

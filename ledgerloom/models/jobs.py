@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.core.ledger import Ledger
+from ledgerloom.core.ledger import Ledger, Source
 from ledgerloom.defaults import RUN_TIME
 from ledgerloom.models import segments
 from ledgerloom.models.features import HORIZON_DAYS
@@ -16,24 +16,25 @@ CUTOFF = RUN_TIME.date() - timedelta(days=HORIZON_DAYS)
 
 
 def churn_scores(
-    spark: SparkSession, source: str, target: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession, source: Source, target: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Predict which recently active users will neither trade nor transfer in the next 30 days."""
-    return train_and_score(CHURN, Warehouse(spark, target), Ledger(spark, source).events, cutoff)
+    events = Ledger.open(spark, source).events
+    return train_and_score(CHURN, Warehouse(spark, target), events, cutoff)
 
 
 def trade_adoption_scores(
-    spark: SparkSession, source: str, target: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession, source: Source, target: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Predict which transfer-only users will make their first trade in the next 30 days."""
-    events = Ledger(spark, source).events
+    events = Ledger.open(spark, source).events
     return train_and_score(TRADE_ADOPTION, Warehouse(spark, target), events, cutoff)
 
 
 def user_segments(
-    spark: SparkSession, source: str, target: str | None = None, count: int = 6
+    spark: SparkSession, source: Source, target: str | None = None, count: int = 6
 ) -> DataFrame:
     """Divide users into segments by how much, how regularly and how recently they act."""
-    behaviour = segments.user_behaviour(Ledger(spark, source).events)
+    behaviour = segments.user_behaviour(Ledger.open(spark, source).events)
     model = Warehouse(spark, target).store(segments.SEGMENT_MODEL, segments.train(behaviour, count))
     return segments.assign(behaviour, model)

@@ -99,8 +99,10 @@ def train(question: Propensity, days: DataFrame, cutoff: date) -> DataFrame:
     if counts["yes"] and counts["no"]:
         penalty = PENALTY_EXAMPLES / (counts["yes"] + counts["no"])
         regression = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-4)
-        model = regression.fit(VectorAssembler(inputCols=inputs, outputCol="features").transform(examples))
-        weights = [(INTERCEPT, model.intercept), *zip(question.features, model.coefficients.tolist())]
+        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+        model = regression.fit(assembler.transform(examples))
+        slopes = zip(question.features, model.coefficients.tolist(), strict=True)
+        weights = [(INTERCEPT, model.intercept), *slopes]
     else:
         weights = [(INTERCEPT, math.log((counts["yes"] + 1) / (counts["no"] + 1)))]
     return literal_rows(days.sparkSession, weights, "feature string, coefficient double")

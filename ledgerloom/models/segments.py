@@ -16,7 +16,7 @@ from ledgerloom.core.activity import attributable, is_trade
 from ledgerloom.operators.calendars import with_last
 from ledgerloom.operators.literals import literal_rows
 from ledgerloom.parallel import concurrently
-from ledgerloom.storage.scratch import materialize
+from ledgerloom.storage.scratch import materialize_with
 from ledgerloom.storage.tables import TableSpec
 
 MEASURES = ("trades", "transfers", "active_days", "idle_days")
@@ -28,7 +28,7 @@ _MODEL_COLUMNS = "segment int, measure string, mean double, deviation double, ce
 
 
 def user_behaviour(events: DataFrame) -> DataFrame:
-    """Per user: distinct trades, transfers and active dates, and days idle at the end of the data."""
+    """Per user: distinct trades, transfers and active dates, and idle days as the data ends."""
     users = (
         attributable(events)
         .groupBy("user_id")
@@ -53,14 +53,8 @@ def train(behaviour: DataFrame, segments: int = 6) -> DataFrame:
 
     # Users share few distinct points, so those are clustered, each weighted by its users.
     point = array_to_vector(F.array(*[_standardised(name, *scaling[name]) for name in MEASURES]))
-    points = materialize(behaviour.groupBy(*MEASURES).count().select(point.alias("features"), "count"))
-    starts = [
-        KMeans(k=segments, weightCol="count", seed=seed, maxIter=50, tol=1e-2)
-        for seed in range(STARTS)
-    ]
-    fitted = concurrently(spark, *[partial(start.fit, points) for start in starts])
-    best = min(fitted, key=lambda model: model.summary.trainingCost)
-    centres = sorted(centre.tolist() for centre in best.clusterCenters())
+    points = behaviour.groupBy(*MEASURES).count().select(point.alias("features"), "count")
+    centres = sorted(_centres(points, segments))
     rows = [
         (segment, name, *scaling[name], coordinate)
         for segment, centre in enumerate(centres)
@@ -84,5 +78,16 @@ def assign(behaviour: DataFrame, model: DataFrame) -> DataFrame:
     return behaviour.withColumns(point).withColumn("segment", nearest).drop(*point)
 
 
+def _centres(points: DataFrame, count: int) -> list[list[float]]:
+    points, measured = materialize_with(points, points=F.count("*"))
+    if measured["points"] <= count:
+        return [row.features.toArray().tolist() for row in points.collect()]
+    k_means = partial(KMeans, k=count, weightCol="count", maxIter=50, tol=1e-2)
+    starts = [partial(k_means(seed=seed).fit, points) for seed in range(STARTS)]
+    fitted = concurrently(points.sparkSession, *starts)
+    best = min(fitted, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
 def _standardised(measure: str, mean: float, deviation: float) -> Column:
     return (F.log1p(measure) - mean) / deviation if deviation else F.lit(0.0)

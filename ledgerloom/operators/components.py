@@ -1,9 +1,10 @@
 """Connected components by repeated contraction.
 
-In each pass every node joins the neighbour, or itself, that has the lowest hash, and the graph
-shrinks to the links between the resulting groups. Fresh hashes remove a constant share of the nodes
-per pass whatever the graph's shape, so a chain of n links takes about log n passes, not n.
-(Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.)
+In each pass every node asks its neighbour with the lowest hash for the lowest node that this one
+knows, and joins that. The graph then shrinks to the links between the resulting groups. Fresh
+hashes remove a constant share of the nodes per pass whatever the graph's shape, so a chain of n
+links takes about log n passes, not n, and all the spokes of a hub merge at once.
+(After Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.)
 """
 
 from pyspark.sql import DataFrame
@@ -16,8 +17,8 @@ from ledgerloom.storage.scratch import materialize, materialize_with
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, the least node in it, and the ``component_size``.
 
-    ``edges`` has non-null ``source`` and ``target``. Direction and repeats do not matter, and a node
-    that is only linked to itself is a component of one.
+    ``edges`` has non-null ``source`` and ``target``. Direction and repeats do not matter, and a
+    node that is only linked to itself is a component of one.
     """
     links, remaining = _store_links(edges)
     nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
@@ -42,19 +43,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _store_links(edges: DataFrame) -> tuple[DataFrame, int]:
     """The distinct undirected links, and how many of them join two different nodes."""
-    links = edges.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-    stored, measured = materialize_with(links.distinct(), open=F.expr("count_if(source != target)"))
+    ends = ("source", "target")
+    links = edges.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
+    stored, measured = materialize_with(links, open=F.expr("count_if(source != target)"))
     return stored, measured["open"]
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with a ``leader`` in its component: its choice's choice of neighbour."""
-    neighbours = links.selectExpr("stack(2, source, target, target, source) AS (node, other)")
-    own, other = (F.struct(F.xxhash64(F.lit(seed), n), F.col(n).alias("id")) for n in ("node", "other"))
+    """Each ``node`` with a ``leader``, which is at most two links away from it."""
+    own, other = (
+        F.struct(F.xxhash64(F.lit(seed), name).alias("hash"), F.col(name).alias("id"))
+        for name in ("node", "other")
+    )
     choices = materialize(
-        neighbours.groupBy("node").agg(F.least(own, F.min(other))["id"].alias("leader"))
+        links.where("source != target")
+        .selectExpr("stack(2, source, target, target, source) AS (node, other)")
+        .groupBy("node")
+        .agg(F.min(other)["id"].alias("leader"), F.least(own, F.min(other))["id"].alias("lowest"))
     )
-    return materialize(_follow(choices, "leader", choices))
+    answers = choices.select("node", F.col("lowest").alias("leader"))
+    return materialize(_follow(choices.drop("lowest"), "leader", answers))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """Joining many rows, of which one key may hold a large share, to a table with few rows per key."""
 
-import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.storage.scratch import materialize, materialize_with
+from ledgerloom.storage.scratch import materialize_with, reusable
+from ledgerloom.storage.sizes import fits_broadcast
 
 ROWS_PER_SALT = 200_000
 MAX_SALTS = 4_096
@@ -15,32 +15,6 @@ MAX_SALTED_KEYS = 10_000
 _SALT, _SALTS = "_salt", "_salts"
 
 
-def source_bytes(rows: DataFrame) -> int | None:
-    """The total size of the files behind the rows, from Spark's listing; None if it has none."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    total = sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
-    return total if total < sys.maxsize else None
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether all the input of the rows lies within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    This bounds rows that are filtered or aggregated from their input, as lookups are.
-    """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = source_bytes(rows)
-    return size is not None and size <= limit
-
-
-def reusable(rows: DataFrame) -> DataFrame:
-    """The rows in a form that is cheap to read repeatedly and whose size is known.
-
-    They are written to scratch space, unless their input is so small that repeating the work
-    costs less.
-    """
-    return rows if fits_broadcast(rows) else materialize(rows)
-
-
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

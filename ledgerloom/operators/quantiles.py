@@ -34,21 +34,21 @@ def exact_quantiles(
     values = values.withColumn("cell", _logarithmic_cell(F.col("value")))
 
     histogram = values.groupBy("group", "cell").agg(*_cell_summary()).where("cell_rows > 0")
-    ranges = (
+    ranges = _holding_ranks(
         _accumulate(histogram.withColumns({"rows_below": F.lit(0), "sum_below": F.lit(0.0)}))
         .withColumn("group_rows", F.sum("cell_rows").over(Window.partitionBy("group")))
-        .select("*", _wanted_ranks(quantiles))
-        .where(_holds_rank())
+        .withColumn("ranks", _wanted_ranks(quantiles))
     )
     while True:
         crowded = (F.col("cell_rows") > MAX_ROWS_TO_SORT) & (F.col("low") < F.col("high"))
         ranges, measured = materialize_with(ranges, crowded=F.count_if(crowded))
         if not measured["crowded"]:
             break
-        fraction = F.try_divide(F.col("value") - F.col("low"), F.col("high") - F.col("low"))
+        fraction = F.expr("try_divide(value - low, high - low)")
         ranges = _narrow(values, ranges, F.floor(fraction * CELLS_PER_RANGE))
 
-    return _narrow(values, ranges, F.col("value")).select(
+    found = _narrow(values, ranges, F.col("value")).select("*", F.inline("ranks"))
+    return found.select(
         *[F.col("group")[key].alias(key) for key in keys],
         "quantile",
         "group_rows",
@@ -81,7 +81,7 @@ def _cell_summary() -> list[Column]:
 
 
 def _wanted_ranks(quantiles: Sequence[float]) -> Column:
-    """One row per quantile with its rank, in whole numbers: in doubles, 7% of 100 exceeds 7."""
+    """Each quantile with its rank, worked out in whole numbers: in doubles, 7% of 100 exceeds 7."""
     ranks = []
     for quantile in quantiles:
         if not 0 < quantile <= 1:
@@ -89,11 +89,13 @@ def _wanted_ranks(quantiles: Sequence[float]) -> Column:
         top, bottom = Fraction(str(quantile)).limit_denominator(10**6).as_integer_ratio()
         rank = f"greatest(1, (group_rows * {top} + {bottom - 1}) DIV {bottom})"
         ranks.append(f"struct({float(quantile)}D AS quantile, {rank} AS rank)")
-    return F.inline(F.expr(f"array({', '.join(ranks)})"))
+    return F.expr(f"array({', '.join(ranks)})")
 
 
-def _holds_rank() -> Column:
-    return F.expr("rank > rows_below AND rank <= rows_below + cell_rows")
+def _holding_ranks(cells: DataFrame) -> DataFrame:
+    """The cells that hold any of their ``ranks``, each with only those."""
+    inside = F.expr("filter(ranks, it -> it.rank - rows_below BETWEEN 1 AND cell_rows)")
+    return cells.withColumn("ranks", inside).where("size(ranks) > 0")
 
 
 def _accumulate(cells: DataFrame, *within: str) -> DataFrame:
@@ -112,8 +114,8 @@ def _accumulate(cells: DataFrame, *within: str) -> DataFrame:
 
 
 def _narrow(values: DataFrame, ranges: DataFrame, part: Column) -> DataFrame:
-    """Cut each range into parts and keep the part that holds the wanted rank."""
-    wanted = ["group", "cell", "quantile", "group_rows", "rank", "rows_below", "sum_below"]
+    """Cut each range into parts and keep those that hold a wanted rank."""
+    wanted = ["group", "cell", "group_rows", "ranks", "rows_below", "sum_below"]
     inside = join_lookup(values, ranges, ["group", "cell"]).where("value BETWEEN low AND high")
     parts = inside.groupBy(*wanted, part.alias("part")).agg(*_cell_summary()).drop("part")
-    return _accumulate(parts, "quantile").where(_holds_rank())
+    return _holding_ranks(_accumulate(parts, "rows_below"))

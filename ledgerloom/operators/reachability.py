@@ -15,8 +15,8 @@ PASSES_BEFORE_SHORTCUTS = 12
 def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each ``node`` that can be reached from the seeds, with its earliest ``arrival``.
 
-    ``edges`` has ``source``, ``target`` and the instant ``at``, and is read once per pass. ``seeds``
-    has ``node`` and ``arrival``. An edge can be taken strictly after arriving at its source.
+    ``edges`` has ``source``, ``target`` and the instant ``at``, and is read once per pass.
+    ``seeds`` has ``node`` and ``arrival``. An edge can be taken strictly after reaching its source.
 
     Each pass follows the edges of only the nodes whose arrival has just improved. If that goes on
     for long, the network has long chains; shortcuts of doubling length are then added, so that a

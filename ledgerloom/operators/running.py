@@ -1,8 +1,8 @@
 """Running aggregates and as-of joins that split each key's timeline over many tasks."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import MICROS_PER_HOUR
@@ -14,46 +14,55 @@ SLOT_MICROS = MICROS_PER_HOUR // 4
 def running_aggregate(
     points: DataFrame,
     keys: Sequence[str],
-    combine: Callable[[str], Column],
+    aggregates: Mapping[str, Column],
+    *,
+    among_equals: Mapping[str, Column] | None = None,
     slot_width: int = SLOT_MICROS,
 ) -> DataFrame:
-    """For each wanted position of a key, combine the key's values up to and including it.
+    """For each wanted position of a key, aggregate the key's points up to and including it.
 
-    ``points`` has the keys, a whole-number ``position``, a ``value`` and a boolean ``wanted``.
-    ``combine`` is an aggregate that can be applied to its own results, such as sum, min or max.
-    The result has the keys, ``position`` and the combined ``value``.
+    ``points`` has the keys, a whole-number ``position``, a boolean ``wanted`` and the columns that
+    ``aggregates`` names. Each aggregate must be applicable to its own results, as sum and max are;
+    ``among_equals`` overrides it for points at the same position. The result has the keys,
+    ``position`` and the aggregates.
 
     A window over a whole key would put a hot key in one task. Instead, equal positions are merged
     and the rest cut into slots of ``slot_width`` positions. One window runs over the totals of a
     key's slots, and another inside each slot, starting from the total of the slots before it.
     """
-    merged = [combine("value").alias("value"), F.max("wanted").alias("wanted")]
-    slotted = (
-        points.groupBy(*keys, "position")
-        .agg(*merged)
-        .withColumn("slot", F.call_function("div", F.col("position"), F.lit(slot_width)))
-    )
-    before = Window.partitionBy(*keys).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+
+    def merged(rows: DataFrame, by: str, overrides: Mapping[str, Column]) -> DataFrame:
+        # In this order both windows see the same merged points, so Spark computes them only once.
+        columns = {"wanted": F.max("wanted"), **aggregates, **overrides}
+        return rows.groupBy(*keys, by).agg(*[value.alias(name) for name, value in columns.items()])
+
+    def running(order: WindowSpec, last_row: int) -> dict[str, Column]:
+        frame = order.rowsBetween(Window.unboundedPreceding, last_row)
+        return {name: value.over(frame) for name, value in aggregates.items()}
+
+    slot = F.expr(f"position DIV {slot_width}")
+    slotted = merged(points, "position", among_equals or {}).withColumn("slot", slot)
     openings = (
-        slotted.groupBy(*keys, "slot")
-        .agg(*merged)
-        .withColumn("value", combine("value").over(before))
-        .where("wanted AND value IS NOT NULL")
-        .drop("wanted")
-    )
-    inside = (
-        Window.partitionBy(*keys, "slot")
-        .orderBy(F.asc_nulls_first("position"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        merged(slotted, "slot", {})
+        .withColumns(running(Window.partitionBy(*keys).orderBy("slot"), -1))
+        .where("wanted")
+        .dropna(how="all", subset=list(aggregates))
     )
+    # An opening has no position, so it comes first in its slot.
+    inside = Window.partitionBy(*keys, "slot").orderBy(F.asc_nulls_first("position"))
     return (
-        slotted.unionByName(openings, allowMissingColumns=True)
-        .withColumn("value", combine("value").over(inside))
+        slotted.unionByName(openings.drop("wanted"), allowMissingColumns=True)
+        .withColumns(running(inside, Window.currentRow))
         .where("wanted")
-        .select(*keys, "position", "value")
+        .select(*keys, "position", *aggregates)
     )
 
 
+def running_sum(points: DataFrame, keys: Sequence[str], slot_width: int = SLOT_MICROS) -> DataFrame:
+    """The :func:`running_aggregate` that sums a column named ``value``."""
+    return running_aggregate(points, keys, {"value": F.sum("value")}, slot_width=slot_width)
+
+
 def join_as_of(
     rows: DataFrame,
     candidates: DataFrame,
@@ -61,33 +70,43 @@ def join_as_of(
     row_time: str,
     candidate_time: str,
     *,
+    carry: str | None = None,
     forward: bool = False,
     strict: bool = False,
     within_micros: int | None = None,
     how: str = "left",
 ) -> DataFrame:
-    """Give each row the columns of the latest candidate of its key at or before its time.
+    """Give each row the time and ``carry`` column of its key's latest candidate up to its time.
 
-    With ``forward`` it is the earliest candidate at or after that time, ``strict`` rules out the
-    same instant, and ``within_micros`` is the greatest distance allowed. Simultaneous candidates
-    are decided by their other columns, in order: the greatest wins looking back, the least looking
-    forward. Null keys and times match nothing. No pairs of rows and candidates are ever formed.
+    With ``forward`` it is the earliest candidate from that time on, ``strict`` rules out the same
+    instant, and ``within_micros`` is the greatest distance allowed. Of simultaneous candidates the
+    greatest ``carry`` wins looking back, the least looking forward. Null keys and times match
+    nothing. No pairs of rows and candidates are ever formed.
     """
-    direction = -1 if forward else 1
-    others = [name for name in candidates.columns if name not in (*keys, candidate_time)]
+    direction, carried = -1 if forward else 1, [carry] if carry else []
+    found = F.unix_micros(candidate_time) * direction
     offers = candidates.dropna(subset=[*keys, candidate_time]).select(
         *keys,
-        (F.unix_micros(candidate_time) * direction + int(strict)).alias("position"),
-        F.struct(candidate_time, *others).alias("value"),
+        (found + int(strict)).alias("position"),
         F.lit(False).alias("wanted"),
+        found.alias("found"),
+        *carried,
     )
     requests = rows.dropna(subset=[*keys, row_time]).select(
         *keys, (F.unix_micros(row_time) * direction).alias("position"), F.lit(True).alias("wanted")
     )
-    points = offers.unionByName(requests, allowMissingColumns=True)
-    nearest = running_aggregate(points, keys, F.min if forward else F.max)
-    distance = F.col("position") - F.unix_micros(F.col("value")[candidate_time]) * direction
-    matches = nearest.where(
-        distance.isNotNull() if within_micros is None else distance <= within_micros
-    ).select(*keys, F.timestamp_micros(F.col("position") * direction).alias(row_time), "value.*")
+    nearest = running_aggregate(
+        offers.unionByName(requests, allowMissingColumns=True),
+        keys,
+        {"found": F.max("found"), **{name: F.max_by(name, "found") for name in carried}},
+        among_equals={name: F.min(name) if forward else F.max(name) for name in carried},
+    )
+    distance = F.col("position") - F.col("found")
+    near_enough = distance.isNotNull() if within_micros is None else distance <= within_micros
+    matches = nearest.where(near_enough).select(
+        *keys,
+        F.timestamp_micros(F.col("position") * direction).alias(row_time),
+        F.timestamp_micros(F.col("found") * direction).alias(candidate_time),
+        *carried,
+    )
     return join_lookup(rows, matches, [*keys, row_time], how)

@@ -21,14 +21,12 @@ from ledgerloom.operators.literals import literal_rows
 from ledgerloom.parallel import concurrently
 from ledgerloom.plans.build import build, row_counts
 from ledgerloom.plans.layers import LAYERS
+from ledgerloom.plans.reconcile import VALUE_MARTS, reconcile
 from ledgerloom.plans.refresh import refresh, restate_retention
 from ledgerloom.storage.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
-type RunTimes = tuple[datetime, datetime]
-RUN_TIMES = (RUN_TIME, REFRESH_TIME)
-
 
 def build_warehouse(
     spark: SparkSession, source: str, target: str | None = None, run_time: datetime = RUN_TIME
@@ -42,17 +40,21 @@ def build_warehouse(
 
 
 def refresh_warehouse(
-    spark: SparkSession, source: str, target: str | None = None, times: RunTimes = RUN_TIMES
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    load_time: datetime = RUN_TIME,
+    run_time: datetime = REFRESH_TIME,
 ) -> DataFrame:
     """Load and then refresh all facts and marts, and report their rows before and after.
 
     The refresh stops once the facts are stored and is then started again, as after an outage.
     """
-    warehouse, (first, second) = Warehouse(spark, target), times
-    refresh(warehouse, source, first, with_batches=False)
+    warehouse = Warehouse(spark, target)
+    refresh(warehouse, source, load_time, with_batches=False)
     before = row_counts(warehouse)
-    refresh(warehouse, source, second, marts=())
-    refresh(warehouse, source, second)
+    refresh(warehouse, source, run_time, marts=())
+    refresh(warehouse, source, run_time)
     rows = [(name, before[name], after) for name, after in row_counts(warehouse).items()]
     return literal_rows(spark, rows, "table_name string, rows_before bigint, rows_after bigint")
 
@@ -61,16 +63,21 @@ def user_trx_summary_refresh(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Load and then refresh the four user summaries, and return them together."""
-    marts = catalog.USER_SUMMARIES.values()
-    return reduce(DataFrame.unionByName, _load_and_refresh(spark, source, target, RUN_TIMES, marts))
+    runs = _runs(spark, source, RUN_TIME, REFRESH_TIME)
+    tables = _merge_runs(Warehouse(spark, target), runs, *catalog.USER_SUMMARIES.values())
+    return reduce(DataFrame.unionByName, tables)
 
 
 def token_concentration_refresh(
-    spark: SparkSession, source: str, target: str | None = None, times: RunTimes = RUN_TIMES
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    load_time: datetime = RUN_TIME,
+    run_time: datetime = REFRESH_TIME,
 ) -> DataFrame:
     """Load and then refresh the three concentration marts, and return them together."""
-    marts = catalog.TOKEN_CONCENTRATIONS
-    tables = _load_and_refresh(spark, source, target, times, marts.values())
+    marts, runs = catalog.TOKEN_CONCENTRATIONS, _runs(spark, source, load_time, run_time)
+    tables = _merge_runs(Warehouse(spark, target), runs, *marts.values())
     labelled = [
         rows.select(
             F.lit(period.value).alias("period_type"),
@@ -83,51 +90,89 @@ def token_concentration_refresh(
 
 
 def user_retention_high_water(
-    spark: SparkSession, source: str, target: str | None = None, times: RunTimes = RUN_TIMES
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    load_time: datetime = RUN_TIME,
+    run_time: datetime = REFRESH_TIME,
 ) -> DataFrame:
     """Load the retention mart, then refresh only cohorts from its newest cohort date on."""
-    return _load_and_refresh(spark, source, target, times, [catalog.RETENTION])[0]
+    runs = _runs(spark, source, load_time, run_time)
+    return _merge_runs(Warehouse(spark, target), runs, catalog.RETENTION)[0]
 
 
 def cross_product_funnel_high_water(
-    spark: SparkSession, source: str, target: str | None = None, times: RunTimes = RUN_TIMES
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    load_time: datetime = RUN_TIME,
+    run_time: datetime = REFRESH_TIME,
 ) -> DataFrame:
     """Load the funnel mart, then refresh only cohorts from its newest cohort date on."""
-    return _load_and_refresh(spark, source, target, times, [catalog.FUNNEL])[0]
+    runs = _runs(spark, source, load_time, run_time)
+    return _merge_runs(Warehouse(spark, target), runs, catalog.FUNNEL)[0]
 
 
 def data_quality_high_water(
-    spark: SparkSession, source: str, target: str | None = None, times: RunTimes = RUN_TIMES
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    load_time: datetime = RUN_TIME,
+    run_time: datetime = REFRESH_TIME,
 ) -> DataFrame:
     """Load the quality report, then extend it from its newest snapshot date on."""
-    return _load_and_refresh(spark, source, target, times, [catalog.QUALITY])[0]
+    runs = _runs(spark, source, load_time, run_time)
+    return _merge_runs(Warehouse(spark, target), runs, catalog.QUALITY)[0]
 
 
 def user_retention_restated(
-    spark: SparkSession, source: str, target: str | None = None, times: RunTimes = RUN_TIMES
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    load_time: datetime = RUN_TIME,
+    run_time: datetime = REFRESH_TIME,
 ) -> DataFrame:
     """Restate all retention cohorts after the batches, and report the cells that changed.
 
     If the mart is not stored yet, it is first loaded without the batches.
     """
-    warehouse, (first, second) = Warehouse(spark, target), _runs(spark, source, times)
+    warehouse = Warehouse(spark, target)
+    first, second = _runs(spark, source, load_time, run_time)
     if not warehouse.table(catalog.RETENTION.table).exists():
         catalog.RETENTION.build(warehouse, first)
     return restate_retention(warehouse, second)
 
 
-def _runs(spark: SparkSession, source: str, times: RunTimes) -> tuple[Run, Run]:
-    first, second = times
+def mart_reconciliation(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    load_time: datetime = RUN_TIME,
+    run_time: datetime = REFRESH_TIME,
+) -> DataFrame:
+    """Check, period by period, that the stored marts add up to the stored trade fact.
+
+    If they are not stored yet, they are first loaded and refreshed.
+    """
+    warehouse = Warehouse(spark, target)
+    marts = tuple(mart for mart, *_ in VALUE_MARTS)
+    if not all(warehouse.table(mart.table).exists() for mart in marts):
+        refresh(warehouse, source, load_time, with_batches=False, marts=marts)
+        refresh(warehouse, source, run_time, marts=marts)
+    return reconcile(warehouse)
+
+
+def _runs(
+    spark: SparkSession, source: str, load_time: datetime, run_time: datetime
+) -> tuple[Run, Run]:
     return (
-        Run(LatestLedger(spark, source), first),
-        Run(LatestLedger(spark, source, with_batches=True), second),
+        Run(LatestLedger(spark, source), load_time),
+        Run(LatestLedger(spark, source, with_batches=True), run_time),
     )
 
 
-def _load_and_refresh(
-    spark: SparkSession, source: str, target: str | None, times: RunTimes, marts: Iterable[Mart]
-) -> list[DataFrame]:
-    warehouse, marts = Warehouse(spark, target), list(marts)
-    for run in _runs(spark, source, times):
-        tables = concurrently(spark, *[partial(mart.refresh, warehouse, run) for mart in marts])
-    return tables
+def _merge_runs(warehouse: Warehouse, runs: Iterable[Run], *marts: Mart) -> list[DataFrame]:
+    """Merge one run after the other into the marts, and return the marts as they end up."""
+    for run in runs:
+        concurrently(warehouse.spark, *[partial(mart.refresh, warehouse, run) for mart in marts])
+    return [warehouse.read(mart.table.name) for mart in marts]

@@ -16,10 +16,11 @@ LAYERS = {
 
 
 class WarehouseError(RuntimeError):
-    """Some tables ``failed``, and those that depend on them were ``skipped``. The rest are stored."""
+    """Some tables ``failed`` and those that depend on them were ``skipped``; the rest stand."""
 
     def __init__(self, failed: dict[str, Exception], skipped: list[str]):
-        super().__init__(f"Failed: {', '.join(failed)}. Skipped: {', '.join(skipped) or 'none'}.")
+        causes = [f"{name} failed: {error}" for name, error in failed.items()]
+        super().__init__("\n".join([*causes, f"Skipped: {', '.join(skipped) or 'none'}"]))
         self.failed = failed
         self.skipped = skipped
 

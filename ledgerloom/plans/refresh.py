@@ -9,10 +9,10 @@ from ledgerloom.core.facts import stamped
 from ledgerloom.core.ledger import StoredLedger
 from ledgerloom.core.loading import FactLoader
 from ledgerloom.core.products import Product
-from ledgerloom.marts.catalog import MARTS, RETENTION, Mart, Run
+from ledgerloom.marts.catalog import MARTS, RETENTION, Mart, RefreshMode, Run
 from ledgerloom.marts.retention import ACTIVE_USERS, RETENTION_KEYS, retention_changes
-from ledgerloom.operators.merge import upsert
 from ledgerloom.plans.layers import write_layers
+from ledgerloom.storage.merge import upsert
 from ledgerloom.storage.scratch import materialize_with
 from ledgerloom.storage.tables import Warehouse
 
@@ -23,6 +23,7 @@ def refresh(
     run_time: datetime,
     *,
     with_batches: bool = True,
+    mode: RefreshMode = RefreshMode.HIGH_WATER,
     marts: tuple[Mart, ...] = MARTS,
 ) -> None:
     """Merge new deliveries into the facts and then refresh the marts; create what is absent.
@@ -31,21 +32,21 @@ def refresh(
     deliveries, a mart the run time and the versions of its facts. After a stop, the same call
     therefore does only the unfinished tables.
     """
-    ledger = StoredLedger(warehouse, source, unique_ids=True)
+    ledger = StoredLedger(warehouse, source)
     run = Run(ledger, run_time)
 
     def merge_fact(product: Product) -> None:
         loader = FactLoader(warehouse, product)
-        loader.load(ledger.raw.read(product.raw), run_time)
+        loader.load(ledger.raw, run_time)
         if with_batches:
             batches = ledger.raw.read(product.batches)
             loader.merge_batches(batches, loader.pending_batches(batches))
 
     def merge_mart(mart: Mart) -> None:
         inputs = {fact.fact_name: warehouse.table(fact.table).version for fact in mart.reads}
-        inputs["run_time"] = run_time.isoformat()
+        inputs |= {"run_time": run_time.isoformat(), "mode": mode}
         if warehouse.table(mart.table).progress != inputs:
-            mart.refresh(warehouse, run, inputs)
+            mart.refresh(warehouse, run, mode, inputs)
 
     write_layers(warehouse.spark, merge_fact, merge_mart, marts)
 

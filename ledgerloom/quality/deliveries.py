@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from ledgerloom.core.products import Product
 from ledgerloom.functions.numbers import sum_if
 from ledgerloom.functions.times import utc_date
-from ledgerloom.operators.joins import fits_broadcast, reusable
+from ledgerloom.storage.scratch import reusable
+from ledgerloom.storage.sizes import fits_broadcast
 
 
 def batch_audit(
     product: Product, raw: DataFrame, batches: DataFrame, late_after_days: int = 1
 ) -> DataFrame:
-    """Per batch: the ids that it inserts, updates or fails to change, and how many inserts are late.
+    """Per batch: the ids that it inserts, updates or leaves alone, and the inserts that are late.
 
     All batches are judged in one pass, by comparing each id's best version in a batch with its best
     version in the raw table and the batches before.

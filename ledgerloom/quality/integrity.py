@@ -71,7 +71,7 @@ def orphan_references(
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Exact null, distinct and repeat counts for every column of the tables, in one scan of each."""
+    """Exact null, distinct and repeat counts for every column, in one scan of each table."""
     cells = reduce(DataFrame.unionByName, [_cells(name, rows) for name, rows in tables.items()])
     has_value = F.isnotnull("text") | F.isnotnull("micros")
     return (

@@ -5,11 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.core.ledger import LatestLedger, Ledger
+from ledgerloom.core.ledger import LatestLedger, Ledger, Source
 from ledgerloom.core.products import PRODUCTS
 from ledgerloom.operators.literals import literal_rows
-from ledgerloom.quality import deliveries, integrity, settlement, validation
-from ledgerloom.quality.schema_tests import run_schema_tests
+from ledgerloom.quality import deliveries, drift, integrity, settlement, validation
+from ledgerloom.quality.schema_tests import failing_values, run_schema_tests
 from ledgerloom.sources.raw import RawSource
 from ledgerloom.sources.schemas import BASE_TABLES, RAW_TRADES
 from ledgerloom.storage.tables import Warehouse
@@ -17,28 +17,28 @@ from ledgerloom.storage.tables import Warehouse
 log = logging.getLogger(__name__)
 
 
-class SchemaTestError(RuntimeError):
-    """At least one schema test failed in a strict run."""
-
-
-def schema_tests(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
+def schema_tests(spark: SparkSession, source: Source) -> DataFrame:
     """Run the five declared tests on trades and report how many rows fail each.
 
-    The overall outcome is logged; with ``strict``, a failure is raised once all tests have run.
+    The overall outcome is logged. ``run_schema_tests`` returns it, and the ``test`` command turns
+    it into an exit code.
     """
-    outcome = run_schema_tests(Ledger(spark, source))
-    if strict and not outcome.passed:
-        raise SchemaTestError(str(outcome))
+    outcome = run_schema_tests(Ledger.open(spark, source))
     log.log(logging.INFO if outcome.passed else logging.WARNING, "%s", outcome)
     report = literal_rows(spark, outcome.failures.items(), "test_name string, failures bigint")
     return report.withColumn("passed", F.col("failures") == 0)
 
 
+def schema_test_failures(spark: SparkSession, source: Source) -> DataFrame:
+    """List the values that fail each declared test, for the owners of the data to correct."""
+    return failing_values(Ledger.open(spark, source))
+
+
 def trade_row_validation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store raw trades as clean and quarantined rows; return the latter with all their reasons."""
-    ledger = Ledger(spark, source)
+    ledger, warehouse = Ledger(spark, source), Warehouse(spark, target)
     raw_trades = ledger.raw.read(RAW_TRADES)
-    return validation.split_trades(Warehouse(spark, target), raw_trades, ledger.users, ledger.tokens)
+    return validation.split_trades(warehouse, raw_trades, ledger.users, ledger.tokens)
 
 
 def duplicate_trade_ids(spark: SparkSession, source: str) -> DataFrame:
@@ -46,9 +46,9 @@ def duplicate_trade_ids(spark: SparkSession, source: str) -> DataFrame:
     return integrity.duplicate_trade_ids(RawSource(spark, source).read(RAW_TRADES))
 
 
-def orphan_references(spark: SparkSession, source: str) -> DataFrame:
+def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     """Find the user and token ids that trades and transfers use but the lists lack."""
-    ledger = Ledger(spark, source)
+    ledger = Ledger.open(spark, source)
     return integrity.orphan_references(ledger.trades, ledger.transfers, ledger.users, ledger.tokens)
 
 
@@ -68,17 +68,22 @@ def batch_change_audit(spark: SparkSession, source: str) -> DataFrame:
     return trades.unionByName(transfers)
 
 
-def unfilled_trades_by_status(spark: SparkSession, source: str) -> DataFrame:
+def unfilled_trades_by_status(spark: SparkSession, source: Source) -> DataFrame:
     """Break each day's unfilled trades down by status, marking statuses that are not accepted."""
-    return settlement.unfilled_by_status(Ledger(spark, source).trades)
+    return settlement.unfilled_by_status(Ledger.open(spark, source).trades)
 
 
-def unfilled_rate_spikes(spark: SparkSession, source: str) -> DataFrame:
+def unfilled_rate_spikes(spark: SparkSession, source: Source) -> DataFrame:
     """Flag the days whose share of unfilled trades is over twice that of the four weeks before."""
-    return settlement.unfilled_spikes(Ledger(spark, source).trades)
+    return settlement.unfilled_spikes(Ledger.open(spark, source).trades)
+
+
+def trade_value_drift(spark: SparkSession, source: Source, limit: float = 0.25) -> DataFrame:
+    """Flag the tokens whose trades differ in size from those of the month before."""
+    return drift.value_drift(Ledger.open(spark, source).trades, limit)
 
 
-def settlement_latency(spark: SparkSession, source: str) -> DataFrame:
+def settlement_latency(spark: SparkSession, source: Source) -> DataFrame:
     """Compute exact daily percentiles of the time that trades and transfers take to complete."""
-    ledger = LatestLedger(spark, source)
+    ledger = LatestLedger.open(spark, source)
     return settlement.latency(ledger.trades, ledger.transfers)

@@ -10,10 +10,19 @@ from pyspark.sql import functions as F
 from ledgerloom.core.facts import TRADE_STATUSES
 from ledgerloom.core.ledger import Ledger
 from ledgerloom.core.staging import stage_trades
-from ledgerloom.operators import assertions
+from ledgerloom.operators.assertions import accepted_values, not_null, relationships, unique
 from ledgerloom.sources.schemas import RAW_TRADES
 
 
+@dataclass(frozen=True)
+class SchemaTest:
+    """A test of one column, with lazily the rows that fail it."""
+
+    name: str
+    column: str
+    failing_rows: DataFrame
+
+
 @dataclass(frozen=True)
 class Outcome:
     """The number of failures of each test, and lazily the rows behind them."""
@@ -31,20 +40,38 @@ class Outcome:
         return f"Schema tests failed: {', '.join(failed)}" if failed else "Schema tests passed"
 
 
-def failing_rows(ledger: Ledger) -> dict[str, DataFrame]:
-    """What fails each test, by the name of the test."""
+def declared_tests(ledger: Ledger) -> list[SchemaTest]:
+    """The tests, on the staged trades and the trade fact of a ledger."""
     staged, fact = stage_trades(ledger.raw.read(RAW_TRADES)), ledger.trades
-    return {
-        "stg_trade_id_not_null": assertions.not_null(staged, "trade_id"),
-        "stg_trade_id_unique": assertions.unique(staged, "trade_id"),
-        "stg_status_accepted": assertions.accepted_values(staged, "status", TRADE_STATUSES),
-        "fact_trade_id_not_null": assertions.not_null(fact, "trade_id"),
-        "fact_user_id_known": assertions.relationships(fact, "user_id", ledger.users, "user_id"),
+    declared = {
+        "stg_trade_id_not_null": (not_null, staged, "trade_id"),
+        "stg_trade_id_unique": (unique, staged, "trade_id"),
+        "stg_status_accepted": (accepted_values, staged, "status", TRADE_STATUSES),
+        "fact_trade_id_not_null": (not_null, fact, "trade_id"),
+        "fact_user_id_known": (relationships, fact, "user_id", ledger.users, "user_id"),
     }
+    return [
+        SchemaTest(name, column, assertion(rows, column, *arguments))
+        for name, (assertion, rows, column, *arguments) in declared.items()
+    ]
 
 
 def run_schema_tests(ledger: Ledger) -> Outcome:
     """Run all tests as one Spark query; a failing test does not stop the others."""
-    tests = failing_rows(ledger)
+    tests = {test.name: test.failing_rows for test in declared_tests(ledger)}
     counts = [rows.agg(F.lit(name), F.count("*")) for name, rows in tests.items()]
     return Outcome(dict(reduce(DataFrame.union, counts).collect()), tests)
+
+
+def failing_values(ledger: Ledger) -> DataFrame:
+    """Each value that fails a test, with the number of rows that hold it."""
+    reports = []
+    for test in declared_tests(ledger):
+        rows = F.sum("row_count") if "row_count" in test.failing_rows.columns else F.count("*")
+        values = test.failing_rows.groupBy(
+            F.lit(test.name).alias("test_name"),
+            F.lit(test.column).alias("column_name"),
+            F.col(test.column).alias("failing_value"),
+        )
+        reports.append(values.agg(rows.alias("row_count")))
+    return reduce(DataFrame.unionByName, reports)

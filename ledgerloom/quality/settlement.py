@@ -1,6 +1,6 @@
 """How reliably and how fast trades and transfers complete."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.core.facts import TRADE_STATUSES, dated, filled, is_unfilled, successful
@@ -72,7 +72,8 @@ def latency(latest_trades: DataFrame, latest_transfers: DataFrame) -> DataFrame:
     counts = delays.groupBy(day).agg(
         F.count("*").alias("completed"), F.count_if(F.col("delay") < 0).alias("negative_delays")
     )
-    ranked = exact_quantiles(delays.where("delay >= 0"), day, "delay", [*LATENCY_QUANTILES.values()])
+    quantiles = list(LATENCY_QUANTILES.values())
+    ranked = exact_quantiles(delays.where("delay >= 0"), day, "delay", quantiles)
     percentiles = ranked.groupBy(day).agg(
         *[
             F.max(F.when(F.col("quantile") == quantile, F.col("value"))).alias(name)
@@ -83,6 +84,6 @@ def latency(latest_trades: DataFrame, latest_transfers: DataFrame) -> DataFrame:
 
 
 def _delays(product: Product, completed: DataFrame) -> DataFrame:
-    delay = micros_between("event_ts_utc", product.unchanged[product.updated])
-    rows = dated(completed).select(F.lit(product.name).alias("product"), "date", delay.alias("delay"))
+    delay = micros_between("event_ts_utc", product.unchanged[product.updated]).alias("delay")
+    rows = dated(completed).select(F.lit(product.name).alias("product"), "date", delay)
     return rows.where("delay IS NOT NULL")

@@ -20,7 +20,7 @@ class RowCountError(RuntimeError):
 
 
 def with_reasons(raw_trades: DataFrame, users: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Add ``reasons``: the names of all rules that a row breaks, joined by commas; empty if none."""
+    """Add ``reasons``: the rules that a row breaks, joined by commas; empty if it breaks none."""
     marked = raw_trades
     for key, listed in (("user_id", users), ("token_id", tokens)):
         # The missing ids are far fewer than the listed ones, so they are likelier to be broadcast.

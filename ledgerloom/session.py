@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs.
 
-The settings only help speed: every job gives the same rows in any session, in any time zone.
+No result depends on them: every job gives the same rows in any session, in any time zone.
 """
 
 from collections.abc import Mapping
@@ -9,8 +9,11 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python line behind every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Unlike the legacy default, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # No row is ever too late for the streams, so their state has to live off the heap.

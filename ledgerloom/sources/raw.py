@@ -13,6 +13,7 @@ from pyspark.sql.types import (
 
 from ledgerloom.functions.times import from_utc_wall_clock, parse_instant
 from ledgerloom.sources.schemas import INSTANT, NUMBER, TEXT, RawTable
+from ledgerloom.storage.sizes import estimated_bytes
 
 # A backlog is worked off in batches of about this many bytes, each of which is committed.
 STREAM_BATCH_BYTES = 256 << 30
@@ -34,6 +35,10 @@ class RawSource:
         """The table's declared columns. Its files are listed once, so all reads see the same."""
         return conform(self._open(table), table)
 
+    def size(self, table: RawTable) -> int:
+        """The total number of bytes in the table's files."""
+        return estimated_bytes(self._open(table))
+
     def stream(self, table: RawTable, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that it has and that are added to it later."""
         reader = self.spark.readStream.schema(self._open(table).schema)

@@ -19,9 +19,9 @@ class RawTable:
     columns: dict[str, DataType]
 
     @property
-    def ddl(self) -> str:
-        """The schema as a DDL string."""
-        return ", ".join(f"{name} {kind.simpleString()}" for name, kind in self.columns.items())
+    def instants(self) -> list[str]:
+        """The names of the timestamp columns."""
+        return [name for name, kind in self.columns.items() if kind == INSTANT]
 
 
 RAW_TRADES = RawTable(

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import parse_instant
-from ledgerloom.operators.merge import insert_new
 from ledgerloom.parallel import concurrently
 from ledgerloom.sources.outcomes import HEADER, LOADED, MALFORMED, NO_ID
-from ledgerloom.sources.schemas import INSTANT, RAW_TRADES
+from ledgerloom.sources.schemas import RAW_TRADES
+from ledgerloom.storage.merge import insert_new
 from ledgerloom.storage.tables import TableSpec, Warehouse
 
 IMPORTED_TRADES = TableSpec("imported_trades", ("_line_id",))
@@ -27,9 +27,12 @@ _LINE = rf"^{_FIELD}(?:,{_FIELD}){{{len(RAW_TRADES.columns) - 1}}}\z"
 def with_outcome(lines: DataFrame) -> DataFrame:
     """Add each ``line_text``'s ``outcome``: 'header', 'malformed', 'no_id' or 'loaded'."""
     text = F.col("line_text")
+    # Most lines have no quotes, and are far cheaper to split than to match.
+    has_all_fields = F.size(F.split(text, ",")) == len(RAW_TRADES.columns)
+    well_formed = F.when(text.contains('"'), text.rlike(_LINE)).otherwise(has_all_fields)
     outcome = (
         F.when(text == HEADER_LINE, HEADER)
-        .when(text.isNull() | ~text.rlike(_LINE), MALFORMED)
+        .when(text.isNull() | ~well_formed, MALFORMED)
         .when(text.startswith(",") | text.startswith('"",'), NO_ID)
         .otherwise(LOADED)
     )
@@ -41,21 +44,17 @@ def parse_trades(lines: DataFrame) -> DataFrame:
 
     Fields are unquoted but not trimmed. Empty fields and unreadable times become null.
     """
-    fields = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(f"({_FIELD}),"))
-    texts = (
+    columns = [
+        F.nullif(F.col("fields")[index], F.lit("")).alias(name)
+        for index, name in enumerate(RAW_TRADES.columns)
+    ]
+    return (
         with_outcome(lines)
         .where(F.col("outcome") == LOADED)
-        .select("line_id", fields.alias("fields"))
-        .select(
-            "line_id",
-            *[
-                _unquote(F.col("fields")[index]).alias(name)
-                for index, name in enumerate(RAW_TRADES.columns)
-            ],
-        )
+        .withColumn("fields", _fields(F.col("line_text")))
+        .select("line_id", *columns)
+        .withColumns({name: parse_instant(F.col(name)) for name in RAW_TRADES.instants})
     )
-    times = [name for name, kind in RAW_TRADES.columns.items() if kind == INSTANT]
-    return texts.withColumns({name: parse_instant(F.col(name)) for name in times})
 
 
 def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -81,6 +80,11 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return loaded.unionByName(set_aside, allowMissingColumns=True)
 
 
+def _fields(line: Column) -> Column:
+    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(line.contains('"'), F.transform(written, _unquote)).otherwise(F.split(line, ","))
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)

@@ -3,45 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.core.facts import transfer_status
-from ledgerloom.functions.numbers import parse_number
 from ledgerloom.functions.times import parse_instant
 from ledgerloom.sources.outcomes import LOADED, MALFORMED, NO_ID
-from ledgerloom.sources.schemas import INSTANT, RAW_TRANSFERS
+from ledgerloom.sources.schemas import RAW_TRANSFERS
+
+# Spark's default leniency would accept text that is not JSON.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add each ``payload``'s ``outcome`` and, if that is 'loaded', its typed transfer columns.
+    """Add each ``payload``'s ``outcome`` and, if that is 'loaded', its raw transfer columns.
 
     A payload is 'malformed' unless it is exactly one JSON object, and 'no_id' without a transfer
-    id. Missing keys and unreadable amounts or times give null; extra keys are ignored.
+    id. Missing keys and unreadable times give null; extra keys are ignored.
     """
     # Spark stops reading after the first JSON value, which would hide anything that follows it. So
     # the payload is parsed in a list with its own hash, which is second only if nothing intervenes.
-    seal = F.xxhash64("payload")
-    sealed = F.concat(F.lit("["), "payload", F.lit(","), seal.cast("string"), F.lit("]"))
-    is_object = F.col("payload").rlike(r"^\s*\{") & (
-        F.try_variant_get("document", "$[1]", "bigint") == seal
-    )
-    texts = {
-        name: F.when(F.col("outcome") == LOADED, F.try_variant_get("document", f"$[0].{name}", "string"))
-        for name in RAW_TRANSFERS.columns
-    }
-    has_id = F.try_variant_get("document", "$[0].transfer_id", "string").isNotNull()
+    seal = F.xxhash64("payload").cast("string")
+    sealed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":'), seal, F.lit("}]"))
+    fields = ", ".join(f"{name}: string" for name in [*RAW_TRANSFERS.columns, "_seal"])
+    message = F.get("values", 0)
+    is_object = message.isNotNull() & (F.get("values", 1)["_seal"] == seal)
+    has_id = message["transfer_id"].isNotNull()
     outcome = F.when(is_object, F.when(has_id, LOADED).otherwise(NO_ID)).otherwise(MALFORMED)
-    typed = {
-        "amount": parse_number(F.col("amount")),
-        "status": transfer_status(F.col("status")),
-        **{
-            name: parse_instant(F.col(name))
-            for name, kind in RAW_TRANSFERS.columns.items()
-            if kind == INSTANT
-        },
-    }
+    is_loaded = F.col("outcome") == LOADED
     return (
-        messages.withColumn("document", F.try_parse_json(sealed))
+        messages.withColumn("values", F.from_json(sealed, f"array<struct<{fields}>>", _STRICT_JSON))
         .withColumn("outcome", outcome)
-        .withColumns(texts)
-        .withColumns(typed)
-        .drop("document")
+        .withColumns({name: F.when(is_loaded, message[name]) for name in RAW_TRANSFERS.columns})
+        .withColumns({name: parse_instant(F.col(name)) for name in RAW_TRANSFERS.instants})
+        .drop("values")
     )

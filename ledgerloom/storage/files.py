@@ -43,12 +43,21 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    def new_temporary_folder(self, prefix: str) -> str:
-        """Make a subfolder with a fresh name, which goes away when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._child(name))
-        self._files.deleteOnExit(self._child(name))
-        return f"{self.path}/{name}"
-
     def _child(self, name: str):
         return self._path_class(self._here, name)
+
+
+class TemporaryFolder(Folder):
+    """A subfolder under a fresh random name: the only kind of folder that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/ledgerloom-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._files.delete(self._here, True)
+
+    def remove_on_exit(self) -> None:
+        """Make the folder, and have it removed when the application ends."""
+        self._files.mkdirs(self._here)
+        self._files.deleteOnExit(self._here)

@@ -1,19 +1,26 @@
 """Intermediate results in the cluster's shared folder, ``spark.checkpoint.dir``.
 
 Writing an intermediate result as Parquet cuts its lineage in a way that survives the loss of any
-executor, and tells Spark its true size, on which the choice of a join depends.
+executor, and tells Spark its true size, on which the choice of a join depends. An application makes
+one subfolder of its own there, which goes away when it ends.
 """
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from ledgerloom.storage.files import Folder
+from ledgerloom.storage.files import TemporaryFolder
+from ledgerloom.storage.sizes import fits_broadcast
 
-_own_folders: dict[str, str] = {}
+_of_application: dict[str, TemporaryFolder] = {}
+_of_block: ContextVar[TemporaryFolder | None] = ContextVar("scratch", default=None)
+_making_folder = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,17 +29,27 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    return _local_folder()
+    return tempfile.gettempdir()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path inside this application's own part of the shared folder."""
-    shared = shared_folder(spark)
-    if shared not in _own_folders:
-        _own_folders[shared] = Folder(spark, shared).new_temporary_folder("ledgerloom")
-    return f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
+    own = _of_block.get() or _application_folder(spark)
+    return f"{own.path}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block materializes as soon as it ends, as a stream must after each batch."""
+    folder = TemporaryFolder(spark, _application_folder(spark).path)
+    token = _of_block.set(folder)
+    try:
+        yield
+    finally:
+        _of_block.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -50,6 +67,18 @@ def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dic
     return materialize(rows.observe(observation, *named)), observation.get
 
 
-@cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="ledgerloom-")
+def reusable(rows: DataFrame) -> DataFrame:
+    """The rows in a form that is cheap to read repeatedly and whose size is known.
+
+    They are materialized, unless their input is so small that repeating the work costs less.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    shared = shared_folder(spark)
+    with _making_folder:
+        if shared not in _of_application:
+            _of_application[shared] = TemporaryFolder(spark, shared)
+            _of_application[shared].remove_on_exit()
+        return _of_application[shared]

@@ -1,19 +1,21 @@
 """Date-partitioned Parquet tables whose changes become visible all at once.
 
-Plain Parquet has no ``MERGE``, and overwriting it in place exposes half-written data. So rows are
-always written to a fresh folder, and a small numbered JSON file then names the folders that make
-up each partition::
+Plain Parquet has no ``MERGE``, and overwriting it in place exposes half-written data. So Spark
+always writes to a fresh folder, and a small numbered JSON file then names the folders that make up
+each partition::
 
     fact_trades/5f1c.../part=2025-03-01/*.parquet
     fact_trades/_versions/00000002.json
 
 A job that stops before writing that file has changed nothing, and partitions that a change leaves
-alone are not rewritten. Each table is meant to have one writer at a time.
+alone are not rewritten. Corrections, however, are few and scattered over all dates. They are kept
+apart as the table's *patch*, whose rows take the place of stored rows with the same key, until
+there are enough of them to be worth a rewrite. Each table is meant to have one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -23,57 +25,79 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.functions.periods import Period
 from ledgerloom.storage.files import Folder
+from ledgerloom.storage.keys import with_keys, without_keys
 from ledgerloom.storage.scratch import scratch_path
+from ledgerloom.storage.sizes import estimated_bytes, fits_broadcast
 
 PARTITION_SETTING = "spark.ledgerloom.partitionPeriod"
 UNDATED = "undated"
+# The largest size of a patch, relative to the rest of its table.
+MAX_PATCH_SHARE = 0.25
+# A partition that has been appended to this often is rewritten into fewer, larger files.
+MAX_APPENDS = 100
 
-_PART = "part"
+_PART, _VERSIONS = "part", "_versions"
+
+type Folders = dict[str, list[str]]
+type Progress = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its merge key, and the date by which it is partitioned, if it is."""
+    """A table's name, its merge key, and the date by which it is partitioned, if it is.
+
+    The key decides the partition unless ``keys_move``, as when a correction changes a date.
+    """
 
     name: str
     keys: tuple[str, ...] = ()
     partition_date: Callable[[], Column] | None = None
+    keys_move: bool = False
 
 
 @dataclass(frozen=True)
-class Snapshot:
-    """Written rows: their schema, the folders of each partition, and the inputs they reflect."""
+class Staged:
+    """Rows that are written, in the given folders of each partition, but not yet visible."""
 
-    schema: dict[str, Any]
+    schema: StructType
+    folders: Folders
+
+
+@dataclass(frozen=True)
+class _Version:
     period: str
-    folders: dict[str, list[str]]
+    keys: Sequence[str] = ()
+    schema: dict[str, Any] = field(default_factory=dict)
+    folders: Folders = field(default_factory=dict)
+    patch: Folders = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
 
 
 class Table:
     """A stored table, as of when it was opened or last changed through this object.
 
-    Columns whose names start with an underscore are bookkeeping: :meth:`read` leaves them out.
+    Columns whose names start with an underscore are bookkeeping: :meth:`read` leaves them out. Each
+    change can note ``progress``, the input that it reflects, in the same step as its rows.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self.path = f"{root}/{spec.name}"
-        self._versions = Folder(spark, f"{self.path}/_versions")
+        self._versions = Folder(spark, f"{self.path}/{_VERSIONS}")
         numbers = [name.removesuffix(".json") for name in self._versions.names()]
         self.version = max((int(number) for number in numbers if number.isdigit()), default=0)
         if self.exists():
-            self._current = Snapshot(**json.loads(self._versions.read_text(_file(self.version))))
+            self._current = _Version(**json.loads(self._versions.read_text(_file(self.version))))
         else:
-            self._current = Snapshot({}, Period(spark.conf.get(PARTITION_SETTING, "monthly")), {})
+            self._current = _Version(Period(spark.conf.get(PARTITION_SETTING, "monthly")))
 
     def exists(self) -> bool:
         """Whether anything, even an empty result, has been published."""
         return self.version > 0
 
     @property
-    def progress(self) -> Mapping[str, Any]:
+    def progress(self) -> Progress:
         """What writers have noted about the input that the table already reflects."""
         return self._current.progress
 
@@ -86,100 +110,134 @@ class Table:
         """The rows of some or all partitions, with bookkeeping columns."""
         if not self.exists():
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        return self.rows_of(self._current, partitions)
-
-    def rows_of(self, snapshot: Snapshot, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of a snapshot, published or only staged."""
-        paths = [
-            f"{self.path}/{folder}"
-            for partition, folders in snapshot.folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        return self.spark.read.schema(StructType.fromJson(snapshot.schema)).parquet(*paths)
+        rows, patch = self._stored(self._current.folders, partitions), self._current.patch
+        if not patch:
+            return rows
+        unpatched = without_keys(rows, self._stored(patch), self._current.keys)
+        return unpatched.unionByName(self._stored(patch, partitions))
 
     def partitions_of(self, rows: DataFrame, date: Column | None = None) -> set[str]:
         """The partitions that the rows, or the given dates of them, fall in: one per period."""
+        if self.spec.partition_date is None:
+            return {UNDATED}
         return {name for (name,) in rows.select(self._partition(date)).distinct().collect()}
 
-    def stage(self, rows: DataFrame) -> Snapshot:
+    def partitions_hit_by(self, folders: Folders) -> set[str]:
+        """The partitions that may hold a row with the key of a row in the given folders."""
+        if not (folders and self.spec.keys_move):
+            return set(folders)
+        stored = self._stored(self._current.folders)
+        return self.partitions_of(with_keys(stored, self._stored(folders), self.spec.keys))
+
+    def stage(self, rows: DataFrame) -> Staged:
         """Write rows to a fresh folder, which readers ignore until it is published."""
         folder = uuid.uuid4().hex
         path = f"{self.path}/{folder}"
         if self.spec.partition_date is None:
             rows.write.parquet(path)
-            folders = {UNDATED: [folder]}
+            return Staged(rows.schema, {UNDATED: [folder]})
+        labelled = rows.withColumn(_PART, self._partition())
+        if self._current.period != Period.MONTHLY:
+            # Without this, every task would write a small file into each of many partitions.
+            labelled = labelled.hint("rebalance", _PART)
+        labelled.write.partitionBy(_PART).parquet(path)
+        names = _partition_folders(self.spark, path)
+        return Staged(rows.schema, {name.partition("=")[2]: [f"{folder}/{name}"] for name in names})
+
+    def rows_of(self, staged: Staged) -> DataFrame:
+        """The rows that were staged."""
+        paths = [f"{self.path}/{name}" for names in staged.folders.values() for name in names]
+        return self.spark.read.schema(staged.schema).parquet(*paths)
+
+    def replace(self, staged: Staged, progress: Progress | None = None) -> None:
+        """Make staged rows the table's whole content, and forget the progress noted before."""
+        self._publish(staged.schema, staged.folders, {}, dict(progress or {}))
+
+    def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Stage rows and make them the table's whole content."""
+        self.replace(self.stage(rows), progress)
+
+    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Add rows, whose keys must be new if the table has keys."""
+        staged, folders = self.stage(rows), self._current.folders
+        crowded = [name for name in staged.folders if len(folders.get(name, ())) >= MAX_APPENDS]
+        if crowded:
+            self.rewrite(crowded, lambda held: held, staged, progress)
         else:
-            labelled = rows.withColumn(_PART, self._partition())
-            if self._current.period != Period.MONTHLY:
-                # Without this, every task would write a small file into each of many partitions.
-                labelled = labelled.hint("rebalance", _PART)
-            labelled.write.partitionBy(_PART).parquet(path)
-            folders = {
-                name.removeprefix(f"{_PART}="): [f"{folder}/{name}"]
-                for name in Folder(self.spark, path).names()
-                if name.startswith(f"{_PART}=")
-            }
-        return Snapshot(rows.schema.jsonValue(), self._current.period, folders)
-
-    def publish(
+            self._extend(staged.schema, _joined(folders, staged.folders), None, progress)
+
+    def can_patch(self, staged: Staged) -> bool:
+        """Whether the patch would stay minor, and its keys cheap for every reader to broadcast."""
+        patch = self._stored(_joined(self._current.patch, staged.folders))
+        limit = MAX_PATCH_SHARE * estimated_bytes(self._stored(self._current.folders))
+        return estimated_bytes(patch) <= limit and fits_broadcast(patch.select(*self.spec.keys))
+
+    def patch(self, staged: Staged, progress: Progress | None = None) -> None:
+        """Let staged rows take the place of those with the same key, rewriting only the patch."""
+        patch = staged.folders
+        if self._current.patch:
+            earlier = self._stored(self._current.patch)
+            kept = self.stage(without_keys(earlier, self.rows_of(staged), self.spec.keys))
+            patch = _joined(patch, kept.folders)
+        self._extend(staged.schema, self._current.folders, patch, progress)
+
+    def rewrite(
         self,
-        *staged: Snapshot,
-        replacing: Collection[str] = (),
-        progress: Mapping[str, Any] | None = None,
+        partitions: Collection[str],
+        change: Callable[[DataFrame], DataFrame],
+        adding: Staged | None = None,
+        progress: Progress | None = None,
     ) -> None:
-        """In one step: drop the ``replacing`` partitions, add staged rows and note progress."""
-        kept = {
-            partition: folders
-            for partition, folders in self._current.folders.items()
-            if partition not in replacing
-        }
-        self._switch(kept, staged, {**self.progress, **(progress or {})})
-
-    def replace(self, staged: Snapshot) -> None:
-        """Make staged rows the table's whole content, and forget all noted progress."""
-        self._switch({}, [staged], {})
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Stage rows and make them the table's whole content."""
-        self.replace(self.stage(rows))
+        """Replace the rows of some partitions by ``change(rows)``, and add staged ones.
 
-    def append(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
-        """Add rows without touching the stored ones."""
-        self.publish(self.stage(rows), progress=progress)
+        The patch is worked in on the way, so ``change`` may also see rows of other partitions.
+        """
+        partitions = {*partitions, *self.partitions_hit_by(self._current.patch)}
+        changed = self.stage(change(self.scan(partitions)))
+        folders = _joined(self._current.folders, self._current.patch)
+        kept = {name: folders[name] for name in folders.keys() - partitions}
+        folders = _joined(kept, changed.folders, adding.folders if adding else {})
+        self._extend((adding or changed).schema, folders, {}, progress)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and stopped writes, for a retention policy to clear.
 
         They are left in place because a reader of an earlier version may still need them.
         """
-        used = {folder for folders in self._current.folders.values() for folder in folders}
+        current = _joined(self._current.folders, self._current.patch)
+        used = {folder for folders in current.values() for folder in folders}
         writes = {folder.partition("/")[0] for folder in used}
-        unused = set(Folder(self.spark, self.path).names()) - writes - {"_versions"}
+        unused = set(Folder(self.spark, self.path).names()) - writes - {_VERSIONS}
         for write in writes - used:
-            names = Folder(self.spark, f"{self.path}/{write}").names()
-            unused |= {f"{write}/{name}" for name in names if name.startswith(f"{_PART}=")} - used
+            names = _partition_folders(self.spark, f"{self.path}/{write}")
+            unused |= {f"{write}/{name}" for name in names} - used
         return sorted(f"{self.path}/{folder}" for folder in unused)
 
+    def _stored(self, folders: Folders, partitions: Collection[str] | None = None) -> DataFrame:
+        if partitions is not None:
+            folders = {name: folders[name] for name in folders.keys() & partitions}
+        return self.rows_of(Staged(StructType.fromJson(self._current.schema), folders))
+
     def _partition(self, date: Column | None = None) -> Column:
-        if self.spec.partition_date is None:
-            return F.lit(UNDATED)
         date = self.spec.partition_date() if date is None else date
         return F.coalesce(Period(self._current.period).start(date).cast("string"), F.lit(UNDATED))
 
-    def _switch(
-        self, kept: dict[str, list[str]], staged: Collection[Snapshot], progress: dict[str, Any]
+    def _extend(
+        self, schema: StructType, folders: Folders, patch: Folders | None, progress: Progress | None
     ) -> None:
-        schemas = [snapshot.schema for snapshot in staged] + [self._current.schema] * bool(kept)
-        if len({StructType.fromJson(schema).simpleString() for schema in schemas}) > 1:
+        stored = StructType.fromJson(self._current.schema) if self.exists() else schema
+        if stored.simpleString() != schema.simpleString():
             raise ValueError(f"The new rows do not have the columns of {self.path}")
-        folders = dict(kept)
-        for snapshot in staged:
-            for partition, added in snapshot.folders.items():
-                folders[partition] = folders.get(partition, []) + added
-        current = Snapshot(schemas[0], self._current.period, folders, progress)
-        self._versions.publish_text(_file(self.version + 1), json.dumps(asdict(current)))
-        self.version, self._current = self.version + 1, current
+        patch = self._current.patch if patch is None else patch
+        self._publish(schema, folders, patch, {**self.progress, **(progress or {})})
+
+    def _publish(
+        self, schema: StructType, folders: Folders, patch: Folders, progress: dict[str, Any]
+    ) -> None:
+        period, keys = self._current.period, self.spec.keys
+        version = _Version(period, keys, schema.jsonValue(), folders, patch, progress)
+        self._versions.publish_text(_file(self.version + 1), json.dumps(asdict(version)))
+        self.version, self._current = self.version + 1, version
 
 
 class Warehouse:
@@ -193,6 +251,12 @@ class Warehouse:
         """Open the newest version of a table, which need not exist yet."""
         return Table(self.spark, self.root, spec)
 
+    def tables(self) -> dict[str, Table]:
+        """All stored tables by name, opened for reading."""
+        names = sorted(Folder(self.spark, self.root).names())
+        tables = {name: self.table(TableSpec(name)) for name in names}
+        return {name: table for name, table in tables.items() if table.exists()}
+
     def read(self, name: str) -> DataFrame:
         """The current rows of the table with this name."""
         return self.table(TableSpec(name)).read()
@@ -203,6 +267,20 @@ class Warehouse:
         table.overwrite(rows)
         return table.read()
 
+    def register_views(self) -> None:
+        """Offer the current version of every table to Spark SQL under its name."""
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)
+
 
 def _file(version: int) -> str:
     return f"{version:08d}.json"
+
+
+def _joined(*parts: Folders) -> Folders:
+    names = sorted({name for part in parts for name in part})
+    return {name: [folder for part in parts for folder in part.get(name, ())] for name in names}
+
+
+def _partition_folders(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in Folder(spark, path).names() if name.startswith(f"{_PART}=")]

@@ -11,7 +11,8 @@ from ledgerloom.functions.times import utc_date, utc_hour
 from ledgerloom.marts.concentration import token_volumes, with_market_share
 from ledgerloom.marts.summaries import user_summary
 from ledgerloom.operators.joins import join_lookup
-from ledgerloom.operators.merge import insert_new, upsert, without_keys
+from ledgerloom.storage.keys import without_keys
+from ledgerloom.storage.merge import insert_new, upsert
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.tables import TableSpec
 from ledgerloom.streaming.runner import StreamRunner
@@ -35,11 +36,11 @@ def start_hourly_concentration(runner: StreamRunner, raw_trades: DataFrame) -> S
     The running volumes are Spark state. A batch yields those that changed, and the shares of all
     tokens in their hours are then worked out again.
     """
+    table = runner.warehouse.table(HOURLY_CONCENTRATION)
 
-    def update(batch: DataFrame, _: int) -> None:
-        table, volumes = runner.warehouse.table(HOURLY_CONCENTRATION), batch
+    def update(volumes: DataFrame, _: int) -> None:
         if table.exists():
-            changed = materialize(batch)
+            changed = materialize(volumes)
             stored = table.scan(table.partitions_of(changed)).drop("market_share")
             same_hours = stored.join(changed, "hour_start", "left_semi")
             volumes = changed.unionByName(without_keys(same_hours, changed, table.spec.keys))
@@ -56,10 +57,10 @@ def start_user_summary(runner: StreamRunner, raw_trades: DataFrame) -> Streaming
     That takes a memory of every row ever seen, which is too much for Spark state. The rows are kept
     in a date-partitioned table instead, from which the user days of each batch are summed again.
     """
+    seen, summaries = map(runner.warehouse.table, (DISTINCT_TRADE_ROWS, LIVE_USER_SUMMARY))
     user_day = F.xxhash64("user_id", utc_date(TRADES.created))
 
     def update(batch: DataFrame, _: int) -> None:
-        seen = runner.warehouse.table(DISTINCT_TRADE_ROWS)
         had_rows = seen.exists()
         insert_new(seen, batch.distinct())
         rows = seen.scan()
@@ -68,8 +69,7 @@ def start_user_summary(runner: StreamRunner, raw_trades: DataFrame) -> Streaming
             nearby = seen.scan(seen.partitions_of(batch)).withColumn("user_day", user_day)
             touched = batch.select(user_day.alias("user_day")).distinct()
             rows = join_lookup(nearby, touched, ["user_day"], "left_semi")
-        summary = user_summary(TRADES.facts(rows), Period.DAILY).drop("period_type")
-        upsert(runner.warehouse.table(LIVE_USER_SUMMARY), summary)
+        upsert(summaries, user_summary(TRADES.facts(rows), Period.DAILY).drop("period_type"))
 
     countable = raw_trades.dropna(subset=[TRADES.id, TRADES.created])
     return runner.start(LIVE_USER_SUMMARY.name, countable, update)
@@ -83,17 +83,17 @@ def start_cohort_sizes(
     Each user's first events are Spark state. The cohorts are counted again from their members after
     every batch, so a late event moves its user and an emptied cohort vanishes.
     """
+    members, cohorts = map(runner.warehouse.table, (COHORT_MEMBERS, COHORT_SIZES))
     used_both = F.isnotnull("first_p2p_ts") & F.isnotnull("first_trade_ts")
 
     def update(batch: DataFrame, _: int) -> None:
-        members = runner.warehouse.table(COHORT_MEMBERS)
         upsert(members, batch.select("user_id", *COHORT_SIZES.keys, used_both.alias("used_both")))
         sizes = (
             of_listed_users(members.read(), users)
             .groupBy(*COHORT_SIZES.keys)
             .agg(F.count("*").alias("cohort_size"), F.count_if("used_both").alias("used_both"))
         )
-        runner.warehouse.table(COHORT_SIZES).overwrite(sizes)
+        cohorts.overwrite(sizes)
 
     events = attributable(all_events(TRADES.facts(raw_trades), TRANSFERS.facts(raw_transfers)))
     return runner.start(COHORT_SIZES.name, first_activity(events), update, "update")

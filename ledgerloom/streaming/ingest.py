@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.core.facts import LOADED_AT
+from ledgerloom.core.facts import LOADED_AT, transfer_status
 from ledgerloom.core.loading import FactLoader
 from ledgerloom.core.products import Product
+from ledgerloom.functions.numbers import parse_number
 from ledgerloom.functions.times import utc_date
 from ledgerloom.sources.outcomes import LOADED
 from ledgerloom.sources.schemas import RAW_TRANSFERS
@@ -20,25 +21,22 @@ QUARANTINED_MESSAGES = TableSpec("quarantined_messages", ("message_id",))
 
 def start_fact(runner: StreamRunner, product: Product, versions: DataFrame) -> StreamingQuery:
     """Merge raw versions into the product's fact; an older version never replaces a newer one."""
-
-    def merge(batch: DataFrame, _: int) -> None:
-        FactLoader(runner.warehouse, product).merge(batch)
-
+    loader = FactLoader(runner.warehouse, product)
     stamped = versions.withColumn(LOADED_AT, F.current_timestamp())
-    return runner.start(product.fact_name, stamped, merge)
+    return runner.start(product.fact_name, stamped, lambda batch, _: loader.merge(batch))
 
 
 def start_messages(runner: StreamRunner, messages: DataFrame) -> StreamingQuery:
     """Append readable messages as typed transfers, and the others to quarantine with their text."""
+    transfers, quarantine = map(runner.warehouse.table, (MESSAGE_TRANSFERS, QUARANTINED_MESSAGES))
+    typed = {"amount": parse_number(F.col("amount")), "status": transfer_status(F.col("status"))}
+    is_loaded = F.col("outcome") == LOADED
 
     def append(batch: DataFrame, number: int) -> None:
-        is_loaded = F.col("outcome") == LOADED
-        parsed = parse_messages(batch).persist()
+        parsed = parse_messages(batch).withColumns(typed).persist()
         try:
-            transfers = parsed.where(is_loaded).drop("payload")
-            rejected = parsed.where(~is_loaded).drop(*RAW_TRANSFERS.columns)
-            append_once(runner.warehouse.table(MESSAGE_TRANSFERS), transfers, number)
-            append_once(runner.warehouse.table(QUARANTINED_MESSAGES), rejected, number)
+            append_once(transfers, parsed.where(is_loaded).drop("payload"), number)
+            append_once(quarantine, parsed.where(~is_loaded).drop(*RAW_TRANSFERS.columns), number)
         finally:
             parsed.unpersist()
 

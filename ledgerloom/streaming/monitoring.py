@@ -11,7 +11,7 @@ from ledgerloom.compliance.thresholds import above_thresholds
 from ledgerloom.core.products import TRADES, TRANSFERS
 from ledgerloom.functions.times import utc_date
 from ledgerloom.operators.joins import join_lookup
-from ledgerloom.operators.merge import insert_new, upsert
+from ledgerloom.storage.merge import insert_new, upsert
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.tables import TableSpec
 from ledgerloom.streaming.runner import StreamRunner, append_once
@@ -33,14 +33,13 @@ def start_transfer_alerts(
 
     The thresholds are found and stored on the first start, so that restarts judge by the same ones.
     """
-    thresholds = runner.warehouse.table(ALERT_THRESHOLDS)
+    thresholds, alerts = map(runner.warehouse.table, (ALERT_THRESHOLDS, TRANSFER_ALERTS))
     if not thresholds.exists():
         thresholds.overwrite(find_thresholds())
 
     def alert(batch: DataFrame, _: int) -> None:
         large = above_thresholds(batch, thresholds.read())
-        alerts = large.select(*TRANSFER_ALERTS.keys, "threshold").distinct()
-        insert_new(runner.warehouse.table(TRANSFER_ALERTS), alerts)
+        insert_new(alerts, large.select(*TRANSFER_ALERTS.keys, "threshold").distinct())
 
     transfers = TRANSFERS.facts(raw_transfers).select(*TRANSFER_ALERTS.keys)
     return runner.start(TRANSFER_ALERTS.name, transfers, alert)
@@ -55,11 +54,11 @@ def start_received_then_sold(
     wallet with each of its sales. Instead both go into one date-partitioned table, and each batch
     matches again only its own users and tokens, from the day before its events to the day after.
     """
+    history, matches = map(runner.warehouse.table, (RECEIPTS_AND_SALES, RECEIVED_THEN_SOLD))
     date = utc_date("event_ts_utc")
     neighbourhood = ["user_id", "token_id", "date"]
 
     def match(batch: DataFrame, number: int) -> None:
-        history = runner.warehouse.table(RECEIPTS_AND_SALES)
         had_rows = history.exists()
         append_once(history, batch, number)
         events = history.scan()
@@ -72,7 +71,7 @@ def start_received_then_sold(
             ).drop("date")
         received = events.where("transfer_id IS NOT NULL").distinct()
         sold = events.where("transfer_id IS NULL").drop("transfer_id")
-        upsert(runner.warehouse.table(RECEIVED_THEN_SOLD), received_then_sold(received, sold))
+        upsert(matches, received_then_sold(received, sold))
 
     events = receipts(TRANSFERS.facts(raw_transfers)).unionByName(
         sales(TRADES.facts(raw_trades)), allowMissingColumns=True

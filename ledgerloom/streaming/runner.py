@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.storage.scratch import short_lived_scratch
 from ledgerloom.storage.tables import Table, Warehouse
 
 _LAST_BATCH = "last stream batch"
@@ -33,23 +34,22 @@ class StreamRunner:
 
         After a stop Spark repeats the unfinished batch, so ``write`` must be safe to repeat.
         """
+
+        def write_and_tidy(batch: DataFrame, number: int) -> None:
+            with short_lived_scratch(self.warehouse.spark):
+                write(batch, number)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             rows.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{self.warehouse.root}/_streams/{name}")
-            .foreachBatch(write)
+            .foreachBatch(write_and_tidy)
             .trigger(**trigger)
             .start()
         )
 
 
 def append_once(table: Table, rows: DataFrame, batch: int) -> None:
-    """Append a batch's rows, unless the table already holds that batch.
-
-    The rows of a repeated batch are still computed, because Spark only saves the state that it has
-    been made to compute.
-    """
-    if table.progress.get(_LAST_BATCH) == batch:
-        rows.write.format("noop").mode("overwrite").save()
-    else:
+    """Append a batch's rows, unless the table already holds that batch."""
+    if table.progress.get(_LAST_BATCH) != batch:
         table.append(rows, {_LAST_BATCH: batch})
