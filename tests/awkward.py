@@ -10,16 +10,16 @@ import random
 from datetime import date, datetime, timedelta
 
 from ledgerloom.sources.schemas import RAW_TRADES, RAW_TRANSFERS
-from tests.rows import at, trade
+from tests.rows import at, trade, transfer
 
-USERS = [f"u{number:02d}" for number in range(60)] + ["", " u01", "U01", "￮", "\U0001f600"]
+USERS = [f"u{number:02d}" for number in range(60)] + ["", " u01", "U01", "\uffee", "\U0001f600"]
 TOKENS = ["BTC"] * 4 + ["ETH", "ETH", "DOGE", "btc", "UNLISTED", "", None]
 REGIONS = ["ID", "ID", "SG", "VN", "id", " SG", "", "unknown", "Việt", None]
 # Multiples of a power of two, whose sums are exact in any order.
 NUMBERS = ["1", "2", "2.5", "4", "8", "64", "12.", ".5", "+3", " 1.25E2\t", "0", "-0", "-2"]
-NOT_NUMBERS = ["", "N/A", "1,234.50", "1.5d", "1_000", "0x1A", "NaN", "1e400", "１", None]
-SIDES = ["BUY", "SELL", "SELL", " buy", " Sell\n", "hold", "", None]
-TRADE_STATUSES = ["FILLED"] * 8 + [" filled　", "FAILED", "pending", "SUCCESS", " ", None]
+NOT_NUMBERS = ["", "N/A", "1,234.50", "1.5d", "1_000", "0x1A", "NaN", "1e400", "\uff11", None]
+SIDES = ["BUY", "SELL", "SELL", " buy", "\u00a0Sell\n", "hold", "", None]
+TRADE_STATUSES = ["FILLED"] * 8 + [" filled\u3000", "FAILED", "pending", "SUCCESS", " ", None]
 TRANSFER_STATUSES = ["SUCCESS"] * 6 + ["success"] * 3 + ["Success", " SUCCESS", "FAILED", None]
 SIGNUP_DATES = ["2024-10-01", " 2024-12-28\t", "2025-03-30", "2025-02-30", "1/2/2025", "", None]
 
@@ -38,6 +38,14 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
     trades.append(trade("huge", "2025-01-01", price="1e200", quantity="1e200", status="FAILED"))
     transfers = [dice.transfer(f"p{number}") for number in range(1_200)]
     transfers = dice.with_versions(transfers, dice.transfer)
+    # Rows above the recent thresholds: old ones, undated ones and redelivered ones.
+    trades += [trade("large", time, price="65536") for time in ("2025-01-01", None)]
+    transfers += [transfer("large", time, amount="4096") for time in ("2025-01-01", None)]
+    alerts = [
+        (*transfer("alert", None, amount=amount), day)
+        for amount in ("512", "512.", "1024")
+        for day in BATCH_DATES
+    ]
     profiles = [dice.profile(user) for user in [*USERS[4:], *USERS[::5], None]]
     return {
         "raw_trades": trades,
@@ -54,7 +62,7 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
             (None, "Nameless", "meme"),
         ],
         "raw_trade_batches": dice.batches(trades, dice.trade),
-        "raw_p2p_batches": dice.batches(transfers, dice.transfer),
+        "raw_p2p_batches": dice.batches(transfers, dice.transfer) + alerts,
         "raw_user_extracts": [
             (*(profile if dice.random() < 0.7 else dice.profile(profile[0])), day)
             for day in EXTRACT_DATES

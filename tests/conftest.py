@@ -1,10 +1,12 @@
 """Sessions and raw tables shared by all tests."""
 
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from ledgerloom.session import create_session
+from ledgerloom.storage.files import Folder
 from ledgerloom.storage.tables import Warehouse
 from tests import awkward
 from tests.rows import write_source
@@ -48,6 +50,26 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def stop_before_publishing():
+    """Expects a block to stop when it has written a change to a table but not yet shown it."""
+
+    @contextmanager
+    def stopping(table: str, after_changes: int = 0):
+        publish, allowed = Folder.publish_text, iter(range(after_changes))
+
+        def publish_or_stop(folder, *file):
+            if f"/{table}/" in folder.path and next(allowed, None) is None:
+                raise OSError("Simulated outage")
+            publish(folder, *file)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="outage"):
+            patch.setattr(Folder, "publish_text", publish_or_stop)
+            yield
+
+    return stopping
+
+
 @pytest.fixture(scope="session")
 def sample_source():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

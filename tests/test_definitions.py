@@ -18,7 +18,8 @@ def results(request):
     def run(name, session, source):
         return JOBS[name](session, source).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     batch_jobs, streams = ThreadPoolExecutor(6), ThreadPoolExecutor(1)
     yield {
         (case["name"], case["tables"]): (
@@ -39,5 +40,6 @@ def results(request):
 @pytest.mark.parametrize("tables", SESSIONS)
 def test_job_gives_the_rows_of_its_definition(request, results, tables, name):
     rows = results[name, tables].result()
+    assert rows.num_rows or tables == "empty_source"
     if has_sql(name):
         assert_same_rows(rows, run_definition(name, request.getfixturevalue(tables)))
