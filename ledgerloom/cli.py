@@ -113,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     known = {
         "job": {"choices": JOBS, "metavar": "job", "help": "a name from the list command"},
         "query": {"help": "Spark SQL in which each table goes by its name"},
-        "--source": {"required": True, "help": "folder of the raw tables"},
+        "--source": {"required": True, "help": "folder of the raw tables, or catalog:DATABASE"},
         "--target": {"required": True, "help": "folder of the warehouse"},
         "--run-time": {
             "type": _instant,

@@ -3,8 +3,6 @@
 A user is active when they trade or send a transfer, whatever its status. Receiving is not activity.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,23 +51,6 @@ def with_token_category(events: DataFrame, tokens: DataFrame) -> DataFrame:
     return join_lookup(events, listings, ["token_id"], "left").fillna(UNKNOWN, ["token_category"])
 
 
-def lumped_before(events: DataFrame, since: date | None, *columns: str) -> DataFrame:
-    """The events with the given columns null before a date, if there is one.
-
-    Grouping by those columns then shrinks all of a user's earlier history to a single row, which is
-    enough to know their first events.
-    """
-    if since is None:
-        return events
-    is_recent = F.col("event_date") >= since
-    return events.withColumns({name: F.when(is_recent, F.col(name)) for name in columns})
-
-
-def from_cohort(rows: DataFrame, since: date | None) -> DataFrame:
-    """The rows whose ``cohort_date`` is on or after a date; all rows if there is none."""
-    return rows if since is None else rows.where(F.col("cohort_date") >= since)
-
-
 def earliest_times() -> list[Column]:
     """Aggregates of events: the first ``p2p_ts`` and ``trade_ts`` of a group."""
     return [

@@ -53,7 +53,7 @@ class FactLoader:
         }
 
     def load(self, source: RawSource, run_time: datetime) -> None:
-        """Merge the product's raw table, unless its size is the same as when it was last merged.
+        """Merge the product's raw table, unless its files have the size that they had last time.
 
         A fact that was built in full, with all versions and copies, is replaced.
         """
@@ -61,7 +61,7 @@ class FactLoader:
         versions, size = stamped(source.read(raw), run_time), source.size(raw)
         if not is_merged(self.table):
             self._create(versions, {raw.name: size})
-        elif self.table.progress.get(raw.name) != size:
+        elif size is None or self.table.progress.get(raw.name) != size:
             self.merge(versions, {raw.name: size})
 
     def pending_batches(self, batches: DataFrame) -> list[Batch]:

@@ -74,6 +74,11 @@ class Period(StrEnum):
 CALENDAR_PERIODS = (Period.DAILY, Period.WEEKLY, Period.MONTHLY)
 
 
+def on_or_after(column: str, since: datetime.date | None) -> Column:
+    """Whether a date column is on or after a date. Without a date every row is, even a null."""
+    return F.lit(True) if since is None else F.col(column) >= since
+
+
 def month_id(month: str) -> Column:
     """The ``month_id`` column (``YYYY-MM``) of a date column."""
     return Period.MONTHLY.label(F.col(month)).alias("month_id")

@@ -18,6 +18,9 @@ def daily_prices(latest_trades: DataFrame) -> DataFrame:
     Simultaneous trades are ordered by id. Outliers are not removed.
     """
     in_order = F.struct("event_ts_utc", "trade_id", "price_usd")
+    # Rounding must not push the mean outside the range of the prices that it averages.
+    mean = F.expr("sum(price_usd * quantity) / sum(quantity)")
+    vwap = F.least(F.greatest(mean, F.min("price_usd")), F.max("price_usd"))
     return (
         quotes(latest_trades)
         .where("quantity > 0")
@@ -27,7 +30,7 @@ def daily_prices(latest_trades: DataFrame) -> DataFrame:
             F.max("price_usd").alias("high_usd"),
             F.min("price_usd").alias("low_usd"),
             F.max(in_order)["price_usd"].alias("close_usd"),
-            F.expr("sum(price_usd * quantity) / sum(quantity)").alias("vwap_usd"),
+            vwap.alias("vwap_usd"),
             F.sum("quantity").alias("total_quantity"),
             F.count("*").alias("trades"),
         )

@@ -8,15 +8,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.core.activity import (
-    attributable,
-    cohort_activity,
-    first_activity,
-    from_cohort,
-    lumped_before,
-    of_listed_users,
-)
+from ledgerloom.core.activity import attributable, first_activity, is_trade, of_listed_users
 from ledgerloom.functions.numbers import sum_if
+from ledgerloom.functions.periods import on_or_after
 from ledgerloom.functions.times import utc_date, utc_midnight
 
 FUNNEL_KEYS = ("cohort_date", "cohort_type", "region")
@@ -35,15 +29,17 @@ def funnel_by_first_transfer(
     negative. ``cohort_size`` counts users; the other measures count a user once per profile row.
     With ``since``, only the cohorts from that date on are worked out.
     """
-    events = lumped_before(events.where("user_id IS NOT NULL"), since, "event_date")
-    days = cohort_activity(events, ["event_date"]).withColumn(
-        "cohort_date", utc_date(F.coalesce("first_p2p_ts", "first_trade_ts"))
-    )
-    days = from_cohort(days, since)
-    # Windows begin at midnight, so a date has an event inside one exactly if its first event is.
-    members = days.groupBy("user_id", "cohort_date", "cohort_type", "first_trade_ts").agg(
-        F.bool_or(_in_window("p2p_ts", p2p_days)).alias("sent"),
-        F.bool_or(_in_window("trade_ts", trade_days)).alias("traded"),
+    # Windows begin and end at midnight, so any later time of a date can stand for all of them. That
+    # leaves a user at most two trade times per date to remember, however busy they are.
+    midnight = utc_midnight("event_date")
+    coarse_time = F.least("event_ts_utc", F.timestamp_micros(F.unix_micros(midnight) + 1))
+    trade_time = F.when(is_trade() & on_or_after("event_date", since), coarse_time)
+    members = (
+        first_activity(events, F.collect_set(trade_time).alias("trade_times"))
+        .withColumn("cohort_date", utc_date(F.coalesce("first_p2p_ts", "first_trade_ts")))
+        .where(on_or_after("cohort_date", since))
+        .withColumn("sent", _in_window(F.col("first_p2p_ts"), p2p_days))
+        .withColumn("traded", F.exists("trade_times", lambda time: _in_window(time, trade_days)))
     )
     profiles = users.groupBy("user_id", "region").agg(F.count("*").alias("listings"))
     delay = _days_to_trade()
@@ -67,17 +63,19 @@ def funnel_by_first_activity(
 ) -> DataFrame:
     """The funnel with the cohorts of retention: dated by the earliest event, each user once."""
     members = of_listed_users(first_activity(attributable(events)), users, "region")
+    sent = _in_window(F.col("first_p2p_ts"), p2p_days)
+    traded = _in_window(F.col("first_trade_ts"), trade_days)
     return members.groupBy(*FUNNEL_KEYS).agg(
         F.count("*").alias("cohort_size"),
-        F.count_if(_in_window("first_p2p_ts", p2p_days)).alias(f"did_p2p_{p2p_days}d"),
-        F.count_if(_in_window("first_trade_ts", trade_days)).alias(f"did_trade_{trade_days}d"),
+        F.count_if(sent).alias(f"did_p2p_{p2p_days}d"),
+        F.count_if(traded).alias(f"did_trade_{trade_days}d"),
         F.avg(_days_to_trade()).alias("avg_days_to_trade"),
     )
 
 
-def _in_window(instant: str, days: int) -> Column:
+def _in_window(instant: Column, days: int) -> Column:
     start, end = F.col("cohort_date"), F.date_add("cohort_date", days)
-    return F.col(instant).between(utc_midnight(start), utc_midnight(end))
+    return instant.between(utc_midnight(start), utc_midnight(end))
 
 
 def _days_to_trade() -> Column:

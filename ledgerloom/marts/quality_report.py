@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.compliance.thresholds import large_trades, large_transfers
 from ledgerloom.core.facts import is_unfilled
+from ledgerloom.functions.periods import on_or_after
 from ledgerloom.functions.times import utc_date
 from ledgerloom.parallel import concurrently
 
@@ -37,8 +38,7 @@ def quality_report(
     ]
     if not unique_ids:
         checks.append(duplicate_trades(trades))
-    report = reduce(DataFrame.unionByName, checks)
-    return report if since is None else report.where(F.col("snapshot_date") >= since)
+    return reduce(DataFrame.unionByName, checks).where(on_or_after("snapshot_date", since))
 
 
 def duplicate_trades(trades: DataFrame) -> DataFrame:

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.core.activity import (
     attributable,
-    cohort_activity,
-    from_cohort,
-    lumped_before,
+    first_activity,
     of_listed_users,
     with_token_category,
 )
+from ledgerloom.functions.periods import on_or_after
 
 RETENTION_KEYS = ("cohort_date", "cohort_type", "region", "token_category", "period_offset")
 ACTIVE_USERS = "users_active_in_period"
@@ -28,11 +27,13 @@ def user_retention(
     """
     listings = tokens.select("token_id", "category").distinct()
     categorised = with_token_category(attributable(events), listings)
-    # One row per user, date and category makes the final count of users a plain count of rows.
-    by = ["event_date", "token_category"]
-    active = cohort_activity(lumped_before(categorised, since, *by), by)
+    # One shuffle by user finds both their cohort and their distinct dates and categories. Each task
+    # merges its share first, and however busy a user is, the calendar bounds their set.
+    visit = F.when(on_or_after("event_date", since), F.struct("event_date", "token_category"))
+    members = first_activity(categorised, F.collect_set(visit).alias("visits"))
     return (
-        of_listed_users(from_cohort(active, since), users, "region")
+        of_listed_users(members.where(on_or_after("cohort_date", since)), users, "region")
+        .select("cohort_date", "cohort_type", "region", F.inline("visits"))
         .withColumn("period_offset", F.date_diff("event_date", "cohort_date"))
         .groupBy(*RETENTION_KEYS)
         .agg(F.count("*").alias(ACTIVE_USERS))

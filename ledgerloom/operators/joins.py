@@ -1,18 +1,20 @@
 """Joining many rows, of which one key may hold a large share, to a table with few rows per key."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.storage.scratch import materialize_with, reusable
-from ledgerloom.storage.sizes import fits_broadcast
+from ledgerloom.storage.keys import with_keys, without_keys
+from ledgerloom.storage.scratch import materialize, materialize_with, reusable
+from ledgerloom.storage.sizes import estimated_bytes, fits_broadcast
 
-ROWS_PER_SALT = 200_000
-MAX_SALTS = 4_096
-MAX_SALTED_KEYS = 10_000
-
-_SALT, _SALTS = "_salt", "_salts"
+MIN_HOT_ROWS = 1_000
+MAX_HOT_KEYS = 10_000
+MAX_HOT_LOOKUP_BYTES = 32 << 20
+# A lookup measured at this size is always broadcast: splitting the join would send about as much.
+TINY_LOOKUP_BYTES = 1 << 20
 
 
 def join_lookup(
@@ -20,55 +22,41 @@ def join_lookup(
 ) -> DataFrame:
     """Inner, left, semi or anti join that no key of ``rows`` can overload.
 
-    The lookup is broadcast if its measured size allows, which spares ``rows`` a shuffle. Otherwise
-    both sides are shuffled, with the hot keys spread over several tasks.
+    The lookup is broadcast if its size allows, which spares ``rows`` a shuffle. Otherwise the join
+    is split: the rows of hot keys stay where they are and only their small part of the lookup is
+    broadcast, while the other rows are shuffled.
     """
-    lookup = reusable(lookup)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    salting = Salting(rows, keys)
-    return salting.scatter(rows).join(salting.replicate(lookup), salting.keys, how).drop(_SALT)
-
+    return KeyedRows(rows, keys).join(lookup, how)
 
-class Salting:
-    """Splits the hot keys of a join in proportion to their rows and leaves other keys alone.
 
-    Join ``scatter(rows)`` with ``replicate(lookup)`` on ``keys``.
-    """
+class KeyedRows:
+    """The large side of :func:`join_lookup`. Joined repeatedly, it finds its hot keys only once."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        needs = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias(_SALTS))
-        hot, measured = materialize_with(
-            needs.where(F.col(_SALTS) > 1).select(F.struct(*keys).alias("_key"), _SALTS),
-            salts=F.sum(_SALTS),
-        )
-        self._key = F.struct(*keys)
-        self._hot = None
+        self.rows = rows
         self.keys = list(keys)
-        if measured["salts"]:
-            # Only so many keys can each have this share of the total, which bounds the broadcast.
-            self._hot = F.broadcast(hot.where(F.col(_SALTS) * MAX_SALTED_KEYS >= measured["salts"]))
-            self.keys.append(_SALT)
-
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Give each row one of its key's salts.
-
-        The salt comes from the row's input partition. Unlike a random number it is the same when
-        a lost task is run again, and unlike a hash of the row it separates identical copies.
-        """
-        if self._hot is None:
-            return rows
-        salt = F.spark_partition_id() % F.col(_SALTS)
-        return self._with_salts(rows).withColumn(_SALT, salt).drop(_SALTS)
-
-    def replicate(self, lookup: DataFrame) -> DataFrame:
-        """Repeat each row once for each of its key's salts."""
-        if self._hot is None:
-            return lookup
-        salts = F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1))
-        return self._with_salts(lookup).withColumn(_SALT, salts).drop(_SALTS)
 
-    def _with_salts(self, rows: DataFrame) -> DataFrame:
-        # Keys are compared as structs so that a hot null key is spread like any other.
-        marked = rows.withColumn("_key", self._key).join(self._hot, "_key", "left").drop("_key")
-        return marked.withColumn(_SALTS, F.least(F.coalesce(_SALTS, F.lit(1)), F.lit(MAX_SALTS)))
+    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """The rows joined to a lookup that has the same key columns."""
+        rows, keys, lookup = self.rows, self.keys, reusable(lookup)
+        if fits_broadcast(lookup) or estimated_bytes(lookup) <= TINY_LOOKUP_BYTES:
+            return rows.join(F.broadcast(lookup), keys, how)
+        hot = self._hot_keys
+        if hot is None:
+            return rows.join(lookup, keys, how)
+        hot_lookup = materialize(with_keys(lookup, hot, keys))
+        # Should even that be too large, Spark's adaptive skew handling splits the hot partitions.
+        if estimated_bytes(hot_lookup) <= MAX_HOT_LOOKUP_BYTES:
+            hot_lookup = F.broadcast(hot_lookup)
+        in_place = with_keys(rows, hot, keys).join(hot_lookup, keys, how)
+        return without_keys(rows, hot, keys).join(lookup, keys, how).unionByName(in_place)
+
+    @cached_property
+    def _hot_keys(self) -> DataFrame | None:
+        counts = self.rows.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
+        frequent = counts.where(F.col("_rows") >= MIN_HOT_ROWS)
+        frequent, measured = materialize_with(frequent, total=F.sum("_rows"))
+        if not measured["total"]:
+            return None
+        # Only so many keys can each have this share of the total, which bounds the broadcast.
+        return F.broadcast(frequent.where(F.col("_rows") >= measured["total"] / MAX_HOT_KEYS))

@@ -5,14 +5,16 @@ a sum of one. That equals PageRank with dead ends spread evenly, but needs no to
 so several steps run as one Spark query.
 """
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import Salting, join_lookup
-from ledgerloom.storage.scratch import materialize_with
+from ledgerloom.operators.joins import join_lookup
+from ledgerloom.storage.scratch import materialize, materialize_with
+from ledgerloom.storage.sizes import fits_broadcast
 
-STEPS_PER_QUERY = 6
+STEPS_PER_QUERY = 3
+# A hub's edges are split into groups of about this many, each of which gets a copy of its mass.
+EDGES_PER_SALT = 50_000
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -23,29 +25,39 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("Damping must lie in [0, 1) and the tolerance must be positive")
-    ends = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    nodes, total = _store(ends.withColumn("mass", F.lit(1.0)))
-
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = join_lookup(edges, outgoing, ["source"]).select(
-        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    nodes, measured = materialize_with(
+        edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
+        .groupBy("node")
+        .agg(
+            F.lit(1.0).alias("mass"),
+            F.ceil(F.count("weight") / EDGES_PER_SALT).alias("salts"),
+            F.sum("weight").alias("outgoing"),
+        ),
+        nodes=F.count("*"),
+        hubs=F.count_if(F.col("salts") > 1),
+    )
+    # Without salts, the masses are joined where they were summed, and a step is a single shuffle.
+    keys = ["source", "salt"] if measured["hubs"] else ["source"]
+    senders = nodes.selectExpr("node AS source", "salts", "outgoing")
+    shares = join_lookup(edges, senders, ["source"]).select(
+        "source",
+        F.pmod(F.xxhash64("target"), "salts").alias("salt"),
+        "target",
+        (damping * F.col("weight") / F.col("outgoing")).alias("share"),
     )
-    # The edges are shuffled once and kept; in each step only the masses move.
-    salting = Salting(edges, ["source"])
-    shares = salting.scatter(shares).repartition(*salting.keys).sortWithinPartitions(*salting.keys)
-    shares.persist(StorageLevel.MEMORY_AND_DISK)
+    shares = materialize(shares)
+    if not fits_broadcast(shares):
+        # The edges are shuffled once and kept; from step to step only the masses move.
+        shares = shares.repartition(*keys).sortWithinPartitions(*keys).persist()
 
-    masses, shrink = nodes, damping**STEPS_PER_QUERY
+    masses = start = nodes.drop("outgoing")
+    total, shrink = measured["nodes"], damping**STEPS_PER_QUERY
     try:
         while total:
             for _ in range(STEPS_PER_QUERY):
-                senders = salting.replicate(masses.withColumnRenamed("node", "source"))
-                passed = shares.join(senders, salting.keys).selectExpr(
-                    "target AS node", "share * mass AS mass"
-                )
-                masses = passed.union(nodes).groupBy("node").agg(F.sum("mass").alias("mass"))
-            before = total
-            masses, total = _store(masses)
+                masses = _step(masses, shares, start, keys)
+            masses, measured = materialize_with(masses, total=F.sum("mass"))
+            before, total = total, measured["total"]
             # Masses only grow, and each query adds at most `shrink` times what the last one added.
             # Scaling to a sum of one can at most double the share that is still missing.
             missing = (total - before) * shrink / (1 - shrink)
@@ -56,6 +68,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     return masses.select("node", (F.col("mass") / (total or 1)).alias("score"))
 
 
-def _store(masses: DataFrame) -> tuple[DataFrame, float | None]:
-    stored, measured = materialize_with(masses, total=F.sum("mass"))
-    return stored, measured["total"]
+def _step(masses: DataFrame, shares: DataFrame, start: DataFrame, keys: list[str]) -> DataFrame:
+    senders = masses.withColumnRenamed("node", "source")
+    if "salt" in keys:
+        senders = senders.withColumn("salt", F.expr("explode(sequence(0, greatest(salts - 1, 0)))"))
+    return (
+        shares.join(senders, keys)
+        .selectExpr("target AS node", "share * mass AS mass", "0L AS salts")
+        .unionByName(start)
+        .groupBy("node")
+        .agg(F.sum("mass").alias("mass"), F.max("salts").alias("salts"))
+    )

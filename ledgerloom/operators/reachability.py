@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import join_lookup
+from ledgerloom.operators.joins import KeyedRows, join_lookup
 from ledgerloom.operators.running import join_as_of
 from ledgerloom.storage.scratch import materialize, materialize_with
 
@@ -22,7 +22,8 @@ def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     for long, the network has long chains; shortcuts of doubling length are then added, so that a
     chain of n edges takes about log n further passes.
     """
-    routes = edges.selectExpr("source", "at AS departs", "target", "at AS arrives")
+    direct = edges.selectExpr("source", "at AS departs", "target", "at AS arrives")
+    routes = KeyedRows(direct, ["source"])
     reached, improved = _settle(seeds.selectExpr("node", "arrival", "true AS is_new"))
     shortcuts = None
     for passes in count(1):
@@ -30,10 +31,10 @@ def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
             break
         if passes > PASSES_BEFORE_SHORTCUTS:
             shortcuts = _double(shortcuts or _single_steps(edges, reached))
-            routes = routes.unionByName(shortcuts.drop("onward"))
+            routes = KeyedRows(routes.rows.unionByName(shortcuts.drop("onward")), ["source"])
         frontier = reached.where("is_new").selectExpr("node AS source", "arrival AS since")
         offers = (
-            join_lookup(routes, frontier, ["source"])
+            routes.join(frontier)
             .where("departs > since")
             .selectExpr("target AS node", "arrives AS arrival", "true AS is_new")
         )

@@ -9,6 +9,7 @@ from ledgerloom.functions.text import clean_code
 from ledgerloom.operators.assertions import missing_parents
 from ledgerloom.operators.joins import join_lookup
 from ledgerloom.parallel import concurrently
+from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.tables import TableSpec, Warehouse
 
 CLEAN_TRADES = TableSpec("clean_trades")
@@ -22,9 +23,9 @@ class RowCountError(RuntimeError):
 def with_reasons(raw_trades: DataFrame, users: DataFrame, tokens: DataFrame) -> DataFrame:
     """Add ``reasons``: the rules that a row breaks, joined by commas; empty if it breaks none."""
     marked = raw_trades
-    for key, listed in (("user_id", users), ("token_id", tokens)):
+    for key, listed in (("token_id", tokens), ("user_id", users)):
         # The missing ids are far fewer than the listed ones, so they are likelier to be broadcast.
-        missing = missing_parents(raw_trades, key, listed, key)
+        missing = materialize(missing_parents(raw_trades, key, listed, key))
         marked = join_lookup(marked, missing.withColumn(f"no_{key}", F.lit(True)), [key], "left")
     rules = {
         "null_id": F.isnull("trade_id"),

@@ -16,10 +16,13 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Unlike the legacy default, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that writes to a few partitions keeps a file open for each rather than sort its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # No row is ever too late for the streams, so their state has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -13,8 +13,10 @@ from pyspark.sql.types import (
 
 from ledgerloom.functions.times import from_utc_wall_clock, parse_instant
 from ledgerloom.sources.schemas import INSTANT, NUMBER, TEXT, RawTable
+from ledgerloom.storage.files import Folder
 from ledgerloom.storage.sizes import estimated_bytes
 
+CATALOG = "catalog:"
 # A backlog is worked off in batches of about this many bytes, each of which is committed.
 STREAM_BATCH_BYTES = 256 << 30
 
@@ -24,35 +26,50 @@ class SchemaError(ValueError):
 
 
 class RawSource:
-    """A folder with one Parquet file or folder per raw table, named ``<table>.parquet``."""
+    """Where the raw tables are.
+
+    That is a folder with a Parquet file or folder ``<table>.parquet`` for each, or, written as
+    ``catalog:<database>``, a database of Spark's catalog with tables of any format.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._database = root.removeprefix(CATALOG) if root.startswith(CATALOG) else None
         self._opened: dict[str, DataFrame] = {}
 
     def read(self, table: RawTable) -> DataFrame:
         """The table's declared columns. Its files are listed once, so all reads see the same."""
         return conform(self._open(table), table)
 
-    def size(self, table: RawTable) -> int:
-        """The total number of bytes in the table's files."""
-        return estimated_bytes(self._open(table))
+    def size(self, table: RawTable) -> int | None:
+        """The total number of bytes in the table's files; None for a table of the catalog."""
+        return None if self._database else estimated_bytes(self._open(table))
 
     def stream(self, table: RawTable, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that it has and that are added to it later."""
-        reader = self.spark.readStream.schema(self._open(table).schema)
+        # By default Spark would skip a late file that is dated a week before the newest one.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", STREAM_BATCH_BYTES)
-        # A pattern matches a single file as well as a folder; a plain path must be a folder.
-        return conform(reader.parquet(f"{self.root}/{{{table.name}.parquet}}"), table)
+        if self._database:
+            return conform(reader.table(f"{self._database}.{table.name}"), table)
+        name = f"{table.name}.parquet"
+        # A stream takes a single file only in the form of a pattern.
+        path = name if Folder(self.spark, self.root).has_folder(name) else f"{{{name}}}"
+        rows = reader.schema(self._open(table).schema).parquet(f"{self.root}/{path}")
+        return conform(rows, table)
 
     def _open(self, table: RawTable) -> DataFrame:
         # The files' own schema is used because imposing one would read a missing column as nulls.
         if table.name not in self._opened:
-            self._opened[table.name] = self.spark.read.parquet(f"{self.root}/{table.name}.parquet")
+            self._opened[table.name] = (
+                self.spark.table(f"{self._database}.{table.name}")
+                if self._database
+                else self.spark.read.parquet(f"{self.root}/{table.name}.parquet")
+            )
         return self._opened[table.name]
 
 

@@ -20,9 +20,9 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._here)]
 
-    def has(self, name: str) -> bool:
-        """Whether the folder has an entry of this name."""
-        return self._files.exists(self._child(name))
+    def has_folder(self, name: str) -> bool:
+        """Whether there is a subfolder of this name."""
+        return self._files.isDirectory(self._child(name))
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
@@ -34,13 +34,13 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see either whole or not at all; never replace one."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
+        draft, final = self._child(f"_draft-{uuid.uuid4().hex}"), self._child(name)
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._child(name)):
+        if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     def _child(self, name: str):

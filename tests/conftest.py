@@ -37,7 +37,9 @@ def strained_spark(spark):
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "3")
-    return session
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("ledgerloom.operators.joins.TINY_LOOKUP_BYTES", -1)
+        yield session
 
 
 @pytest.fixture(params=["spark", "strained_spark"])

@@ -7,6 +7,7 @@ import pytest
 from ledgerloom.core.ledger import StoredLedger
 from ledgerloom.functions.periods import Period
 from ledgerloom.marts.funnel import funnel_by_first_activity
+from ledgerloom.marts.jobs import cross_product_funnel
 from ledgerloom.marts.summaries import user_summary
 from ledgerloom.plans.build import build
 from ledgerloom.plans.reconcile import reconcile
@@ -137,6 +138,23 @@ def test_the_funnel_mart_dates_a_cohort_by_the_first_transfer(ledger, stored):
     assert tuples(funnel_by_first_activity(ledger.events, ledger.users)) == [by_activity, *others]
 
 
+def test_a_funnel_window_includes_both_midnights_and_nothing_beyond(spark, tmp_path):
+    counted = {
+        "2025-01-09 23:59:59.999999": 0,
+        "2025-01-10 00:00:00": 1,
+        "2025-02-09 00:00:00": 1,
+        "2025-02-09 00:00:00.000001": 0,
+    }
+    # Each trade time has a user, and a region, named after it.
+    source = write_source(
+        tmp_path,
+        raw_trades=[trade(time, time, user=time) for time in counted],
+        raw_p2p_transfers=[transfer(time, "2025-01-10 15:00", sender=time) for time in counted],
+        raw_users=[(time, time, None) for time in counted],
+    )
+    assert dict(tuples(cross_product_funnel(spark, source), "region", "did_trade_30d")) == counted
+
+
 def test_the_quality_report_omits_clean_days_but_not_its_two_zeros(stored):
     assert stored("data_quality_check") == [
         (day("2024-12-30"), "failed_trades", 2),

@@ -7,6 +7,7 @@ from datetime import timedelta
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.operators import joins, quantiles, reachability
 from ledgerloom.operators.components import connected_components
@@ -24,25 +25,23 @@ def dice():
 
 @pytest.fixture
 def skewed_rows(strained_spark, monkeypatch):
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 100)
     key = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id % 50) END AS key"
-    return strained_spark.range(0, 2_400, numPartitions=8).selectExpr(key, "id")
+    return strained_spark.range(0, 2_400, numPartitions=2).selectExpr(key, "id")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(strained_spark, skewed_rows, how):
+def test_a_split_join_equals_a_plain_one(strained_spark, skewed_rows, how):
     listed = [("hot", 1), ("hot", 2), ("7", 3), ("unused", 4), (None, 5)]
     lookup = literal_rows(strained_spark, listed, "key string, found int")
-    salted = joins.join_lookup(skewed_rows, lookup, ["key"], how)
-    assert tuples(salted) == tuples(skewed_rows.join(lookup, "key", how))
+    split = joins.join_lookup(skewed_rows, lookup, ["key"], how)
+    assert tuples(split) == tuples(skewed_rows.join(lookup, "key", how))
 
 
-def test_salting_splits_hot_keys_and_only_those(skewed_rows):
-    salting = joins.Salting(skewed_rows, ["key"])
-    groups = Counter(tuples(salting.scatter(skewed_rows), *salting.keys))
-    salts = Counter(key for key, _ in groups)
-    assert max(groups.values()) <= 100
-    assert {key for key in salts if salts[key] > 1} == {"hot", None}
+def test_the_rows_of_hot_keys_null_included_are_not_brought_together(skewed_rows):
+    joined = joins.join_lookup(skewed_rows, skewed_rows.select("key").distinct(), ["key"], "left")
+    tasks = Counter(key for key, _ in set(joined.select("key", F.spark_partition_id()).collect()))
+    assert {key for key in tasks if tasks[key] > 1} == {"hot", None}
 
 
 @pytest.mark.parametrize("rows_to_sort", [20, 10**6])
@@ -139,7 +138,7 @@ def test_components_of_chains_hubs_and_loners(spark, dice):
 
 
 def test_pagerank_keeps_its_error_bound_on_cycles_and_dead_ends(strained_spark, dice, monkeypatch):
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr("ledgerloom.operators.pagerank.EDGES_PER_SALT", 10)
     weights = {(node, node + 1): 1 for node in range(20)} | {(20, 19): 1}
     weights |= {(100, node): dice.randint(1, 9) for node in range(60)} | {(50, 100): 1}
     edges = [(*edge, weight) for edge, weight in weights.items()]

@@ -9,7 +9,7 @@ from ledgerloom.sources.jobs import ingest_trade_csv
 from ledgerloom.sources.raw import RawSource, SchemaError, conform
 from ledgerloom.sources.schemas import RAW_TRADES, TRADE_LINES, TRANSFER_MESSAGES
 from ledgerloom.streaming.ingest import QUARANTINED_MESSAGES
-from ledgerloom.streaming.jobs import stream_p2p_messages
+from ledgerloom.streaming.jobs import stream_hourly_concentration, stream_p2p_messages
 from tests import brute_force
 from tests.rows import at, raw_frame, trade, tuples, write_source
 
@@ -92,6 +92,17 @@ def test_staging_offers_a_view_over_the_raw_files(spark, awkward_source):
     assert all(awkward_source in file for file in view.inputFiles())
 
 
+def test_raw_tables_can_come_from_the_catalog(spark):
+    trades = raw_frame(spark, RAW_TRADES, [trade("t1", "2025-01-01 10:30", quantity="3")])
+    spark.sql("CREATE DATABASE exchange_raw")
+    trades.write.format("orc").saveAsTable("exchange_raw.raw_trades")
+
+    source = "catalog:exchange_raw"
+    assert tuples(core.fact_trades(spark, source), "trade_id", "trade_value_usd") == [("t1", 30)]
+    hours = stream_hourly_concentration(spark, source)
+    assert tuples(hours) == [(at("2025-01-01 10:00"), "BTC", 30, 1)]
+
+
 def test_csv_lines_are_loaded_or_set_aside_one_by_one(spark, tmp_path, sample_source):
     sample = tuples(RawSource(spark, sample_source).read(TRADE_LINES), "line_text")
     texts = [*LINES, *(text for (text,) in sample)]

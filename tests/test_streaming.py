@@ -1,5 +1,6 @@
 """Streams give the same tables however their input is ordered, cut up and interrupted."""
 
+import os
 import random
 
 import pytest
@@ -11,7 +12,7 @@ from ledgerloom.streaming.aggregates import HOURLY_CONCENTRATION, start_hourly_c
 from ledgerloom.streaming.runner import StreamRunner
 from tests import awkward, brute_force
 from tests.compare import assert_matches_definition
-from tests.rows import deliver, trade, tuples, write_source
+from tests.rows import deliver, raw_frame, trade, tuples, write_source
 
 # Each job with the last table that it changes in a batch, and the raw tables that it streams.
 STREAMS = {
@@ -62,6 +63,25 @@ def test_replaying_all_input_changes_nothing(spark, tmp_path, warehouse, name):
     assert tuples(JOBS[name](spark, source, warehouse.root)) == before
 
 
+def test_partitioned_folders_and_files_with_old_dates_are_streamed(spark, tmp_path, warehouse):
+    source = write_source(tmp_path / "raw")
+    folder = tmp_path / "raw" / "raw_trade_batches.parquet"
+
+    def deliver_batch(day: str, mode: str):
+        rows = raw_frame(spark, schemas.RAW_TRADES, [trade(day, day)])
+        rows = rows.selectExpr("*", f"DATE '{day}' AS batch_date")
+        rows.write.mode(mode).partitionBy("batch_date").parquet(str(folder))
+
+    deliver_batch("2025-04-02", "overwrite")
+    JOBS["stream_fact_trades"](spark, source, warehouse.root)
+    deliver_batch("2025-04-03", "append")
+    for file in folder.glob("batch_date=2025-04-03/*"):
+        os.utime(file, (10**9, 10**9))
+
+    fact = JOBS["stream_fact_trades"](spark, source, warehouse.root)
+    assert tuples(fact, "trade_id") == [("2025-04-02",), ("2025-04-03",)]
+
+
 def test_a_running_stream_corrects_the_shares_of_a_late_trades_hour(spark, tmp_path, warehouse):
     early = [trade("t1", "2025-01-01 10:00"), trade("t2", "2025-03-01 10:00")]
     source = write_source(tmp_path / "raw", raw_trades=early)
