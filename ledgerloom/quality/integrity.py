@@ -72,19 +72,26 @@ def orphan_references(
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact null, distinct and repeat counts for every column, in one scan of each table."""
-    cells = reduce(DataFrame.unionByName, [_cells(name, rows) for name, rows in tables.items()])
+    # Cells carry their column's number, which is far cheaper to hash and shuffle than its names.
+    columns = [(table, column) for table, rows in tables.items() for column in rows.columns]
+    cells = [_cells(rows, columns.index((name, rows.columns[0]))) for name, rows in tables.items()]
+    table_names, column_names = (F.lit(list(names)) for names in zip(*columns, strict=True))
     has_value = F.isnotnull("text") | F.isnotnull("micros")
     return (
-        cells.groupBy("table_name", "column_name", "text", "micros")
+        reduce(DataFrame.unionByName, cells)
+        .groupBy("number", "text", "micros")
         .agg(F.sum("rows").alias("rows"))
-        .groupBy("table_name", "column_name")
+        .groupBy("number")
         .agg(
+            F.get(table_names, "number").alias("table_name"),
+            F.get(column_names, "number").alias("column_name"),
             F.sum("rows").alias("row_count"),
             sum_if(~has_value, "rows").alias("null_count"),
             F.count_if(has_value).alias("distinct_count"),
             F.count_if(has_value & (F.col("rows") > 1)).alias("repeated_values"),
             F.max(F.length("text")).alias("max_length"),
         )
+        .drop("number")
     )
 
 
@@ -95,18 +102,15 @@ def _uses(facts: DataFrame, **relationships: tuple[str, str]) -> DataFrame:
     return facts.selectExpr(stacked, "event_ts_utc").where("missing_id IS NOT NULL")
 
 
-def _cells(table: str, rows: DataFrame) -> DataFrame:
+def _cells(rows: DataFrame, first_number: int) -> DataFrame:
     """One row per cell, plus a weightless one per column so that an empty table is profiled too."""
     cells = [
-        f"'{column.name}', string(NULL), unix_micros(`{column.name}`)"
+        f"{number}L, string(NULL), unix_micros(`{column.name}`)"
         if column.dataType == TimestampType()
-        else f"'{column.name}', string(`{column.name}`), bigint(NULL)"
-        for column in rows.schema
+        else f"{number}L, string(`{column.name}`), bigint(NULL)"
+        for number, column in enumerate(rows.schema, first_number)
     ]
-    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, text, micros)"
-    columns = rows.sparkSession.tvf.explode(F.lit(rows.columns)).toDF("column_name")
-    return (
-        rows.selectExpr(stacked, "1 AS rows")
-        .unionByName(columns.withColumn("rows", F.lit(0)), allowMissingColumns=True)
-        .withColumn("table_name", F.lit(table))
-    )
+    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (number, text, micros)"
+    numbers = rows.sparkSession.range(first_number, first_number + len(cells), numPartitions=1)
+    weightless = numbers.selectExpr("id AS number", "0 AS rows")
+    return rows.selectExpr(stacked, "1 AS rows").unionByName(weightless, allowMissingColumns=True)
