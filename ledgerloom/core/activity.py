@@ -80,6 +80,23 @@ def cohort_activity(events: DataFrame, by: list[Column | str], *aggregates: Colu
     return _with_cohort(groups.withColumns(firsts))
 
 
+def active_dates(events: DataFrame) -> DataFrame:
+    """Per user, the distinct ``trade_dates``, ``p2p_dates`` and ``dates`` of either, as arrays.
+
+    Each task merges its share first, and however busy a user is, the calendar bounds their sets.
+    """
+    date = F.col("event_date")
+    return (
+        attributable(events)
+        .groupBy("user_id")
+        .agg(
+            F.collect_set(F.when(is_trade(), date)).alias("trade_dates"),
+            F.collect_set(F.when(~is_trade(), date)).alias("p2p_dates"),
+        )
+        .withColumn("dates", F.array_union("trade_dates", "p2p_dates"))
+    )
+
+
 def of_listed_users(rows: DataFrame, users: DataFrame, *profile: str) -> DataFrame:
     """The rows of users who have a profile, once per distinct value of the ``profile`` columns.
 

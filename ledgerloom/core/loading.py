@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.core.facts import LOADED_AT, stamped
@@ -92,7 +92,9 @@ class FactLoader:
             raise ValueError(f"{table.path} is a full load with repeated ids; refresh it first")
 
         def winners(held: DataFrame) -> DataFrame:
-            return self._latest_facts(self._as_delivered(held).unionByName(versions))
+            stored = self._as_delivered(held).withColumn("is_stored", F.lit(True))
+            rivals = stored.unionByName(versions, allowMissingColumns=True)
+            return self._latest_facts(rivals, F.desc_nulls_last("is_stored"))
 
         ids = reusable(versions.select(key).distinct())
         contested = table.scan().join(ids, key, "left_semi")
@@ -104,8 +106,8 @@ class FactLoader:
     def _create(self, versions: DataFrame, progress: Progress) -> None:
         self.table.overwrite(self._latest_facts(versions), {**progress, _ONE_ROW_PER_ID: True})
 
-    def _latest_facts(self, versions: DataFrame) -> DataFrame:
-        latest = self.product.latest(versions, F.asc(LOADED_AT))
+    def _latest_facts(self, versions: DataFrame, *among_copies: Column) -> DataFrame:
+        latest = self.product.latest(versions, *among_copies, F.asc(LOADED_AT))
         with_text = latest.withColumns({kept: F.col(raw) for raw, kept in self._kept_text.items()})
         return self.product.facts(with_text, [LOADED_AT, *self._kept_text.values()])
 

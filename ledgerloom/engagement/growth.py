@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.core.activity import attributable, is_trade
+from ledgerloom.core.activity import active_dates, attributable, is_trade
 from ledgerloom.core.products import TRADES, TRANSFERS
 from ledgerloom.functions.numbers import sum_if
 from ledgerloom.functions.periods import Period, month_id
@@ -26,16 +26,14 @@ def rolling_active_users(events: DataFrame, windows: Sequence[int] = (1, 7, 30))
 
     A user counts towards a window through their latest active date in it, hence exactly once.
     """
-    products = [TRADES.name, TRANSFERS.name, ANY_PRODUCT]
-    used = F.expr(
-        f"stack(3, '{TRADES.name}', traded, '{TRANSFERS.name}', sent, '{ANY_PRODUCT}', true)"
-    )
-    next_date = F.lead("start").over(Window.partitionBy("user_id", "product").orderBy("start"))
+    products = {TRADES.name: "trade_dates", TRANSFERS.name: "p2p_dates", ANY_PRODUCT: "dates"}
+    in_order = [F.sort_array(dates).alias(product) for product, dates in products.items()]
     gaps = materialize(
-        _active_periods(events, Period.DAILY)
-        .select("user_id", "start", used.alias("product", "used"))
-        .where("used")
-        .withColumn("gap", F.least(F.date_diff(next_date, "start"), F.lit(max(windows))))
+        active_dates(events)
+        .unpivot([], in_order, "product", "start")
+        .withColumn("next", F.slice("start", 2, F.size("start")))
+        .select("product", F.inline(F.arrays_zip("start", "next")))
+        .withColumn("gap", F.least(F.date_diff("next", "start"), F.lit(max(windows))))
         .groupBy("product", "start", "gap")
         .agg(F.count("*").alias("users"))
     )
@@ -44,7 +42,7 @@ def rolling_active_users(events: DataFrame, windows: Sequence[int] = (1, 7, 30))
         (F.date_diff(F.max("start"), F.min("start")) + 1).alias("gap"),
     )
     nobody = whole_range.select(
-        F.explode(F.lit(products)).alias("product"), "start", "gap", F.lit(0).alias("users")
+        F.explode(F.lit(list(products))).alias("product"), "start", "gap", F.lit(0).alias("users")
     )
     return (
         gaps.unionByName(nobody)
@@ -86,15 +84,6 @@ def product_mix_transitions(events: DataFrame) -> DataFrame:
     )
 
 
-def _active_periods(events: DataFrame, period: Period) -> DataFrame:
-    """One row per user and period with an event, saying whether they ``traded`` and ``sent``."""
-    return (
-        attributable(events)
-        .groupBy("user_id", period.start(F.col("event_date")).alias("start"))
-        .agg(F.bool_or(is_trade()).alias("traded"), F.bool_or(~is_trade()).alias("sent"))
-    )
-
-
 def _monthly_moves(events: DataFrame) -> DataFrame:
     """Counts of ``users`` who enter a ``month`` from one state in another, up to the last month.
 
@@ -105,7 +94,9 @@ def _monthly_moves(events: DataFrame) -> DataFrame:
     follows = Period.MONTHLY.distance(F.lag("start").over(in_order), "start") == 1
     came_from = F.when(follows, F.lag("state").over(in_order)).when(~follows, INACTIVE)
     spells = (
-        _active_periods(events, Period.MONTHLY)
+        attributable(events)
+        .groupBy("user_id", Period.MONTHLY.start(F.col("event_date")).alias("start"))
+        .agg(F.bool_or(is_trade()).alias("traded"), F.bool_or(~is_trade()).alias("sent"))
         .withColumn("state", state)
         .withColumns({"came_from": came_from, "next_start": F.lead("start").over(in_order)})
         .groupBy("start", "came_from", "state", "next_start")

@@ -1,50 +1,46 @@
-"""What was known about each user at a cutoff, and what they did in the weeks after it."""
+"""What was known about each user at a cutoff, and what they did in the weeks after it.
+
+Everything is counted in active dates, so repeated rows and versions change nothing.
+"""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.core.activity import attributable, is_trade
-from ledgerloom.functions.numbers import sum_if
-
 HORIZON_DAYS = 30
 
 
-def user_days(events: DataFrame) -> DataFrame:
-    """One row per user and active date, with the numbers of distinct trades and transfers."""
-    return (
-        attributable(events)
-        .select("user_id", "event_date", "activity", "event_id")
-        .distinct()
-        .groupBy("user_id", "event_date")
-        .agg(F.count_if(is_trade()).alias("trades"), F.count_if(~is_trade()).alias("transfers"))
-    )
-
-
-def snapshots(days: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+def snapshots(active_dates: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """One row per cutoff and user who was active before it. A cutoff is UTC midnight of its date.
 
     The columns named ``later_*`` cover the 30 days from the cutoff on and are the outcomes. All
     others describe only the time before it.
     """
-    age = F.date_diff("cutoff", "event_date")
-    past, ahead = age >= 1, age.between(1 - HORIZON_DAYS, 0)
     return (
-        days.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
-        .where(past | ahead)
-        .groupBy("user_id", "cutoff")
-        .agg(
-            F.min(F.when(past, age)).alias("idle_days"),
-            F.max(F.when(past, age)).alias("tenure_days"),
-            F.count_if(past).alias("active_days"),
-            F.count_if(age.between(1, 30)).alias("active_days_30d"),
-            F.count_if(age.between(1, 7)).alias("active_days_7d"),
-            sum_if(past, "trades").alias("trades"),
-            sum_if(past, "transfers").alias("transfers"),
-            sum_if(ahead, "trades").alias("later_trades"),
-            sum_if(ahead, "transfers").alias("later_transfers"),
+        active_dates.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+        .where(F.array_min("dates") < F.col("cutoff"))
+        .select(
+            "user_id",
+            "cutoff",
+            F.date_diff("cutoff", F.array_max(_before("dates"))).alias("idle_days"),
+            F.date_diff("cutoff", F.array_min("dates")).alias("tenure_days"),
+            F.size(_before("dates")).alias("active_days"),
+            F.size(_between("dates", -30, -1)).alias("active_days_30d"),
+            F.size(_between("dates", -7, -1)).alias("active_days_7d"),
+            F.size(_before("trade_dates")).alias("trade_days"),
+            F.size(_before("p2p_dates")).alias("transfer_days"),
+            F.size(_between("dates", 0, HORIZON_DAYS - 1)).alias("later_active_days"),
+            F.size(_between("trade_dates", 0, HORIZON_DAYS - 1)).alias("later_trade_days"),
         )
-        .where("active_days > 0")
     )
+
+
+def _before(dates: str) -> Column:
+    return F.expr(f"filter({dates}, day -> day < cutoff)")
+
+
+def _between(dates: str, first: int, last: int) -> Column:
+    """The dates from ``first`` to ``last`` days after the cutoff."""
+    return F.expr(f"filter({dates}, day -> date_diff(day, cutoff) BETWEEN {first} AND {last})")

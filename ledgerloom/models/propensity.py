@@ -14,7 +14,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.models.features import HORIZON_DAYS, snapshots, user_days
+from ledgerloom.core.activity import active_dates
+from ledgerloom.models.features import HORIZON_DAYS, snapshots
 from ledgerloom.operators.literals import literal_rows
 from ledgerloom.storage.scratch import materialize, materialize_with
 from ledgerloom.storage.tables import TableSpec, Warehouse
@@ -49,15 +50,15 @@ CHURN = Propensity(
     name="churn",
     outcome_name="churned",
     population=f"idle_days <= {HORIZON_DAYS}",
-    outcome="later_trades + later_transfers = 0",
+    outcome="later_active_days = 0",
     features=(
         "ln(idle_days)",
         "ln(tenure_days)",
         "ln(active_days)",
         "log1p(active_days_30d)",
         "log1p(active_days_7d)",
-        "log1p(trades)",
-        "log1p(transfers)",
+        "log1p(trade_days)",
+        "log1p(transfer_days)",
         # The active days that the user's own pace would have put into their current silence.
         "log1p((idle_days - 1) * active_days / (tenure_days - idle_days + 7))",
     ),
@@ -65,20 +66,20 @@ CHURN = Propensity(
 TRADE_ADOPTION = Propensity(
     name="adoption",
     outcome_name="adopted",
-    population="trades = 0",
-    outcome="later_trades > 0",
+    population="trade_days = 0",
+    outcome="later_trade_days > 0",
     features=(
         "ln(idle_days)",
         "ln(tenure_days)",
         "least(idle_days, 60) / 30",
         "least(tenure_days, 90) / 30",
         "log1p(active_days_30d)",
-        "log1p(transfers)",
+        "log1p(transfer_days)",
     ),
 )
 
 
-def train(question: Propensity, days: DataFrame, cutoff: date) -> DataFrame:
+def train(question: Propensity, activity: DataFrame, cutoff: date) -> DataFrame:
     """The ``coefficient`` of each ``feature``, learned from outcomes known before the cutoff.
 
     If history does not show both outcomes, the model is just their smoothed rate.
@@ -89,7 +90,7 @@ def train(question: Propensity, days: DataFrame, cutoff: date) -> DataFrame:
     ]
     inputs = [f"x{index}" for index in range(len(question.features))]
     examples, counts = materialize_with(
-        snapshots(days.where(F.col("event_date") < cutoff), earlier)
+        snapshots(activity, earlier)
         .where(question.population)
         .selectExpr(f"double({question.outcome})", *question.features)
         .toDF("label", *inputs),
@@ -105,10 +106,10 @@ def train(question: Propensity, days: DataFrame, cutoff: date) -> DataFrame:
         weights = [(INTERCEPT, model.intercept), *slopes]
     else:
         weights = [(INTERCEPT, math.log((counts["yes"] + 1) / (counts["no"] + 1)))]
-    return literal_rows(days.sparkSession, weights, "feature string, coefficient double")
+    return literal_rows(activity.sparkSession, weights, "feature string, coefficient double")
 
 
-def score(question: Propensity, model: DataFrame, days: DataFrame, cutoff: date) -> DataFrame:
+def score(question: Propensity, model: DataFrame, activity: DataFrame, cutoff: date) -> DataFrame:
     """Each user in question at the cutoff, with their probability and their actual outcome."""
     weights = dict(model.collect())
     unknown = weights.keys() - {INTERCEPT, *question.features}
@@ -116,7 +117,7 @@ def score(question: Propensity, model: DataFrame, days: DataFrame, cutoff: date)
         raise ValueError(f"The model was trained on other features: {sorted(unknown)}")
     log_odds = sum(F.expr(feature) * weights[feature] for feature in sorted(weights))
     return (
-        snapshots(days, [cutoff])
+        snapshots(activity, [cutoff])
         .where(question.population)
         .select(
             "user_id",
@@ -129,7 +130,7 @@ def score(question: Propensity, model: DataFrame, days: DataFrame, cutoff: date)
 def evaluate(question: Propensity, scores: DataFrame) -> DataFrame:
     """One row: ``roc_auc``, and the mean squared error of the scores and of the best constant.
 
-    The AUC comes from a histogram of the scores, so the users are never sorted as a whole.
+    The AUC comes from a histogram of the scores, so only its cells are sorted, never the users.
     """
     probability, happened = F.col(question.probability_name), F.col(question.outcome_name)
     cells = scores.groupBy(
@@ -159,9 +160,9 @@ def train_and_score(
     question: Propensity, warehouse: Warehouse, events: DataFrame, cutoff: date
 ) -> DataFrame:
     """Store ``<name>_model``, the ``<name>_scores`` that it gives, and their ``<name>_quality``."""
-    days = materialize(user_days(events))
-    model = warehouse.store(TableSpec(f"{question.name}_model"), train(question, days, cutoff))
-    scores = score(question, model, days, cutoff)
+    activity = materialize(active_dates(events))
+    model = warehouse.store(TableSpec(f"{question.name}_model"), train(question, activity, cutoff))
+    scores = score(question, model, activity, cutoff)
     scores = warehouse.store(TableSpec(f"{question.name}_scores"), scores)
     quality = warehouse.store(TableSpec(f"{question.name}_quality"), evaluate(question, scores))
     if log.isEnabledFor(logging.INFO):

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.core.activity import attributable, is_trade
+from ledgerloom.core.activity import active_dates, attributable, is_trade
 from ledgerloom.operators.calendars import with_last
 from ledgerloom.operators.literals import literal_rows
 from ledgerloom.parallel import concurrently
@@ -29,16 +29,17 @@ _MODEL_COLUMNS = "segment int, measure string, mean double, deviation double, ce
 
 def user_behaviour(events: DataFrame) -> DataFrame:
     """Per user: distinct trades, transfers and active dates, and idle days as the data ends."""
-    users = (
+    counts = (
         attributable(events)
+        .select("user_id", "activity", "event_id")
+        .distinct()
         .groupBy("user_id")
-        .agg(
-            F.count_distinct(F.when(is_trade(), F.col("event_id"))).alias("trades"),
-            F.count_distinct(F.when(~is_trade(), F.col("event_id"))).alias("transfers"),
-            F.count_distinct("event_date").cast("int").alias("active_days"),
-            F.max("event_date").alias("seen"),
-        )
+        .agg(F.count_if(is_trade()).alias("trades"), F.count_if(~is_trade()).alias("transfers"))
     )
+    calendars = active_dates(events).select(
+        "user_id", F.size("dates").alias("active_days"), F.array_max("dates").alias("seen")
+    )
+    users = counts.join(calendars, "user_id")
     idle_days = F.date_diff("last_seen", "seen")
     return with_last(users, "seen").withColumn("idle_days", idle_days).select("user_id", *MEASURES)
 

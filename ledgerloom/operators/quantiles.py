@@ -2,7 +2,8 @@
 
 A histogram of each group shows which narrow range of values holds a wanted rank. Ranges with too
 many rows are cut up again, and only the distinct values of the final ranges are sorted. Every pass
-aggregates before it shuffles, so the rows themselves never move.
+aggregates before it shuffles, so the rows themselves never move, and however many rows a group has,
+the range of a double bounds its histogram.
 """
 
 from collections.abc import Sequence

@@ -20,7 +20,7 @@ def upsert(
 ) -> None:
     """Replace stored rows that have the key of a new row, insert the others and keep the rest.
 
-    ``rows`` must have one row per key. An absent table is created, and stored rows with a key in
+    ``rows`` must have one row per key. An absent table is created, and the stored rows given as
     ``deleting`` go in the same step. A small change becomes part of the table's patch; a larger one
     rewrites the partitions that it hits. Without ``null_safe``, keys with a null never match, as in
     SQL, and every run inserts them again.

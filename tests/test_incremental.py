@@ -49,7 +49,8 @@ def test_grown_inputs_are_merged_again_and_ranked_by_their_raw_text(any_spark, t
     # As text, '10' is less than '9' and 'PENDING' less than 'filled', so both rivals lose.
     rivals = [trade("t1", "2025-01-01", price="10"), trade("t2", "2025-01-01", status="PENDING")]
     batch_date, target = date(2025, 4, 2), str(tmp_path / "warehouse")
-    batch = [(*row, batch_date) for row in rivals]
+    # A replay keeps its first load time even if its batch is dated before that.
+    batch = [(*row, batch_date) for row in rivals] + [(*first[0], date(2025, 3, 1))]
     source = write_source(tmp_path / "raw", raw_trades=first, raw_trade_batches=batch)
     core.fact_trades_merge(any_spark, source, target)
 

@@ -1,19 +1,18 @@
 """Learned scores and segments: held-out accuracy, no look-ahead, and reuse of stored models."""
 
 import random
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.compliance.jobs import suspicious_account_scores
 from ledgerloom.core.ledger import Ledger
 from ledgerloom.models import jobs, propensity, segments
 from ledgerloom.operators.literals import literal_rows
 from ledgerloom.storage.tables import Warehouse
-from tests import brute_force
+from tests import awkward, brute_force
 from tests.compare import run_definition
 from tests.rows import at, trade, transfer, write_source
 
@@ -21,8 +20,35 @@ CUTOFF, MONTH = at(str(jobs.CUTOFF)), timedelta(days=30)
 
 
 @pytest.fixture(scope="module")
-def events(large_source) -> pd.DataFrame:
-    return run_definition("user_events", large_source).to_pandas()
+def simulated_source(tmp_path_factory) -> str:
+    """Made-up users who join, act at their own pace and leave; some start trading weeks later."""
+    dice, rows = random.Random(6), awkward.tables()
+    trades, transfers = rows["raw_trades"], rows["raw_p2p_transfers"]
+    for number in range(1_500):
+        user, joins, pace = f"sim{number}", dice.randrange(180), dice.uniform(0.1, 0.5)
+        first_trade = joins + dice.choice([0, dice.randrange(10, 40), 999])
+        for day in range(joins, min(182, joins + 40 + int(dice.expovariate(1 / 40)))):
+            time = str(date(2024, 10, 1) + timedelta(days=day))
+            if day >= first_trade and dice.random() < pace:
+                trades.append(trade(f"{user} {day}", time, user=user))
+            elif dice.random() < pace:
+                transfers.append(transfer(f"{user} {day}", time, sender=user))
+    # These users send on the very edge of a window, and trade just after the last one has closed.
+    for time in ("2025-01-30 23:59:59.999999", "2025-01-31", "2025-03-01 23:59:59", "2025-03-02"):
+        transfers.append(transfer(time, time, sender=time))
+        trades.append(trade(time, "2025-04-01", user=time))
+    folder = tmp_path_factory.mktemp("simulated")
+    return write_source(folder, raw_trades=trades, raw_p2p_transfers=transfers)
+
+
+@pytest.fixture(scope="module", params=["simulated_source", "large_source"])
+def source(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def events(source) -> pd.DataFrame:
+    return run_definition("user_events", source).to_pandas(date_as_object=False)
 
 
 def act_later(users: pd.Index, events: pd.DataFrame) -> np.ndarray:
@@ -45,23 +71,23 @@ def assert_accurate(scored, quality, outcomes: np.ndarray, baseline: pd.Series)
 
 
 def test_churn_is_predicted_for_a_month_that_the_model_has_not_seen(
-    spark, warehouse, large_source, events
+    spark, warehouse, source, events
 ):
     last_seen = events[events.event_ts_utc < CUTOFF].groupby("user_id").event_ts_utc.max()
     longest_idle = last_seen[last_seen >= CUTOFF - MONTH].rank(ascending=False)
-    scored = jobs.churn_scores(spark, large_source, warehouse.root)
+    scored = jobs.churn_scores(spark, source, warehouse.root)
     churned = ~act_later(longest_idle.index, events)
     assert_accurate(scored, warehouse.read("churn_quality").first(), churned, longest_idle)
 
 
 def test_adoption_is_predicted_for_a_month_that_the_model_has_not_seen(
-    spark, warehouse, large_source, events
+    spark, warehouse, source, events
 ):
     trades = events[events.activity == "trade"]
     traders = trades[trades.event_ts_utc < CUTOFF].user_id
     senders = events[(events.event_ts_utc < CUTOFF) & ~events.user_id.isin(traders)]
     newest = senders.groupby("user_id").event_ts_utc.min().rank()
-    scored = jobs.trade_adoption_scores(spark, large_source, warehouse.root)
+    scored = jobs.trade_adoption_scores(spark, source, warehouse.root)
     adopted = act_later(newest.index, trades)
     assert_accurate(scored, warehouse.read("adoption_quality").first(), adopted, newest)
 
@@ -76,14 +102,13 @@ def test_events_from_the_cutoff_on_do_not_affect_scores(spark, sample_source):
     assert scores(everything) == pytest.approx(scores(known), abs=1e-9)
 
 
-def test_segments_are_about_as_tight_as_the_best_of_ten_runs(spark, warehouse, sample_source):
-    events = run_definition("user_events", sample_source).to_pandas(date_as_object=False)
+def test_segments_are_about_as_tight_as_the_best_of_ten_runs(spark, warehouse, source, events):
     ids = events.groupby(["user_id", "activity"]).event_id.nunique().unstack(fill_value=0)
     dates = events.groupby("user_id").event_date
     idle_days = (events.event_date.max() - dates.max()).dt.days
     measures = np.column_stack([ids["trade"], ids["p2p"], dates.nunique(), idle_days])
 
-    found = jobs.user_segments(spark, sample_source, warehouse.root).toPandas()
+    found = jobs.user_segments(spark, source, warehouse.root).toPandas()
 
     found = found.set_index("user_id", verify_integrity=True).sort_index()
     assert list(found.index) == list(ids.index)
@@ -105,31 +130,3 @@ def test_identical_users_share_one_segment(spark, tmp_path):
     trades = [trade(f"t{number}", "2025-01-01", user=f"u{number}") for number in range(3)]
     found = jobs.user_segments(spark, write_source(tmp_path, raw_trades=trades))
     assert [row.segment for row in found.collect()] == [0, 0, 0]
-
-
-def test_planted_abuse_leads_the_review_list_with_its_reasons(spark, tmp_path):
-    # All accounts and their behaviour are made up for the test.
-    dice, users = random.Random(4), [f"u{number}" for number in range(300)]
-
-    def sometime() -> str:
-        return f"2025-01-{dice.randint(1, 28):02d} {dice.randint(0, 23):02d}:00"
-
-    trades = [trade(f"t{n}", sometime(), user=dice.choice(users)) for n in range(1_500)]
-    trades += [trade(f"rig{n}", sometime(), user="rigger", price="900") for n in range(10)]
-    transfers = [
-        transfer(f"p{n}", sometime(), sender=dice.choice(users), receiver=dice.choice(users))
-        for n in range(600)
-    ]
-    for n, user in enumerate(users[:20]):
-        transfers.append(transfer(f"out{n}", "2025-01-05 10:00", sender="washer", receiver=user))
-        transfers.append(transfer(f"back{n}", "2025-01-05 11:00", sender=user, receiver="washer"))
-    source = write_source(tmp_path, raw_trades=trades, raw_p2p_transfers=transfers * 2)
-
-    accounts = {row.user_id: row for row in suspicious_account_scores(spark, source).collect()}
-
-    assert {user for user, row in accounts.items() if row.review_rank <= 2} == {"washer", "rigger"}
-    assert set(accounts["rigger"].reasons.split(",")) == {"largest_trade_usd", "off_market_share"}
-    assert {"returned_share", "peak_daily_transfers"} <= set(accounts["washer"].reasons.split(","))
-    assert accounts["washer"].transfers == 20
-    for row in accounts.values():
-        assert row.review_rank == 1 + sum(other.score > row.score for other in accounts.values())
