@@ -7,7 +7,7 @@ from ledgerloom.core.activity import UNKNOWN, home_regions
 from ledgerloom.core.facts import dated, successful
 from ledgerloom.functions.periods import Period, month_id
 from ledgerloom.market.prices import valued_transfers
-from ledgerloom.operators.joins import join_lookup
+from ledgerloom.operators.joins import KeyedRows
 from ledgerloom.storage.scratch import reusable
 
 
@@ -32,7 +32,8 @@ def corridors(latest_transfers: DataFrame, trades: DataFrame, users: DataFrame)
     destinations = regions.toDF("receiver_id", "receiver_region")
     # After this sum even the busiest sender has only a row per month and region left to join.
     by_sender = (
-        join_lookup(valued, destinations, ["receiver_id"], "left")
+        KeyedRows(reusable(valued), ["receiver_id"])
+        .join(destinations, "left")
         .fillna(UNKNOWN, ["receiver_region"])
         .groupBy("month", "sender_id", "receiver_region")
         .agg(

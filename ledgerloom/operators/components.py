@@ -10,7 +10,7 @@ links takes about log n passes, not n, and all the spokes of a hub merge at once
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import join_lookup
+from ledgerloom.operators.joins import KeyedRows, join_lookup
 from ledgerloom.storage.scratch import materialize, materialize_with
 
 
@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # The passes are unwound from the last, smallest one, so each join is only as large as its pass.
     final = None
     for leaders in reversed(passes):
-        final = leaders if final is None else _follow(leaders, "leader", final)
+        final = leaders if final is None else materialize(_follow(leaders, "leader", final))
     members = nodes.withColumn("leader", F.col("node"))
     members = materialize(members if final is None else _follow(members, "leader", final))
     components = members.groupBy("leader").agg(
@@ -66,7 +66,7 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the node in a column by its leader, if it has one."""
+    """Replace the node in a column by its stored leader, if it has one."""
     lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("next"))
-    joined = join_lookup(rows, lookup, [column], "left")
+    joined = KeyedRows(rows, [column]).join(lookup, "left")
     return joined.withColumn(column, F.coalesce("next", column)).drop("next")

@@ -26,7 +26,7 @@ def join_lookup(
     is split: the rows of hot keys stay where they are and only their small part of the lookup is
     broadcast, while the other rows are shuffled.
     """
-    return KeyedRows(rows, keys).join(lookup, how)
+    return KeyedRows(rows, keys).join(reusable(lookup), how)
 
 
 class KeyedRows:
@@ -37,8 +37,8 @@ class KeyedRows:
         self.keys = list(keys)
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """The rows joined to a lookup that has the same key columns."""
-        rows, keys, lookup = self.rows, self.keys, reusable(lookup)
+        """The rows joined to a lookup that is already stored or small, and so cheap to reread."""
+        rows, keys = self.rows, self.keys
         if fits_broadcast(lookup) or estimated_bytes(lookup) <= TINY_LOOKUP_BYTES:
             return rows.join(F.broadcast(lookup), keys, how)
         hot = self._hot_keys

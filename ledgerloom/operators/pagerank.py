@@ -8,7 +8,7 @@ so several steps run as one Spark query.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import join_lookup
+from ledgerloom.operators.joins import KeyedRows
 from ledgerloom.storage.scratch import materialize, materialize_with
 from ledgerloom.storage.sizes import fits_broadcast
 
@@ -39,7 +39,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     # Without salts, the masses are joined where they were summed, and a step is a single shuffle.
     keys = ["source", "salt"] if measured["hubs"] else ["source"]
     senders = nodes.selectExpr("node AS source", "salts", "outgoing")
-    shares = join_lookup(edges, senders, ["source"]).select(
+    shares = KeyedRows(edges, ["source"]).join(senders).select(
         "source",
         F.pmod(F.xxhash64("target"), "salts").alias("salt"),
         "target",

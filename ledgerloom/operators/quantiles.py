@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import join_lookup
+from ledgerloom.operators.joins import KeyedRows
 from ledgerloom.storage.scratch import materialize_with
 
 CELLS_PER_DOUBLING = 32
@@ -40,15 +40,16 @@ def exact_quantiles(
         .withColumn("group_rows", F.sum("cell_rows").over(Window.partitionBy("group")))
         .withColumn("ranks", _wanted_ranks(quantiles))
     )
+    by_cell = KeyedRows(values, ["group", "cell"])
     while True:
         crowded = (F.col("cell_rows") > MAX_ROWS_TO_SORT) & (F.col("low") < F.col("high"))
         ranges, measured = materialize_with(ranges, crowded=F.count_if(crowded))
         if not measured["crowded"]:
             break
         fraction = F.expr("try_divide(value - low, high - low)")
-        ranges = _narrow(values, ranges, F.floor(fraction * CELLS_PER_RANGE))
+        ranges = _narrow(by_cell, ranges, F.floor(fraction * CELLS_PER_RANGE))
 
-    found = _narrow(values, ranges, F.col("value")).select("*", F.inline("ranks"))
+    found = _narrow(by_cell, ranges, F.col("value")).select("*", F.inline("ranks"))
     return found.select(
         *[F.col("group")[key].alias(key) for key in keys],
         "quantile",
@@ -114,9 +115,9 @@ def _accumulate(cells: DataFrame, *within: str) -> DataFrame:
     )
 
 
-def _narrow(values: DataFrame, ranges: DataFrame, part: Column) -> DataFrame:
+def _narrow(values: KeyedRows, ranges: DataFrame, part: Column) -> DataFrame:
     """Cut each range into parts and keep those that hold a wanted rank."""
     wanted = ["group", "cell", "group_rows", "ranks", "rows_below", "sum_below"]
-    inside = join_lookup(values, ranges, ["group", "cell"]).where("value BETWEEN low AND high")
+    inside = values.join(ranges).where("value BETWEEN low AND high")
     parts = inside.groupBy(*wanted, part.alias("part")).agg(*_cell_summary()).drop("part")
     return _holding_ranks(_accumulate(parts, "rows_below"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import KeyedRows, join_lookup
 from ledgerloom.operators.running import join_as_of
-from ledgerloom.storage.scratch import materialize, materialize_with
+from ledgerloom.storage.scratch import materialize, materialize_with, reusable
 
 PASSES_BEFORE_SHORTCUTS = 12
 
@@ -34,7 +34,7 @@ def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
             routes = KeyedRows(routes.rows.unionByName(shortcuts.drop("onward")), ["source"])
         frontier = reached.where("is_new").selectExpr("node AS source", "arrival AS since")
         offers = (
-            routes.join(frontier)
+            routes.join(reusable(frontier))
             .where("departs > since")
             .selectExpr("target AS node", "arrives AS arrival", "true AS is_new")
         )

@@ -7,7 +7,7 @@ from ledgerloom.core.facts import TRADE_STATUSES
 from ledgerloom.functions.numbers import parse_number
 from ledgerloom.functions.text import clean_code
 from ledgerloom.operators.assertions import missing_parents
-from ledgerloom.operators.joins import join_lookup
+from ledgerloom.operators.joins import KeyedRows
 from ledgerloom.parallel import concurrently
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.tables import TableSpec, Warehouse
@@ -26,7 +26,8 @@ def with_reasons(raw_trades: DataFrame, users: DataFrame, tokens: DataFrame) ->
     for key, listed in (("token_id", tokens), ("user_id", users)):
         # The missing ids are far fewer than the listed ones, so they are likelier to be broadcast.
         missing = materialize(missing_parents(raw_trades, key, listed, key))
-        marked = join_lookup(marked, missing.withColumn(f"no_{key}", F.lit(True)), [key], "left")
+        flags = missing.withColumn(f"no_{key}", F.lit(True))
+        marked = KeyedRows(marked, [key]).join(flags, "left")
     rules = {
         "null_id": F.isnull("trade_id"),
         "unknown_user": F.col("no_user_id"),

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python line behind every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and batch-by-batch merges repeat more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the legacy default, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task that writes to a few partitions keeps a file open for each rather than sort its rows.
