@@ -3,6 +3,8 @@
 A user is active when they trade or send a transfer, whatever its status. Receiving is not activity.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,6 +53,23 @@ def with_token_category(events: DataFrame, tokens: DataFrame) -> DataFrame:
     return join_lookup(events, listings, ["token_id"], "left").fillna(UNKNOWN, ["token_category"])
 
 
+def condensed_before(events: DataFrame, since: date | None) -> DataFrame:
+    """Of the events before a date, keep only each user's first of each product, without its token.
+
+    That is all that the cohorts from this date on depend on. Without a date, all events are kept.
+    """
+    if since is None:
+        return events
+    is_recent = F.col("event_date") >= since
+    token, time = (F.when(is_recent, F.col(name)) for name in ("token_id", "event_ts_utc"))
+    return (
+        events.groupBy("user_id", "activity", token.alias("token_id"), time.alias("recent_ts"))
+        .agg(F.min("event_ts_utc").alias("event_ts_utc"))
+        .withColumn("event_date", utc_date("event_ts_utc"))
+        .drop("recent_ts")
+    )
+
+
 def earliest_times() -> list[Column]:
     """Aggregates of events: the first ``p2p_ts`` and ``trade_ts`` of a group."""
     return [
@@ -85,13 +104,13 @@ def active_dates(events: DataFrame) -> DataFrame:
 
     Each task merges its share first, and however busy a user is, the calendar bounds their sets.
     """
-    date = F.col("event_date")
+    day = F.col("event_date")
     return (
         attributable(events)
         .groupBy("user_id")
         .agg(
-            F.collect_set(F.when(is_trade(), date)).alias("trade_dates"),
-            F.collect_set(F.when(~is_trade(), date)).alias("p2p_dates"),
+            F.collect_set(F.when(is_trade(), day)).alias("trade_dates"),
+            F.collect_set(F.when(~is_trade(), day)).alias("p2p_dates"),
         )
         .withColumn("dates", F.array_union("trade_dates", "p2p_dates"))
     )

@@ -8,7 +8,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.core.activity import attributable, first_activity, is_trade, of_listed_users
+from ledgerloom.core.activity import (
+    attributable,
+    condensed_before,
+    first_activity,
+    is_trade,
+    of_listed_users,
+)
 from ledgerloom.functions.numbers import sum_if
 from ledgerloom.functions.periods import on_or_after
 from ledgerloom.functions.times import utc_date, utc_midnight
@@ -33,9 +39,9 @@ def funnel_by_first_transfer(
     # leaves a user at most two trade times per date to remember, however busy they are.
     midnight = utc_midnight("event_date")
     coarse_time = F.least("event_ts_utc", F.timestamp_micros(F.unix_micros(midnight) + 1))
-    trade_time = F.when(is_trade() & on_or_after("event_date", since), coarse_time)
+    trade_times = F.collect_set(F.when(is_trade(), coarse_time))
     members = (
-        first_activity(events, F.collect_set(trade_time).alias("trade_times"))
+        first_activity(condensed_before(events, since), trade_times.alias("trade_times"))
         .withColumn("cohort_date", utc_date(F.coalesce("first_p2p_ts", "first_trade_ts")))
         .where(on_or_after("cohort_date", since))
         .withColumn("sent", _in_window(F.col("first_p2p_ts"), p2p_days))

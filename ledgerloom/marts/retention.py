@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.core.activity import (
     attributable,
+    condensed_before,
     first_activity,
     of_listed_users,
     with_token_category,
@@ -26,11 +27,11 @@ def user_retention(
     the cohorts from that date on are worked out.
     """
     listings = tokens.select("token_id", "category").distinct()
-    categorised = with_token_category(attributable(events), listings)
+    categorised = with_token_category(condensed_before(attributable(events), since), listings)
     # One shuffle by user finds both their cohort and their distinct dates and categories. Each task
     # merges its share first, and however busy a user is, the calendar bounds their set.
-    visit = F.when(on_or_after("event_date", since), F.struct("event_date", "token_category"))
-    members = first_activity(categorised, F.collect_set(visit).alias("visits"))
+    visits = F.collect_set(F.struct("event_date", "token_category"))
+    members = first_activity(categorised, visits.alias("visits"))
     return (
         of_listed_users(members.where(on_or_after("cohort_date", since)), users, "region")
         .select("cohort_date", "cohort_type", "region", F.inline("visits"))
