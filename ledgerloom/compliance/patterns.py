@@ -1,6 +1,6 @@
 """Patterns that point to bad data, inflated activity or the dodging of limits."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.core.facts import dated, filled, successful
@@ -75,14 +75,12 @@ def round_trips(latest_transfers: DataFrame, hours: int = 24) -> DataFrame:
     Each comes with its earliest such return; ties go to the smaller id.
     """
     route = ["sender_id", "receiver_id", "token_id"]
-    sent = (
+    sent = materialize(
         successful(latest_transfers)
         .where("sender_id != receiver_id AND token_id IS NOT NULL AND event_ts_utc IS NOT NULL")
         .select("transfer_id", *route, "event_ts_utc")
     )
-    pair = [F.least("sender_id", "receiver_id"), F.greatest("sender_id", "receiver_id"), "token_id"]
-    mutual = _going_both_ways(sent, pair, F.col("sender_id") < F.col("receiver_id"))
-    returns = mutual.selectExpr(
+    returns = sent.selectExpr(
         "receiver_id AS sender_id",
         "sender_id AS receiver_id",
         "token_id",
@@ -90,7 +88,7 @@ def round_trips(latest_transfers: DataFrame, hours: int = 24) -> DataFrame:
         "transfer_id AS return_transfer_id",
     )
     matched = join_as_of(
-        mutual,
+        sent,
         returns,
         route,
         "event_ts_utc",
@@ -111,21 +109,20 @@ def reversed_trades(latest_trades: DataFrame, minutes: int = 10) -> DataFrame:
     id. Sizes and prices do not matter.
     """
     holding = ["user_id", "token_id"]
-    executed = (
+    executed = materialize(
         filled(latest_trades)
         .where("side IN ('BUY', 'SELL')")
         .select("trade_id", *holding, "side", "event_ts_utc")
         .dropna()
     )
-    two_sided = _going_both_ways(executed, holding, F.col("side") == "BUY")
-    reversals = two_sided.selectExpr(
+    reversals = executed.selectExpr(
         *holding,
         "if(side = 'BUY', 'SELL', 'BUY') AS side",
         "event_ts_utc AS reversal_ts",
         "trade_id AS reversal_trade_id",
     )
     matched = join_as_of(
-        two_sided,
+        executed,
         reversals,
         [*holding, "side"],
         "event_ts_utc",
@@ -153,8 +150,8 @@ def sales(trades: DataFrame) -> DataFrame:
 
 
 def received_then_sold(received: DataFrame, sold: DataFrame) -> DataFrame:
-    """The receipts whose token the receiver sells within a day, with the time of the first sale."""
-    return join_as_of(
+    """The distinct receipts whose token the receiver sells within a day, with the first sale."""
+    matched = join_as_of(
         received,
         sold.withColumnRenamed("event_ts_utc", "first_sold_ts"),
         ["user_id", "token_id"],
@@ -163,24 +160,11 @@ def received_then_sold(received: DataFrame, sold: DataFrame) -> DataFrame:
         forward=True,
         within_micros=DAY_MICROS,
         how="inner",
-    ).selectExpr(
+    )
+    return matched.distinct().selectExpr(
         "transfer_id",
         "user_id AS receiver_id",
         "token_id",
         "event_ts_utc AS received_ts",
         "first_sold_ts",
     )
-
-
-def _going_both_ways(rows: DataFrame, group: list[Column | str], direction: Column) -> DataFrame:
-    """The rows of the groups in which both directions occur, which most groups lack.
-
-    A hash of the group is enough: a collision merely lets a few more rows through.
-    """
-    hashed = materialize(rows).withColumn("group", F.xxhash64(*group))
-    both_ways = (
-        hashed.groupBy("group")
-        .agg((F.bool_or(direction) & F.bool_or(~direction)).alias("is_mixed"))
-        .where("is_mixed")
-    )
-    return materialize(join_lookup(hashed, both_ways, ["group"], "left_semi").drop("group"))

@@ -81,7 +81,7 @@ def join_as_of(
     With ``forward`` it is the earliest candidate from that time on, ``strict`` rules out the same
     instant, and ``within_micros`` is the greatest distance allowed. Of simultaneous candidates the
     greatest ``carry`` wins looking back, the least looking forward. Null keys and times match
-    nothing. No pairs of rows and candidates are ever formed.
+    nothing. No pairs of rows and candidates are ever formed, but both may be read several times.
     """
     direction, carried = -1 if forward else 1, [carry] if carry else []
     found = F.unix_micros(candidate_time) * direction
@@ -95,8 +95,9 @@ def join_as_of(
     requests = rows.dropna(subset=[*keys, row_time]).select(
         *keys, (F.unix_micros(row_time) * direction).alias("position"), F.lit(True).alias("wanted")
     )
+    points = offers.unionByName(requests, allowMissingColumns=True)
     nearest = running_aggregate(
-        offers.unionByName(requests, allowMissingColumns=True),
+        points if within_micros is None else _within_reach(points, keys, within_micros),
         keys,
         {"found": F.max("found"), **{name: F.max_by(name, "found") for name in carried}},
         among_equals={name: F.min(name) if forward else F.max(name) for name in carried},
@@ -110,3 +111,18 @@ def join_as_of(
         *carried,
     )
     return join_lookup(rows, matches, [*keys, row_time], how)
+
+
+def _within_reach(points: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """Only the points that may have a match so close by, which is usually a small share.
+
+    Time is cut into stretches of that length, and a candidate can serve its own and the next one.
+    A hash of key and stretch is enough: a collision merely lets a few more points through.
+    """
+    own, following = (
+        F.xxhash64(*keys, F.expr(f"position DIV {max(reach, 1)} + {step}")) for step in (0, 1)
+    )
+    served = F.when(F.col("wanted"), F.array(own)).otherwise(F.array(own, following))
+    placed = points.withColumn("stretch", F.explode(served))
+    mixed = placed.groupBy("stretch").agg(F.expr("any(wanted) AND any(NOT wanted)").alias("mixed"))
+    return join_lookup(placed, mixed.where("mixed"), ["stretch"], "left_semi").drop("stretch")

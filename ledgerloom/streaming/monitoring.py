@@ -69,7 +69,7 @@ def start_received_then_sold(
             events = materialize(
                 join_lookup(nearby.withColumn("date", date), touched, neighbourhood, "left_semi")
             ).drop("date")
-        received = events.where("transfer_id IS NOT NULL").distinct()
+        received = events.where("transfer_id IS NOT NULL")
         sold = events.where("transfer_id IS NULL").drop("transfer_id")
         upsert(matches, received_then_sold(received, sold))
 
