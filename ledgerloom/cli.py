@@ -101,10 +101,10 @@ def _sql(options: argparse.Namespace) -> None:
 
 
 def _unused(options: argparse.Namespace) -> None:
-    """List the folders that no current table uses, for a retention policy to clear."""
+    """List the paths that no current table uses, for a retention policy to clear."""
     for table in _warehouse(options).tables().values():
-        for folder in table.unused_folders():
-            print(folder)
+        for path in table.unused_paths():
+            print(path)
 
 
 def _parser() -> argparse.ArgumentParser:

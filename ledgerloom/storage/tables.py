@@ -199,8 +199,8 @@ class Table:
         folders = _joined(kept, changed.folders, adding.folders if adding else {})
         self._extend((adding or changed).schema, folders, {}, progress)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced rows and stopped writes, for a retention policy to clear.
+    def unused_paths(self) -> list[str]:
+        """Replaced rows, stopped writes and earlier version files, for a retention policy to clear.
 
         They are left in place because a reader of an earlier version may still need them.
         """
@@ -211,7 +211,9 @@ class Table:
         for write in writes - used:
             names = _partition_folders(self.spark, f"{self.path}/{write}")
             unused |= {f"{write}/{name}" for name in names} - used
-        return sorted(f"{self.path}/{folder}" for folder in unused)
+        earlier = set(self._versions.names()) - {_file(self.version)}
+        unused |= {f"{_VERSIONS}/{name}" for name in earlier}
+        return sorted(f"{self.path}/{name}" for name in unused)
 
     def _stored(self, folders: Folders, partitions: Collection[str] | None = None) -> DataFrame:
         if partitions is not None:

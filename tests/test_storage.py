@@ -1,6 +1,7 @@
 """Stored tables: keyed merges, all-or-nothing changes, and scratch space."""
 
 import random
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -71,7 +72,7 @@ def test_a_rewrite_leaves_other_partitions_alone(warehouse, rows):
     assert tuples(table.read(), "day", "value") == [(JANUARY, 1), (MARCH, 4)]
     (shared,) = before & set(table.read().inputFiles())
     assert "2025-01-01" in shared
-    unused, files = table.unused_folders(), {*before, *table.read().inputFiles()}
+    unused, files = table.unused_paths(), {*before, *table.read().inputFiles()}
     assert {file for file in files if any(path in file for path in unused)} == before - {shared}
 
 
@@ -95,7 +96,25 @@ def test_a_stopped_change_is_invisible(warehouse, rows, stop_before_publishing):
         upsert(warehouse.table(BY_DAY), rows(("a", JANUARY, 2)), progress={"batch": 2})
     table = warehouse.table(BY_DAY)
     assert (tuples(table.read()), table.progress) == ([("a", JANUARY, 1)], {"batch": 1})
-    assert table.unused_folders()
+    assert table.unused_paths()
+
+
+@pytest.mark.usefixtures("either_way")
+def test_a_table_is_whole_without_its_unused_paths(spark, tmp_path, warehouse, rows):
+    table = warehouse.table(MOVING)
+    upsert(table, rows(("a", JANUARY, 1), ("b", FEBRUARY, 2)))
+    for change in [("a", MARCH, 3), ("c", None, 4)]:
+        upsert(table, rows(change))
+    unused = table.unused_paths()
+
+    def unused_in(folder: str, names: list[str]) -> list[str]:
+        return [name for name in names if f"{folder}/{name}" in unused]
+
+    shutil.copytree(warehouse.root, tmp_path / "tidy", ignore=unused_in)
+
+    tidy = Warehouse(spark, str(tmp_path / "tidy")).table(MOVING)
+    assert tuples(tidy.read()) == [("a", MARCH, 3), ("b", FEBRUARY, 2), ("c", None, 4)]
+    assert unused and not tidy.unused_paths()
 
 
 def test_a_reader_keeps_its_version_and_a_second_writer_is_refused(warehouse, rows):
