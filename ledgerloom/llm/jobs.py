@@ -1,22 +1,37 @@
 """Each corpus operator as a job over a whole table, with the parameters that we run it with."""
 
 import os
+from itertools import cycle, islice
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import bpe
 from ledgerloom.llm.corpus import Corpus
 from ledgerloom.llm.exact_dedup import mark_exact_duplicates
 from ledgerloom.llm.html_text import main_text
+from ledgerloom.llm.licenses import scan_licenses
+from ledgerloom.llm.mixing import Mix, Recipe
+from ledgerloom.llm.near_dedup import mark_near_duplicates
+from ledgerloom.llm.neighbours import nearest_neighbours
+from ledgerloom.llm.quality import score_quality
 from ledgerloom.llm.sharding import write_shards
+from ledgerloom.llm.shingles import Similarity
 from ledgerloom.llm.texts import text_or_empty
+from ledgerloom.llm.toxicity import DEFAULT_THRESHOLD, score_toxicity
+from ledgerloom.llm.training import held_out
 from ledgerloom.storage.scratch import scratch_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # A record in a shard is accounted as its text and a header of this many bytes.
 RECORD_HEADER_BYTES = 16
+QUALITY_THRESHOLD = 0.5
+# The sources take these weights in turn.
+SOURCE_WEIGHTS = (5, 2, 1)
+TRAINING_MIX = Recipe(
+    lambda sources: list(islice(cycle(SOURCE_WEIGHTS), len(sources))), scale=1.5, max_epochs=2
+)
 
 
 def multilingual_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
@@ -24,6 +39,41 @@ def multilingual_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.read(Path(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document for toxicity.
+
+    ``predicted`` applies one threshold to all, and ``rejected`` that of the document's language.
+    """
+    corpus = Corpus(spark, source)
+    scored = score_toxicity(corpus.documents, corpus.labels("toxic"))
+    return scored.select(*_prediction(DEFAULT_THRESHOLD), "lang", "threshold", "rejected")
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document for quality."""
+    corpus = Corpus(spark, source)
+    scored = score_quality(corpus.documents, corpus.labels("quality"))
+    return scored.select(*_prediction(QUALITY_THRESHOLD))
+
+
+def license_labels(spark: SparkSession, source: str) -> DataFrame:
+    """Label every document with the licenses that it states.
+
+    The base columns count exact phrases only. The ``score`` is how completely the best notice is
+    stated: 1 for a phrase, the containment for a template, and 0 without either.
+    """
+    return scan_licenses(Corpus(spark, source).documents).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(phrases)) AS n_base",
+        "array_min(phrases.word) AS first_word",
+        "array_max(phrases.word) AS last_word",
+        "array_join(sort_array(array_distinct(phrases.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "if(size(phrases) > 0, 1D, coalesce(array_max(notices.containment), 0D)) AS score",
+    )
+
+
 def token_digests(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document, and return digests by which both can be audited."""
     vocabulary = multilingual_vocabulary(tokenizers)
@@ -41,6 +91,23 @@ def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return mark_exact_duplicates(Corpus(spark, source).documents)
 
 
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Group the documents that share at least 85% of their three-word shingles."""
+    return mark_near_duplicates(Corpus(spark, source).documents, Similarity(3, 0.85))
+
+
+def source_mix(spark: SparkSession, source: str) -> DataFrame:
+    """Say how many words the training mix takes from every document."""
+    return Mix(Corpus(spark, source).documents, TRAINING_MIX).usage()
+
+
+def embedding_neighbours(spark: SparkSession, source: str, query_step: int = 100) -> DataFrame:
+    """Find the ten nearest of all vectors for each one whose id is a multiple of ``query_step``."""
+    vectors = Corpus(spark, source).embeddings
+    queries = vectors.where(F.col("vec_id") % query_step == 0)
+    return nearest_neighbours(vectors, queries, k=10).withColumnRenamed("distance", "score")
+
+
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """Extract the article of every web page."""
     texts = Corpus(spark, source).pages.select("page_id", "url", main_text("html").alias("text"))
@@ -66,3 +133,8 @@ def shard_manifest(
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def _prediction(threshold: float) -> list[str | Column]:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return ["doc_id", held_out().alias("held_out"), "score", predicted]

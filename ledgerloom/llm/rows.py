@@ -22,6 +22,15 @@ def row_hash(rows: DataFrame, seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), *parts)
 
 
+def document_key(*columns: str, seed: int = 0) -> Column:
+    """What identifies a document where ids may repeat or be null: its ``doc_id`` and a ``hash``.
+
+    The hash covers the id and the given columns. Unlike bare ids, these keys join null to null.
+    """
+    parts = [part for name in ("doc_id", *columns) for part in (F.isnull(name), F.col(name))]
+    return F.struct("doc_id", F.xxhash64(F.lit(seed), *parts).alias("hash"))
+
+
 def repeat_rows(rows: DataFrame, count: str, number: str) -> DataFrame:
     """Each row as often as its column ``count`` says, numbered from 0 in the column ``number``."""
     firsts = F.sequence(F.lit(0).cast("long"), F.col(count) - 1, F.lit(FAN_OUT).cast("long"))

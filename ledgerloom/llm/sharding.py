@@ -3,7 +3,8 @@
 This is the two-pass external shuffle. Seeded hashes scatter the records uniformly into buckets that
 fit in memory; then one task loads each bucket, puts it in Fisher-Yates order and writes it. The
 buckets, end to end, are a random order of the corpus, and the shards are equal cuts of that order.
-The records cross the network once, after a census of their hashes has sized and counted the buckets.
+The records cross the network once, after a census of their hashes has sized and counted the
+buckets.
 
 The order depends on the rows' content and the seed, not on their partitioning. Every row comes out
 once, with all its columns, also if it has nulls or repeats another row. A text longer than a bucket
@@ -41,7 +42,7 @@ def write_shards(
 def shuffle_into_shards(
     docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
-    """The rows with their ``slot``, gapless from 0, in a ``shard``; counts are at most one apart."""
+    """The rows with their ``slot``, gapless from 0, in a ``shard``; counts differ by at most 1."""
     if shards < 1:
         raise ValueError("There must be at least one shard")
     docs = docs.drop("shard", "slot")
