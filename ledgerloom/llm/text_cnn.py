@@ -20,7 +20,10 @@ from ledgerloom.llm.training import Adam, Parameters, Sample, sigmoid, text_port
 
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
-FIXED_CHANNELS, LEARNED_CHANNELS = 2, 6
+# A word's evidence is repeated in one of these lanes, by its hash. A peak in several lanes then
+# tells several telling words from a single one, which a maximum alone could not.
+LANES = 4
+FIXED_CHANNELS, LEARNED_CHANNELS = 2 + LANES, 4
 EMBEDDING_ROWS = 1 << 16
 COUNTER_CELLS = 1 << 21
 STEM_BYTES = 5
@@ -55,14 +58,19 @@ class WordCounts:
         return cls(cells, float(totals[1] / totals.sum()))
 
     def evidence(self, hashes: np.ndarray, own_label: int | None = None) -> np.ndarray:
-        """The log odds ratio of each hash. An example passes its label, to be left out itself."""
+        """The fixed coordinates of each word: the log odds ratios of word and stem, and the lanes.
+
+        A counted example passes its label, so that it is judged by the other examples alone.
+        """
         first, second = (self.cells.take(at, axis=0) for at in _counter_cells(hashes))
         counts = np.minimum(first, second).astype(np.float32)
         if own_label is not None:
             counts[..., own_label] -= 1
         negative = 1 + counts[..., 0] / (PRIOR_EXAMPLES * (1 - self.positive_share))
         positive = 1 + counts[..., 1] / (PRIOR_EXAMPLES * self.positive_share)
-        return np.log(positive / negative)
+        odds = np.log(positive / negative)
+        in_lane = (hashes[:, :1] >> 45) % LANES == np.arange(LANES)
+        return np.hstack([odds, odds[:, :1] * in_lane])
 
 
 @dataclass(frozen=True)
@@ -152,7 +160,8 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _initial_layers(random: np.random.Generator) -> Parameters:
     filters = random.normal(0, 0.1, _REACH.shape)
-    filters[:, :FIXED_CHANNELS] += random.uniform(0, 0.5, (len(filters), FIXED_CHANNELS))
+    numbers = np.arange(len(filters))
+    filters[numbers, numbers % FIXED_CHANNELS] += 0.7
     layers = {
         "filters": filters * _REACH,
         "filter_bias": random.uniform(-1.5, 0, len(filters)),
