@@ -126,7 +126,7 @@ class _ScoredPage:
 
     def _pass_points(self, block: Element, chars: int, commas: int) -> None:
         points = 1 + commas + min(chars / CHARS_PER_POINT, MAX_LENGTH_POINTS)
-        points *= min(chars / FULL_PARAGRAPH_CHARS, 1)
+        points *= min(chars / FULL_PARAGRAPH_CHARS, 1) * (1 - self._link_density(block))
         # A bare <div> of text serves as a paragraph; other blocks are their own text's container.
         bare = block.tag == "div" and chars == self.chars[block] and not _marks_article(block)
         container = block.parent if bare or block.tag in PARAGRAPH_TAGS else block

@@ -1,5 +1,6 @@
 """A tolerant element tree on top of the standard library's HTML tokenizer."""
 
+import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -80,6 +81,12 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data):
         self._open[-1].children.append(data)
 
+    def close(self):
+        """Drop a tag or comment in which the page breaks off, instead of reading it as text."""
+        if re.match("<[A-Za-z/!?]", self.rawdata):
+            self.rawdata = ""
+        super().close()
+
     def parse_marked_section(self, i, report=1):
         """Read ``<![...>`` as a comment, as browsers do; the base class raises on most of them."""
         return self.parse_bogus_comment(i, report)
