@@ -3,6 +3,8 @@
 import random
 from collections.abc import Iterable, Sequence
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,14 @@ def with_clashing_columns(docs: DataFrame) -> DataFrame:
     return docs.select("*", *extras, F.create_map(F.lit("k"), F.lit(1)).alias("notes"))
 
 
+def run_sql(statement: str, source: str) -> pa.Table:
+    """The result of a SQL definition over the corpus in a folder."""
+    with duckdb.connect() as database:
+        for table in ("documents", "embeddings"):
+            database.read_parquet(f"{source}/{table}.parquet").create_view(table)
+        return database.sql(statement).to_arrow_table()
+
+
 def prose(dice: random.Random, words: int) -> list[str]:
     """Invented words, of which any few in a row are all but unique."""
     return [f"w{dice.randrange(3000)}" for _ in range(words)]
