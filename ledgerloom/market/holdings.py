@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.core.facts import dated, filled, successful
 from ledgerloom.functions.numbers import sum_if
+from ledgerloom.operators.joins import join_lookup
 from ledgerloom.storage.scratch import materialize
 
 # A position below this share of its own movements is the rounding error of a sale of everything.
@@ -32,11 +33,15 @@ def holder_concentration(latest_trades: DataFrame, latest_transfers: DataFrame)
         .where(F.col("held") > DUST_SHARE * (F.col("total_in") + F.col("total_out")))
         .select("token_id", "held")
     )
-    totals = holdings.groupBy("token_id").agg(
-        F.count("*").alias("holders"),
-        F.sum("held").alias("held_quantity"),
-        F.expr("sum(held * held) / sum(held) / sum(held)").alias("hhi"),
-        F.expr("max(held) / sum(held)").alias("largest_share"),
+    sizes = holdings.groupBy("token_id").agg(
+        F.count("*").alias("holders"), F.sum("held").alias("held_quantity")
+    )
+    # Shares are squared, not holdings, whose squares could overflow or vanish.
+    share = F.col("held") / F.col("held_quantity")
+    totals = (
+        join_lookup(holdings, sizes, ["token_id"])
+        .groupBy(sizes.columns)
+        .agg(F.sum(share * share).alias("hhi"), F.max(share).alias("largest_share"))
     )
     # Spark cuts each task's rows to the top few before it brings a token's rows together.
     place = F.row_number().over(Window.partitionBy("token_id").orderBy(F.desc("held")))

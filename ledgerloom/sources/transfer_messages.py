@@ -1,6 +1,6 @@
 """Parsing JSON transfer messages against the declared transfer schema."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import parse_instant
@@ -9,6 +9,13 @@ from ledgerloom.sources.schemas import RAW_TRANSFERS
 
 # Spark's default leniency would accept text that is not JSON.
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark's parser refuses numbers of over 1,000 digits, although JSON allows them.
+_LONG_NUMBER_CHARS = 900
+_NUMBER_CHAR = r"[-+.\deE]"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NO_LONG_NUMBER = rf'{_STRING}|[^"\d-]++|(?!{_NUMBER_CHAR}{{{_LONG_NUMBER_CHARS}}}){_NUMBER_CHAR}++'
+_NEXT_LONG_NUMBER = rf"\G((?:{_NO_LONG_NUMBER})*+)({_NUMBER})(?=\s*+[,}}\]])"
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -20,7 +27,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     # Spark stops reading after the first JSON value, which would hide anything that follows it. So
     # the payload is parsed in a list with its own hash, which is second only if nothing intervenes.
     seal = F.xxhash64("payload").cast("string")
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":'), seal, F.lit("}]"))
+    payload = _quote_long_numbers(F.col("payload"))
+    sealed = F.concat(F.lit("["), payload, F.lit(',{"_seal":'), seal, F.lit("}]"))
     fields = ", ".join(f"{name}: string" for name in [*RAW_TRANSFERS.columns, "_seal"])
     message = F.get("values", 0)
     is_object = message.isNotNull() & (F.get("values", 1)["_seal"] == seal)
@@ -34,3 +42,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         .withColumns({name: parse_instant(F.col(name)) for name in RAW_TRANSFERS.instants})
         .drop("values")
     )
+
+
+def _quote_long_numbers(payload: Column) -> Column:
+    """Turn very long number values into strings, which makes no invalid JSON valid."""
+    quoted = F.regexp_replace(payload, _NEXT_LONG_NUMBER, '$1"$2"')
+    return F.when(F.octet_length(payload) > _LONG_NUMBER_CHARS, quoted).otherwise(payload)

@@ -8,6 +8,7 @@ from ledgerloom.sources import trade_csv
 from ledgerloom.sources.jobs import ingest_trade_csv
 from ledgerloom.sources.raw import RawSource, SchemaError, conform
 from ledgerloom.sources.schemas import RAW_TRADES, TRADE_LINES, TRANSFER_MESSAGES
+from ledgerloom.sources.transfer_messages import parse_messages
 from ledgerloom.streaming.ingest import QUARANTINED_MESSAGES
 from ledgerloom.streaming.jobs import stream_hourly_concentration, stream_p2p_messages
 from tests import brute_force
@@ -127,6 +128,24 @@ def test_a_rerun_after_a_stop_loads_no_line_twice(spark, warehouse, stop_before_
     assert tuples(warehouse.read(trade_csv.QUARANTINED_LINES.name)) == [(*lines[1], "malformed")]
 
 
+def test_json_numbers_may_have_any_length(spark):
+    # Made-up payloads with far more digits than any sender would write.
+    zeros = "0" * 1200
+    payloads = {
+        f'{{"transfer_id": "p1", "amount": 2.{zeros}}}': ("loaded", "p1", f"2.{zeros}"),
+        f'{{"x": [-1{zeros}, 1e5], "transfer_id": "p2", "amount": 3{zeros} }}': (
+            "loaded", "p2", f"3{zeros}"
+        ),
+        f'{{"transfer_id": "\\": 1{zeros},", "ok": true}}': ("loaded", f'": 1{zeros},', None),
+        f'{{"transfer_id": "p3", "amount": {zeros}1}}': ("malformed", None, None),
+        f'{{"transfer_id": "p4", 1{zeros}: 1}}': ("malformed", None, None),
+    }
+    messages = [(number, None, text) for number, text in enumerate(payloads)]
+    parsed = parse_messages(raw_frame(spark, TRANSFER_MESSAGES, messages))
+    found = tuples(parsed, "message_id", "outcome", "transfer_id", "amount")
+    assert [row[1:] for row in found] == list(payloads.values())
+
+
 def test_messages_are_loaded_or_set_aside_one_by_one(spark, tmp_path, warehouse, sample_source):
     sample = tuples(RawSource(spark, sample_source).read(TRANSFER_MESSAGES), "payload")
     texts = [*PAYLOADS, *(text for (text,) in sample)]
