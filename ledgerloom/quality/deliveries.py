@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from ledgerloom.core.products import Product
 from ledgerloom.functions.numbers import sum_if
 from ledgerloom.functions.times import utc_date
-from ledgerloom.storage.scratch import reusable
-from ledgerloom.storage.sizes import fits_broadcast
 
 
 def batch_audit(
@@ -16,12 +14,10 @@ def batch_audit(
     """Per batch: the ids that it inserts, updates or leaves alone, and the inserts that are late.
 
     All batches are judged in one pass, by comparing each id's best version in a batch with its best
-    version in the raw table and the batches before.
+    version in the raw table and the batches before. Only raw rows with a delivered id are ranked.
     """
     key = product.id
-    ids = reusable(batches.select(key).distinct())
-    if fits_broadcast(ids):
-        raw = raw.join(F.broadcast(ids), key, "left_semi")
+    raw = raw.join(batches.select(key).distinct(), key, "left_semi")
     earlier = (
         Window.partitionBy(key)
         .orderBy(F.asc_nulls_first("batch_date"))
