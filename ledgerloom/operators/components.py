@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import KeyedRows, join_lookup
-from ledgerloom.storage.scratch import materialize, materialize_with
+from ledgerloom.storage.scratch import materialize, materialize_with, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,12 +27,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leaders = _choose_leaders(links, seed=len(passes))
         passes.append(leaders)
         contracted = _follow(_follow(links, "source", leaders), "target", leaders)
-        links, remaining = _store_links(contracted.where("source != target"))
+        used, (links, remaining) = links, _store_links(contracted.where("source != target"))
+        # The first links are still needed, to list the nodes.
+        if len(passes) > 1:
+            release(used)
 
     # The passes are unwound from the last, smallest one, so each join is only as large as its pass.
-    final = None
+    final = passes.pop() if passes else None
     for leaders in reversed(passes):
-        final = leaders if final is None else materialize(_follow(leaders, "leader", final))
+        used, final = final, materialize(_follow(leaders, "leader", final))
+        release(used, leaders)
     members = nodes.withColumn("leader", F.col("node"))
     members = materialize(members if final is None else _follow(members, "leader", final))
     components = members.groupBy("leader").agg(
@@ -62,7 +66,9 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
         .agg(F.min(other)["id"].alias("leader"), F.least(own, F.min(other))["id"].alias("lowest"))
     )
     answers = choices.select("node", F.col("lowest").alias("leader"))
-    return materialize(_follow(choices.drop("lowest"), "leader", answers))
+    leaders = materialize(_follow(choices.drop("lowest"), "leader", answers))
+    release(choices)
+    return leaders
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import KeyedRows
-from ledgerloom.storage.scratch import materialize, materialize_with
+from ledgerloom.storage.scratch import materialize, materialize_with, release
 from ledgerloom.storage.sizes import fits_broadcast
 
 STEPS_PER_QUERY = 3
@@ -52,11 +52,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
 
     masses = start = nodes.drop("outgoing")
     total, shrink = measured["nodes"], damping**STEPS_PER_QUERY
+    superseded = []
     try:
         while total:
             for _ in range(STEPS_PER_QUERY):
                 masses = _step(masses, shares, start, keys)
             masses, measured = materialize_with(masses, total=F.sum("mass"))
+            release(*superseded)
+            superseded = [masses]
             before, total = total, measured["total"]
             # Masses only grow, and each query adds at most `shrink` times what the last one added.
             # Scaling to a sum of one can at most double the share that is still missing.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import KeyedRows, join_lookup
 from ledgerloom.operators.running import join_as_of
-from ledgerloom.storage.scratch import materialize, materialize_with, reusable
+from ledgerloom.storage.scratch import materialize, materialize_with, release
 
 PASSES_BEFORE_SHORTCUTS = 12
 
@@ -33,12 +33,14 @@ def earliest_arrivals(edges: DataFrame, seeds: DataFrame) -> DataFrame:
             shortcuts = _double(shortcuts or _single_steps(edges, reached))
             routes = KeyedRows(routes.rows.unionByName(shortcuts.drop("onward")), ["source"])
         frontier = reached.where("is_new").selectExpr("node AS source", "arrival AS since")
+        known, frontier = reached, materialize(frontier)
         offers = (
-            routes.join(reusable(frontier))
+            routes.join(frontier)
             .where("departs > since")
             .selectExpr("target AS node", "arrives AS arrival", "true AS is_new")
         )
-        reached, improved = _settle(offers.unionByName(reached.withColumn("is_new", F.lit(False))))
+        reached, improved = _settle(offers.unionByName(known.withColumn("is_new", F.lit(False))))
+        release(known, frontier)
     return reached.drop("is_new")
 
 

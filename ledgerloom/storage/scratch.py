@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -20,6 +21,7 @@ from ledgerloom.storage.sizes import fits_broadcast
 
 _of_application: dict[str, TemporaryFolder] = {}
 _of_block: ContextVar[TemporaryFolder | None] = ContextVar("scratch", default=None)
+_of_result: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 _making_folder = Lock()
 
 
@@ -36,8 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path inside this application's own part of the shared folder."""
-    own = _of_block.get() or _application_folder(spark)
-    return f"{own.path}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark).path}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -55,9 +56,17 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into scratch space, and return them as read from there."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, _own_folder(spark).path)
+    rows.write.parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _of_result[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the space of results of :func:`materialize` that nothing will read again."""
+    for rows in stored:
+        _of_result.pop(rows).remove()
 
 
 def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -75,6 +84,10 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
+def _own_folder(spark: SparkSession) -> TemporaryFolder:
+    return _of_block.get() or _application_folder(spark)
+
+
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     shared = shared_folder(spark)
     with _making_folder:
