@@ -67,8 +67,9 @@ def _restate(options: argparse.Namespace) -> None:
 
 
 def _test(options: argparse.Namespace) -> int:
-    """Run the schema tests on the raw tables, and fail if any does."""
-    outcome = run_schema_tests(Ledger(_session(options), options.source))
+    """Run the schema tests, on raw or stored facts, and fail if any does."""
+    spark = _session(options)
+    outcome = run_schema_tests(Ledger.open(spark, _source(spark, options)))
     print(outcome)
     return int(not outcome.passed)
 
@@ -87,10 +88,8 @@ def _run(options: argparse.Namespace) -> None:
     keywords = {name: _job_argument(further, name, text) for name, text in given.items()}
     if options.facts and source_parameter.annotation is not Source:
         raise UsageError(f"{options.job} works on the raw tables and cannot read stored facts")
-    spark, source = _session(options), options.source
-    if options.facts:
-        source = StoredLedger(Warehouse(spark, options.facts), source)
-    _deliver(job(spark, source, **keywords), options)
+    spark = _session(options)
+    _deliver(job(spark, _source(spark, options), **keywords), options)
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -138,7 +137,7 @@ def _parser() -> argparse.ArgumentParser:
         _build: [*of_runs, "--strict"],
         _refresh: [*of_runs, "--without-batches", "--marts"],
         _restate: [*of_runs, *of_results],
-        _test: ["--source"],
+        _test: ["--source", "--facts"],
         _list: [],
         _run: ["job", "--source", "--facts", "--set", *of_results],
         _sql: ["query", "--target", *of_results],
@@ -190,6 +189,12 @@ def _session(options: argparse.Namespace) -> SparkSession:
     return create_session(dict(options.conf))
 
 
+def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
+    if options.facts:
+        return StoredLedger(Warehouse(spark, options.facts), options.source)
+    return options.source
+
+
 def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(options), options.target)
 

@@ -33,6 +33,12 @@ def test_the_exit_code_says_whether_the_schema_tests_passed(source, awkward_sour
     assert main(["test", "--source", awkward_source]) == 1
 
 
+def test_the_schema_tests_can_judge_the_stored_fact(spark, source, warehouse, tmp_path):
+    stranger = write_source(tmp_path / "other", raw_trades=[trade("t1", None, user="unlisted")])
+    JOBS["fact_trades"](spark, stranger, warehouse.root)
+    assert main(["test", "--source", source, "--facts", warehouse.root]) == 1
+
+
 def test_a_job_takes_parameters_and_saves_its_rows(spark, source, tmp_path):
     job, output = "top_traders_per_token", str(tmp_path / "top")
     assert main(["run", job, "--source", source, "--set", "count=1", "--output", output]) == 0
