@@ -5,7 +5,7 @@ Trades of any status count, a null user is a group of its own, and undated trade
 as 'FILLED', which :func:`filled_summary` counts.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.core.facts import FILLED, SUCCESS, dated
@@ -36,17 +36,22 @@ def user_days(
         days = dated(trades).groupBy("user_id", "date")
         return days.agg(*totals, *[F.count("*").alias(f"{period}_trades") for period in Period])
 
-    previous = F.lag("date").over(Window.partitionBy("user_id", "trade_id").orderBy("date"))
-    trade_days = dated(trades).groupBy("user_id", "trade_id", "date").agg(*totals)
-    first_in_period = [
-        F.count_if(
-            F.col("previous").isNull()
-            | (period.start(F.col("previous")) != period.start(F.col("date")))
-        ).alias(f"{period}_trades")
+    # However often a trade repeats, the calendar bounds its set of dates.
+    of_trades = dated(trades).groupBy("user_id", "trade_id")
+    trade_days = of_trades.agg(F.sort_array(F.collect_set("date")).alias("dates")).select(
+        "*", F.posexplode("dates").alias("place", "date")
+    )
+    previous, date = F.get("dates", F.col("place") - 1), F.col("date")
+    firsts = {
+        f"{period}_trades": previous.isNull() | (period.start(previous) != period.start(date))
         for period in Period
-    ]
-    days = trade_days.withColumn("previous", previous).groupBy("user_id", "date")
-    return days.agg(*_summed_totals(), *first_in_period)
+    }
+    return (
+        trade_days.withColumns(firsts)
+        .unionByName(dated(trades), allowMissingColumns=True)
+        .groupBy("user_id", "date")
+        .agg(*totals, *[F.count_if(name).alias(name) for name in firsts])
+    )
 
 
 def summary_of_days(days: DataFrame, period: Period) -> DataFrame:
