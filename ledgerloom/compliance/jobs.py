@@ -16,7 +16,8 @@ def high_value_trades(
     spark: SparkSession, source: Source, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """List the trades whose value exceeds the 99.9th percentile of the last 30 days."""
-    large = thresholds.large_trades(Ledger.open(spark, source).trades, run_time)
+    ledger = Ledger.open(spark, source)
+    large = thresholds.large_trades(ledger.trades, thresholds.trade_threshold(ledger, run_time))
     return large.select(*_TRADE, "trade_value_usd", "threshold_usd")
 
 
@@ -24,7 +25,9 @@ def high_p2p_transfers(
     spark: SparkSession, source: Source, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """List the transfers that exceed their token's 99.9th percentile of the last 30 days."""
-    large = thresholds.large_transfers(Ledger.open(spark, source).transfers, run_time)
+    ledger = Ledger.open(spark, source)
+    limits = thresholds.transfer_thresholds(ledger, run_time)
+    large = thresholds.large_transfers(ledger.transfers, limits)
     return large.select(*_TRANSFER, "amount", "threshold")
 
 

@@ -6,10 +6,12 @@ can be reproduced. It is applied to the whole history, undated rows included.
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.core.facts import dated
+from ledgerloom.core.ledger import Ledger
+from ledgerloom.core.products import TRADES, TRANSFERS
 from ledgerloom.functions.periods import Period, month_id
 from ledgerloom.operators.joins import join_lookup
 from ledgerloom.operators.quantiles import exact_quantile
@@ -19,36 +21,34 @@ WINDOW_DAYS = 30
 REVIEWED_QUANTILES = {"p50_usd": 0.5, "p90_usd": 0.9, "p99_usd": 0.99, "p999_usd": 0.999}
 
 
-def large_trades(
-    trades: DataFrame, run_time: datetime, days: int = WINDOW_DAYS, quantile: float = QUANTILE
-) -> DataFrame:
-    """The trades whose value is strictly above ``threshold_usd``; none without recent trades."""
-    recent = _recent(trades, run_time, days)
-    threshold = exact_quantile(recent, [], "trade_value_usd", quantile, "threshold_usd").first()
-    limit = F.lit(threshold[0] if threshold else None).cast("double")
-    return trades.where(F.col("trade_value_usd") > limit).withColumn("threshold_usd", limit)
+def trade_threshold(
+    ledger: Ledger, run_time: datetime, days: int = WINDOW_DAYS, quantile: float = QUANTILE
+) -> Column:
+    """The threshold of trade value, as a literal; null without recent trades."""
+    recent = ledger.facts_since(TRADES, run_time - timedelta(days=days))
+    found = exact_quantile(recent, [], "trade_value_usd", quantile, "threshold_usd").first()
+    return F.lit(found[0] if found else None).cast("double")
+
+
+def large_trades(trades: DataFrame, threshold: Column) -> DataFrame:
+    """The trades whose value is strictly above the threshold, with that as ``threshold_usd``."""
+    return trades.where(F.col("trade_value_usd") > threshold).withColumn("threshold_usd", threshold)
 
 
 def transfer_thresholds(
-    transfers: DataFrame, run_time: datetime, days: int = WINDOW_DAYS, quantile: float = QUANTILE
+    ledger: Ledger, run_time: datetime, days: int = WINDOW_DAYS, quantile: float = QUANTILE
 ) -> DataFrame:
     """The ``threshold`` amount of each token that has recent transfers."""
-    recent = _recent(transfers, run_time, days).where("token_id IS NOT NULL")
-    return exact_quantile(recent, ["token_id"], "amount", quantile, "threshold")
+    recent = ledger.facts_since(TRANSFERS, run_time - timedelta(days=days))
+    of_tokens = recent.where("token_id IS NOT NULL")
+    return exact_quantile(of_tokens, ["token_id"], "amount", quantile, "threshold")
 
 
-def above_thresholds(transfers: DataFrame, thresholds: DataFrame) -> DataFrame:
+def large_transfers(transfers: DataFrame, thresholds: DataFrame) -> DataFrame:
     """The transfers whose amount is strictly above their token's ``threshold``."""
     return join_lookup(transfers, thresholds, ["token_id"]).where("amount > threshold")
 
 
-def large_transfers(
-    transfers: DataFrame, run_time: datetime, days: int = WINDOW_DAYS, quantile: float = QUANTILE
-) -> DataFrame:
-    """The transfers above the threshold that their token's recent transfers set."""
-    return above_thresholds(transfers, transfer_thresholds(transfers, run_time, days, quantile))
-
-
 def value_quantiles(trades: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate percentiles of trade value per month and token, for choosing thresholds.
 
@@ -67,7 +67,3 @@ def value_quantiles(trades: DataFrame, accuracy: int = 10_000) -> DataFrame:
             *[F.col("values")[index].alias(name) for index, name in enumerate(REVIEWED_QUANTILES)],
         )
     )
-
-
-def _recent(facts: DataFrame, run_time: datetime, days: int) -> DataFrame:
-    return facts.where(F.col("event_ts_utc") >= F.lit(run_time - timedelta(days=days)))

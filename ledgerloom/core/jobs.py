@@ -116,9 +116,7 @@ def _merge_daily(
     spark: SparkSession, source: str, target: str | None, run_time: datetime, product: Product
 ) -> DataFrame:
     raw = RawSource(spark, source)
-    batches = raw.read(product.batches)
     loader = FactLoader(Warehouse(spark, target), product)
     loader.load(raw, run_time)
-    for batch in loader.pending_batches(batches):
-        loader.merge_batches(batches, [batch])
+    loader.load_batches(raw, one_by_one=True)
     return loader.table.read()

@@ -1,8 +1,11 @@
 """The facts and lists that analyses read, derived from raw tables or taken from a warehouse."""
 
-from functools import cached_property
+from collections.abc import Callable
+from datetime import UTC, datetime
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.core.activity import all_events
 from ledgerloom.core.loading import is_merged
@@ -38,9 +41,9 @@ class Ledger:
         """The fact rows of one product."""
         return product.facts(self.raw.read(product.raw))
 
-    def rereadable(self, facts: DataFrame) -> DataFrame:
-        """Columns of the facts, in the form that is cheapest to read several times."""
-        return facts
+    def facts_since(self, product: Product, start: datetime) -> DataFrame:
+        """The fact rows of events from an instant on."""
+        return self.facts(product).where(F.col("event_ts_utc") >= start)
 
     @cached_property
     def trades(self) -> DataFrame:
@@ -69,24 +72,22 @@ class Ledger:
 
 
 class LatestLedger(Ledger):
-    """Lazy facts with only the latest version of each record, optionally after all batches."""
+    """Lazy facts with only the latest version of each record.
+
+    They are chosen from the raw tables, unless ``latest`` already has them for each product.
+    """
 
     unique_ids = True
 
-    def __init__(self, spark: SparkSession, source: str, with_batches: bool = False):
+    def __init__(
+        self, spark: SparkSession, source: str, latest: Callable[[Product], DataFrame] | None = None
+    ):
         super().__init__(spark, source)
-        self.with_batches = with_batches
+        self._latest = latest or (lambda product: product.latest(self.raw.read(product.raw)))
 
     def facts(self, product: Product) -> DataFrame:
         """The fact rows of one product, one per id."""
-        versions = self.raw.read(product.raw)
-        if self.with_batches:
-            versions = versions.unionByName(self.raw.read(product.batches).drop("batch_date"))
-        return product.facts(product.latest(versions))
-
-    def rereadable(self, facts: DataFrame) -> DataFrame:
-        """The columns materialized, as every read would shuffle all versions again."""
-        return materialize(facts)
+        return product.facts(self._latest(product))
 
 
 class StoredLedger(Ledger):
@@ -104,3 +105,34 @@ class StoredLedger(Ledger):
     def facts(self, product: Product) -> DataFrame:
         """The stored fact rows of one product."""
         return self.warehouse.table(product.table).read()
+
+    def facts_since(self, product: Product, start: datetime) -> DataFrame:
+        """The stored fact rows from an instant on. Earlier partitions are not even listed."""
+        recent = self.warehouse.table(product.table).read(start.astimezone(UTC).date())
+        return recent.where(F.col("event_ts_utc") >= start)
+
+
+def before_and_after_batches(spark: SparkSession, source: str) -> tuple[Ledger, Ledger]:
+    """The latest versions without and with the batches. One ranking of the history serves both."""
+    raw = RawSource(spark, source)
+
+    @cache
+    def ranked(product: Product) -> DataFrame:
+        version = F.struct(*product.version_columns)
+        loaded = raw.read(product.raw).withColumn("is_loaded", F.lit(True))
+        loaded_version = F.when(F.col("is_loaded"), version)
+        best = (
+            loaded.unionByName(raw.read(product.batches), allowMissingColumns=True)
+            .where(F.isnotnull(product.id))
+            .groupBy(product.id)
+            .agg(F.max(loaded_version).alias("old"), F.max(version).alias("new"))
+        )
+        # A version that the batches leave in place is stored once, for both.
+        both = "stack(2, old, true, old <=> new, nullif(new, old), false, true)"
+        versions = best.selectExpr(product.id, f"{both} AS (version, before, after)")
+        return materialize(versions.dropna().select(product.id, "version.*", "before", "after"))
+
+    return (
+        LatestLedger(spark, source, lambda product: ranked(product).where("before")),
+        LatestLedger(spark, source, lambda product: ranked(product).where("after")),
+    )

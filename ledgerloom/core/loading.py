@@ -1,47 +1,29 @@
 """Keeping a stored fact at the latest version of each record as deliveries come in."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.core.facts import LOADED_AT, stamped
 from ledgerloom.core.products import Product
 from ledgerloom.functions.times import utc_midnight
 from ledgerloom.sources.raw import RawSource
-from ledgerloom.storage.merge import upsert
-from ledgerloom.storage.scratch import reusable
-from ledgerloom.storage.sizes import fits_broadcast
+from ledgerloom.storage.merge import stored_matches, upsert
 from ledgerloom.storage.tables import Progress, Table, Warehouse
 
-_ONE_ROW_PER_ID = "one row per id"
-
 
 def is_merged(fact: Table) -> bool:
     """Whether a stored fact has one row per id, unlike a full load with all versions and copies."""
-    return _ONE_ROW_PER_ID in fact.progress
-
-
-@dataclass(frozen=True, order=True)
-class Batch:
-    """The deliveries of one date. A batch that gains rows is merged again."""
-
-    date: date
-    rows: int
-
-    @property
-    def name(self) -> str:
-        """How the batch is noted in the fact's progress."""
-        return f"batch {self.date}"
+    return fact.buckets > 0
 
 
 class FactLoader:
-    """Merges raw versions into a product's stored fact.
+    """Merges raw versions into a product's stored fact, which it keeps in buckets by id.
 
-    A stale or repeated version never changes a stored row, so any merge can be repeated. Inputs
-    are also noted in the table together with their rows, so a restart skips what is done.
+    A stale or repeated version never changes a stored row, so any merge can be repeated. The input
+    files are also noted in the table together with their rows, so a later run reads only files that
+    are new or have changed.
     """
 
     def __init__(self, warehouse: Warehouse, product: Product):
@@ -53,61 +35,51 @@ class FactLoader:
         }
 
     def load(self, source: RawSource, run_time: datetime) -> None:
-        """Merge the product's raw table, unless its files have the size that they had last time.
+        """Merge the product's raw table. A fact that was built in full is replaced."""
+        delivery = source.unseen(self.product.raw, self.table.progress)
+        versions = stamped(delivery.rows, run_time)
+        if not is_merged(self.table):
+            self._create(versions, delivery.files)
+        elif delivery.is_new:
+            self.merge(versions, delivery.files)
+
+    def load_batches(self, source: RawSource, one_by_one: bool = False) -> None:
+        """Merge the product's batches, each loaded at UTC midnight of its date.
 
-        A fact that was built in full, with all versions and copies, is replaced.
+        They are merged together or, with the same result, one date after the other.
         """
-        raw = self.product.raw
-        versions, size = stamped(source.read(raw), run_time), source.size(raw)
-        if not is_merged(self.table):
-            self._create(versions, {raw.name: size})
-        elif size is None or self.table.progress.get(raw.name) != size:
-            self.merge(versions, {raw.name: size})
-
-    def pending_batches(self, batches: DataFrame) -> list[Batch]:
-        """The batches that the fact does not reflect yet, oldest first."""
-        found = [Batch(*row) for row in batches.groupBy("batch_date").count().collect()]
-        return sorted(batch for batch in found if self.table.progress.get(batch.name) != batch.rows)
-
-    def merge_batches(self, batches: DataFrame, chosen: Sequence[Batch]) -> None:
-        """Merge the chosen batches in one step, each loaded at UTC midnight of its date."""
-        if not chosen:
+        delivery = source.unseen(self.product.batches, self.table.progress)
+        if not delivery.is_new:
             return
-        rows = batches.where(F.col("batch_date").isin([batch.date for batch in chosen]))
-        versions = rows.withColumn(LOADED_AT, utc_midnight("batch_date")).drop("batch_date")
-        self.merge(versions, {batch.name: batch.rows for batch in chosen})
+        steps = [batches := delivery.rows.withColumn(LOADED_AT, utc_midnight("batch_date"))]
+        if one_by_one:
+            dates = sorted(day for (day,) in batches.select("batch_date").distinct().collect())
+            steps = [batches.where(F.col("batch_date") == day) for day in dates]
+        for step in steps:
+            self.merge(step.drop("batch_date"), delivery.files if step is steps[-1] else None)
 
     def merge(self, versions: DataFrame, progress: Progress | None = None) -> None:
         """Merge raw rows that have a ``loaded_at_utc``: replace, insert, and keep the rest.
 
-        A correction can move a record to another date, so the ids of all partitions are searched.
-        If the delivered ids fit a broadcast, only the stored rows that they name are shuffled.
-        Otherwise the partitions that hold any of them are, once, together with the delivery.
+        Only the stored rows whose ids are delivered are ranked, and only delivered rows that win
+        are parsed and added. The partitions that lose a row are copied, bucket by bucket.
         """
-        table, key = self.table, self.product.id
-        if not table.exists():
-            self._create(versions, progress or {})
+        if not self.table.exists():
+            self._create(versions, progress)
             return
-        if not is_merged(table):
-            raise ValueError(f"{table.path} is a full load with repeated ids; refresh it first")
-
-        def winners(held: DataFrame) -> DataFrame:
-            stored = self._as_delivered(held).withColumn("is_stored", F.lit(True))
-            rivals = stored.unionByName(versions, allowMissingColumns=True)
-            return self._latest_facts(rivals, F.desc_nulls_last("is_stored"))
-
-        ids = reusable(versions.select(key).distinct())
-        contested = table.scan().join(ids, key, "left_semi")
-        if fits_broadcast(ids):
-            upsert(table, winners(contested), progress=progress)
-        else:
-            table.rewrite(table.partitions_of(contested), winners, progress=progress)
-
-    def _create(self, versions: DataFrame, progress: Progress) -> None:
-        self.table.overwrite(self._latest_facts(versions), {**progress, _ONE_ROW_PER_ID: True})
-
-    def _latest_facts(self, versions: DataFrame, *among_copies: Column) -> DataFrame:
-        latest = self.product.latest(versions, *among_copies, F.asc(LOADED_AT))
+        if not is_merged(self.table):
+            raise ValueError(f"{self.table.path} holds repeated ids; refresh it first")
+        with stored_matches(self.table, versions.select(self.product.id).distinct()) as contested:
+            held = self._as_delivered(contested).withColumn("is_stored", F.lit(True))
+            rivals = held.unionByName(versions, allowMissingColumns=True)
+            latest = self.product.latest(rivals, F.desc_nulls_last("is_stored"), F.asc(LOADED_AT))
+            upsert(self.table, self._as_facts(latest.where("is_stored IS NULL")), progress=progress)
+
+    def _create(self, versions: DataFrame, progress: Progress | None) -> None:
+        latest = self.product.latest(versions, F.asc(LOADED_AT))
+        self.table.overwrite(self._as_facts(latest), progress, bucketed=True)
+
+    def _as_facts(self, latest: DataFrame) -> DataFrame:
         with_text = latest.withColumns({kept: F.col(raw) for raw, kept in self._kept_text.items()})
         return self.product.facts(with_text, [LOADED_AT, *self._kept_text.values()])
 

@@ -37,8 +37,8 @@ class Product:
     @property
     def table(self) -> TableSpec:
         """The stored fact, partitioned by the UTC date of the event."""
-        event_date = partial(utc_date, "event_ts_utc")
-        return TableSpec(self.fact_name, (self.id,), event_date, keys_move=True)
+        day = partial(utc_date, "event_ts_utc")
+        return TableSpec(self.fact_name, (self.id,), day, keys_move=True, in_date_order=True)
 
     @property
     def version_columns(self) -> list[str]:

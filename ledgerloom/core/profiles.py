@@ -1,6 +1,6 @@
 """A history of user profiles with validity dates, kept up from full extracts of the user list."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.storage.tables import UNDATED, Table, TableSpec
 
-# Partitioned by closing date: open versions are the undated partition, the only one that changes.
+# Partitioned by closing date: open versions are undated, and long closed ones never change.
 PROFILE_HISTORY = TableSpec(
     "user_profile_history", ("user_id", "valid_from"), lambda: F.col("valid_to")
 )
@@ -23,32 +23,50 @@ def extract_dates(extracts: DataFrame) -> list[date]:
 
 
 def apply_extracts(history: Table, extracts: DataFrame, dates: Sequence[date]) -> None:
-    """Extend the stored history by the extracts of the given dates, skipping any already applied.
+    """Bring the extracts of the given dates into the stored history, if they are new or changed.
 
-    Earlier extracts are not needed: the open versions stand in for the last of them.
+    Earlier extracts are not needed: the versions that were open after them stand in for them. If an
+    applied extract has changed, the history is rebuilt from its date on, which takes all later
+    ones.
     """
-    applied = history.progress.get(_APPLIED, [])
-    dates = sorted(day for day in dates if str(day) not in applied)
-    if applied and not dates:
+    applied = history.progress.get(_APPLIED, {})
+    digests = _digests(extracts, dates)
+    due = {day for day in dates if str(day) not in applied or applied[str(day)] != digests.get(day)}
+    if applied and not due:
+        return
+    newest = max(applied, default="")
+    if skipped := [day for day in due if str(day) < newest and str(day) not in applied]:
+        raise ValueError(f"The extract of {min(skipped)} is older than that of {newest}")
+    if later := {day for day in map(date.fromisoformat, applied) if day > min(due)}:
+        digests |= _digests(extracts, later)
+    dates = sorted(due | later)
+    if missing := [day for day in dates if day not in digests]:
+        raise ValueError(f"The history from {dates[0]} on needs the extract of {missing[0]}")
+
+    spans = _listings(extracts, dates)
+    progress = {_APPLIED: applied | {str(day): digests[day] for day in dates}}
+    if not applied:
+        history.overwrite(_join_spans(spans), progress)
         return
-    if applied and str(dates[0]) < applied[-1]:
-        raise ValueError(f"The extract of {dates[0]} is older than that of {applied[-1]}")
-
-    spans, progress = _listings(extracts, dates), {_APPLIED: [*applied, *map(str, dates)]}
 
-    def continued(open_versions: DataFrame) -> DataFrame:
-        so_far = open_versions.select(
+    def continued(versions: DataFrame) -> DataFrame:
+        is_closed = (F.col("valid_to") < dates[0]).eqNullSafe(True)
+        so_far = versions.where(~is_closed & (F.col("valid_from") < dates[0])).select(
             "user_id",
             F.struct(*_PROFILE).alias("profile"),
             "valid_from",
             F.lit(dates[0]).alias("valid_to"),
         )
-        return _join_spans(spans.unionByName(so_far))
+        return _join_spans(spans.unionByName(so_far)).unionByName(versions.where(is_closed))
 
-    if applied:
-        history.rewrite([UNDATED], continued, progress=progress)
-    else:
-        history.overwrite(_join_spans(spans), progress)
+    history.rewrite({UNDATED, *history.partitions_since(dates[0])}, continued, progress=progress)
+
+
+def _digests(extracts: DataFrame, dates: Collection[date]) -> dict[date, str]:
+    """For each of the dates that has an extract, a sum over its rows that any change alters."""
+    row = F.xxhash64(F.to_json(F.struct("user_id", *_PROFILE))).cast("decimal(20, 0)")
+    chosen = extracts.where(F.col("extract_date").isin(list(dates)))
+    return dict(chosen.groupBy("extract_date").agg(F.sum(row).cast("string")).collect())
 
 
 def _listings(extracts: DataFrame, dates: Sequence[date]) -> DataFrame:

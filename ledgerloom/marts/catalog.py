@@ -9,16 +9,20 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.compliance import thresholds
 from ledgerloom.core.facts import stamped
 from ledgerloom.core.ledger import Ledger
 from ledgerloom.core.products import PRODUCTS, TRADES, Product
 from ledgerloom.functions.periods import CALENDAR_PERIODS, Period
 from ledgerloom.marts import concentration, funnel, quality_report, retention, summaries
 from ledgerloom.parallel import concurrently
+from ledgerloom.sources.schemas import RAW_TOKENS, RAW_USERS, RawTable
 from ledgerloom.storage.merge import high_water_mark, upsert
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.tables import Progress, TableSpec, Warehouse
 
+RUN_TIME_NOTE = "run_time"
+
 
 class RefreshMode(StrEnum):
     """How a refresh treats the rows that a mart already has."""
@@ -45,13 +49,20 @@ class Run:
 class Mart:
     """A stored mart, whose rows ``compute`` works out from a :class:`Run`.
 
-    With a ``high_water`` column, ``compute`` also takes the date from which rows are wanted.
+    It ``reads`` facts, and may read ``lists`` of users or tokens. With a ``high_water`` column,
+    ``compute`` also takes the date from which rows are wanted.
     """
 
     table: TableSpec
     reads: tuple[Product, ...]
     compute: Callable[..., DataFrame]
     high_water: str | None = None
+    lists: tuple[RawTable, ...] = ()
+
+    def is_past(self, warehouse: Warehouse, run_time: datetime) -> bool:
+        """Whether the stored mart has been refreshed by a later run."""
+        held = warehouse.table(self.table).progress.get(RUN_TIME_NOTE)
+        return held is not None and datetime.fromisoformat(held) > run_time
 
     def build(self, warehouse: Warehouse, run: Run) -> DataFrame:
         """Replace the stored mart by the rows of this run."""
@@ -64,8 +75,11 @@ class Mart:
         mode: RefreshMode = RefreshMode.HIGH_WATER,
         progress: Progress | None = None,
     ) -> None:
-        """Bring the rows of this run into the stored mart, or create it."""
+        """Bring the rows of this run into the stored mart, or create it; never go back in time."""
+        if self.is_past(warehouse, run.time):
+            raise ValueError(f"{self.table.name} already holds a later run than that of {run.time}")
         table = warehouse.table(self.table)
+        progress = {**(progress or {}), RUN_TIME_NOTE: run.time.isoformat()}
         if mode == RefreshMode.REBUILD or not table.exists():
             table.overwrite(self.compute(run), progress)
         elif mode == RefreshMode.HIGH_WATER and self.high_water:
@@ -117,23 +131,32 @@ def _funnel(run: Run, since: date | None = None) -> DataFrame:
 
 def _quality(run: Run, since: date | None = None) -> DataFrame:
     ledger = run.ledger
-    ids = [] if ledger.unique_ids else ["trade_id"]
-    trades = ledger.trades.select(*ids, "status", "event_ts_utc", "trade_value_usd")
-    transfers = ledger.transfers.select("token_id", "event_ts_utc", "amount")
-    facts = concurrently(
-        trades.sparkSession, lambda: ledger.rereadable(trades), lambda: ledger.rereadable(transfers)
+    limits = concurrently(
+        ledger.raw.spark,
+        lambda: thresholds.trade_threshold(ledger, run.time),
+        lambda: materialize(thresholds.transfer_thresholds(ledger, run.time)),
+    )
+    rows = quality_report.quality_report(
+        ledger.trades, ledger.transfers, *limits, run.time, ledger.unique_ids, since
     )
-    rows = quality_report.quality_report(*facts, run.time, ledger.unique_ids, since)
     return stamped(rows, run.time, "loaded_at")
 
 
 USER_SUMMARIES = {period: _user_summary(period) for period in Period}
 TOKEN_CONCENTRATIONS = {period: _token_concentration(period) for period in CALENDAR_PERIODS}
 RETENTION = Mart(
-    TableSpec("user_retention", retention.RETENTION_KEYS), PRODUCTS, _retention, "cohort_date"
+    TableSpec("user_retention", retention.RETENTION_KEYS),
+    PRODUCTS,
+    _retention,
+    "cohort_date",
+    (RAW_USERS, RAW_TOKENS),
 )
 FUNNEL = Mart(
-    TableSpec("cross_product_funnel", funnel.FUNNEL_KEYS), PRODUCTS, _funnel, "cohort_date"
+    TableSpec("cross_product_funnel", funnel.FUNNEL_KEYS),
+    PRODUCTS,
+    _funnel,
+    "cohort_date",
+    (RAW_USERS,),
 )
 QUALITY = Mart(
     TableSpec("data_quality_check", ("snapshot_date", "check_name")),

@@ -6,61 +6,59 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.compliance.thresholds import large_trades, large_transfers
+from ledgerloom.compliance.thresholds import large_transfers
 from ledgerloom.core.facts import is_unfilled
 from ledgerloom.functions.periods import on_or_after
 from ledgerloom.functions.times import utc_date
-from ledgerloom.parallel import concurrently
 
 
 def quality_report(
     trades: DataFrame,
     transfers: DataFrame,
+    trade_threshold: Column,
+    transfer_thresholds: DataFrame,
     run_time: datetime,
     unique_ids: bool = False,
     since: date | None = None,
 ) -> DataFrame:
     """All four checks, as (``snapshot_date``, ``check_name``, ``cnt``).
 
-    The daily checks have no rows for clean days. The two counts of large rows are dated by the run
-    and are there even when they are zero. ``unique_ids`` skips the search for duplicates, and
-    ``since`` keeps only the rows from that date on. The facts are read several times.
+    The daily checks have no rows for clean days; pending trades count as failed. The two counts of
+    large rows are dated by the run and are there even when they are zero. Each fact is read once,
+    and the trades' ids once more for duplicates unless they are ``unique_ids``. ``since`` keeps
+    only the rows from that date on.
     """
-    high_trades, high_transfers = concurrently(
-        trades.sparkSession,
-        lambda: large_trades(trades, run_time),
-        lambda: large_transfers(transfers, run_time),
-    )
-    checks = [
-        unfilled_trades(trades),
-        _count_of_run(high_trades, "high_value_trades", run_time),
-        _count_of_run(high_transfers, "high_p2p_transfers", run_time),
+    event_date, run_date = utc_date("event_ts_utc"), utc_date(F.lit(run_time))
+    high_trade = _finding(run_date, "high_value_trades")
+    high_transfer = _finding(run_date, "high_p2p_transfers")
+    is_high = F.col("trade_value_usd") > trade_threshold
+    failed = F.when(is_unfilled(), _finding(event_date, "failed_trades"))
+    findings = [
+        _each(trades.sparkSession.sql("SELECT 1"), high_trade, high_transfer, count=0),
+        _each(trades, failed, F.when(is_high, high_trade)),
+        _each(large_transfers(transfers, transfer_thresholds), high_transfer),
     ]
     if not unique_ids:
-        checks.append(duplicate_trades(trades))
-    return reduce(DataFrame.unionByName, checks).where(on_or_after("snapshot_date", since))
+        findings.append(_each(_repeated_ids(trades), _finding(event_date, "duplicate_trades")))
+    return (
+        reduce(DataFrame.unionByName, findings)
+        .where(F.isnotnull("check_name") & on_or_after("snapshot_date", since))
+        .groupBy("snapshot_date", "check_name")
+        .agg(F.sum("cnt").alias("cnt"))
+    )
 
 
-def duplicate_trades(trades: DataFrame) -> DataFrame:
-    """The number of trade ids that are on several rows, by the date of their earliest row."""
+def _repeated_ids(trades: DataFrame) -> DataFrame:
+    """The trade ids that are on several rows, with the time of their earliest row."""
     ids = trades.groupBy("trade_id").agg(
         F.count("*").alias("row_count"), F.min("event_ts_utc").alias("event_ts_utc")
     )
-    return _count_per_day(ids.where("row_count > 1"), "duplicate_trades")
-
-
-def unfilled_trades(trades: DataFrame) -> DataFrame:
-    """The number of rows per date that are not filled, pending ones included."""
-    return _count_per_day(trades.where(is_unfilled()), "failed_trades")
-
-
-def _count_per_day(rows: DataFrame, check: str) -> DataFrame:
-    return rows.groupBy(utc_date("event_ts_utc").alias("snapshot_date")).agg(*_outcome(check))
+    return ids.where("row_count > 1")
 
 
-def _count_of_run(rows: DataFrame, check: str, run_time: datetime) -> DataFrame:
-    return rows.agg(utc_date(F.lit(run_time)).alias("snapshot_date"), *_outcome(check))
+def _finding(day: Column, check: str) -> Column:
+    return F.struct(day.alias("snapshot_date"), F.lit(check).alias("check_name"))
 
 
-def _outcome(check: str) -> list[Column]:
-    return [F.lit(check).alias("check_name"), F.count("*").alias("cnt")]
+def _each(rows: DataFrame, *findings: Column, count: int = 1) -> DataFrame:
+    return rows.select(F.inline(F.array(*findings)), F.lit(count).alias("cnt"))

@@ -4,15 +4,16 @@ In each refresh job, the first run loads the latest version of every record in t
 the second adds all batches. For a warehouse in service, schedule the ``refresh`` command instead.
 """
 
+import json
 import logging
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.core.ledger import LatestLedger
+from ledgerloom.core.ledger import before_and_after_batches
 from ledgerloom.defaults import REFRESH_TIME, RUN_TIME
 from ledgerloom.marts import catalog
 from ledgerloom.marts.catalog import Mart, Run
@@ -23,6 +24,7 @@ from ledgerloom.plans.build import build, row_counts
 from ledgerloom.plans.layers import LAYERS
 from ledgerloom.plans.reconcile import VALUE_MARTS, reconcile
 from ledgerloom.plans.refresh import refresh, restate_retention
+from ledgerloom.storage.files import Folder
 from ledgerloom.storage.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -49,10 +51,10 @@ def refresh_warehouse(
     """Load and then refresh all facts and marts, and report their rows before and after.
 
     The refresh stops once the facts are stored and is then started again, as after an outage.
+    The job itself can also be stopped anywhere and called again, with the same result.
     """
     warehouse = Warehouse(spark, target)
-    refresh(warehouse, source, load_time, with_batches=False)
-    before = row_counts(warehouse)
+    before = _load_once(warehouse, source, load_time)
     refresh(warehouse, source, run_time, marts=())
     refresh(warehouse, source, run_time)
     rows = [(name, before[name], after) for name, after in row_counts(warehouse).items()]
@@ -162,17 +164,26 @@ def mart_reconciliation(
     return reconcile(warehouse)
 
 
+def _load_once(warehouse: Warehouse, source: str, load_time: datetime) -> dict[str, int]:
+    """The row counts after the first load, which is never repeated once they are on record."""
+    records = Folder(warehouse.spark, f"{warehouse.root}/_loads")
+    name = f"{load_time.astimezone(UTC):%Y%m%dT%H%M%S%f}.json"
+    if name not in records.names():
+        refresh(warehouse, source, load_time, with_batches=False)
+        records.publish_text(name, json.dumps(row_counts(warehouse)))
+    return json.loads(records.read_text(name))
+
+
 def _runs(
     spark: SparkSession, source: str, load_time: datetime, run_time: datetime
 ) -> tuple[Run, Run]:
-    return (
-        Run(LatestLedger(spark, source), load_time),
-        Run(LatestLedger(spark, source, with_batches=True), run_time),
-    )
+    before, after = before_and_after_batches(spark, source)
+    return Run(before, load_time), Run(after, run_time)
 
 
 def _merge_runs(warehouse: Warehouse, runs: Iterable[Run], *marts: Mart) -> list[DataFrame]:
-    """Merge one run after the other into the marts, and return the marts as they end up."""
+    """Merge each run into the marts that are not past it, and return the marts as they end up."""
     for run in runs:
-        concurrently(warehouse.spark, *[partial(mart.refresh, warehouse, run) for mart in marts])
+        due = [mart for mart in marts if not mart.is_past(warehouse, run.time)]
+        concurrently(warehouse.spark, *[partial(mart.refresh, warehouse, run) for mart in due])
     return [warehouse.read(mart.table.name) for mart in marts]

@@ -9,7 +9,7 @@ from ledgerloom.core.facts import stamped
 from ledgerloom.core.ledger import StoredLedger
 from ledgerloom.core.loading import FactLoader
 from ledgerloom.core.products import Product
-from ledgerloom.marts.catalog import MARTS, RETENTION, Mart, RefreshMode, Run
+from ledgerloom.marts.catalog import MARTS, RETENTION, RUN_TIME_NOTE, Mart, RefreshMode, Run
 from ledgerloom.marts.retention import ACTIVE_USERS, RETENTION_KEYS, retention_changes
 from ledgerloom.plans.layers import write_layers
 from ledgerloom.storage.merge import upsert
@@ -29,23 +29,27 @@ def refresh(
     """Merge new deliveries into the facts and then refresh the marts; create what is absent.
 
     Every table notes what it reflects in the same step that changes its rows: a fact its
-    deliveries, a mart the run time and the versions of its facts. After a stop, the same call
-    therefore does only the unfinished tables.
+    input files, a mart the run time, the versions of its facts and the files of its lists. After a
+    stop, the same call therefore does only the unfinished tables. A mart refuses a run that is
+    older than the one it holds.
     """
     ledger = StoredLedger(warehouse, source)
     run = Run(ledger, run_time)
+    lists = {table.name: table for mart in marts for table in mart.lists}
+    list_files = {name: ledger.raw.files(table) for name, table in lists.items()}
 
     def merge_fact(product: Product) -> None:
         loader = FactLoader(warehouse, product)
         loader.load(ledger.raw, run_time)
         if with_batches:
-            batches = ledger.raw.read(product.batches)
-            loader.merge_batches(batches, loader.pending_batches(batches))
+            loader.load_batches(ledger.raw)
 
     def merge_mart(mart: Mart) -> None:
         inputs = {fact.fact_name: warehouse.table(fact.table).version for fact in mart.reads}
-        inputs |= {"run_time": run_time.isoformat(), "mode": mode}
-        if warehouse.table(mart.table).progress != inputs:
+        inputs |= {table.name: list_files[table.name] for table in mart.lists}
+        inputs |= {RUN_TIME_NOTE: run_time.isoformat(), "mode": mode}
+        # A list whose files are not known may have changed at any time.
+        if None in inputs.values() or warehouse.table(mart.table).progress != inputs:
             mart.refresh(warehouse, run, mode, inputs)
 
     write_layers(warehouse.spark, merge_fact, merge_mart, marts)

@@ -1,5 +1,9 @@
 """Reading raw tables against their declared schemas, as batches or as streams."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -14,17 +18,27 @@ from pyspark.sql.types import (
 from ledgerloom.functions.times import from_utc_wall_clock, parse_instant
 from ledgerloom.sources.schemas import INSTANT, NUMBER, TEXT, RawTable
 from ledgerloom.storage.files import Folder
-from ledgerloom.storage.sizes import estimated_bytes
 
 CATALOG = "catalog:"
 # A backlog is worked off in batches of about this many bytes, each of which is committed.
 STREAM_BATCH_BYTES = 256 << 30
+# A file is known by this mark, so one that is replaced under the same name counts as new.
+_FILE_MARK = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
 
 class SchemaError(ValueError):
     """A raw table lacks a declared column, or holds it in a type that cannot be converted."""
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """The rows that a reader has not seen, and the ``files`` to note once it has taken them in."""
+
+    rows: DataFrame
+    files: Mapping[str, list[int] | None]
+    is_new: bool
+
+
 class RawSource:
     """Where the raw tables are.
 
@@ -42,9 +56,24 @@ class RawSource:
         """The table's declared columns. Its files are listed once, so all reads see the same."""
         return conform(self._open(table), table)
 
-    def size(self, table: RawTable) -> int | None:
-        """The total number of bytes in the table's files; None for a table of the catalog."""
-        return None if self._database else estimated_bytes(self._open(table))
+    def files(self, table: RawTable) -> list[int] | None:
+        """A mark of each file's path, length and time of change; None for a catalog table."""
+        if self._database:
+            return None
+        listing = self.spark.read.load(self._path(table), "binaryFile", recursiveFileLookup=True)
+        return sorted(mark for (mark,) in listing.selectExpr(_FILE_MARK).collect())
+
+    def unseen(self, table: RawTable, noted: Mapping[str, Any]) -> Delivery:
+        """The rows of the files that are not ``noted`` as they now are; all of a catalog table."""
+        files = self.files(table)
+        if files is None:
+            return Delivery(self.read(table), {table.name: None}, is_new=True)
+        new = set(files) - set(noted.get(table.name) or ())
+        # The table is opened after it was listed, so no file can be noted without being read.
+        rows = self.spark.read.parquet(self._path(table))
+        if len(new) < len(files):
+            rows = rows.where(f"{_FILE_MARK} IN ({', '.join(map(str, new)) or 'NULL'})")
+        return Delivery(conform(rows, table), {table.name: files}, is_new=bool(new))
 
     def stream(self, table: RawTable, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that it has and that are added to it later."""
@@ -68,10 +97,13 @@ class RawSource:
             self._opened[table.name] = (
                 self.spark.table(f"{self._database}.{table.name}")
                 if self._database
-                else self.spark.read.parquet(f"{self.root}/{table.name}.parquet")
+                else self.spark.read.parquet(self._path(table))
             )
         return self._opened[table.name]
 
+    def _path(self, table: RawTable) -> str:
+        return f"{self.root}/{table.name}.parquet"
+
 
 def conform(rows: DataFrame, table: RawTable) -> DataFrame:
     """Select a table's declared columns from rows of any origin, or raise :class:`SchemaError`.

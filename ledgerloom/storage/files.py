@@ -14,6 +14,10 @@ class Folder:
         self._here = self._path_class(path)
         self._files = self._here.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified_path(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._files.makeQualified(self._here).toString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if the folder does not exist."""
         if not self._files.exists(self._here):

@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 
 def with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``; null matches null."""
-    return _join(rows, other, keys, "<=>", "left_semi")
+    return join_keys(rows, other, keys, "left_semi")
 
 
-def without_keys(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], null_safe: bool = True
-) -> DataFrame:
-    """The rows whose key does not occur in ``other``; with ``null_safe``, null matches null."""
-    return _join(rows, other, keys, "<=>" if null_safe else "=", "left_anti")
+def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``other``; null matches null."""
+    return join_keys(rows, other, keys, "left_anti")
 
 
-def _join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], equals: str, how: str
+def join_keys(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, null_safe: bool = True
 ) -> DataFrame:
+    """A semi or anti join on the keys; with ``null_safe``, null matches null."""
+    equals = "<=>" if null_safe else "="
     same_key = " AND ".join(f"own.`{key}` {equals} other.`{key}`" for key in keys)
     return rows.alias("own").join(other.select(*keys).alias("other"), F.expr(same_key), how)

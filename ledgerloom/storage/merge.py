@@ -1,12 +1,14 @@
 """Keyed changes to stored tables. Each is published in one step and can be repeated safely."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.periods import EPOCH
-from ledgerloom.storage.keys import without_keys
+from ledgerloom.storage.keys import join_keys, without_keys
 from ledgerloom.storage.tables import Progress, Table
 
 
@@ -21,24 +23,32 @@ def upsert(
     """Replace stored rows that have the key of a new row, insert the others and keep the rest.
 
     ``rows`` must have one row per key. An absent table is created, and the stored rows given as
-    ``deleting`` go in the same step. A small change becomes part of the table's patch; a larger one
-    rewrites the partitions that it hits. Without ``null_safe``, keys with a null never match, as in
-    SQL, and every run inserts them again.
+    ``deleting`` go in the same step. Only the partitions that are hit are copied. Without
+    ``null_safe``, keys with a null never match, as in SQL, and every run inserts them again.
     """
-    staged = table.stage(rows)
+    staged = table.stage_addition(rows)
     if not table.exists():
         table.replace(staged, progress)
-    elif null_safe and deleting is None and table.can_patch(staged):
-        table.patch(staged, progress)
-    else:
-        keys = table.spec.keys
-        hit, leaving = table.partitions_hit_by(staged.folders), table.rows_of(staged).select(*keys)
-        if deleting is not None:
-            hit |= table.partitions_of(deleting)
-            leaving = leaving.unionByName(deleting.select(*keys))
-        table.rewrite(
-            hit, lambda held: without_keys(held, leaving, keys, null_safe), staged, progress
-        )
+        return
+    leaving, hit = table.rows_of(staged).select(*table.spec.keys), set(staged.folders)
+    if hit and table.spec.keys_move:
+        with stored_matches(table, leaving) as replaced:
+            hit = table.partitions_of(replaced)
+    if deleting is not None:
+        hit |= table.partitions_of(deleting)
+        leaving = leaving.unionByName(deleting.select(*table.spec.keys))
+
+    def staying(held: DataFrame) -> DataFrame:
+        return _join_stored(table, held, leaving, "left_anti", null_safe)
+
+    table.rewrite(hit, staying, staged, progress)
+
+
+@contextmanager
+def stored_matches(table: Table, keys: DataFrame) -> Iterator[DataFrame]:
+    """The stored rows that have one of some distinct keys, for use inside the block."""
+    with table.scan_for_join() as held:
+        yield _join_stored(table, held, keys, "left_semi")
 
 
 def insert_new(table: Table, rows: DataFrame) -> None:
@@ -52,3 +62,14 @@ def high_water_mark(table: Table, column: str) -> date:
     """The newest date in a column of a stored table, or 1970-01-01 if it has none."""
     (newest,) = table.read().select(F.max(column)).first()
     return newest or EPOCH
+
+
+def _join_stored(
+    table: Table, held: DataFrame, other: DataFrame, how: str, null_safe: bool = True
+) -> DataFrame:
+    keys = table.spec.keys
+    if not table.buckets:
+        return join_keys(held, other, keys, how, null_safe)
+    # The other keys go to the buckets, and each bucket's rows stream past a hash table of those.
+    dealt = other.select(*keys).repartition(table.buckets, *keys).hint("shuffle_hash")
+    return join_keys(held, dealt, keys, how, null_safe=False)

@@ -8,15 +8,15 @@ each partition::
     fact_trades/_versions/00000002.json
 
 A job that stops before writing that file has changed nothing, and partitions that a change leaves
-alone are not rewritten. Corrections, however, are few and scattered over all dates. They are kept
-apart as the table's *patch*, whose rows take the place of stored rows with the same key, until
-there are enough of them to be worth a rewrite. Each table is meant to have one writer at a time.
+alone are not rewritten. Each table is meant to have one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,17 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.functions.periods import Period
+from ledgerloom.storage.buckets import read_buckets, write_buckets
 from ledgerloom.storage.files import Folder
-from ledgerloom.storage.keys import with_keys, without_keys
 from ledgerloom.storage.scratch import scratch_path
-from ledgerloom.storage.sizes import estimated_bytes, fits_broadcast
 
 PARTITION_SETTING = "spark.ledgerloom.partitionPeriod"
+BUCKET_SETTING = "spark.ledgerloom.buckets"
 UNDATED = "undated"
-# The largest size of a patch, relative to the rest of its table.
-MAX_PATCH_SHARE = 0.25
-# A partition that has been appended to this often is rewritten into fewer, larger files.
-MAX_APPENDS = 100
 
 _PART, _VERSIONS = "part", "_versions"
 
@@ -46,13 +42,17 @@ type Progress = Mapping[str, Any]
 class TableSpec:
     """A table's name, its merge key, and the date by which it is partitioned, if it is.
 
-    The key decides the partition unless ``keys_move``, as when a correction changes a date.
+    The key decides the partition unless ``keys_move``, as when a correction changes a date. The
+    session chooses the length of the partitions unless there is a ``period``. Rows are brought
+    together by partition before they are written, unless they come roughly ``in_date_order``.
     """
 
     name: str
     keys: tuple[str, ...] = ()
     partition_date: Callable[[], Column] | None = None
     keys_move: bool = False
+    period: Period | None = None
+    in_date_order: bool = False
 
 
 @dataclass(frozen=True)
@@ -61,15 +61,15 @@ class Staged:
 
     schema: StructType
     folders: Folders
+    buckets: int = 0
 
 
 @dataclass(frozen=True)
 class _Version:
     period: str
-    keys: Sequence[str] = ()
+    buckets: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
     folders: Folders = field(default_factory=dict)
-    patch: Folders = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
 
 
@@ -90,7 +90,8 @@ class Table:
         if self.exists():
             self._current = _Version(**json.loads(self._versions.read_text(_file(self.version))))
         else:
-            self._current = _Version(Period(spark.conf.get(PARTITION_SETTING, "monthly")))
+            period = spec.period or Period(spark.conf.get(PARTITION_SETTING, "monthly"))
+            self._current = _Version(period)
 
     def exists(self) -> bool:
         """Whether anything, even an empty result, has been published."""
@@ -101,85 +102,78 @@ class Table:
         """What writers have noted about the input that the table already reflects."""
         return self._current.progress
 
-    def read(self) -> DataFrame:
-        """All rows, without bookkeeping columns."""
-        rows = self.scan()
+    @property
+    def buckets(self) -> int:
+        """Into how many buckets the rows are dealt by their key; 0 if they are not."""
+        return self._current.buckets
+
+    def read(self, since: date | None = None) -> DataFrame:
+        """All rows, or those of the partitions from a date on, without bookkeeping columns."""
+        rows = self.scan(None if since is None else self.partitions_since(since))
         return rows.drop(*[name for name in rows.columns if name.startswith("_")])
 
     def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of some or all partitions, with bookkeeping columns."""
-        if not self.exists():
-            raise FileNotFoundError(f"No table has been stored at {self.path}")
-        rows, patch = self._stored(self._current.folders, partitions), self._current.patch
-        if not patch:
-            return rows
-        unpatched = without_keys(rows, self._stored(patch), self._current.keys)
-        return unpatched.unionByName(self._stored(patch, partitions))
-
-    def partitions_of(self, rows: DataFrame, date: Column | None = None) -> set[str]:
+        return self.rows_of(self._stored(partitions))
+
+    def scan_for_join(
+        self, partitions: Collection[str] | None = None
+    ) -> AbstractContextManager[DataFrame]:
+        """A scan whose buckets, if the table has any, are known to Spark inside the block."""
+        stored = self._stored(partitions)
+        if not (stored.buckets and stored.folders):
+            return nullcontext(self.rows_of(stored))
+        paths = self._paths(stored)
+        return read_buckets(self.spark, stored.schema, paths, self.spec.keys, stored.buckets)
+
+    def partitions_of(self, rows: DataFrame, day: Column | None = None) -> set[str]:
         """The partitions that the rows, or the given dates of them, fall in: one per period."""
         if self.spec.partition_date is None:
             return {UNDATED}
-        return {name for (name,) in rows.select(self._partition(date)).distinct().collect()}
+        return {name for (name,) in rows.select(self._partition(day)).distinct().collect()}
 
-    def partitions_hit_by(self, folders: Folders) -> set[str]:
-        """The partitions that may hold a row with the key of a row in the given folders."""
-        if not (folders and self.spec.keys_move):
-            return set(folders)
-        stored = self._stored(self._current.folders)
-        return self.partitions_of(with_keys(stored, self._stored(folders), self.spec.keys))
+    def partitions_since(self, day: date) -> set[str]:
+        """The stored partitions that may hold a date, or any later one."""
+        dated = self._current.folders.keys() - {UNDATED}
+        begun = sorted(name for name in dated if name[0].isdigit() and name <= day.isoformat())
+        return dated - set(begun[:-1])
 
-    def stage(self, rows: DataFrame) -> Staged:
+    def stage(self, rows: DataFrame, buckets: int = 0) -> Staged:
         """Write rows to a fresh folder, which readers ignore until it is published."""
-        folder = uuid.uuid4().hex
-        path = f"{self.path}/{folder}"
-        if self.spec.partition_date is None:
-            rows.write.parquet(path)
-            return Staged(rows.schema, {UNDATED: [folder]})
-        labelled = rows.withColumn(_PART, self._partition())
-        if self._current.period != Period.MONTHLY:
-            # Without this, every task would write a small file into each of many partitions.
-            labelled = labelled.hint("rebalance", _PART)
-        labelled.write.partitionBy(_PART).parquet(path)
-        names = _partition_folders(self.spark, path)
-        return Staged(rows.schema, {name.partition("=")[2]: [f"{folder}/{name}"] for name in names})
+        # Otherwise every task would write a small file into each bucket or partition.
+        if buckets:
+            rows = rows.repartition(buckets, *self.spec.keys)
+        return self._write(rows, buckets)
+
+    def stage_addition(self, rows: DataFrame) -> Staged:
+        """Stage rows in the layout of the stored ones."""
+        return self.stage(rows, self.buckets)
 
     def rows_of(self, staged: Staged) -> DataFrame:
         """The rows that were staged."""
-        paths = [f"{self.path}/{name}" for names in staged.folders.values() for name in names]
-        return self.spark.read.schema(staged.schema).parquet(*paths)
+        return self.spark.read.schema(staged.schema).parquet(*self._paths(staged))
 
     def replace(self, staged: Staged, progress: Progress | None = None) -> None:
         """Make staged rows the table's whole content, and forget the progress noted before."""
-        self._publish(staged.schema, staged.folders, {}, dict(progress or {}))
+        schema, notes = staged.schema.jsonValue(), dict(progress or {})
+        version = _Version(self._current.period, staged.buckets, schema, staged.folders, notes)
+        self._versions.publish_text(_file(self.version + 1), json.dumps(asdict(version)))
+        self.version, self._current = self.version + 1, version
 
-    def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Stage rows and make them the table's whole content."""
-        self.replace(self.stage(rows), progress)
+    def overwrite(
+        self, rows: DataFrame, progress: Progress | None = None, bucketed: bool = False
+    ) -> None:
+        """Stage rows and make them the table's whole content.
+
+        A table is ``bucketed`` if it is often joined by its key, which must then never be null.
+        """
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        buckets = int(self.spark.conf.get(BUCKET_SETTING, cores)) if bucketed else 0
+        self.replace(self.stage(rows, buckets), progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Add rows, whose keys must be new if the table has keys."""
-        staged, folders = self.stage(rows), self._current.folders
-        crowded = [name for name in staged.folders if len(folders.get(name, ())) >= MAX_APPENDS]
-        if crowded:
-            self.rewrite(crowded, lambda held: held, staged, progress)
-        else:
-            self._extend(staged.schema, _joined(folders, staged.folders), None, progress)
-
-    def can_patch(self, staged: Staged) -> bool:
-        """Whether the patch would stay minor, and its keys cheap for every reader to broadcast."""
-        patch = self._stored(_joined(self._current.patch, staged.folders))
-        limit = MAX_PATCH_SHARE * estimated_bytes(self._stored(self._current.folders))
-        return estimated_bytes(patch) <= limit and fits_broadcast(patch.select(*self.spec.keys))
-
-    def patch(self, staged: Staged, progress: Progress | None = None) -> None:
-        """Let staged rows take the place of those with the same key, rewriting only the patch."""
-        patch = staged.folders
-        if self._current.patch:
-            earlier = self._stored(self._current.patch)
-            kept = self.stage(without_keys(earlier, self.rows_of(staged), self.spec.keys))
-            patch = _joined(patch, kept.folders)
-        self._extend(staged.schema, self._current.folders, patch, progress)
+        """Add rows, without reading any stored ones."""
+        self._extend((), [self.stage_addition(rows)], progress)
 
     def rewrite(
         self,
@@ -188,24 +182,19 @@ class Table:
         adding: Staged | None = None,
         progress: Progress | None = None,
     ) -> None:
-        """Replace the rows of some partitions by ``change(rows)``, and add staged ones.
-
-        The patch is worked in on the way, so ``change`` may also see rows of other partitions.
-        """
-        partitions = {*partitions, *self.partitions_hit_by(self._current.patch)}
-        changed = self.stage(change(self.scan(partitions)))
-        folders = _joined(self._current.folders, self._current.patch)
-        kept = {name: folders[name] for name in folders.keys() - partitions}
-        folders = _joined(kept, changed.folders, adding.folders if adding else {})
-        self._extend((adding or changed).schema, folders, {}, progress)
+        """Replace the rows of some partitions by ``change(rows)``, and add staged ones."""
+        added = [adding] if adding else []
+        if partitions:
+            with self.scan_for_join(partitions) as held:
+                added.append(self._write(change(held), self.buckets))
+        self._extend(partitions, added, progress)
 
     def unused_paths(self) -> list[str]:
         """Replaced rows, stopped writes and earlier version files, for a retention policy to clear.
 
         They are left in place because a reader of an earlier version may still need them.
         """
-        current = _joined(self._current.folders, self._current.patch)
-        used = {folder for folders in current.values() for folder in folders}
+        used = {folder for folders in self._current.folders.values() for folder in folders}
         writes = {folder.partition("/")[0] for folder in used}
         unused = set(Folder(self.spark, self.path).names()) - writes - {_VERSIONS}
         for write in writes - used:
@@ -215,31 +204,52 @@ class Table:
         unused |= {f"{_VERSIONS}/{name}" for name in earlier}
         return sorted(f"{self.path}/{name}" for name in unused)
 
-    def _stored(self, folders: Folders, partitions: Collection[str] | None = None) -> DataFrame:
+    def _write(self, rows: DataFrame, buckets: int) -> Staged:
+        folder = uuid.uuid4().hex
+        path = f"{self.path}/{folder}"
+        if self.spec.partition_date:
+            labelled = rows.withColumn(_PART, self._partition())
+            if not (buckets or self.spec.in_date_order):
+                labelled = labelled.hint("rebalance", _PART)
+            writer = labelled.write.partitionBy(_PART)
+        else:
+            writer = rows.write
+        if buckets:
+            write_buckets(self.spark, writer, path, self.spec.keys, buckets)
+        else:
+            writer.parquet(path)
+        if not self.spec.partition_date:
+            return Staged(rows.schema, {UNDATED: [folder]}, buckets)
+        names = _partition_folders(self.spark, path)
+        folders = {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}
+        return Staged(rows.schema, folders, buckets)
+
+    def _stored(self, partitions: Collection[str] | None = None) -> Staged:
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been stored at {self.path}")
+        folders = self._current.folders
         if partitions is not None:
             folders = {name: folders[name] for name in folders.keys() & partitions}
-        return self.rows_of(Staged(StructType.fromJson(self._current.schema), folders))
+        return Staged(StructType.fromJson(self._current.schema), folders, self.buckets)
 
-    def _partition(self, date: Column | None = None) -> Column:
-        date = self.spec.partition_date() if date is None else date
-        return F.coalesce(Period(self._current.period).start(date).cast("string"), F.lit(UNDATED))
+    def _paths(self, staged: Staged) -> list[str]:
+        return [f"{self.path}/{name}" for names in staged.folders.values() for name in names]
+
+    def _partition(self, day: Column | None = None) -> Column:
+        day = self.spec.partition_date() if day is None else day
+        return F.coalesce(Period(self._current.period).start(day).cast("string"), F.lit(UNDATED))
 
     def _extend(
-        self, schema: StructType, folders: Folders, patch: Folders | None, progress: Progress | None
+        self, dropped: Collection[str], added: list[Staged], progress: Progress | None
     ) -> None:
-        stored = StructType.fromJson(self._current.schema) if self.exists() else schema
-        if stored.simpleString() != schema.simpleString():
+        stored = self._stored() if self.exists() else replace(added[0], folders={})
+        if any(new.schema.simpleString() != stored.schema.simpleString() for new in added):
             raise ValueError(f"The new rows do not have the columns of {self.path}")
-        patch = self._current.patch if patch is None else patch
-        self._publish(schema, folders, patch, {**self.progress, **(progress or {})})
-
-    def _publish(
-        self, schema: StructType, folders: Folders, patch: Folders, progress: dict[str, Any]
-    ) -> None:
-        period, keys = self._current.period, self.spec.keys
-        version = _Version(period, keys, schema.jsonValue(), folders, patch, progress)
-        self._versions.publish_text(_file(self.version + 1), json.dumps(asdict(version)))
-        self.version, self._current = self.version + 1, version
+        kept = {name: stored.folders[name] for name in stored.folders.keys() - dropped}
+        folders = _joined(kept, *[new.folders for new in added])
+        notes = {**self.progress, **(progress or {})}
+        if not self.exists() or (folders, notes) != (stored.folders, self.progress):
+            self.replace(replace(stored, folders=folders), notes)
 
 
 class Warehouse:

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.core.activity import all_events, attributable, first_activity, of_listed_users
-from ledgerloom.core.products import TRADES, TRANSFERS
+from ledgerloom.core.products import TRADES
 from ledgerloom.functions.periods import Period
 from ledgerloom.functions.times import utc_date, utc_hour
 from ledgerloom.marts.concentration import token_volumes, with_market_share
 from ledgerloom.marts.summaries import user_summary
 from ledgerloom.operators.joins import join_lookup
-from ledgerloom.storage.keys import without_keys
-from ledgerloom.storage.merge import insert_new, upsert
+from ledgerloom.storage.keys import with_keys, without_keys
+from ledgerloom.storage.merge import upsert
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.tables import TableSpec
 from ledgerloom.streaming.runner import StreamRunner
@@ -20,14 +19,19 @@ from ledgerloom.streaming.runner import StreamRunner
 HOURLY_CONCENTRATION = TableSpec(
     "token_concentration_hourly", ("hour_start", "token_id"), lambda: utc_date("hour_start")
 )
+# These two have a partition for each day, so that a batch touches no other dates than its own.
 DISTINCT_TRADE_ROWS = TableSpec(
-    "distinct_trade_rows", tuple(TRADES.raw.columns), lambda: utc_date(TRADES.created)
+    "distinct_trade_rows",
+    tuple(TRADES.raw.columns),
+    lambda: utc_date(TRADES.created),
+    period=Period.DAILY,
 )
 LIVE_USER_SUMMARY = TableSpec(
-    "user_trx_summary_live", ("user_id", "period_id"), lambda: F.col("period_id").try_cast("date")
+    "user_trx_summary_live",
+    ("user_id", "period_id"),
+    lambda: F.col("period_id").try_cast("date"),
+    period=Period.DAILY,
 )
-COHORT_MEMBERS = TableSpec("cohort_members", ("user_id",))
-COHORT_SIZES = TableSpec("cohort_sizes", ("cohort_date", "cohort_type"))
 
 
 def start_hourly_concentration(runner: StreamRunner, raw_trades: DataFrame) -> StreamingQuery:
@@ -61,39 +65,17 @@ def start_user_summary(runner: StreamRunner, raw_trades: DataFrame) -> Streaming
     user_day = F.xxhash64("user_id", utc_date(TRADES.created))
 
     def update(batch: DataFrame, _: int) -> None:
-        had_rows = seen.exists()
-        insert_new(seen, batch.distinct())
-        rows = seen.scan()
-        if had_rows:
+        rows = unseen = materialize(batch.distinct())
+        if seen.exists():
             # A hash matches the null user too, and a collision only sums one more whole user day.
-            nearby = seen.scan(seen.partitions_of(batch)).withColumn("user_day", user_day)
-            touched = batch.select(user_day.alias("user_day")).distinct()
-            rows = join_lookup(nearby, touched, ["user_day"], "left_semi")
+            same_dates = seen.scan(seen.partitions_of(rows)).withColumn("user_day", user_day)
+            touched = rows.select(user_day.alias("user_day")).distinct()
+            held = join_lookup(same_dates, touched, ["user_day"], "left_semi").drop("user_day")
+            same_ids = with_keys(same_dates, rows, [TRADES.id])
+            unseen = materialize(without_keys(rows, same_ids, seen.spec.keys))
+            rows = held.unionByName(unseen)
+        seen.append(unseen)
         upsert(summaries, user_summary(TRADES.facts(rows), Period.DAILY).drop("period_type"))
 
     countable = raw_trades.dropna(subset=[TRADES.id, TRADES.created])
     return runner.start(LIVE_USER_SUMMARY.name, countable, update)
-
-
-def start_cohort_sizes(
-    runner: StreamRunner, raw_trades: DataFrame, raw_transfers: DataFrame, users: DataFrame
-) -> StreamingQuery:
-    """Keep the size of each cohort of listed users, and how many of them use both products.
-
-    Each user's first events are Spark state. The cohorts are counted again from their members after
-    every batch, so a late event moves its user and an emptied cohort vanishes.
-    """
-    members, cohorts = map(runner.warehouse.table, (COHORT_MEMBERS, COHORT_SIZES))
-    used_both = F.isnotnull("first_p2p_ts") & F.isnotnull("first_trade_ts")
-
-    def update(batch: DataFrame, _: int) -> None:
-        upsert(members, batch.select("user_id", *COHORT_SIZES.keys, used_both.alias("used_both")))
-        sizes = (
-            of_listed_users(members.read(), users)
-            .groupBy(*COHORT_SIZES.keys)
-            .agg(F.count("*").alias("cohort_size"), F.count_if("used_both").alias("used_both"))
-        )
-        cohorts.overwrite(sizes)
-
-    events = attributable(all_events(TRADES.facts(raw_trades), TRANSFERS.facts(raw_transfers)))
-    return runner.start(COHORT_SIZES.name, first_activity(events), update, "update")

@@ -22,7 +22,7 @@ from ledgerloom.sources.schemas import (
     TRANSFER_MESSAGES,
 )
 from ledgerloom.storage.tables import Warehouse
-from ledgerloom.streaming import aggregates, ingest, monitoring
+from ledgerloom.streaming import aggregates, cohorts, ingest, monitoring
 from ledgerloom.streaming.runner import StreamRunner
 
 
@@ -62,9 +62,10 @@ def stream_user_summary(spark: SparkSession, source: str, target: str | None = N
 def stream_cohort_sizes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep cohort sizes and cross-product adoption, moving users when earlier events come late."""
     raw, warehouse = RawSource(spark, source), Warehouse(spark, target)
+    user_files = raw.files(RAW_USERS)
     inputs = raw.stream(RAW_TRADES), raw.stream(RAW_TRANSFERS), raw.read(RAW_USERS)
-    aggregates.start_cohort_sizes(StreamRunner(warehouse), *inputs).awaitTermination()
-    return warehouse.table(aggregates.COHORT_SIZES).read()
+    cohorts.start_cohort_sizes(StreamRunner(warehouse), *inputs, user_files).awaitTermination()
+    return warehouse.table(cohorts.COHORT_SIZES).read()
 
 
 def stream_high_transfer_alerts(
@@ -75,7 +76,7 @@ def stream_high_transfer_alerts(
     monitoring.start_transfer_alerts(
         StreamRunner(warehouse),
         ledger.raw.stream(TRANSFER_BATCHES),
-        lambda: transfer_thresholds(ledger.transfers, run_time),
+        lambda: transfer_thresholds(ledger, run_time),
     ).awaitTermination()
     return warehouse.table(monitoring.TRANSFER_ALERTS).read()
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.compliance.patterns import receipts, received_then_sold, sales
-from ledgerloom.compliance.thresholds import above_thresholds
+from ledgerloom.compliance.thresholds import large_transfers
 from ledgerloom.core.products import TRADES, TRANSFERS
 from ledgerloom.functions.times import utc_date
 from ledgerloom.operators.joins import join_lookup
@@ -38,7 +38,7 @@ def start_transfer_alerts(
         thresholds.overwrite(find_thresholds())
 
     def alert(batch: DataFrame, _: int) -> None:
-        large = above_thresholds(batch, thresholds.read())
+        large = large_transfers(batch, thresholds.read())
         insert_new(alerts, large.select(*TRANSFER_ALERTS.keys, "threshold").distinct())
 
     transfers = TRANSFERS.facts(raw_transfers).select(*TRANSFER_ALERTS.keys)

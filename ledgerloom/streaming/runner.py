@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.storage.scratch import short_lived_scratch
 from ledgerloom.storage.tables import Table, Warehouse
 
-_LAST_BATCH = "last stream batch"
+LAST_BATCH = "last stream batch"
 
 
 @dataclass(frozen=True)
@@ -51,5 +51,5 @@ class StreamRunner:
 
 def append_once(table: Table, rows: DataFrame, batch: int) -> None:
     """Append a batch's rows, unless the table already holds that batch."""
-    if table.progress.get(_LAST_BATCH) != batch:
-        table.append(rows, {_LAST_BATCH: batch})
+    if table.progress.get(LAST_BATCH) != batch:
+        table.append(rows, {LAST_BATCH: batch})

@@ -67,6 +67,12 @@ def deliver(source: Path | str, table: schemas.RawTable, rows: Iterable[Sequence
     pq.write_table(_arrow_table(table, rows), folder / f"{uuid.uuid4().hex}.parquet")
 
 
+def redeliver(source: Path | str, table: schemas.RawTable, rows: Iterable[Sequence]) -> None:
+    """Write other rows over the only file of a raw table."""
+    (file,) = Path(source, f"{table.name}.parquet").iterdir()
+    pq.write_table(_arrow_table(table, rows), file)
+
+
 def write_source(source: Path, **rows: Iterable[Sequence]) -> str:
     """Write every raw table, empty unless its rows are given, and return the folder."""
     for table in schemas.ALL_TABLES:

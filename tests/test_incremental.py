@@ -15,13 +15,12 @@ from ledgerloom.marts import catalog
 from ledgerloom.marts.retention import user_retention
 from ledgerloom.plans import jobs as plans
 from ledgerloom.plans.build import build
-from ledgerloom.plans.layers import LAYERS
+from ledgerloom.plans.layers import LAYERS, WarehouseError
 from ledgerloom.plans.refresh import refresh
 from ledgerloom.sources.raw import RawSource, SchemaError
 from ledgerloom.sources.schemas import RAW_TRADES, TRADE_BATCHES, USER_EXTRACTS
-from ledgerloom.storage import tables
 from ledgerloom.storage.tables import Warehouse
-from tests.compare import assert_matches_definition
+from tests.compare import assert_matches_definition, assert_same_rows
 from tests.rows import at, deliver, trade, tuples, write_source
 
 
@@ -30,9 +29,8 @@ def versions(warehouse: Warehouse) -> dict[str, int]:
 
 
 def test_a_stopped_fact_merge_finishes_its_batches_on_restart(
-    spark, warehouse, awkward_source, stop_before_publishing, monkeypatch
+    spark, warehouse, awkward_source, stop_before_publishing
 ):
-    monkeypatch.setattr(tables, "MAX_PATCH_SHARE", 100)
     with stop_before_publishing(TRADES.fact_name, after_changes=2):
         core.fact_trades_merge(spark, awkward_source, warehouse.root)
     ids = tuples(warehouse.read(TRADES.fact_name), "trade_id")
@@ -118,6 +116,37 @@ def test_a_restarted_refresh_does_only_what_is_unfinished(
         assert_matches_definition(warehouse.read(table), definition, awkward_source)
 
 
+def test_the_refresh_job_ends_alike_wherever_it_is_stopped(
+    spark, tmp_path, warehouse, awkward_source, stop_before_publishing
+):
+    undisturbed = Warehouse(spark, str(tmp_path / "undisturbed"))
+    expected = tuples(plans.refresh_warehouse(spark, awkward_source, undisturbed.root))
+
+    def stop_after_the_facts(*arguments, **options):
+        refresh(*arguments, **options)
+        if options.get("marts") == ():
+            raise OSError("Simulated outage")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="outage"):
+        patch.setattr(plans, "refresh", stop_after_the_facts)
+        plans.refresh_warehouse(spark, awkward_source, warehouse.root)
+    with stop_before_publishing("user_retention"):
+        plans.refresh_warehouse(spark, awkward_source, warehouse.root)
+
+    for _ in range(2):
+        assert tuples(plans.refresh_warehouse(spark, awkward_source, warehouse.root)) == expected
+    for name in LAYERS:
+        assert_same_rows(warehouse.read(name).toArrow(), undisturbed.read(name).toArrow())
+
+
+def test_a_mart_never_goes_back_to_an_earlier_run(spark, warehouse, awkward_source):
+    expected = tuples(plans.cross_product_funnel_high_water(spark, awkward_source, warehouse.root))
+    again = plans.cross_product_funnel_high_water(spark, awkward_source, warehouse.root)
+    assert (tuples(again), versions(warehouse)) == (expected, {"cross_product_funnel": 3})
+    with pytest.raises(WarehouseError, match="later run"):
+        refresh(warehouse, awkward_source, RUN_TIME, with_batches=False, marts=(catalog.FUNNEL,))
+
+
 def test_old_cohorts_are_frozen_unless_all_dates_are_merged(tmp_path, warehouse):
     source = write_source(
         tmp_path / "raw",

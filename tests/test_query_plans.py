@@ -1,12 +1,22 @@
 """Properties of the physical plans that keep the jobs fast on large tables."""
 
+import io
 import re
+from contextlib import redirect_stdout
+from datetime import date
+from threading import Lock
 
 import pytest
 from pyspark.sql import DataFrame
 
+from ledgerloom.core.ledger import Ledger
 from ledgerloom.jobs import JOBS
+from ledgerloom.marts.summaries import user_days
 from ledgerloom.operators import running
+from ledgerloom.sources.schemas import RAW_TRADES, TRADE_BATCHES
+from tests.rows import deliver, trade, tuples, write_source
+
+HISTORY = [trade(f"t{n}", f"2025-0{n % 3 + 1}-0{n % 4 + 1}", user=f"u{n}") for n in range(120)]
 
 
 @pytest.fixture
@@ -19,6 +29,35 @@ def final_plan(capsys):
     return run_and_explain
 
 
+@pytest.fixture
+def writes(spark, monkeypatch):
+    """The plan and the input files of everything that is written from now on."""
+    noted, frame, printing = [], type(spark.range(0)), Lock()
+    make_writer = frame.write.fget
+
+    def note(rows: DataFrame):
+        with printing, redirect_stdout(io.StringIO()) as plan:
+            rows.explain()
+        noted.append((plan.getvalue(), rows.inputFiles()))
+        return make_writer(rows)
+
+    monkeypatch.setattr(frame, "write", property(note))
+    return noted
+
+
+def first_steps(plan: str, scan: str) -> set[str]:
+    """The first join, shuffle, sort or aggregate that the rows of each matching scan go through."""
+    steps, above = set(), {}
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = {level: step for level, step in above.items() if level < depth}
+        if step := re.match(r"\w*(Join|Exchange|Sort|Aggregate)\b", line[depth:]):
+            above[depth] = step[0]
+        elif re.match(f"FileScan parquet {scan}", line[depth:]):
+            steps.add(above[max(above)])
+    return steps
+
+
 def scanned_columns(plan: str) -> list[set[str]]:
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     return [set(re.findall(r"(\w+)#", columns)) for columns in scans]
@@ -55,3 +94,72 @@ def test_an_as_of_join_finds_its_matches_in_one_pass(spark, sample_source, final
 )
 def test_nothing_too_large_is_broadcast(strained_spark, awkward_source, final_plan, name):
     assert "Broadcast" not in final_plan(JOBS[name](strained_spark, awkward_source))
+
+
+def test_a_merge_neither_shuffles_nor_sorts_the_rows_that_it_leaves(
+    strained_spark, tmp_path, warehouse, writes
+):
+    source = write_source(tmp_path / "raw", raw_trades=HISTORY)
+    JOBS["fact_trades_merge"](strained_spark, source, warehouse.root)
+    deliver(source, TRADE_BATCHES, [(*trade("t0", "2025-03-05"), date(2025, 4, 2))])
+    writes.clear()
+
+    assert JOBS["fact_trades_merge"](strained_spark, source, warehouse.root).count() == len(HISTORY)
+
+    (winners, _), (others, copied) = writes
+    for plan in (winners, others):
+        assert first_steps(plan, "spark_catalog") == {"ShuffledHashJoin"}
+    assert "Sort" not in others
+    assert not any("2025-02-01" in file for file in copied)
+
+
+def test_an_audit_ranks_only_the_history_of_delivered_ids(strained_spark, awkward_source, capsys):
+    JOBS["batch_change_audit"](strained_spark, awkward_source).explain()
+    plan = re.sub(r"\b(Exchange|Sort) ", "", capsys.readouterr().out)
+    assert first_steps(plan, r"\[[^]]*updated_time#\d+\]") == {"SortMergeJoin"}
+
+
+def test_a_batch_of_the_user_summary_touches_only_its_own_date(spark, tmp_path, warehouse, writes):
+    source = write_source(tmp_path / "raw", raw_trades=HISTORY)
+    JOBS["stream_user_summary"](spark, source, warehouse.root)
+    deliver(source, RAW_TRADES, [trade("late", "2025-01-01", user="u0")])
+    writes.clear()
+
+    summary = JOBS["stream_user_summary"](spark, source, warehouse.root)
+
+    read = {day for _, files in writes for day in re.findall(r"part=([-\d]+)", " ".join(files))}
+    assert read == {"2025-01-01"}
+    assert tuples(summary.where("total_trades > 1"), "user_id", "total_trades") == [("u0", 2)]
+
+
+def test_a_batch_of_the_cohort_stream_shuffles_no_other_members(
+    strained_spark, tmp_path, warehouse, writes
+):
+    users = [(user, "ID", None) for _, user, *_ in HISTORY]
+    source = write_source(tmp_path / "raw", raw_trades=HISTORY, raw_users=users)
+    JOBS["stream_cohort_sizes"](strained_spark, source, warehouse.root)
+    deliver(source, RAW_TRADES, [trade("late", "2024-12-31", user="u0")])
+    writes.clear()
+
+    sizes = JOBS["stream_cohort_sizes"](strained_spark, source, warehouse.root)
+
+    steps = {step for plan, _ in writes for step in first_steps(plan, "spark_catalog")}
+    assert steps == {"ShuffledHashJoin"}
+    assert not any("raw_users" in file for _, files in writes for file in files)
+    earliest = tuples(sizes, "cohort_date", "cohort_size")[:2]
+    assert earliest == [(date(2024, 12, 31), 1), (date(2025, 1, 1), 9)]
+
+
+def test_daily_user_totals_shuffle_the_trades_once(spark, sample_source, final_plan):
+    plan = final_plan(user_days(Ledger(spark, sample_source).trades))
+    shuffles = re.findall(r"Exchange hashpartitioning\(user_id#\d+, (\w+)", plan)
+    assert shuffles == ["date", "trade_id"]
+
+
+@pytest.mark.parametrize(
+    ("name", "whole", "recent"), [("user_retention_high_water", 1, 0), ("data_quality_check", 2, 1)]
+)
+def test_writes_scan_the_raw_trades_few_times(spark, sample_source, writes, name, whole, recent):
+    JOBS[name](spark, sample_source)
+    scans = [scan for plan, _ in writes for scan in re.findall(r"FileScan.*raw_trades.*", plan)]
+    assert [" >= " in scan for scan in scans] == [True] * recent + [False] * whole

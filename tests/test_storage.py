@@ -24,12 +24,6 @@ def rows(spark):
     return lambda *values: literal_rows(spark, values, "key string, day date, value int")
 
 
-@pytest.fixture(params=["patched", "rewritten"])
-def either_way(request, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PATCH_SHARE", 100 if request.param == "patched" else -1)
-
-
-@pytest.mark.usefixtures("either_way")
 def test_upsert_replaces_inserts_and_keeps_and_can_be_repeated(warehouse, rows):
     upsert(warehouse.table(BY_DAY), rows(("a", JANUARY, 1), ("b", JANUARY, 2), (None, None, 3)))
     for _ in range(2):
@@ -49,15 +43,18 @@ def test_with_sql_equality_null_keys_are_inserted_again(warehouse, rows):
     assert tuples(table.read(), "key", "value") == [("a", 2), (None, 1), (None, 2)]
 
 
-def test_any_mix_of_patches_and_rewrites_acts_like_a_dictionary(warehouse, rows, monkeypatch):
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_upserts_that_move_keys_act_like_a_dictionary(spark, tmp_path, rows, bucketed):
+    warehouse = Warehouse(spark, str(tmp_path / "it's 100% odd"))
     dice, expected, table = random.Random(5), {}, warehouse.table(MOVING)
-    for step, patch_share in enumerate([0, 100, 100, 0, 100, 0]):
-        monkeypatch.setattr(tables, "MAX_PATCH_SHARE", patch_share)
+    table.overwrite(rows(), bucketed=bucketed)
+    for step in range(6):
         keys = dice.sample("abcdefghijkl", 3 if step else 9)
         change = {key: (key, dice.choice([JANUARY, FEBRUARY, MARCH, None]), step) for key in keys}
         upsert(table, rows(*change.values()))
         expected |= change
         assert tuples(table.read()) == sorted(expected.values())
+    assert not spark.catalog.listTables(pattern="ledgerloom_*")
     in_march = [row for row in sorted(expected.values()) if row[1] == MARCH]
     assert tuples(table.scan(["2025-03-01"])) == in_march
 
@@ -76,20 +73,14 @@ def test_a_rewrite_leaves_other_partitions_alone(warehouse, rows):
     assert {file for file in files if any(path in file for path in unused)} == before - {shared}
 
 
-def test_a_few_scattered_corrections_rewrite_nothing(spark, warehouse, rows):
-    table = warehouse.table(MOVING)
-    day = "DATE '2025-01-01' + int(id % 90) AS day"
-    table.overwrite(spark.range(20_000).selectExpr("string(id) AS key", day, "int(id) AS value"))
-    before = set(table.read().inputFiles())
-
-    upsert(table, rows(("0", MARCH, -1), ("89", JANUARY, -2)))
-
-    assert before < set(table.read().inputFiles())
-    assert table.read().count() == 20_000
-    assert tuples(table.read().where("key IN ('0', '89')"), "value") == [(-2,), (-1,)]
+def test_reading_from_a_date_on_lists_no_earlier_partition(warehouse, rows):
+    table = warehouse.table(BY_DAY)
+    table.overwrite(rows(("a", JANUARY, 1), ("a", FEBRUARY, 2), ("a", MARCH, 3), ("a", None, 4)))
+    for since, values in {date(2025, 2, 28): [2, 3], date(2025, 3, 1): [3]}.items():
+        assert [value for (value,) in tuples(table.read(since), "value")] == values
+        assert len(table.read(since).inputFiles()) == len(values)
 
 
-@pytest.mark.usefixtures("either_way")
 def test_a_stopped_change_is_invisible(warehouse, rows, stop_before_publishing):
     upsert(warehouse.table(BY_DAY), rows(("a", JANUARY, 1)), progress={"batch": 1})
     with stop_before_publishing(BY_DAY.name):
@@ -99,7 +90,6 @@ def test_a_stopped_change_is_invisible(warehouse, rows, stop_before_publishing):
     assert table.unused_paths()
 
 
-@pytest.mark.usefixtures("either_way")
 def test_a_table_is_whole_without_its_unused_paths(spark, tmp_path, warehouse, rows):
     table = warehouse.table(MOVING)
     upsert(table, rows(("a", JANUARY, 1), ("b", FEBRUARY, 2)))
@@ -134,13 +124,12 @@ def test_rows_with_other_columns_are_refused(warehouse, rows):
         table.append(rows(("b", JANUARY, 1)).withColumn("value", F.lit("one")))
 
 
-def test_inserts_skip_stored_keys_and_are_compacted(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_APPENDS", 2)
+def test_inserts_skip_stored_keys_and_rewrite_nothing(warehouse, rows):
     table = warehouse.table(BY_DAY)
     for value, key in enumerate("bcde"):
         insert_new(table, rows(("a", JANUARY, value), (key, JANUARY, value)))
     assert tuples(table.read(), "key", "value") == list(zip("abcde", [0, 0, 1, 2, 3]))
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert all("_versions" in path for path in table.unused_paths())
 
 
 def test_a_table_keeps_the_partition_period_that_it_was_made_with(spark, tmp_path, rows):
@@ -166,3 +155,12 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_block_removes_only_its_own(
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
     assert not any(Path(file.removeprefix("file:")).exists() for file in files)
     assert lasting.count() == 3
+
+
+def test_only_materialized_results_can_be_released(spark, warehouse, rows):
+    stored = scratch.materialize(spark.range(3))
+    files = stored.inputFiles()
+    scratch.release(stored)
+    assert not any(Path(file.removeprefix("file:")).exists() for file in files)
+    with pytest.raises(KeyError):
+        scratch.release(warehouse.store(BY_DAY, rows(("a", JANUARY, 1))))
