@@ -2,10 +2,10 @@
 
 A hash chooses one block of fifteen cells, and one cell in each third of it. Where cells count, they
 take four bits each, so a block is one integer and Spark's ``sum`` merges the filters of all tasks.
-Where cells are single bits, four blocks are interleaved in one integer, called a word.
+Where cells are single bits, four blocks are interleaved in one integer, and 64 make up a page.
 
-A finished filter is a table of its non-zero words. Blocks are folded onto at most ``max_words``
-words, which bounds the broadcast whatever the input. A fuller filter has more false positives,
+A finished filter is a table of its non-empty pages. Blocks are folded onto at most ``max_pages``
+pages, which bounds the broadcast whatever the input. A fuller filter has more false positives,
 which cost a shuffle and change no result; no filter has false negatives.
 """
 
@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from ledgerloom.storage.scratch import materialize
 
 # 32 MB of bits. Up to 16 million hashes, about one probe in forty is a false positive.
-MAX_WORDS = 1 << 22
+MAX_PAGES = 1 << 18
+BLOCKS_PER_KEY = 4
 
 _THIRDS, _CELLS_PER_THIRD, _CELL_BITS = 3, 5, 4
+_PAGE_WORDS = 16
 _MAX_COUNT = (1 << _CELL_BITS) - 1
 _THIRD_BITS = _CELLS_PER_THIRD * _CELL_BITS
 _ONES_OF_THIRD = sum(1 << _CELL_BITS * cell for cell in range(_CELLS_PER_THIRD))
@@ -29,22 +31,22 @@ _ONES = [_ONES_OF_THIRD << _THIRD_BITS * third for third in range(_THIRDS)]
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """The ``bits`` of each non-zero ``word``, for hashes that were spread over ``blocks``."""
+    """The ``bits`` of each non-empty ``page``, for hashes that were spread over ``blocks``."""
 
-    words: DataFrame
+    pages: DataFrame
     blocks: int
-    max_words: int
+    max_pages: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Column, max_words: int = MAX_WORDS) -> "BloomFilter":
-        """A filter that holds the key of every row."""
-        blocks = max_words * _CELL_BITS
+    def of(cls, rows: DataFrame, key: Column, max_pages: int = MAX_PAGES) -> "BloomFilter":
+        """A filter that holds the key of every row. The rows should be cheap to count."""
+        blocks = max(rows.count(), 1) * BLOCKS_PER_KEY
         marks = rows.select(F.pmod(key, F.lit(blocks)).alias("block"), _cells(key).alias("cells"))
-        return cls._fold(marks, blocks, max_words)
+        return cls._fold(marks, blocks, max_pages)
 
     @classmethod
     def of_repeats(
-        cls, rows: DataFrame, key: Column, row_count: int, max_words: int = MAX_WORDS
+        cls, rows: DataFrame, key: Column, row_count: int, max_pages: int = MAX_PAGES
     ) -> "BloomFilter":
         """A filter that holds every key that more than one row has.
 
@@ -62,22 +64,23 @@ class BloomFilter:
         twice = F.expr(f"if(rows > {_MAX_COUNT}, seen, ({high_bits}) & {sum(_ONES)})")
         marks = counted.select("block", twice.alias("cells"))
         in_every_third = " AND ".join(f"cells & {ones} != 0" for ones in _ONES)
-        return cls._fold(marks.where(in_every_third), blocks, max_words)
+        return cls._fold(marks.where(in_every_third), blocks, max_pages)
 
     def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose key the filter may hold, and the others; neither are shuffled."""
         keyed = rows.select(F.struct("*").alias("row"), key.alias("key"))
         block = F.pmod("key", F.lit(self.blocks))
-        word, wanted = _address(block, _cells(F.col("key")), self.max_words)
-        probed = keyed.withColumn("word", word).join(F.broadcast(self.words), "word", "left")
-        held = F.col("bits").bitwiseAND(wanted).eqNullSafe(wanted)
+        page, word, wanted = _address(block, _cells(F.col("key")), self.max_pages)
+        probed = keyed.withColumn("page", page).join(F.broadcast(self.pages), "page", "left")
+        held = F.col("bits")[word].bitwiseAND(wanted).eqNullSafe(wanted)
         return probed.where(held).select("row.*"), probed.where(~held).select("row.*")
 
     @classmethod
-    def _fold(cls, marks: DataFrame, blocks: int, max_words: int) -> "BloomFilter":
-        word, bits = _address(F.col("block"), F.col("cells"), max_words)
-        words = marks.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-        return cls(materialize(words), blocks, max_words)
+    def _fold(cls, marks: DataFrame, blocks: int, max_pages: int) -> "BloomFilter":
+        placed = marks.select(*_address(F.col("block"), F.col("cells"), max_pages))
+        words = (F.expr(f"bit_or(if(word = {word}, bits, 0))") for word in range(_PAGE_WORDS))
+        pages = placed.toDF("page", "word", "bits").groupBy("page").agg(F.array(*words))
+        return cls(materialize(pages.toDF("page", "bits")), blocks, max_pages)
 
 
 def _cells(key: Column) -> Column:
@@ -90,10 +93,11 @@ def _cells(key: Column) -> Column:
     return reduce(lambda block, one: block.bitwiseOR(one), ones)
 
 
-def _address(block: Column, cells: Column, max_words: int) -> tuple[Column, Column]:
-    """The word onto which a block is folded, and the bits that its cells take in that word."""
-    word = F.call_function("div", block, F.lit(_CELL_BITS)) % max_words
-    return word, _shifted(cells, block % _CELL_BITS)
+def _address(block: Column, cells: Column, max_pages: int) -> tuple[Column, Column, Column]:
+    """The page onto which a block is folded, its word in that page, and its cells' bits there."""
+    word = F.call_function("div", block, F.lit(_CELL_BITS))
+    page = F.call_function("div", word, F.lit(_PAGE_WORDS)) % max_pages
+    return page, (word % _PAGE_WORDS).cast("int"), _shifted(cells, block % _CELL_BITS)
 
 
 def _shifted(bits: Column, by: Column) -> Column:

@@ -13,24 +13,24 @@ whole rows repeat. A text's length does not matter, and an empty table gives no
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.bloom import MAX_WORDS, BloomFilter
+from ledgerloom.llm.bloom import MAX_PAGES, BloomFilter
 from ledgerloom.llm.rows import row_hash
 from ledgerloom.llm.texts import text_or_empty
 from ledgerloom.operators.joins import join_lookup
 from ledgerloom.storage.scratch import materialize_with
 
 
-def drop_exact_duplicates(docs: DataFrame, max_filter_words: int = MAX_WORDS) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, max_filter_pages: int = MAX_PAGES) -> DataFrame:
     """One row for each distinct ``text``, with all its columns, whatever their names."""
     key = F.xxhash64(text_or_empty())
-    repeats = BloomFilter.of_repeats(docs, key, docs.count(), max_filter_words)
+    repeats = BloomFilter.of_repeats(docs, key, docs.count(), max_filter_pages)
     suspects, unique = repeats.split(docs, key)
     winner = F.max_by(F.struct("*"), F.struct("doc_id", row_hash(docs)))
     winners = suspects.groupBy(_digest().alias("digest")).agg(winner.alias("row"))
     return unique.union(winners.select("row.*"))
 
 
-def mark_exact_duplicates(docs: DataFrame, max_filter_words: int = MAX_WORDS) -> DataFrame:
+def mark_exact_duplicates(docs: DataFrame, max_filter_pages: int = MAX_PAGES) -> DataFrame:
     """Say of every row which row stays in its place. Other columns than the two are ignored.
 
     Returns ``doc_id``, the ``keep_id`` of that row, the ``group_size``, whether the row itself is
@@ -41,7 +41,7 @@ def mark_exact_duplicates(docs: DataFrame, max_filter_words: int = MAX_WORDS) ->
         digests.withColumn("row", F.monotonically_increasing_id()), count=F.count("*")
     )
     key = F.xxhash64("digest")
-    repeats = BloomFilter.of_repeats(digests, key, measured["count"], max_filter_words)
+    repeats = BloomFilter.of_repeats(digests, key, measured["count"], max_filter_pages)
     suspects, unique = repeats.split(digests, key)
     own = F.struct("doc_id", "row")
     groups = suspects.groupBy("digest").agg(

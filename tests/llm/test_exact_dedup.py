@@ -2,11 +2,10 @@
 
 import hashlib
 
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import jobs
-from ledgerloom.llm.bloom import MAX_WORDS, BloomFilter
+from ledgerloom.llm.bloom import BloomFilter
 from ledgerloom.llm.definitions import EXACT_DUPLICATES_SQL
 from ledgerloom.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
 from tests.compare import assert_same_rows
@@ -43,10 +42,9 @@ def test_every_row_names_the_one_that_stays(strained_spark):
     assert found[5][4] == hashlib.sha256(b"").hexdigest()
 
 
-@pytest.mark.parametrize("filter_words", [1, MAX_WORDS])
-def test_one_whole_row_of_each_text_stays(spark, filter_words):
+def test_one_whole_row_of_each_text_stays(spark):
     docs = with_clashing_columns(documents(spark, ROWS))
-    kept = drop_exact_duplicates(docs, filter_words)
+    kept = drop_exact_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert [key for (key,) in tuples(kept, "doc_id")] == [3, 4, 5, 7, 8, 9, None]
 
@@ -61,6 +59,11 @@ def test_the_filter_holds_every_repeat_even_past_its_counters_and_few_others(spa
     assert suspects.where("id > 40").count() < 0.03 * 20_000
 
 
+def test_a_filter_that_is_far_too_small_changes_no_result(spark):
+    docs = documents(spark, [(key, f"text {key % 3000}") for key in range(4000)])
+    assert tuples(drop_exact_duplicates(docs, 1), "doc_id") == [(key,) for key in range(1000, 4000)]
+
+
 def test_no_python_runs_and_unique_rows_are_not_shuffled(spark, sample_source, capsys):
     drop_exact_duplicates(spark.read.parquet(f"{sample_source}/documents.parquet")).explain()
     plan = capsys.readouterr().out
