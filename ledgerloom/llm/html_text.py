@@ -39,7 +39,8 @@ FURNITURE_WORDS = frozenset(
     overlay pager pagination paywall popup promo recommended related replies reply respond share
     sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
+ARTICLE_WORDS = frozenset("article entry post story".split())
+CONTENT_WORDS = ARTICLE_WORDS | frozenset("body content main text".split())
 # A class such as "has-sidebar" or "tag-cookies" describes the article instead of naming furniture.
 DESCRIPTION_WORDS = frozenset("and category has no tag with without".split())
 
@@ -68,15 +69,19 @@ def main_text(html: str | Column) -> Column:
 
 def extract_article(html: str) -> str:
     """The main text of one page."""
-    page = _ScoredPage(_without_furniture(parse(html.removeprefix("\ufeff"))))
+    elements = parse(html.removeprefix("\ufeff"))
+    sure_wrappers, possible_wrappers = _article_wrappers(elements)
+    page = _ScoredPage(_without_furniture(elements, sure_wrappers))
+    if not page.points.total() and not any(map(_marks_article, page.elements)):
+        page = _ScoredPage(_without_furniture(elements, possible_wrappers))
     return " ".join("".join(page.texts(page.article())).split())
 
 
 class _ScoredPage:
-    """The characters, linked characters and points under each element of a page."""
+    """The characters, linked characters and points under each of a page's remaining elements."""
 
     def __init__(self, elements: list[Element]):
-        self.elements = elements
+        self.elements = dict.fromkeys(elements)
         self.chars, self.linked, self.points = Counter(), Counter(), Counter()
         # The text that is directly in a block, or in its inline elements, is one paragraph.
         own_chars, own_commas = Counter(), Counter()
@@ -108,7 +113,7 @@ class _ScoredPage:
         return [
             sibling
             for sibling in siblings
-            if sibling is best or isinstance(sibling, Element) and self._continues(sibling, best)
+            if sibling is best or sibling in self.elements and self._continues(sibling, best)
         ]
 
     def texts(self, kept: list[Element]) -> Iterator[str]:
@@ -122,7 +127,8 @@ class _ScoredPage:
             if node.tag in BLOCKS or node.tag == "br":
                 yield " "
                 waiting.append(" ")
-            waiting += (" " if self._is_menu(child) else child for child in node.children[::-1])
+            if node in self.elements:
+                waiting += (" " if self._is_menu(child) else child for child in node.children[::-1])
 
     def _pass_points(self, block: Element, chars: int, commas: int) -> None:
         points = 1 + commas + min(chars / CHARS_PER_POINT, MAX_LENGTH_POINTS)
@@ -158,7 +164,9 @@ class _ScoredPage:
         if best.tag in ("article", "main") and sibling.tag != best.tag:
             return False
         if sibling.tag in PARAGRAPH_TAGS or sibling.tag in PART_TAGS:
-            return True
+            # Loose lines at the top level of a page that marks its article are outside that.
+            is_loose = best.parent.tag in ("#root", "body") and _marks_article(best)
+            return sibling.tag in HEADINGS or not is_loose
         kind = best.tag, best.attributes.get("class")
         alike = (sibling.tag, sibling.attributes.get("class")) == kind
         if alike and best.tag != "article" and (best.tag == "section" or kind[1]):
@@ -171,30 +179,22 @@ class _ScoredPage:
         return is_group and self._link_density(node) > MENU_LINK_DENSITY
 
 
-def _without_furniture(elements: list[Element]) -> list[Element]:
-    """Empty the elements that are no part of any article, and return the others in page order."""
-    wrappers = _article_wrappers(elements)
-    kept, in_article = {elements[0]: None}, set()
+def _without_furniture(elements: list[Element], wrappers: set[Element]) -> list[Element]:
+    """The elements that may be part of an article, in page order. Wrappers are never furniture."""
+    kept = {elements[0]: None}
     for element in elements[1:]:
-        if element.parent not in kept:
+        if element.parent not in kept or _is_unseen(element):
             continue
-        if element.tag == "article" or element.parent in in_article:
-            in_article.add(element)
-        if _is_unseen(element):
-            element.children = []
-        elif element in wrappers or not _is_furniture(element):
-            kept[element] = None
-        elif element.tag == "header" and element in in_article:
+        if element in wrappers or not _is_furniture(element) or _heads_article(element):
             kept[element] = None
-        else:
-            element.children = []
     return list(kept)
 
 
-def _article_wrappers(elements: list[Element]) -> set[Element]:
-    """The elements that hold the main part, or a title and a paragraph, whatever they are called.
+def _article_wrappers(elements: list[Element]) -> tuple[set[Element], set[Element]]:
+    """The elements that surely hold the article, whatever they are called, and those that may.
 
-    A form is one already if it holds an article, since some sites put each whole page in a form.
+    It is surely in those around the main part, or around a title and marked prose, and in a form
+    around marked prose, since some sites put each whole page in a form.
     """
 
     def around(chosen) -> set[Element]:
@@ -209,7 +209,17 @@ def _article_wrappers(elements: list[Element]) -> set[Element]:
     titled = around(lambda element: element.tag == "h1")
     written = around(lambda element: element.tag == "p")
     marked = around(lambda element: element in written and _marks_article(element))
-    return mains | (titled & marked) | {element for element in marked if element.tag == "form"}
+    forms = {element for element in marked if element.tag == "form"}
+    return mains | (titled & marked) | forms, marked
+
+
+def _heads_article(element: Element) -> bool:
+    """Whether an element is the header of the article, with its title, and not that of the site."""
+    if element.tag == "header" and any(outer.tag == "article" for outer in _upwards(element)):
+        return True
+    return any(
+        words & ARTICLE_WORDS and words & FURNITURE_WORDS == {"header"} for words in _names(element)
+    )
 
 
 def _is_unseen(element: Element) -> bool:
@@ -237,7 +247,7 @@ def _marks_article(element: Element) -> bool:
         element.tag in ("article", "main")
         or element.attributes.get("role") in ("article", "main")
         or element.attributes.get("itemprop") == "articleBody"
-        or any(words & ARTICLE_WORDS and not words & FURNITURE_WORDS for words in _names(element))
+        or any(words & CONTENT_WORDS and not words & FURNITURE_WORDS for words in _names(element))
     )
 
 

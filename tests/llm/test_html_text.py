@@ -28,6 +28,15 @@ PAGES = {
         f'<p>{ONE}<div class="ad-slot">Buy</div><p>{TWO}</div><div id="sidebar">{CHAT}</div></div>',
         BOTH,
     ),
+    "a wrapper that is named like furniture": (
+        f'<div class="sidebar-layout"><div class="post"><div class="post-header"><h2>Flood</h2>'
+        f'</div>{BODY}</div><div class="sidebar"><p>{CHAT}</div></div>',
+        f"Flood {BOTH}",
+    ),
+    "loose lines around the article": (
+        f'<body><p>We use cookies.</p><div id="content">{BODY}</div><p>Printed in Lyon.</p></body>',
+        BOTH,
+    ),
     "no hints at all": (
         f"<div><ul>{LINKS}</ul></div><div>{BODY}</div><div>Printed in Lyon.</div>",
         BOTH,
