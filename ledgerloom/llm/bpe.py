@@ -53,6 +53,8 @@ class Vocabulary:
         """The vocabulary in which each token's rank is its id, and lower ranks merge first."""
         if any(bytes([code]) not in ranks for code in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
+        if regex.compile(pattern).groups or regex.match(pattern, ""):
+            raise ValueError("The split pattern must not capture groups or match the empty text")
         tokens = pa.array(list(ranks), pa.binary())
         hashes = _hashes(tokens)
         index = PerfectHash.of(hashes)

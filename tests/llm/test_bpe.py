@@ -42,7 +42,7 @@ def test_the_job_gives_the_digests_of_the_expected_ids(spark, sample_source, exp
 
 def test_odd_texts_are_encoded_whole_and_come_back(spark, vocabulary, expected_ids):
     dice = random.Random(4)
-    alphabet = "ab'stl 1²\n\r\t\0\x1c\x85\xa0 ​﻿é́ß中ー٣🙂!."
+    alphabet = "ab'stl 1²\n\r\t\0\x1c\x85\xa0 ​﻿́éß中ー٣🙂!."
     texts = ["".join(dice.choices(alphabet, k=dice.randrange(40))) for _ in range(500)]
     texts += [None, "", "twice", "twice", "<|endoftext|>", "IT'S it's", "a" * 20_001, " " * 5000]
     texts += ["word by word, " * 100_000]
@@ -72,7 +72,9 @@ def test_the_lowest_rank_merges_first_and_ties_go_left():
     assert bpe.merge_bytes(b"aaa", ranks) == (258, ord("a"))
 
 
-def test_a_vocabulary_must_have_every_byte():
+def test_a_vocabulary_must_have_every_byte_and_a_pattern_that_loses_none():
+    with pytest.raises(ValueError, match="groups"):
+        bpe.Vocabulary.of(SINGLE_BYTES, r" ?(\w+)")
     with pytest.raises(ValueError, match="256 bytes"):
         bpe.Vocabulary.of({b"a": 0})
 
