@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from ledgerloom.llm.arrays import bounds_of, hash_spans, owners, packed_bytes
+from ledgerloom.llm.arrays import hash_spans, owners, packed_bytes
 from ledgerloom.llm.texts import NOT_ALPHANUMERIC, split_words
 from ledgerloom.llm.training import Adam, Parameters, Sample, sigmoid, text_portions
 
@@ -49,23 +49,25 @@ class WordCounts:
     positive_share: float
 
     @classmethod
-    def of(cls, examples: list[np.ndarray], labels: np.ndarray) -> "WordCounts":
+    def of(cls, sample: Sample) -> "WordCounts":
         """Count the hashes of each example once."""
-        cells = np.zeros((COUNTER_CELLS, 2), np.min_scalar_type(len(examples)))
-        for hashes, label in zip(examples, labels):
-            cells[np.concatenate(_counter_cells(hashes)), label] += 1
+        cells = np.zeros((COUNTER_CELLS, 2), np.min_scalar_type(len(sample.labels)))
+        labels = iter(sample.labels)
+        for hashes, bounds in map(hash_words, text_portions(sample.texts)):
+            for example in np.split(hashes, bounds[1:-1]):
+                cells[np.concatenate(_counter_cells(example)), next(labels)] += 1
         totals = cells.sum(axis=0) + 1.0
         return cls(cells, float(totals[1] / totals.sum()))
 
-    def evidence(self, hashes: np.ndarray, own_label: int | None = None) -> np.ndarray:
+    def evidence(self, hashes: np.ndarray, own_labels: np.ndarray | None = None) -> np.ndarray:
         """The fixed coordinates of each word: the log odds ratios of word and stem, and the lanes.
 
-        A counted example passes its label, so that it is judged by the other examples alone.
+        Words of counted examples come with their labels, to be judged by the other examples alone.
         """
         first, second = (self.cells.take(at, axis=0) for at in _counter_cells(hashes))
         counts = np.minimum(first, second).astype(np.float32)
-        if own_label is not None:
-            counts[..., own_label] -= 1
+        if own_labels is not None:
+            counts -= own_labels[:, None, None] == np.arange(2)
         negative = 1 + counts[..., 0] / (PRIOR_EXAMPLES * (1 - self.positive_share))
         positive = 1 + counts[..., 1] / (PRIOR_EXAMPLES * self.positive_share)
         odds = np.log(positive / negative)
@@ -84,23 +86,16 @@ class TextCnn:
     @classmethod
     def fit(cls, sample: Sample, seed: int = 0) -> "TextCnn":
         """Train on the sample. Without examples, the network scores every text 0.5."""
-        examples = []
-        for portion in text_portions(sample.texts):
-            hashes, bounds = hash_words(portion)
-            examples += np.split(hashes, bounds[1:-1])
-        counts = WordCounts.of(examples, sample.labels)
-        for number, label in enumerate(sample.labels):
-            hashes = examples[number]
-            examples[number] = counts.evidence(hashes, label), _embedding_rows(hashes)
-
-        random = np.random.default_rng(seed)
+        counts, random = WordCounts.of(sample), np.random.default_rng(seed)
         embeddings = np.zeros((EMBEDDING_ROWS, LEARNED_CHANNELS), np.float32)
         network = cls(counts, embeddings, _initial_layers(random))
         optimizer = Adam(network.layers, STEPS, RATE, DECAY)
         for batch in sample.batches(STEPS, BATCH_SIZE, random):
-            evidence, rows = zip(*(examples[number] for number in batch))
-            bounds, rows = bounds_of([len(of_text) for of_text in rows]), np.concatenate(rows)
-            run = Convolution(network.layers, np.concatenate(evidence), embeddings[rows], bounds)
+            # Embedded, the whole sample would take several times the memory of its texts.
+            hashes, bounds = hash_words(sample.texts.take(batch))
+            evidence = counts.evidence(hashes, sample.labels[batch][owners(bounds)])
+            rows = _embedding_rows(hashes)
+            run = Convolution(network.layers, evidence, embeddings[rows], bounds)
             by_layer, words, by_word = run.gradients(sample.loss_gradient(batch, run.logits))
             optimizer.step(by_layer)
             np.subtract.at(embeddings, rows[words], EMBEDDING_RATE * by_word)
@@ -176,4 +171,4 @@ def _counter_cells(hashes: np.ndarray) -> list[np.ndarray]:
 
 
 def _embedding_rows(hashes: np.ndarray) -> np.ndarray:
-    return ((hashes[:, 0] >> 48) & (EMBEDDING_ROWS - 1)).astype(np.int32)
+    return (hashes[:, 0] >> 48) & (EMBEDDING_ROWS - 1)

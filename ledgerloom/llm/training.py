@@ -23,11 +23,13 @@ _COPY_TESTS = 4
 class SampleLimits:
     """The most that a classifier is fitted on: ``examples``, half for each label, and bytes.
 
-    Texts are taken whole or not at all. Only this sample ever leaves the executors.
+    Texts are taken whole, or not at all if they exceed ``example_bytes``, which bounds the memory
+    of a training step. Only this sample ever leaves the executors; all texts are scored.
     """
 
     examples: int = 12_000
     text_bytes: int = 48 << 20
+    example_bytes: int = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -82,15 +84,18 @@ def collect_sample(
         docs.select("doc_id", text)
         .join(F.broadcast(chosen), "doc_id")
         .withColumns({"draw": F.xxhash64("text", "doc_id"), "bytes": F.octet_length("text")})
-        .where(F.col("bytes") <= limits.text_bytes // 4)
+        .where(F.col("bytes") <= limits.example_bytes)
     )
     sizes = found.select("draw", "bytes").distinct().sort("draw").limit(limits.examples).toArrow()
     fitting = sizes["draw"].to_numpy()[np.cumsum(sizes["bytes"].to_numpy()) <= limits.text_bytes]
     taken = found.where(F.col("draw") <= int(fitting[-1]) if len(fitting) else F.lit(False))
-    examples = taken.dropDuplicates(["draw"]).toArrow().sort_by("draw")
-    texts, classes = examples["text"].combine_chunks(), examples["label"].to_numpy()
-    original = _is_original(texts, classes)
-    texts, classes = texts.filter(original), classes[original]
+    # Each step copies the texts, and frees the copy before it.
+    examples = taken.dropDuplicates(["draw"]).toArrow()
+    examples = examples.combine_chunks()
+    examples = examples.sort_by("draw")
+    examples = examples.filter(_is_original(_array(examples["text"]), examples["label"].to_numpy()))
+    texts, classes = _array(examples["text"]), examples["label"].to_numpy()
+    pa.default_memory_pool().release_unused()
 
     totals = labels.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
     weights = (np.array(totals) / np.bincount(classes, minlength=2).clip(1))[classes]
@@ -128,6 +133,10 @@ class Adam:
             self.parameters[name] -= rate * (direction + self.decay * self.parameters[name])
 
 
+def _array(column: pa.ChunkedArray) -> pa.Array:
+    return column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
+
+
 def _is_original(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     """Whether each text is no near copy of an earlier one with the same label."""
     salts = np.arange(2 * _COPY_TESTS, dtype=np.uint64)[:, None]
