@@ -64,7 +64,7 @@ def nearest_neighbours(
     indexed = materialize(vectors.withColumn("piece", own_piece))
 
     def search(probes: DataFrame) -> DataFrame:
-        found = (
+        return (
             indexed.unionByName(probes, allowMissingColumns=True)
             .repartitionById(top.pieces, F.col("piece").cast("int"))
             .sortWithinPartitions("piece", F.isnotnull("limit"), "vec_id")
@@ -73,15 +73,20 @@ def nearest_neighbours(
                 "query_id long, vec_id long, distance double",
             )
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
-        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "distance")
-        return ranked.where(F.col("rank") <= k)
 
-    nearby = search(queries.withColumns({"piece": own_piece, "limit": F.lit(np.inf)}))
+    queries = queries.withColumn("piece", own_piece)
+    nearby = materialize(_nearest(search(queries.withColumn("limit", F.lit(np.inf))), k))
     limits = nearby.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "distance AS limit")
     limited = materialize(queries.join(limits, "vec_id", "left").fillna({"limit": np.inf}))
     reached = F.arrow_udf(top.pieces_within, "array<long>").asNondeterministic()
-    return search(limited.withColumn("piece", F.explode(reached("embedding", "limit"))))
+    other_piece = F.explode(F.array_remove(reached("embedding", "limit"), F.col("piece")))
+    return _nearest(nearby.drop("rank").union(search(limited.withColumn("piece", other_piece))), k)
+
+
+def _nearest(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
+    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "distance")
+    return ranked.where(F.col("rank") <= k)
 
 
 @dataclass(frozen=True)

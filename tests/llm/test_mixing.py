@@ -9,10 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerloom.llm import jobs, mix_schedule, mixing, rows
+from ledgerloom.llm import bpe, jobs, mix_schedule, mixing, rows
 from ledgerloom.llm.corpus import Corpus
 from ledgerloom.llm.mix_schedule import Schedule, capped_targets, draw_counts, permute
-from ledgerloom.llm.mixing import Mix
+from ledgerloom.llm.mixing import Mix, Recipe
 from tests.llm.corpora import documents, with_clashing_columns
 from tests.rows import tuples
 
@@ -83,6 +83,14 @@ def test_blocks_documents_and_usage_tell_of_the_same_mix(strained_spark, monkeyp
     assert Counter(again.collect()) == Counter(usage)
 
 
+def test_blocks_can_hold_bpe_ids(spark):
+    single_bytes = bpe.Vocabulary.of({bytes([code]): code for code in range(256)})
+    docs = documents(spark, [(1, "abcde", "en", "books"), (2, "fghij", "en", "unwanted")])
+    recipe = Recipe(lambda sources: [1, 0], block_tokens=3)
+    blocks = Mix(docs, recipe, bpe.encode("text", single_bytes)).blocks().collect()
+    assert sorted(bytes(block.tokens) for block in blocks) == [b"abc", b"abc", b"de", b"de"]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     mix = Mix(documents(spark, []), SMALL_BLOCKS)
     assert mix.usage().isEmpty() and mix.blocks().isEmpty() and mix.documents().isEmpty()

@@ -36,6 +36,13 @@ def test_a_crowd_of_equal_vectors_is_split_and_its_smallest_ids_win(strained_spa
     assert tuples(found) == [(3, 1, 0, 0), (3, 2, 6, 0), (600, 1, 0, 0), (600, 2, 3, 0)]
 
 
+def test_every_query_gets_k_neighbours_however_early_the_search_stops(spark):
+    vectors = np.random.default_rng(9).normal(size=(300, 8))
+    rows = literal_rows(spark, enumerate(vectors.tolist()), COLUMNS)
+    found = nearest_neighbours(rows, rows, 5, IndexSettings(recall=0.5, min_cells=2))
+    assert found.select("query_id", "vec_id").distinct().count() == 300 * 5
+
+
 def test_unusable_vectors_take_no_part_and_fewer_than_k_are_all_returned(spark):
     usable = [(-100, [1, 0]), (2, [1, 2]), (2, [1, 2]), (1, [1, -2]), (3, [4, 4]), (3, [0, 1])]
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [1, -math.inf], [1, 2, 3]]
