@@ -23,6 +23,8 @@ from ledgerloom.llm.texts import text_or_empty
 from ledgerloom.storage.scratch import materialize_with
 
 BUCKET_BYTES = 16 << 20
+# Spark cannot schedule millions of tasks well, so beyond this many a task takes several buckets.
+MAX_TASKS = 200_000
 # What a record takes in memory besides its text.
 RECORD_OVERHEAD_BYTES = 256
 # A record is displaced about once on average; the chance of this many moves is below 1e-20.
@@ -65,12 +67,14 @@ def shuffle_into_shards(
     buckets = math.ceil((measured["bytes"] or 1) / bucket_bytes)
     bucket = F.pmod("hash", F.lit(buckets)).cast("int").alias("bucket")
     offsets = with_offsets(census.groupBy(bucket).agg(F.sum("copies").alias("total")))
+    tasks = min(buckets, MAX_TASKS)
     loaded = (
         records.select(bucket, F.struct("hash", "record").alias("entry"))
-        .repartitionById(buckets, "bucket")
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .agg(F.collect_list("entry").alias("entries"))
-        .join(offsets, "bucket")
+        # Dealt like the records, the offsets reach them without moving them again.
+        .join(offsets.repartitionById(tasks, "bucket").hint("shuffle_hash"), "bucket")
     )
     # Sorting first makes the result independent of the order in which the records arrived.
     by_hash = "array_sort(entries, (a, b) -> int(a.hash > b.hash) - int(a.hash < b.hash))"

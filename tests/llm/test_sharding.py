@@ -1,12 +1,13 @@
 """Shards hold every row once, in equal numbers and in a reproducible Fisher-Yates order."""
 
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
 
-from ledgerloom.llm import jobs, rows
+from ledgerloom.llm import jobs, rows, sharding
 from ledgerloom.llm.corpus import Corpus
 from ledgerloom.llm.sharding import shuffle_into_shards, with_fisher_yates, write_shards
 from ledgerloom.operators.literals import literal_rows
@@ -67,5 +68,17 @@ def test_the_order_depends_on_the_seed_and_not_on_the_partitioning(spark):
     assert_even_and_gapless([row[:2] for row in first], 40)
 
 
+def test_records_are_shuffled_once_and_without_python(strained_spark, monkeypatch, capsys):
+    docs = documents(strained_spark, [(key, f"text {key}") for key in range(100)])
+    expected = tuples(shuffle_into_shards(docs, 3, bucket_bytes=3000))
+    monkeypatch.setattr(sharding, "MAX_TASKS", 2)
+
+    shuffled = shuffle_into_shards(docs, 3, bucket_bytes=3000)
+
+    shuffled.explain()
+    assert not re.search("hashpartitioning|Python|Arrow", capsys.readouterr().out)
+    assert tuples(shuffled) == expected
+
+
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     assert write_shards(documents(spark, []), str(tmp_path / "shards"), 4).isEmpty()
