@@ -151,7 +151,7 @@ class _ScoredPage:
 
     def _whole(self, best: Element) -> Element:
         """The container itself, unless it is only a part of an article or is merely wrapped."""
-        best = next((outer for outer in _upwards(best) if outer.tag == "article"), best)
+        best = next(filter(_is_article, _upwards(best)), best)
         while best.parent and best.tag not in ("article", "main"):
             if best.tag not in PART_TAGS and self.chars[best.parent] > self.chars[best]:
                 break
@@ -215,7 +215,7 @@ def _article_wrappers(elements: list[Element]) -> tuple[set[Element], set[Elemen
 
 def _heads_article(element: Element) -> bool:
     """Whether an element is the header of the article, with its title, and not that of the site."""
-    if element.tag == "header" and any(outer.tag == "article" for outer in _upwards(element)):
+    if element.tag == "header" and any(map(_is_article, _upwards(element))):
         return True
     return any(
         words & ARTICLE_WORDS and words & FURNITURE_WORDS == {"header"} for words in _names(element)
@@ -242,6 +242,12 @@ def _is_furniture(element: Element) -> bool:
     return named and not any(outer.tag in ("code", "pre") for outer in _upwards(element))
 
 
+def _is_article(element: Element) -> bool:
+    """Whether an element claims to be one whole article, and not only to hold or be part of one."""
+    named = any(words and words <= ARTICLE_WORDS for words in _names(element))
+    return element.tag == "article" or named and element.tag in ("div", "section")
+
+
 def _marks_article(element: Element) -> bool:
     return (
         element.tag in ("article", "main")

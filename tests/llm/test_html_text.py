@@ -33,6 +33,10 @@ PAGES = {
         f'</div>{BODY}</div><div class="sidebar"><p>{CHAT}</div></div>',
         f"Flood {BOTH}",
     ),
+    "a title beside the body": (
+        f'<div class="story"><div><h1>Flood</h1></div><div class="story-body">{BODY}</div></div>',
+        f"Flood {BOTH}",
+    ),
     "loose lines around the article": (
         f'<body><p>We use cookies.</p><div id="content">{BODY}</div><p>Printed in Lyon.</p></body>',
         BOTH,
