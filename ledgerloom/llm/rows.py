@@ -28,7 +28,8 @@ def document_key(*columns: str, seed: int = 0) -> Column:
     The hash covers the id and the given columns. Unlike bare ids, these keys join null to null.
     """
     parts = [part for name in ("doc_id", *columns) for part in (F.isnull(name), F.col(name))]
-    return F.struct("doc_id", F.xxhash64(F.lit(seed), *parts).alias("hash"))
+    # With the very type that a stored key has, joining the two needs no cast and no new shuffle.
+    return F.struct("doc_id", F.xxhash64(F.lit(seed), *parts)).cast("struct<doc_id:long,hash:long>")
 
 
 def repeat_rows(rows: DataFrame, count: str, number: str) -> DataFrame:
