@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.core.ledger import LatestLedger, Ledger, Source
-from ledgerloom.market import exposure, holdings, prices, tokens, traders
+from ledgerloom.market import exposure, gains, holdings, prices, tokens, traders
 from ledgerloom.sources.schemas import USER_EXTRACTS
 
 
@@ -56,6 +56,11 @@ def token_holder_concentration(spark: SparkSession, source: Source) -> DataFrame
     return holdings.holder_concentration(ledger.trades, ledger.transfers)
 
 
+def realized_gains(spark: SparkSession, source: Source) -> DataFrame:
+    """Work out the cost basis and gain of every sale, first-in, first-out, for tax statements."""
+    return gains.realized_gains(LatestLedger.open(spark, source).trades)
+
+
 def token_daily_prices(spark: SparkSession, source: Source) -> DataFrame:
     """Compute each token's daily open, high, low, close and volume-weighted price."""
     return prices.daily_prices(LatestLedger.open(spark, source).trades)

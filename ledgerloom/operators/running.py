@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import MICROS_PER_HOUR
 from ledgerloom.operators.joins import join_lookup
+from ledgerloom.storage.scratch import materialize
 
 SLOT_MICROS = MICROS_PER_HOUR // 4
 
@@ -63,6 +64,30 @@ def running_sum(points: DataFrame, keys: Sequence[str], slot_width: int = SLOT_M
     return running_aggregate(points, keys, {"value": F.sum("value")}, slot_width=slot_width)
 
 
+def with_preceding(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: Mapping[str, Column]
+) -> DataFrame:
+    """Give each row aggregates over the earlier rows of its key, which all go to one task."""
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns({name: value.over(earlier) for name, value in aggregates.items()})
+
+
+def with_preceding_in_slots(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: Mapping[str, Column]
+) -> DataFrame:
+    """The rows of :func:`with_preceding`, with each ``slot`` of a key in a task of its own.
+
+    Slots must ascend with the order, whose columns must not be null. Each aggregate must replace
+    the column that it reads and be applicable to its own results, as sum and max are.
+    """
+    rows = materialize(rows)
+    totals = rows.groupBy(*keys, "slot").agg(*[v.alias(name) for name, v in aggregates.items()])
+    openings = with_preceding(totals, keys, ["slot"], aggregates)
+    # An opening has nulls in the order's columns, so it comes first in its slot.
+    opened = rows.unionByName(openings, allowMissingColumns=True)
+    return with_preceding(opened, [*keys, "slot"], order, aggregates).where(F.isnotnull(order[0]))
+
+
 def join_as_of(
     rows: DataFrame,
     candidates: DataFrame,
