@@ -10,9 +10,10 @@ from ledgerloom.functions.numbers import finite, parse_number
 from ledgerloom.functions.times import utc_date, wall_clock
 
 FILLED = "FILLED"
+PENDING = "PENDING"
 SUCCESS = "SUCCESS"
 # The statuses that a trade may have after cleaning.
-TRADE_STATUSES = (FILLED, "FAILED", "CANCELLED", "PENDING")
+TRADE_STATUSES = (FILLED, "FAILED", "CANCELLED", PENDING)
 
 LOADED_AT = "loaded_at_utc"
 

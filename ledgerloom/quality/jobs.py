@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.core.ledger import LatestLedger, Ledger, Source
 from ledgerloom.core.products import PRODUCTS
 from ledgerloom.operators.literals import literal_rows
-from ledgerloom.quality import deliveries, drift, integrity, settlement, validation
+from ledgerloom.quality import backlog, deliveries, drift, integrity, settlement, validation
 from ledgerloom.quality.schema_tests import failing_values, run_schema_tests
 from ledgerloom.sources.raw import RawSource
 from ledgerloom.sources.schemas import BASE_TABLES, RAW_TRADES
@@ -83,6 +83,15 @@ def trade_value_drift(spark: SparkSession, source: Source, limit: float = 0.25)
     return drift.value_drift(Ledger.open(spark, source).trades, limit)
 
 
+def pending_backlog(spark: SparkSession, source: str, overdue_days: int = 7) -> DataFrame:
+    """Count the trades and transfers still pending at each day's close, and the overdue ones."""
+    raw, backlogs = RawSource(spark, source), []
+    for product in PRODUCTS:
+        delivered = raw.read(product.raw).unionByName(raw.read(product.batches).drop("batch_date"))
+        backlogs.append(backlog.pending_backlog(product, delivered, overdue_days))
+    return DataFrame.unionByName(*backlogs)
+
+
 def settlement_latency(spark: SparkSession, source: Source) -> DataFrame:
     """Compute exact daily percentiles of the time that trades and transfers take to complete."""
     ledger = LatestLedger.open(spark, source)
