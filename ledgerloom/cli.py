@@ -14,8 +14,10 @@ from ledgerloom.core.ledger import Ledger, Source, StoredLedger
 from ledgerloom.jobs import JOBS
 from ledgerloom.marts.catalog import RefreshMode, Run
 from ledgerloom.plans.build import build, row_counts
+from ledgerloom.plans.erasure import Erasure
 from ledgerloom.plans.layers import WarehouseError
 from ledgerloom.plans.refresh import refresh, restate_retention
+from ledgerloom.plans.tested_loads import load_and_test
 from ledgerloom.quality.schema_tests import run_schema_tests
 from ledgerloom.session import create_session
 from ledgerloom.storage.tables import Warehouse
@@ -59,6 +61,23 @@ def _refresh(options: argparse.Namespace) -> None:
     _print_row_counts(warehouse)
 
 
+def _load(options: argparse.Namespace) -> int:
+    """Merge and test each new delivery of trades, and fail if a test of the last one does."""
+    outcome = load_and_test(_warehouse(options), options.source, options.run_time)
+    print(outcome)
+    return int(not outcome.passed)
+
+
+def _erase(options: argparse.Namespace) -> int:
+    """Erase departed users from the stored tables, and fail while replaced files are left."""
+    erasure = Erasure(_warehouse(options), options.source)
+    for erased in erasure.erase():
+        print(f"{erased.table_name:30}{erased.erased_rows:15,} rows erased")
+    if leftovers := erasure.leftovers():
+        print("Remove these replaced folders to finish:", *leftovers, sep="\n", file=sys.stderr)
+    return int(bool(leftovers))
+
+
 def _restate(options: argparse.Namespace) -> None:
     """Bring all stored retention cohorts up to date with the stored facts."""
     warehouse = _warehouse(options)
@@ -136,6 +155,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = {
         _build: [*of_runs, "--strict"],
         _refresh: [*of_runs, "--without-batches", "--marts"],
+        _load: of_runs,
+        _erase: ["--source", "--target"],
         _restate: [*of_runs, *of_results],
         _test: ["--source", "--facts"],
         _list: [],

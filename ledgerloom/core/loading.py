@@ -1,6 +1,6 @@
 """Keeping a stored fact at the latest version of each record as deliveries come in."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ def is_merged(fact: Table) -> bool:
     return fact.buckets > 0
 
 
+def batch_dates(batches: DataFrame) -> list[date]:
+    """The dates on which there are batches, in ascending order."""
+    return sorted(day for (day,) in batches.select("batch_date").distinct().collect())
+
+
 class FactLoader:
     """Merges raw versions into a product's stored fact, which it keeps in buckets by id.
 
@@ -51,12 +56,16 @@ class FactLoader:
         delivery = source.unseen(self.product.batches, self.table.progress)
         if not delivery.is_new:
             return
-        steps = [batches := delivery.rows.withColumn(LOADED_AT, utc_midnight("batch_date"))]
+        steps = [batches := delivery.rows]
         if one_by_one:
-            dates = sorted(day for (day,) in batches.select("batch_date").distinct().collect())
-            steps = [batches.where(F.col("batch_date") == day) for day in dates]
+            steps = [batches.where(F.col("batch_date") == day) for day in batch_dates(batches)]
         for step in steps:
-            self.merge(step.drop("batch_date"), delivery.files if step is steps[-1] else None)
+            self.merge_batches(step, delivery.files if step is steps[-1] else None)
+
+    def merge_batches(self, batches: DataFrame, progress: Progress | None = None) -> None:
+        """Merge rows of batches in one step, each loaded at UTC midnight of its batch date."""
+        versions = batches.withColumn(LOADED_AT, utc_midnight("batch_date"))
+        self.merge(versions.drop("batch_date"), progress)
 
     def merge(self, versions: DataFrame, progress: Progress | None = None) -> None:
         """Merge raw rows that have a ``loaded_at_utc``: replace, insert, and keep the rest.

@@ -21,9 +21,11 @@ from ledgerloom.marts.concentration import PERIOD_COLUMNS
 from ledgerloom.operators.literals import literal_rows
 from ledgerloom.parallel import concurrently
 from ledgerloom.plans.build import build, row_counts
+from ledgerloom.plans.erasure import Erased, Erasure
 from ledgerloom.plans.layers import LAYERS
 from ledgerloom.plans.reconcile import VALUE_MARTS, reconcile
 from ledgerloom.plans.refresh import refresh, restate_retention
+from ledgerloom.plans.tested_loads import OUTCOMES, load_and_test
 from ledgerloom.storage.files import Folder
 from ledgerloom.storage.tables import Warehouse
 
@@ -164,6 +166,36 @@ def mart_reconciliation(
     return reconcile(warehouse)
 
 
+def scheduled_load_tests(
+    spark: SparkSession, source: str, target: str | None = None, load_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Merge each delivery of trades, run the declared tests after it, and return all outcomes.
+
+    The last outcome is logged; the ``load`` command turns it into an exit code.
+    """
+    warehouse = Warehouse(spark, target)
+    outcome = load_and_test(warehouse, source, load_time)
+    log.log(logging.INFO if outcome.passed else logging.WARNING, "%s", outcome)
+    return warehouse.read(OUTCOMES.name)
+
+
+def user_erasure(
+    spark: SparkSession, source: str, target: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Erase departed users from the stored facts and user summaries, and report what was erased.
+
+    Tables that are not stored yet are built first. Replaced folders that other runs wrote are
+    logged, not removed; the ``erase`` command fails for as long as there are any.
+    """
+    erasure = Erasure(Warehouse(spark, target), source)
+    erasure.store_absent(run_time)
+    report = erasure.erase()
+    for path in erasure.leftovers():
+        log.warning("Remove %s, which is replaced but may still name departed users", path)
+    counts = ", ".join(f"{name} bigint" for name in Erased._fields[1:])
+    return literal_rows(spark, report, f"table_name string, {counts}")
+
+
 def _load_once(warehouse: Warehouse, source: str, load_time: datetime) -> dict[str, int]:
     """The row counts after the first load, which is never repeated once they are on record."""
     records = Folder(warehouse.spark, f"{warehouse.root}/_loads")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.core.facts import TRADE_STATUSES
 from ledgerloom.core.ledger import Ledger
+from ledgerloom.core.products import TRADES
 from ledgerloom.core.staging import stage_trades
 from ledgerloom.operators.assertions import accepted_values, not_null, relationships, unique
 from ledgerloom.sources.schemas import RAW_TRADES
@@ -16,17 +17,19 @@ from ledgerloom.sources.schemas import RAW_TRADES
 
 @dataclass(frozen=True)
 class SchemaTest:
-    """A test of one column, with lazily the rows that fail it."""
+    """A test of one column, with lazily the rows that it sees and those that fail it."""
 
     name: str
     column: str
+    rows: DataFrame
     failing_rows: DataFrame
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """The number of failures of each test, and lazily the rows behind them."""
+    """The numbers of rows and failures of each test, and lazily the rows that fail it."""
 
+    rows_tested: Mapping[str, int]
     failures: Mapping[str, int]
     failing_rows: Mapping[str, DataFrame]
 
@@ -40,9 +43,10 @@ class Outcome:
         return f"Schema tests failed: {', '.join(failed)}" if failed else "Schema tests passed"
 
 
-def declared_tests(ledger: Ledger) -> list[SchemaTest]:
-    """The tests, on the staged trades and the trade fact of a ledger."""
-    staged, fact = stage_trades(ledger.raw.read(RAW_TRADES)), ledger.trades
+def declared_tests(ledger: Ledger, *later_trades: DataFrame) -> list[SchemaTest]:
+    """The tests, on a ledger's trade fact and on its staged trades with any delivered later."""
+    delivered = reduce(DataFrame.unionByName, later_trades, ledger.raw.read(RAW_TRADES))
+    staged, fact = stage_trades(delivered), ledger.facts(TRADES)
     declared = {
         "stg_trade_id_not_null": (not_null, staged, "trade_id"),
         "stg_trade_id_unique": (unique, staged, "trade_id"),
@@ -51,16 +55,26 @@ def declared_tests(ledger: Ledger) -> list[SchemaTest]:
         "fact_user_id_known": (relationships, fact, "user_id", ledger.users, "user_id"),
     }
     return [
-        SchemaTest(name, column, assertion(rows, column, *arguments))
+        SchemaTest(name, column, rows, assertion(rows, column, *arguments))
         for name, (assertion, rows, column, *arguments) in declared.items()
     ]
 
 
-def run_schema_tests(ledger: Ledger) -> Outcome:
+def run_schema_tests(ledger: Ledger, *later_trades: DataFrame) -> Outcome:
     """Run all tests as one Spark query; a failing test does not stop the others."""
-    tests = {test.name: test.failing_rows for test in declared_tests(ledger)}
-    counts = [rows.agg(F.lit(name), F.count("*")) for name, rows in tests.items()]
-    return Outcome(dict(reduce(DataFrame.union, counts).collect()), tests)
+    tests = declared_tests(ledger, *later_trades)
+    counts = [
+        test.failing_rows.agg(F.count("*").alias("failures")).select(
+            F.lit(test.name), test.rows.agg(F.count("*")).scalar(), "failures"
+        )
+        for test in tests
+    ]
+    results = reduce(DataFrame.union, counts).collect()
+    return Outcome(
+        {name: rows for name, rows, _ in results},
+        {name: failures for name, _, failures in results},
+        {test.name: test.failing_rows for test in tests},
+    )
 
 
 def failing_values(ledger: Ledger) -> DataFrame:

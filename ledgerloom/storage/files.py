@@ -55,7 +55,8 @@ class TemporaryFolder(Folder):
     """A subfolder under a fresh random name: the only kind of folder that is ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/ledgerloom-{uuid.uuid4().hex}")
+        self.name = f"ledgerloom-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
 
     def remove(self) -> None:
         """Remove the folder with all that was written to it."""

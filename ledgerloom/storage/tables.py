@@ -4,7 +4,7 @@ Plain Parquet has no ``MERGE``, and overwriting it in place exposes half-written
 always writes to a fresh folder, and a small numbered JSON file then names the folders that make up
 each partition::
 
-    fact_trades/5f1c.../part=2025-03-01/*.parquet
+    fact_trades/ledgerloom-5f1c.../part=2025-03-01/*.parquet
     fact_trades/_versions/00000002.json
 
 A job that stops before writing that file has changed nothing, and partitions that a change leaves
@@ -12,7 +12,6 @@ alone are not rewritten. Each table is meant to have one writer at a time.
 """
 
 import json
-import uuid
 from collections.abc import Callable, Collection, Mapping
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass, field, replace
@@ -25,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.functions.periods import Period
 from ledgerloom.storage.buckets import read_buckets, write_buckets
-from ledgerloom.storage.files import Folder
+from ledgerloom.storage.files import Folder, TemporaryFolder
 from ledgerloom.storage.scratch import scratch_path
 
 PARTITION_SETTING = "spark.ledgerloom.partitionPeriod"
@@ -85,6 +84,7 @@ class Table:
         self.spec = spec
         self.path = f"{root}/{spec.name}"
         self._versions = Folder(spark, f"{self.path}/{_VERSIONS}")
+        self._own_writes: list[TemporaryFolder] = []
         numbers = [name.removesuffix(".json") for name in self._versions.names()]
         self.version = max((int(number) for number in numbers if number.isdigit()), default=0)
         if self.exists():
@@ -194,19 +194,35 @@ class Table:
 
         They are left in place because a reader of an earlier version may still need them.
         """
-        used = {folder for folders in self._current.folders.values() for folder in folders}
+        earlier = set(self._versions.names()) - {_file(self.version)}
+        return sorted([*self.unused_folders(), *[f"{self._versions.path}/{n}" for n in earlier]])
+
+    def unused_folders(self) -> list[str]:
+        """Those of the :meth:`unused_paths` that hold rows."""
+        used = self._used_folders()
         writes = {folder.partition("/")[0] for folder in used}
         unused = set(Folder(self.spark, self.path).names()) - writes - {_VERSIONS}
         for write in writes - used:
             names = _partition_folders(self.spark, f"{self.path}/{write}")
             unused |= {f"{write}/{name}" for name in names} - used
-        earlier = set(self._versions.names()) - {_file(self.version)}
-        unused |= {f"{_VERSIONS}/{name}" for name in earlier}
         return sorted(f"{self.path}/{name}" for name in unused)
 
+    def remove_own_replaced(self) -> None:
+        """Remove the folders that this very object wrote and that the table no longer uses.
+
+        This is for rows that must not be kept: a reader of an earlier version will fail.
+        """
+        writes = {folder.partition("/")[0] for folder in self._used_folders()}
+        for folder in self._own_writes:
+            if folder.name not in writes:
+                folder.remove()
+
+    def _used_folders(self) -> set[str]:
+        return {folder for folders in self._current.folders.values() for folder in folders}
+
     def _write(self, rows: DataFrame, buckets: int) -> Staged:
-        folder = uuid.uuid4().hex
-        path = f"{self.path}/{folder}"
+        self._own_writes.append(fresh := TemporaryFolder(self.spark, self.path))
+        folder, path = fresh.name, fresh.path
         if self.spec.partition_date:
             labelled = rows.withColumn(_PART, self._partition())
             if not (buckets or self.spec.in_date_order):
