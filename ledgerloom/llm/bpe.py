@@ -7,14 +7,16 @@ however long the pre-token is. Nothing is shuffled.
 
 A null or empty text has no tokens, and null or no ids decode to no bytes. There are no special
 tokens: their strings are ordinary text. Each row is encoded whole and on its own, so other columns,
-repeated rows and an empty table need no care.
+repeated rows and an empty table need no care. Letters and digits that are newer than Arrow's
+Unicode tables are split as symbols, as other encoders of these vocabularies do.
 """
 
 import base64
 import heapq
+import sys
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
-from functools import cached_property, lru_cache, partial
+from functools import cache, cached_property, lru_cache, partial
 from itertools import chain
 from pathlib import Path
 
@@ -38,6 +40,9 @@ REMEMBERED_BYTES = 48
 PORTION_BYTES = 1 << 20
 PORTION_TOKENS = 1 << 19
 
+# No version of Unicode will ever make this a letter, a digit or white space.
+_SYMBOL = "\U0010ffff"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -129,14 +134,23 @@ class _Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.pattern = regex.compile(vocabulary.pattern)
+        self.too_new = _too_new_characters()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        split = [self.pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
+        split = self._split(texts)
         pieces = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
         encoded = self._encode_distinct(pieces.dictionary).take(pieces.indices)
         text_bounds = bounds_of([len(of_text) for of_text in split])
         return as_lists(encoded.values, encoded.offsets.to_numpy()[text_bounds])
 
+    def _split(self, texts: pa.Array) -> list[list[str]]:
+        split = [self.pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
+        for row in pc.indices_nonzero(pc.match_substring_regex(texts, self.too_new)).to_pylist():
+            text = texts[row].as_py()
+            masked = regex.sub(self.too_new, _SYMBOL, text)
+            split[row] = [text[slice(*piece.span())] for piece in self.pattern.finditer(masked)]
+        return split
+
     def _encode_distinct(self, pieces: pa.Array) -> pa.ListArray:
         ids = self.vocabulary.find(pieces)
         hits, misses = np.flatnonzero(ids >= 0), np.flatnonzero(ids < 0)
@@ -156,6 +170,17 @@ class _Encoder:
         return merge, lru_cache(REMEMBERED_MERGES)(merge)
 
 
+@cache
+def _too_new_characters() -> str:
+    """A character class of the letters and digits that ``regex`` knows and Arrow does not."""
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", everything))
+    newer = known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist()
+    codes = np.array([*map(ord, newer), ord(_SYMBOL)])
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+    return "[" + "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs) + "]"
+
+
 def _hashes(pieces: pa.Array) -> np.ndarray:
     data, bounds = packed_bytes(pieces)
     return hash_spans(data, bounds[:-1], bounds[1:])

@@ -55,6 +55,14 @@ def test_odd_texts_are_encoded_whole_and_come_back(spark, vocabulary, expected_i
     assert sorted(map(tuple, found)) == expected
 
 
+def test_recently_assigned_letters_and_digits_split_as_symbols(spark, vocabulary, expected_ids):
+    # Unicode 17 added these letters and this digit. Only a symbol takes the apostrophe with it.
+    texts = [f"{character}'s a{character}b" for character in "\u088f\U000323b0\U00011de0"]
+    texts += ["".join(f"{chr(code)}'s " for code in range(0x10000, 0x40000, 7))]
+    encoded = documents(spark, enumerate(texts)).select("doc_id", bpe.encode("text", vocabulary))
+    assert sorted(map(tuple, encoded.collect())) == list(enumerate(map(expected_ids, texts)))
+
+
 def test_unknown_ids_decode_to_null_and_no_ids_to_nothing(spark):
     lists = [([104, 105],), ([104, 999],), ([None],), ([],), (None,)]
     rows = literal_rows(spark, lists, "ids array<int>")
