@@ -70,6 +70,13 @@ def as_structs(**fields) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def interleave(mask: np.ndarray, where_true: pa.Array, where_false: pa.Array) -> pa.Array:
+    """The values for the rows that a mask selects and those for the others, back in row order."""
+    selected = np.cumsum(mask)
+    others = len(where_true) + np.arange(len(mask)) - selected
+    return pa.concat_arrays([where_true, where_false]).take(np.where(mask, selected - 1, others))
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that each hold sizes of at most ``limit`` in all, or one larger row."""
     bounds, start = bounds_of(sizes), 0

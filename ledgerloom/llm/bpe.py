@@ -1,4 +1,4 @@
-"""Byte-level BPE encoding and decoding with a given table of ranks, as two column functions.
+"""Byte-level BPE encoding and decoding with a given table of ranks, as column functions.
 
 A pattern splits each text into pre-tokens, which are looked up in two tiers. A minimal perfect hash
 resolves those that are whole tokens of the vocabulary, all of a portion at once. The others are
@@ -12,11 +12,10 @@ Unicode tables are split as symbols, as other encoders of these vocabularies do.
 """
 
 import base64
-import heapq
 import sys
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
-from functools import cache, cached_property, lru_cache, partial
+from functools import cache, cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -27,16 +26,23 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import as_lists, bounds_of, hash_spans, packed_bytes, portions
+from ledgerloom.llm.arrays import (
+    as_lists,
+    as_structs,
+    bounds_of,
+    hash_spans,
+    interleave,
+    packed_bytes,
+    portions,
+)
+from ledgerloom.llm.byte_merges import ByteMerger
 from ledgerloom.llm.perfect_hash import PerfectHash
 from ledgerloom.llm.texts import map_texts
 
 # The pre-tokens that the public 50k byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A task remembers the merges of this many pre-tokens, each of at most this length.
-REMEMBERED_MERGES = 1 << 18
-REMEMBERED_BYTES = 48
+# Each distinct pre-token is looked up once in this much text.
 PORTION_BYTES = 1 << 20
 PORTION_TOKENS = 1 << 19
 
@@ -80,6 +86,12 @@ class Vocabulary:
         same = pc.equal(self.tokens.take(slots), pieces).to_numpy(zero_copy_only=False)
         return np.where(same, self.ids[slots], -1)
 
+    def spell(self, ids: pa.Array) -> pa.Array:
+        """The bytes that each list of ids stands for; null if one of them is null or unknown."""
+        counts = pc.list_value_length(ids).fill_null(0).to_numpy()
+        tokens = self.tokens.take(pc.index_in(ids.flatten(), pa.array(self.ids)))
+        return pc.binary_join(as_lists(tokens, bounds_of(counts)), b"")
+
 
 def encode(text: str | Column, vocabulary: Vocabulary) -> Column:
     """The ids of the text's tokens."""
@@ -93,43 +105,31 @@ def decode(ids: str | Column, vocabulary: Vocabulary) -> Column:
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = pa.array(vocabulary.ids)
         for batch in batches:
             counts = pc.list_value_length(batch).fill_null(0).to_numpy()
             for portion in portions(counts, PORTION_TOKENS):
-                tokens = vocabulary.tokens.take(pc.index_in(batch[portion].flatten(), known))
-                yield pc.binary_join(as_lists(tokens, bounds_of(counts[portion])), b"")
+                yield vocabulary.spell(batch[portion])
 
     return F.arrow_udf(apply, "binary")(ids)
 
 
-def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> tuple[int, ...]:
-    """The ids left when the adjacent pair of lowest rank, leftmost first, is merged until none is.
+def round_trip(text: str | Column, vocabulary: Vocabulary) -> Column:
+    """The ``ids`` of the text's tokens, and the bytes ``decoded`` from those ids.
 
-    Parts are named by the offset of their first byte, and linked through ``ends`` and ``previous``.
+    This needs one Python process for each task, where ``decode`` after ``encode`` needs two.
     """
-    size, rank_of = len(piece), ranks.get
-    ends, previous = list(range(1, size + 2)), list(range(-1, size))
-    pairs = [
-        (rank, start, start + 1, start + 2)
-        for start in range(size - 1)
-        if (rank := rank_of(piece[start : start + 2])) is not None
-    ]
-    heapq.heapify(pairs)
-    while pairs:
-        _, start, middle, end = heapq.heappop(pairs)
-        if ends[start] != middle or ends[middle] != end:
-            continue
-        ends[start], ends[middle], previous[end] = end, 0, start
-        if start and (rank := rank_of(piece[previous[start] : end])) is not None:
-            heapq.heappush(pairs, (rank, previous[start], start, end))
-        if end < size and (rank := rank_of(piece[start : ends[end]])) is not None:
-            heapq.heappush(pairs, (rank, start, end, ends[end]))
-    return tuple([ranks[piece[start:end]] for start, end in enumerate(ends[:size]) if end])
+    encoder = _Encoder(vocabulary)
+
+    def apply(texts: pa.Array) -> pa.Array:
+        ids = encoder(texts)
+        return as_structs(ids=ids, decoded=vocabulary.spell(ids))
+
+    returns = "struct<ids: array<int>, decoded: binary>"
+    return map_texts(apply, returns, text, portion_bytes=PORTION_BYTES)
 
 
 class _Encoder:
-    """Encodes the portions of one task, which builds its own table of ranks when first needed."""
+    """Encodes the portions of one task, which builds its own table of pairs when first needed."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
@@ -153,21 +153,14 @@ class _Encoder:
 
     def _encode_distinct(self, pieces: pa.Array) -> pa.ListArray:
         ids = self.vocabulary.find(pieces)
-        hits, misses = np.flatnonzero(ids >= 0), np.flatnonzero(ids < 0)
-        merge, merge_once = self._merges
-        merged = [
-            merge_once(piece) if len(piece) <= REMEMBERED_BYTES else merge(piece)
-            for piece in pieces.take(misses).to_numpy(zero_copy_only=False)
-        ]
-        whole = as_lists(ids[hits], np.arange(len(hits) + 1))
-        both = pa.concat_arrays([whole, pa.array(merged, whole.type)])
-        return both.take(np.argsort(np.concatenate([hits, misses])))
+        hit = ids >= 0
+        whole = as_lists(ids[hit], np.arange(hit.sum() + 1))
+        return interleave(hit, whole, self._merger.merge(pieces.filter(~hit)))
 
     @cached_property
-    def _merges(self):
-        ranks = dict(zip(self.vocabulary.tokens.to_pylist(), self.vocabulary.ids.tolist()))
-        merge = partial(merge_bytes, ranks=ranks)
-        return merge, lru_cache(REMEMBERED_MERGES)(merge)
+    def _merger(self) -> ByteMerger:
+        tokens, ids = self.vocabulary.tokens.to_pylist(), self.vocabulary.ids.tolist()
+        return ByteMerger(dict(zip(tokens, ids)))
 
 
 @cache

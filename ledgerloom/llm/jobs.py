@@ -76,13 +76,13 @@ def license_labels(spark: SparkSession, source: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document, and return digests by which both can be audited."""
-    vocabulary = multilingual_vocabulary(tokenizers)
-    docs = Corpus(spark, source).documents
-    return docs.select("doc_id", bpe.encode("text", vocabulary).alias("ids")).select(
+    trip = bpe.round_trip("text", multilingual_vocabulary(tokenizers)).alias("trip")
+    trips = Corpus(spark, source).documents.select("doc_id", trip).select("doc_id", "trip.*")
+    return trips.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

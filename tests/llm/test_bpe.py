@@ -4,10 +4,12 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from ledgerloom.llm import bpe, jobs
+from ledgerloom.llm.byte_merges import SHORT_BYTES, ByteMerger, merge_bytes
 from ledgerloom.llm.corpus import Corpus
 from ledgerloom.llm.perfect_hash import PerfectHash
 from ledgerloom.operators.literals import literal_rows
@@ -53,6 +55,9 @@ def test_odd_texts_are_encoded_whole_and_come_back(spark, vocabulary, expected_i
 
     expected = [(key, expected_ids(text or ""), text or "") for key, text in enumerate(texts)]
     assert sorted(map(tuple, found)) == expected
+    trips = docs.select("doc_id", bpe.round_trip("text", vocabulary).alias("trip"))
+    found = trips.selectExpr("doc_id", "trip.ids", "string(trip.decoded)").collect()
+    assert sorted(map(tuple, found)) == expected
 
 
 def test_recently_assigned_letters_and_digits_split_as_symbols(spark, vocabulary, expected_ids):
@@ -76,8 +81,23 @@ def test_an_empty_table_gives_no_rows(spark, vocabulary):
 
 def test_the_lowest_rank_merges_first_and_ties_go_left():
     ranks = SINGLE_BYTES | {b"bc": 256, b"ab": 257, b"aa": 258}
-    assert bpe.merge_bytes(b"abc", ranks) == (ord("a"), 256)
-    assert bpe.merge_bytes(b"aaa", ranks) == (258, ord("a"))
+    assert merge_bytes(b"abc", ranks) == (ord("a"), 256)
+    assert merge_bytes(b"aaa", ranks) == (258, ord("a"))
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_pieces_merge_side_by_side_as_they_do_alone(seed):
+    dice = random.Random(seed)
+
+    def piece(longest: int) -> bytes:
+        return bytes(dice.choices(b"ab\0"[: 1 + seed % 3], k=dice.randint(1, longest)))
+
+    # In random order, a longer token may rank below its parts, so new pairs rise to the very top.
+    tokens = sorted({piece(6) for _ in range(10 * seed)} | SINGLE_BYTES.keys())
+    ranks = dict(zip(tokens, dice.sample(range(2**31 - 1), len(tokens))))
+    pieces = [piece(SHORT_BYTES + 3) for _ in range(300)]
+    merged = ByteMerger(ranks).merge(pa.array(pieces)).to_pylist()
+    assert merged == [list(merge_bytes(piece, ranks)) for piece in pieces]
 
 
 def test_a_vocabulary_must_have_every_byte_and_a_pattern_that_loses_none():
