@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import as_lists, bounds_of, places, scramble
 from ledgerloom.llm.kd_tree import KdTree
-from ledgerloom.llm.projected_search import Piece, Projection
+from ledgerloom.llm.projected_search import LEAF_VECTORS, Piece, Projection
 from ledgerloom.storage.scratch import materialize
 
-# A task holds this many numbers of queries, or this many pairs of a query and a piece, at a time.
-BLOCK_NUMBERS = 1 << 13
+# A task holds this many numbers of queries, and pairs of a query and a piece or leaf, at a time.
+BLOCK_NUMBERS = 1 << 19
 BLOCK_PAIRS = 1 << 19
 
 
@@ -152,13 +152,14 @@ def _search_pieces(
 ) -> Iterator[pa.RecordBatch]:
     """Search a stream in which the vectors of each piece are followed by the queries for it."""
     dimensions = len(projection.directions)
-    step, loaded, piece = max(BLOCK_NUMBERS // (dimensions + k), 1), None, None
+    most_queries, loaded, piece = BLOCK_NUMBERS // (dimensions + k + LEAF_VECTORS), None, None
     for (number, are_queries), runs in groupby(_uniform_runs(batches), _kind):
         if not are_queries:
             rows = pa.concat_batches(list(runs))
             vectors = _matrix(rows["embedding"], dimensions)
             loaded, piece = number, Piece(rows["vec_id"].to_numpy(), vectors, projection)
         elif number == loaded:
+            step = max(min(most_queries, BLOCK_PAIRS // piece.leaves), 1)
             for block in (run.slice(at, step) for run in runs for at in range(0, len(run), step)):
                 ids, limits = block["vec_id"].to_numpy(), block["limit"].to_numpy()
                 found = piece.search(ids, _matrix(block["embedding"], dimensions), limits, k)

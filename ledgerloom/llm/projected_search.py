@@ -13,9 +13,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from ledgerloom.llm.arrays import bounds_of, owners, places
 from ledgerloom.llm.kd_tree import KdTree
 
 LEAF_VECTORS = 128
+# After each turn, a query has been to this many times as many leaves as before it.
+TURN_GROWTH = 16
+# Exact distances are computed from this many differences at a time.
+VERIFIED_NUMBERS = 1 << 18
+# A bound on the relative error of a dot product, for up to a million dimensions.
+_PRODUCT_ROUNDING = 1e-9
 # Equal vectors may differ in the last bits of their projections, which this relative slack covers.
 _ROUNDING = 1e-20
 _NO_ID = np.iinfo(np.int64).max
@@ -60,49 +67,105 @@ class Projection:
 
 
 class Piece:
-    """Some vectors with their ids, and a kd-tree over their projections."""
+    """Some vectors with their ids, and a kd-tree over the projections of the distinct ones.
+
+    Equal vectors are one entry, so a query verifies a crowd of copies once.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, projection: Projection):
-        self._ids, self._vectors, self._projection = ids, vectors, projection
-        projected = projection(vectors)
-        self._tree, leaves = KdTree.fit(projected, len(ids) / LEAF_VECTORS)
-        self._members = np.full((len(leaves), max(map(len, leaves))), -1)
-        for leaf, members in enumerate(leaves):
-            self._members[leaf, : len(members)] = members
-        self._projected = projected[self._members]
+        as_bytes = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
+        _, firsts, entry = np.unique(as_bytes, return_index=True, return_inverse=True)
+        self._ids, self._id_bounds = ids[np.lexsort((ids, entry))], bounds_of(np.bincount(entry))
+        self._vectors, self._projection = vectors[firsts], projection
+        self._projected = projection(self._vectors)
+        self._tree, self._leaves = KdTree.fit(self._projected, len(firsts) / LEAF_VECTORS)
+
+    @property
+    def leaves(self) -> int:
+        """The number of the tree's leaves."""
+        return self._tree.leaves
 
     def search(
         self, query_ids: np.ndarray, queries: np.ndarray, limits: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query ids, ids and distances of each query's k nearest others within its limit."""
-        projected = self._projection(queries)
+        projected, best = self._projection(queries), _Nearest(limits, k)
         horizon = self._projection.horizon(projected, limits)
         visitor, leaf, leaf_distance = self._tree.leaves_within(projected, horizon)
-        bounds = np.searchsorted(visitor, np.arange(len(queries) + 1))
-        best, best_ids = np.full((len(queries), k), np.inf), np.full((len(queries), k), _NO_ID)
-        limits, visits = limits.copy(), bounds[:-1][np.diff(bounds) > 0]
-        # In each turn, every query that has not stopped visits its next nearest leaf.
-        while len(visits := visits[leaf_distance[visits] <= horizon[visitor[visits]]]):
-            active, members = visitor[visits], self._members[leaf[visits]]
-            offsets = self._projected[leaf[visits]] - projected[active, None]
-            met = np.einsum("qvp,qvp->qv", offsets, offsets) <= horizon[active, None]
-            met &= (members >= 0) & (self._ids[members] != query_ids[active, None])
-            distances = np.full(members.shape, np.inf)
-            distances[met] = self._distances(members[met], queries[active[met.nonzero()[0]]])
-
-            improved = (met & (distances <= limits[active, None])).any(axis=1)
-            rows = active[improved]
-            merged = np.hstack([best[rows], distances[improved]])
-            merged_ids = np.hstack([best_ids[rows], self._ids[members[improved]]])
-            nearest = np.lexsort((merged_ids, merged))[:, :k]
-            best[rows] = np.take_along_axis(merged, nearest, axis=1)
-            best_ids[rows] = np.take_along_axis(merged_ids, nearest, axis=1)
-            limits[rows] = np.minimum(limits[rows], best[rows, -1])
-            horizon[rows] = self._projection.horizon(projected[rows], limits[rows])
-            visits = visits[visits + 1 < bounds[active + 1]] + 1
-        found = np.isfinite(best) & (best <= limits[:, None])
-        return query_ids[found.nonzero()[0]], best_ids[found], best[found]
-
-    def _distances(self, members: np.ndarray, queries: np.ndarray) -> np.ndarray:
-        queries -= self._vectors[members]
-        return np.sqrt(np.square(queries, out=queries).sum(axis=1))
+        for visits in _shared_visits(visitor, leaf):
+            active = visitor[visits[leaf_distance[visits] <= horizon[visitor[visits]]]]
+            if not len(active):
+                continue
+            entries = self._leaves[leaf[visits[0]]]
+            met = _may_lie_within(projected[active], self._projected[entries], horizon[active])
+            active, met = active[met.any(axis=1)], met[met.any(axis=1)]
+            row, entry, distance = self._verify(met, queries[active], entries, best.limits[active])
+            if len(row):
+                # One of an entry's ids may be the query's own.
+                pair, ids = self._least_ids(entry, k + 1)
+                query = active[row[pair]]
+                other = ids != query_ids[query]
+                best.offer(query[other], ids[other], distance[pair][other])
+                horizon[active] = self._projection.horizon(projected[active], best.limits[active])
+        found = np.isfinite(best.distances) & (best.distances <= best.limits[:, None])
+        return query_ids[found.nonzero()[0]], best.ids[found], best.distances[found]
+
+    def _verify(
+        self, met: np.ndarray, queries: np.ndarray, entries: np.ndarray, limits: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, entry and exact distance of the pairs that met and may be within the limit."""
+        row, column = (met & _may_lie_within(queries, self._vectors[entries], limits**2)).nonzero()
+        entry, squares = entries[column], np.empty(len(row))
+        step = max(VERIFIED_NUMBERS // queries.shape[1], 1)
+        for part in (slice(start, start + step) for start in range(0, len(row), step)):
+            squares[part] = np.square(queries[row[part]] - self._vectors[entry[part]]).sum(axis=1)
+        return row, entry, np.sqrt(squares)
+
+    def _least_ids(self, entries: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Up to ``count`` ids of each entry, smallest first, and the entry's place in the list."""
+        starts = self._id_bounds[entries]
+        bounds = bounds_of(np.minimum(self._id_bounds[entries + 1] - starts, count))
+        listed = owners(bounds)
+        return listed, self._ids[starts[listed] + places(bounds)]
+
+
+class _Nearest:
+    """Each query's k nearest so far, and the limit within which another must lie to join them."""
+
+    def __init__(self, limits: np.ndarray, k: int):
+        self.limits = limits.copy()
+        self.distances = np.full((len(limits), k), np.inf)
+        self.ids = np.full((len(limits), k), _NO_ID)
+
+    def offer(self, queries: np.ndarray, ids: np.ndarray, distances: np.ndarray) -> None:
+        rows, k = np.unique(queries), self.ids.shape[1]
+        queries = np.concatenate([np.repeat(rows, k), queries])
+        ids, distances = np.append(self.ids[rows], ids), np.append(self.distances[rows], distances)
+        order = np.lexsort((ids, distances, queries))
+        nearest = order[np.searchsorted(queries[order], rows)[:, None] + np.arange(k)]
+        self.ids[rows], self.distances[rows] = ids[nearest], distances[nearest]
+        self.limits[rows] = np.minimum(self.limits[rows], self.distances[rows, -1])
+
+
+def _shared_visits(visitor: np.ndarray, leaf: np.ndarray) -> list[np.ndarray]:
+    """Visits, given by query and nearest first, in groups that go to one leaf together.
+
+    All queries walk outwards in turns: to their nearest leaf first, then ever more leaves a turn.
+    """
+    step = places(bounds_of(np.bincount(visitor)))
+    turn = np.ceil(np.log2(step + 1) / math.log2(TURN_GROWTH)).astype(np.int64)
+    group = turn << 32 | leaf
+    order = np.argsort(group, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(group[order], prepend=-1)))[1:]
+
+
+def _may_lie_within(centres: np.ndarray, points: np.ndarray, squared_radii: np.ndarray):
+    """For each ball and point, false only if the point is outside; from one product of matrices."""
+    # Measured from one of the points, vectors far from the origin lose no digits.
+    centres, points = centres - points[0], points - points[0]
+    of_centres, of_points = (
+        (1 - _PRODUCT_ROUNDING) * np.einsum("vd,vd->v", side, side) for side in (centres, points)
+    )
+    excess = centres @ (-2 * points.T)
+    excess += of_points
+    return ~(excess > ((1 + _PRODUCT_ROUNDING) * squared_radii - of_centres)[:, None])

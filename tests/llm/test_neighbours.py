@@ -58,10 +58,10 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_on_clustered_vectors_the_stopping_test_spares_nearly_all_verification(monkeypatch):
-    draws, verified, verify = np.random.default_rng(10), [], Piece._distances
+    draws, verified, verify = np.random.default_rng(10), [], Piece._verify
     vectors = np.repeat(draws.normal(size=(200, 32)), 25, axis=0) + draws.normal(0, 0.1, (5000, 32))
     monkeypatch.setattr(
-        Piece, "_distances", lambda *given: verified.append(len(given[1])) or verify(*given)
+        Piece, "_verify", lambda *given: verified.append(given[1].size) or verify(*given)
     )
     ids = np.arange(0, 5000, 50)
     piece = Piece(np.arange(5000), vectors, Projection.draw(32, 16, 0.98, 0))
@@ -73,6 +73,28 @@ def test_on_clustered_vectors_the_stopping_test_spares_nearly_all_verification(m
     assert sum(verified) < 0.1 * 100 * 5000
 
 
+@pytest.mark.parametrize("offset", [0, 1e9])
+def test_ties_and_copies_come_out_as_by_brute_force_even_far_from_the_origin(offset):
+    draws = np.random.default_rng(12)
+    vectors, ids = draws.integers(0, 5, (3000, 4)) + float(offset), draws.permutation(3000)
+    vectors[::3] = vectors[0]
+    piece = Piece(ids, vectors, Projection.draw(4, 16, 1 - 1e-9, 0))
+
+    _, found, distances = piece.search(ids[:200], vectors[:200], np.full(200, np.inf), 10)
+
+    exact = np.linalg.norm(vectors[:200, None] - vectors, axis=2)
+    np.fill_diagonal(exact, np.inf)
+    nearest = np.lexsort((np.broadcast_to(ids, exact.shape), exact))[:, :10]
+    assert found.tolist() == ids[nearest].ravel().tolist()
+    assert distances.tolist() == np.take_along_axis(exact, nearest, axis=1).ravel().tolist()
+
+
+def test_a_crowd_of_copies_is_one_entry_of_a_piece():
+    piece = Piece(np.arange(50_000), np.ones((50_000, 4)), Projection.draw(4, 16, 0.98, 0))
+    _, found, _ = piece.search(np.array([1]), np.ones((1, 4)), np.zeros(1), 3)
+    assert (piece.leaves, found.tolist()) == (1, [0, 2, 3])
+
+
 def test_the_tree_offers_every_leaf_with_a_point_in_the_ball():
     points = np.random.default_rng(11).integers(0, 9, (500, 3)).astype(float)
     tree, leaves = KdTree.fit(points, 32)
