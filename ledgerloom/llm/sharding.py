@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.bloom import BloomFilter
 from ledgerloom.llm.rows import repeat_rows, row_hash, with_offsets
 from ledgerloom.llm.texts import text_or_empty
-from ledgerloom.storage.scratch import materialize_with
+from ledgerloom.storage.scratch import materialize, materialize_with
 
 BUCKET_BYTES = 16 << 20
 # Spark cannot schedule millions of tasks well, so beyond this many a task takes several buckets.
@@ -62,7 +62,7 @@ def shuffle_into_shards(
     )
     records = records.drop("bytes")
     if measured["crowds"]:
-        records, census = _scatter_copies(records, census, census.where(overfills))
+        records, census = _scatter_copies(records, census, census.where(overfills), seed)
 
     buckets = math.ceil((measured["bytes"] or 1) / bucket_bytes)
     bucket = F.pmod("hash", F.lit(buckets)).cast("int").alias("bucket")
@@ -119,18 +119,23 @@ def with_fisher_yates(buckets: DataFrame, seed: int) -> DataFrame:
 
 
 def _scatter_copies(
-    records: DataFrame, census: DataFrame, crowds: DataFrame
+    records: DataFrame, census: DataFrame, crowds: DataFrame, seed: int
 ) -> tuple[DataFrame, DataFrame]:
     """Give each copy of a much repeated row a hash of its own, in the records and the census."""
-
-    def numbered(rows: DataFrame) -> DataFrame:
-        return repeat_rows(rows, "copies", "copy").withColumn("hash", F.xxhash64("hash", "copy"))
-
     crowded = BloomFilter.of(crowds, F.col("hash"))
     copies, other_records = crowded.split(records, F.col("hash"))
-    counts, other_counts = crowded.split(census.select("hash", "copies"), F.col("hash"))
-    specimens = copies.dropDuplicates(["hash"]).join(counts, "hash")
+    _, other_counts = crowded.split(census.select("hash", "copies"), F.col("hash"))
+    # Among billions of rows, some different ones share a 64-bit hash. A second tells them apart.
+    copies = copies.select("record.*")
+    specimens = materialize(
+        copies.select(row_hash(copies, seed), row_hash(copies, ~seed), F.struct("*"))
+        .toDF("hash", "second", "record")
+        .groupBy("hash", "second")
+        .agg(F.first("record").alias("record"), F.count("*").alias("copies"))
+    )
+    numbered = repeat_rows(specimens, "copies", "copy")
+    own_hash = F.xxhash64("hash", "second", "copy")
     return (
-        other_records.union(numbered(specimens).select("hash", "record")),
-        other_counts.union(numbered(counts).select("hash", F.lit(1))),
+        other_records.union(numbered.select(own_hash, "record")),
+        other_counts.union(numbered.select(own_hash, F.lit(1))),
     )

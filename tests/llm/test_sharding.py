@@ -58,6 +58,17 @@ def test_odd_rows_and_a_crowd_of_copies_are_written_whole_and_spread(spark, tmp_
         assert slots == sorted(slots) and len(slots) < 150
 
 
+def test_different_rows_with_one_hash_are_not_taken_for_copies(spark, monkeypatch):
+    def colliding(docs, seed):
+        return rows.row_hash(docs, seed) % 3 if seed == 0 else rows.row_hash(docs, seed)
+
+    monkeypatch.setattr(sharding, "row_hash", colliding)
+    docs = documents(spark, [(key, f"text {key}") for key in range(40)] + [(1, "the same")] * 60)
+    shuffled = shuffle_into_shards(docs, 3, bucket_bytes=5000)
+    assert tuples(shuffled, "doc_id", "text") == tuples(docs, "doc_id", "text")
+    assert_even_and_gapless(tuples(shuffled, "shard", "slot"), 3)
+
+
 def test_the_order_depends_on_the_seed_and_not_on_the_partitioning(spark):
     docs = documents(spark, [(key % 20, f"text {key}") for key in range(30)])
     first, again, other = (
