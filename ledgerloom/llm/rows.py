@@ -32,15 +32,19 @@ def document_key(*columns: str, seed: int = 0) -> Column:
     return F.struct("doc_id", F.xxhash64(F.lit(seed), *parts)).cast("struct<doc_id:long,hash:long>")
 
 
-def repeat_rows(rows: DataFrame, count: str, number: str) -> DataFrame:
-    """Each row as often as its column ``count`` says, numbered from 0 in the column ``number``."""
+def repeat_rows(rows: DataFrame, count: str, number: str, key: str | None = None) -> DataFrame:
+    """Each row as often as its column ``count`` says, numbered from 0 in the column ``number``.
+
+    Given a ``key`` column, runs of copies are dealt to tasks first, so none makes all of one row's.
+    """
     firsts = F.sequence(F.lit(0).cast("long"), F.col(count) - 1, F.lit(FAN_OUT).cast("long"))
+    runs = rows.where(F.col(count) > 0).withColumn(number, F.explode(firsts))
+    if key:
+        # The runs are small until they are expanded; a stated number keeps Spark from merging them.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        runs = runs.repartition(tasks, key, number)
     run = F.sequence(number, F.least(F.col(number) + FAN_OUT, F.col(count)) - 1)
-    return (
-        rows.where(F.col(count) > 0)
-        .withColumn(number, F.explode(firsts))
-        .withColumn(number, F.explode(run))
-    )
+    return runs.withColumn(number, F.explode(run))
 
 
 def with_offsets(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

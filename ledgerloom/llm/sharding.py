@@ -133,7 +133,7 @@ def _scatter_copies(
         .groupBy("hash", "second")
         .agg(F.first("record").alias("record"), F.count("*").alias("copies"))
     )
-    numbered = repeat_rows(specimens, "copies", "copy")
+    numbered = repeat_rows(specimens, "copies", "copy", key="hash")
     own_hash = F.xxhash64("hash", "second", "copy")
     return (
         other_records.union(numbered.select(own_hash, "record")),
