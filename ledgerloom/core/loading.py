@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from ledgerloom.core.facts import LOADED_AT, stamped
 from ledgerloom.core.products import Product
 from ledgerloom.functions.times import utc_midnight
+from ledgerloom.operators.gathering import gathered
 from ledgerloom.sources.raw import RawSource
 from ledgerloom.storage.merge import stored_matches, upsert
-from ledgerloom.storage.tables import Progress, Table, Warehouse
+from ledgerloom.storage.sizes import estimated_bytes
+from ledgerloom.storage.tables import Progress, Table, Warehouse, bucket_count
 
 
 def is_merged(fact: Table) -> bool:
@@ -85,8 +87,15 @@ class FactLoader:
             upsert(self.table, self._as_facts(latest.where("is_stored IS NULL")), progress=progress)
 
     def _create(self, versions: DataFrame, progress: Progress | None) -> None:
-        latest = self.product.latest(versions, F.asc(LOADED_AT))
-        self.table.overwrite(self._as_facts(latest), progress, bucketed=True)
+        # Versions are ranked in their buckets, so the wider fact rows need no second shuffle.
+        buckets = bucket_count(self.table.spark, estimated_bytes(versions))
+        latest = gathered(
+            versions.where(F.isnotnull(self.product.id)),
+            self.product.id,
+            lambda rows: self.product.latest(rows, F.asc(LOADED_AT)),
+            buckets,
+        )
+        self.table.replace(self.table.stage(self._as_facts(latest), buckets), progress)
 
     def _as_facts(self, latest: DataFrame) -> DataFrame:
         with_text = latest.withColumns({kept: F.col(raw) for raw, kept in self._kept_text.items()})

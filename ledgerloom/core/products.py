@@ -38,7 +38,14 @@ class Product:
     def table(self) -> TableSpec:
         """The stored fact, partitioned by the UTC date of the event."""
         day = partial(utc_date, "event_ts_utc")
-        return TableSpec(self.fact_name, (self.id,), day, keys_move=True, in_date_order=True)
+        return TableSpec(
+            self.fact_name,
+            (self.id,),
+            day,
+            keys_move=True,
+            in_date_order=True,
+            sorted_by="event_ts_utc",
+        )
 
     @property
     def version_columns(self) -> list[str]:

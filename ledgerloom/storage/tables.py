@@ -30,8 +30,11 @@ from ledgerloom.storage.scratch import scratch_path
 PARTITION_SETTING = "spark.ledgerloom.partitionPeriod"
 BUCKET_SETTING = "spark.ledgerloom.buckets"
 UNDATED = "undated"
+# One task sorts a bucket, whose rows take some fifteen times their input's bytes in memory.
+BUCKET_INPUT_BYTES = 16 << 20
 
 _PART, _VERSIONS = "part", "_versions"
+_UNKNOWN_BYTES = 1 << 50
 
 type Folders = dict[str, list[str]]
 type Progress = Mapping[str, Any]
@@ -44,6 +47,7 @@ class TableSpec:
     The key decides the partition unless ``keys_move``, as when a correction changes a date. The
     session chooses the length of the partitions unless there is a ``period``. Rows are brought
     together by partition before they are written, unless they come roughly ``in_date_order``.
+    Within a bucket, new rows are ``sorted_by`` a column that makes them compress well.
     """
 
     name: str
@@ -52,6 +56,7 @@ class TableSpec:
     keys_move: bool = False
     period: Period | None = None
     in_date_order: bool = False
+    sorted_by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -72,6 +77,14 @@ class _Version:
     progress: dict[str, Any] = field(default_factory=dict)
 
 
+def bucket_count(spark: SparkSession, input_bytes: int = 0) -> int:
+    """The buckets of a new table: as set, or one per core and more for an input known as large."""
+    needed = input_bytes // BUCKET_INPUT_BYTES if input_bytes < _UNKNOWN_BYTES else 0
+    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    default = min(max(needed, spark.sparkContext.defaultParallelism), allowed)
+    return int(spark.conf.get(BUCKET_SETTING, str(default)))
+
+
 class Table:
     """A stored table, as of when it was opened or last changed through this object.
 
@@ -143,7 +156,7 @@ class Table:
         # Otherwise every task would write a small file into each bucket or partition.
         if buckets:
             rows = rows.repartition(buckets, *self.spec.keys)
-        return self._write(rows, buckets)
+        return self._write(rows, buckets, self.spec.sorted_by)
 
     def stage_addition(self, rows: DataFrame) -> Staged:
         """Stage rows in the layout of the stored ones."""
@@ -167,9 +180,7 @@ class Table:
 
         A table is ``bucketed`` if it is often joined by its key, which must then never be null.
         """
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        buckets = int(self.spark.conf.get(BUCKET_SETTING, cores)) if bucketed else 0
-        self.replace(self.stage(rows, buckets), progress)
+        self.replace(self.stage(rows, bucket_count(self.spark) if bucketed else 0), progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows, without reading any stored ones."""
@@ -220,7 +231,7 @@ class Table:
     def _used_folders(self) -> set[str]:
         return {folder for folders in self._current.folders.values() for folder in folders}
 
-    def _write(self, rows: DataFrame, buckets: int) -> Staged:
+    def _write(self, rows: DataFrame, buckets: int, sorted_by: str | None = None) -> Staged:
         self._own_writes.append(fresh := TemporaryFolder(self.spark, self.path))
         folder, path = fresh.name, fresh.path
         if self.spec.partition_date:
@@ -230,7 +241,10 @@ class Table:
             writer = labelled.write.partitionBy(_PART)
         else:
             writer = rows.write
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+        writer = writer.option("compression", codec)
         if buckets:
+            writer = writer.sortBy(sorted_by) if sorted_by else writer
             write_buckets(self.spark, writer, path, self.spec.keys, buckets)
         else:
             writer.parquet(path)

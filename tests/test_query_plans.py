@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from ledgerloom.core.ledger import Ledger
+from ledgerloom.core.products import TRADES
 from ledgerloom.jobs import JOBS
 from ledgerloom.marts.summaries import user_days
 from ledgerloom.operators import running
@@ -96,6 +97,24 @@ def test_nothing_too_large_is_broadcast(strained_spark, awkward_source, final_pl
     assert "Broadcast" not in final_plan(JOBS[name](strained_spark, awkward_source))
 
 
+def test_a_first_load_is_shuffled_once(strained_spark, tmp_path, warehouse, writes):
+    source = write_source(tmp_path / "raw", raw_trades=HISTORY * 2)
+    assert JOBS["fact_trades_merge"](strained_spark, source, warehouse.root).count() == len(HISTORY)
+    plan, _ = writes[-1]
+    assert plan.partition("FileScan")[0].count("Exchange") == 1
+
+
+def test_a_larger_first_load_gets_more_buckets(spark, tmp_path, warehouse, monkeypatch):
+    source = write_source(tmp_path / "raw", raw_trades=HISTORY)
+    (file,) = (tmp_path / "raw" / "raw_trades.parquet").iterdir()
+    cores = spark.sparkContext.defaultParallelism
+    share = file.stat().st_size // (2 * cores)
+    monkeypatch.setattr("ledgerloom.storage.tables.BUCKET_INPUT_BYTES", share)
+
+    assert JOBS["fact_trades_merge"](spark, source, warehouse.root).count() == len(HISTORY)
+    assert warehouse.table(TRADES.table).buckets >= 2 * cores
+
+
 def test_a_merge_neither_shuffles_nor_sorts_the_rows_that_it_leaves(
     strained_spark, tmp_path, warehouse, writes
 ):
