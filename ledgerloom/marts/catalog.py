@@ -107,6 +107,7 @@ def _user_summary(period: Period) -> Mart:
         f"user_trx_summary_{period}",
         ("user_id", "period_type", "period_id"),
         None if period == Period.LIFETIME else lambda: period.start_of_label(F.col("period_id")),
+        owner="user_id",
     )
     return Mart(table, (TRADES,), lambda run: summaries.summary_of_days(run.user_days(), period))
 

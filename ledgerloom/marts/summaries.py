@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.core.facts import FILLED, SUCCESS, dated
 from ledgerloom.functions.periods import Period, each_period, period_id
+from ledgerloom.operators.gathering import gathered
 
 
 def user_summary(trades: DataFrame, period: Period, success_status: str = SUCCESS) -> DataFrame:
@@ -31,10 +32,8 @@ def user_days(
     length of period, ``<period>_trades``, which takes each trade on its first date in the period.
     With ``unique_ids`` the caller promises one row per trade, and no shuffle by trade is needed.
     """
-    totals = _row_totals(success_status)
     if unique_ids:
-        days = dated(trades).groupBy("user_id", "date")
-        return days.agg(*totals, *[F.count("*").alias(f"{period}_trades") for period in Period])
+        return _days_of_unique_trades(trades, success_status)
 
     # However often a trade repeats, the calendar bounds its set of dates.
     of_trades = dated(trades).groupBy("user_id", "trade_id")
@@ -50,7 +49,7 @@ def user_days(
         trade_days.withColumns(firsts)
         .unionByName(dated(trades), allowMissingColumns=True)
         .groupBy("user_id", "date")
-        .agg(*totals, *[F.count_if(name).alias(name) for name in firsts])
+        .agg(*_row_totals(success_status), *[F.count_if(name).alias(name) for name in firsts])
     )
 
 
@@ -97,6 +96,26 @@ def filled_summary(latest_trades: DataFrame) -> DataFrame:
     )
 
 
+def _days_of_unique_trades(trades: DataFrame, success_status: str) -> DataFrame:
+    """A user's dates end up side by side, so longer periods add up before they are shuffled."""
+
+    def per_day(rows: DataFrame) -> DataFrame:
+        days = rows.groupBy("user_id", "date")
+        return days.agg(*_summed_totals(), F.sum("trades").alias("trades"))
+
+    singles = dated(trades).select(
+        "user_id",
+        "date",
+        F.col("trade_value_usd").alias("total_value_usd"),
+        F.isnotnull("trade_value_usd").cast("long").alias("valued_rows"),
+        F.col("status").eqNullSafe(success_status).cast("long").alias("successful_trades"),
+        F.lit(1).alias("trades"),
+    )
+    days = gathered(singles, "user_id", per_day).sortWithinPartitions("user_id", "date")
+    counts = {f"{period}_trades": F.col("trades") for period in Period}
+    return days.withColumns(counts).drop("trades")
+
+
 def _row_totals(success_status: str) -> list[Column]:
     return [
         F.sum("trade_value_usd").alias("total_value_usd"),

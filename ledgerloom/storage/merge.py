@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.periods import EPOCH
-from ledgerloom.storage.keys import join_keys, without_keys
+from ledgerloom.storage.keys import join_keys, with_keys, without_keys
+from ledgerloom.storage.scratch import materialize
+from ledgerloom.storage.sizes import estimated_bytes, fits_broadcast
 from ledgerloom.storage.tables import Progress, Table
 
+MAX_KEPT_KEY_BYTES = 8 << 20
+
 
 def upsert(
     table: Table,
@@ -39,6 +43,8 @@ def upsert(
         leaving = leaving.unionByName(deleting.select(*table.spec.keys))
 
     def staying(held: DataFrame) -> DataFrame:
+        if table.spec.owner and null_safe and not fits_broadcast(leaving):
+            return _not_restated(table, held, leaving)
         return _join_stored(table, held, leaving, "left_anti", null_safe)
 
     table.rewrite(hit, staying, staged, progress)
@@ -64,6 +70,22 @@ def high_water_mark(table: Table, column: str) -> date:
     return newest or EPOCH
 
 
+def _not_restated(table: Table, held: DataFrame, leaving: DataFrame) -> DataFrame:
+    """An anti join for when few rows stay: it shuffles only keys, each owner's side by side."""
+    keys = table.spec.keys
+    kept = materialize(
+        held.select(*keys, F.lit(False).alias("_leaves"))
+        .unionByName(leaving.withColumn("_leaves", F.lit(True)))
+        .repartition(table.spec.owner)
+        .groupBy(*keys)
+        .agg(F.bool_or("_leaves").alias("_leaves"))
+        .where("NOT _leaves")
+        .select(*keys)
+    )
+    small = estimated_bytes(kept) <= MAX_KEPT_KEY_BYTES
+    return with_keys(held, F.broadcast(kept) if small else kept, keys)
+
+
 def _join_stored(
     table: Table, held: DataFrame, other: DataFrame, how: str, null_safe: bool = True
 ) -> DataFrame:

@@ -48,6 +48,8 @@ class TableSpec:
     session chooses the length of the partitions unless there is a ``period``. Rows are brought
     together by partition before they are written, unless they come roughly ``in_date_order``.
     Within a bucket, new rows are ``sorted_by`` a column that makes them compress well.
+
+    An ``owner`` is a key column with few rows per value, by which the rows come evenly dealt.
     """
 
     name: str
@@ -57,6 +59,7 @@ class TableSpec:
     period: Period | None = None
     in_date_order: bool = False
     sorted_by: str | None = None
+    owner: str | None = None
 
 
 @dataclass(frozen=True)
@@ -236,7 +239,9 @@ class Table:
         folder, path = fresh.name, fresh.path
         if self.spec.partition_date:
             labelled = rows.withColumn(_PART, self._partition())
-            if not (buckets or self.spec.in_date_order):
+            # Months are few enough for each task to write a file into every one.
+            dealt = self.spec.owner and self._current.period == Period.MONTHLY
+            if not (buckets or dealt or self.spec.in_date_order):
                 labelled = labelled.hint("rebalance", _PART)
             writer = labelled.write.partitionBy(_PART)
         else:

@@ -132,6 +132,22 @@ def test_a_merge_neither_shuffles_nor_sorts_the_rows_that_it_leaves(
     assert not any("2025-02-01" in file for file in copied)
 
 
+def test_a_refresh_shuffles_no_finished_summary_rows(strained_spark, tmp_path, warehouse, writes):
+    anonymous = [trade("a1", "2025-01-01", user=None), trade("a2", "2025-01-02", user=None)]
+    moved = (*trade("a2", "2025-01-03", user=None), date(2025, 4, 2))
+    source = write_source(tmp_path / "raw", raw_trades=anonymous, raw_trade_batches=[moved])
+
+    report = JOBS["mart_reconciliation"](strained_spark, source, warehouse.root)
+
+    assert tuples(report.where("NOT agrees")) == [
+        ("token_concentration_daily", "2025-01-02", 10, 0, False),
+        ("user_trx_summary_daily", "2025-01-02", 10, 0, False),
+    ]
+    whole_rows = [plan for plan, _ in writes if "avg_trade_value_usd" in plan]
+    assert whole_rows
+    assert not any(re.search("REBALANCE|SortMergeJoin", plan) for plan in whole_rows)
+
+
 def test_an_audit_ranks_only_the_history_of_delivered_ids(strained_spark, awkward_source, capsys):
     JOBS["batch_change_audit"](strained_spark, awkward_source).explain()
     plan = re.sub(r"\b(Exchange|Sort) ", "", capsys.readouterr().out)
