@@ -31,6 +31,9 @@ class FactLoader:
     A stale or repeated version never changes a stored row, so any merge can be repeated. The input
     files are also noted in the table together with their rows, so a later run reads only files that
     are new or have changed.
+
+    Each step of a backlog can be given the ``awaited`` rows, those of the steps after it. That
+    changes no result, but the fact is then copied at most once rather than in every step.
     """
 
     def __init__(self, warehouse: Warehouse, product: Product):
@@ -41,14 +44,19 @@ class FactLoader:
             name: f"_raw_{name}" for name in product.raw.columns if name not in product.unchanged
         }
 
-    def load(self, source: RawSource, run_time: datetime) -> None:
+    def load(self, source: RawSource, run_time: datetime, awaited: DataFrame | None = None) -> None:
         """Merge the product's raw table. A fact that was built in full is replaced."""
         delivery = source.unseen(self.product.raw, self.table.progress)
         versions = stamped(delivery.rows, run_time)
         if not is_merged(self.table):
-            self._create(versions, delivery.files)
+            self._create(versions, delivery.files, awaited)
         elif delivery.is_new:
-            self.merge(versions, delivery.files)
+            self.merge(versions, delivery.files, awaited)
+
+    def awaited_batches(self, source: RawSource) -> DataFrame | None:
+        """The rows of the batch files that are not merged yet, if there are any."""
+        delivery = source.unseen(self.product.batches, self.table.progress)
+        return delivery.rows if delivery.is_new else None
 
     def load_batches(self, source: RawSource, one_by_one: bool = False) -> None:
         """Merge the product's batches, each loaded at UTC midnight of its date.
@@ -64,19 +72,26 @@ class FactLoader:
         for step in steps:
             self.merge_batches(step, delivery.files if step is steps[-1] else None)
 
-    def merge_batches(self, batches: DataFrame, progress: Progress | None = None) -> None:
+    def merge_batches(
+        self, batches: DataFrame, progress: Progress | None = None, awaited: DataFrame | None = None
+    ) -> None:
         """Merge rows of batches in one step, each loaded at UTC midnight of its batch date."""
         versions = batches.withColumn(LOADED_AT, utc_midnight("batch_date"))
-        self.merge(versions.drop("batch_date"), progress)
-
-    def merge(self, versions: DataFrame, progress: Progress | None = None) -> None:
+        self.merge(versions.drop("batch_date"), progress, awaited)
+
+    def merge(
+        self,
+        versions: DataFrame,
+        progress: Progress | None = None,
+        awaited: DataFrame | None = None,
+    ) -> None:
         """Merge raw rows that have a ``loaded_at_utc``: replace, insert, and keep the rest.
 
         Only the stored rows whose ids are delivered are ranked, and only delivered rows that win
         are parsed and added. The partitions that lose a row are copied, bucket by bucket.
         """
         if not self.table.exists():
-            self._create(versions, progress)
+            self._create(versions, progress, awaited)
             return
         if not is_merged(self.table):
             raise ValueError(f"{self.table.path} holds repeated ids; refresh it first")
@@ -84,9 +99,12 @@ class FactLoader:
             held = self._as_delivered(contested).withColumn("is_stored", F.lit(True))
             rivals = held.unionByName(versions, allowMissingColumns=True)
             latest = self.product.latest(rivals, F.desc_nulls_last("is_stored"), F.asc(LOADED_AT))
-            upsert(self.table, self._as_facts(latest.where("is_stored IS NULL")), progress=progress)
+            winners = self._as_facts(latest.where("is_stored IS NULL"))
+            upsert(self.table, winners, progress=progress, awaited=awaited)
 
-    def _create(self, versions: DataFrame, progress: Progress | None) -> None:
+    def _create(
+        self, versions: DataFrame, progress: Progress | None, awaited: DataFrame | None
+    ) -> None:
         # Versions are ranked in their buckets, so the wider fact rows need no second shuffle.
         buckets = bucket_count(self.table.spark, estimated_bytes(versions))
         latest = gathered(
@@ -95,7 +113,7 @@ class FactLoader:
             lambda rows: self.product.latest(rows, F.asc(LOADED_AT)),
             buckets,
         )
-        self.table.replace(self.table.stage(self._as_facts(latest), buckets), progress)
+        self.table.replace(self.table.stage(self._as_facts(latest), buckets, awaited), progress)
 
     def _as_facts(self, latest: DataFrame) -> DataFrame:
         with_text = latest.withColumns({kept: F.col(raw) for raw, kept in self._kept_text.items()})

@@ -41,7 +41,7 @@ def load_and_test(warehouse: Warehouse, source: str, load_time: datetime) -> Out
 
     last = len(loads) - 1
     first = min(len(tested), last)
-    loader.load(ledger.raw, load_time)
+    loader.load(ledger.raw, load_time, loader.awaited_batches(ledger.raw))
     unseen = ledger.raw.unseen(TRADES.batches, loader.table.progress)
     if first < last and not unseen.is_new:
         raise ValueError(f"{loader.table.path} already holds batches that were never tested")
@@ -49,7 +49,10 @@ def load_and_test(warehouse: Warehouse, source: str, load_time: datetime) -> Out
         so_far = F.col("batch_date") <= F.lit(day)
         if day and unseen.is_new:
             due = so_far if number == first else F.col("batch_date") == day
-            loader.merge_batches(unseen.rows.where(due), unseen.files if number == last else None)
+            if number == last:
+                loader.merge_batches(unseen.rows.where(due), unseen.files)
+            else:
+                loader.merge_batches(unseen.rows.where(due), awaited=unseen.rows.where(~so_far))
         outcome = run_schema_tests(ledger, batches.where(so_far).drop("batch_date"))
         if number == last:
             _store_failing_rows(warehouse, outcome)

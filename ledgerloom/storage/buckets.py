@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.storage.files import Folder
 
+FOLDER = "_folder"
+
 
 def write_buckets(
     spark: SparkSession, writer: DataFrameWriter, path: str, keys: Sequence[str], buckets: int
@@ -26,19 +28,23 @@ def write_buckets(
 def read_buckets(
     spark: SparkSession, schema: StructType, paths: Sequence[str], keys: Sequence[str], buckets: int
 ) -> Iterator[DataFrame]:
-    """The rows of folders that were written with the same buckets, for use inside the block."""
+    """The rows of folders that were written with the same buckets, for use inside the block.
+
+    Their last column, ``FOLDER``, is the place of their folder among the paths.
+    """
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
     with _catalog_entry(spark) as name:
         spark.sql(
-            f"CREATE TABLE {name} ({columns}, _folder int) USING parquet PARTITIONED BY (_folder) "
+            f"CREATE TABLE {name} ({columns}, {FOLDER} int) USING parquet "
+            f"PARTITIONED BY ({FOLDER}) "
             f"CLUSTERED BY ({', '.join(keys)}) INTO {buckets} BUCKETS {_location(spark, paths[0])}"
         )
         folders = (
-            f"PARTITION (_folder = {number}) {_location(spark, path)}"
+            f"PARTITION ({FOLDER} = {number}) {_location(spark, path)}"
             for number, path in enumerate(paths)
         )
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(folders)}")
-        yield spark.table(name).drop("_folder")
+        yield spark.table(name)
 
 
 @contextmanager

@@ -23,21 +23,22 @@ def upsert(
     deleting: DataFrame | None = None,
     null_safe: bool = True,
     progress: Progress | None = None,
+    awaited: DataFrame | None = None,
 ) -> None:
     """Replace stored rows that have the key of a new row, insert the others and keep the rest.
 
     ``rows`` must have one row per key. An absent table is created, and the stored rows given as
     ``deleting`` go in the same step. Only the partitions that are hit are copied. Without
     ``null_safe``, keys with a null never match, as in SQL, and every run inserts them again.
+    Naming the ``awaited`` keys of upserts that will follow spares those most of their copying.
     """
-    staged = table.stage_addition(rows)
+    staged = table.stage_addition(rows, awaited)
     if not table.exists():
         table.replace(staged, progress)
         return
     leaving, hit = table.rows_of(staged).select(*table.spec.keys), set(staged.folders)
     if hit and table.spec.keys_move:
-        with stored_matches(table, leaving) as replaced:
-            hit = table.partitions_of(replaced)
+        hit = table.partitions_holding(lambda held: _join_stored(table, held, leaving, "left_semi"))
     if deleting is not None:
         hit |= table.partitions_of(deleting)
         leaving = leaving.unionByName(deleting.select(*table.spec.keys))
@@ -47,7 +48,7 @@ def upsert(
             return _not_restated(table, held, leaving)
         return _join_stored(table, held, leaving, "left_anti", null_safe)
 
-    table.rewrite(hit, staying, staged, progress)
+    table.rewrite(hit, staying, staged, progress, awaited)
 
 
 @contextmanager

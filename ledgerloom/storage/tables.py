@@ -9,11 +9,15 @@ each partition::
 
 A job that stops before writing that file has changed nothing, and partitions that a change leaves
 alone are not rewritten. Each table is meant to have one writer at a time.
+
+A writer that works off a backlog can name the ``awaited`` keys, which its later changes will bring.
+A bucketed table then sets their rows apart in ``part=2025-03-01.awaited``, so that those changes
+copy only that part of the partition. Readers see no difference.
 """
 
 import json
-from collections.abc import Callable, Collection, Mapping
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.functions.periods import Period
-from ledgerloom.storage.buckets import read_buckets, write_buckets
+from ledgerloom.storage.buckets import FOLDER, read_buckets, write_buckets
 from ledgerloom.storage.files import Folder, TemporaryFolder
 from ledgerloom.storage.scratch import scratch_path
 
@@ -33,7 +37,7 @@ UNDATED = "undated"
 # One task sorts a bucket, whose rows take some fifteen times their input's bytes in memory.
 BUCKET_INPUT_BYTES = 16 << 20
 
-_PART, _VERSIONS = "part", "_versions"
+_PART, _AWAITED, _VERSIONS = "part", ".awaited", "_versions"
 _UNKNOWN_BYTES = 1 << 50
 
 type Folders = dict[str, list[str]]
@@ -132,15 +136,26 @@ class Table:
         """The rows of some or all partitions, with bookkeeping columns."""
         return self.rows_of(self._stored(partitions))
 
-    def scan_for_join(
-        self, partitions: Collection[str] | None = None
-    ) -> AbstractContextManager[DataFrame]:
+    @contextmanager
+    def scan_for_join(self, partitions: Collection[str] | None = None) -> Iterator[DataFrame]:
         """A scan whose buckets, if the table has any, are known to Spark inside the block."""
         stored = self._stored(partitions)
         if not (stored.buckets and stored.folders):
-            return nullcontext(self.rows_of(stored))
+            yield self.rows_of(stored)
+            return
+        paths = self._paths(stored)
+        with read_buckets(self.spark, stored.schema, paths, self.spec.keys, stored.buckets) as held:
+            yield held.drop(FOLDER)
+
+    def partitions_holding(self, pick: Callable[[DataFrame], DataFrame]) -> set[str]:
+        """The partitions, or just their awaited parts, in which ``pick(stored rows)`` lie."""
+        stored = self._stored()
+        if not (stored.buckets and stored.folders and self.spec.partition_date):
+            return self.partitions_of(pick(self.rows_of(stored)))
         paths = self._paths(stored)
-        return read_buckets(self.spark, stored.schema, paths, self.spec.keys, stored.buckets)
+        with read_buckets(self.spark, stored.schema, paths, self.spec.keys, stored.buckets) as held:
+            places = pick(held).select(FOLDER).distinct().collect()
+        return {_label(paths[place]) for (place,) in places}
 
     def partitions_of(self, rows: DataFrame, day: Column | None = None) -> set[str]:
         """The partitions that the rows, or the given dates of them, fall in: one per period."""
@@ -154,16 +169,16 @@ class Table:
         begun = sorted(name for name in dated if name[0].isdigit() and name <= day.isoformat())
         return dated - set(begun[:-1])
 
-    def stage(self, rows: DataFrame, buckets: int = 0) -> Staged:
+    def stage(self, rows: DataFrame, buckets: int = 0, awaited: DataFrame | None = None) -> Staged:
         """Write rows to a fresh folder, which readers ignore until it is published."""
         # Otherwise every task would write a small file into each bucket or partition.
         if buckets:
             rows = rows.repartition(buckets, *self.spec.keys)
-        return self._write(rows, buckets, self.spec.sorted_by)
+        return self._write(rows, buckets, awaited, self.spec.sorted_by)
 
-    def stage_addition(self, rows: DataFrame) -> Staged:
+    def stage_addition(self, rows: DataFrame, awaited: DataFrame | None = None) -> Staged:
         """Stage rows in the layout of the stored ones."""
-        return self.stage(rows, self.buckets)
+        return self.stage(rows, self.buckets, awaited)
 
     def rows_of(self, staged: Staged) -> DataFrame:
         """The rows that were staged."""
@@ -195,12 +210,13 @@ class Table:
         change: Callable[[DataFrame], DataFrame],
         adding: Staged | None = None,
         progress: Progress | None = None,
+        awaited: DataFrame | None = None,
     ) -> None:
         """Replace the rows of some partitions by ``change(rows)``, and add staged ones."""
         added = [adding] if adding else []
         if partitions:
             with self.scan_for_join(partitions) as held:
-                added.append(self._write(change(held), self.buckets))
+                added.append(self._write(change(held), self.buckets, awaited))
         self._extend(partitions, added, progress)
 
     def unused_paths(self) -> list[str]:
@@ -234,11 +250,15 @@ class Table:
     def _used_folders(self) -> set[str]:
         return {folder for folders in self._current.folders.values() for folder in folders}
 
-    def _write(self, rows: DataFrame, buckets: int, sorted_by: str | None = None) -> Staged:
+    def _write(
+        self, rows: DataFrame, buckets: int, awaited: DataFrame | None, sorted_by: str | None = None
+    ) -> Staged:
         self._own_writes.append(fresh := TemporaryFolder(self.spark, self.path))
         folder, path = fresh.name, fresh.path
         if self.spec.partition_date:
             labelled = rows.withColumn(_PART, self._partition())
+            if buckets and awaited is not None:
+                labelled = self._set_apart(labelled, awaited, buckets)
             # Months are few enough for each task to write a file into every one.
             dealt = self.spec.owner and self._current.period == Period.MONTHLY
             if not (buckets or dealt or self.spec.in_date_order):
@@ -256,15 +276,22 @@ class Table:
         if not self.spec.partition_date:
             return Staged(rows.schema, {UNDATED: [folder]}, buckets)
         names = _partition_folders(self.spark, path)
-        folders = {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}
-        return Staged(rows.schema, folders, buckets)
+        parts = [{_label(name).removesuffix(_AWAITED): [f"{folder}/{name}"]} for name in names]
+        return Staged(rows.schema, _joined(*parts), buckets)
+
+    def _set_apart(self, labelled: DataFrame, awaited: DataFrame, buckets: int) -> DataFrame:
+        keys = list(self.spec.keys)
+        dealt = awaited.select(keys).distinct().repartition(buckets, *keys)
+        marks = dealt.withColumn("_suffix", F.lit(_AWAITED)).hint("shuffle_hash")
+        marked = labelled.join(marks, keys, "left")
+        return marked.withColumn(_PART, F.concat_ws("", _PART, "_suffix")).select(labelled.columns)
 
     def _stored(self, partitions: Collection[str] | None = None) -> Staged:
         if not self.exists():
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         folders = self._current.folders
         if partitions is not None:
-            folders = {name: folders[name] for name in folders.keys() & partitions}
+            folders, _ = _split(folders, partitions)
         return Staged(StructType.fromJson(self._current.schema), folders, self.buckets)
 
     def _paths(self, staged: Staged) -> list[str]:
@@ -280,7 +307,7 @@ class Table:
         stored = self._stored() if self.exists() else replace(added[0], folders={})
         if any(new.schema.simpleString() != stored.schema.simpleString() for new in added):
             raise ValueError(f"The new rows do not have the columns of {self.path}")
-        kept = {name: stored.folders[name] for name in stored.folders.keys() - dropped}
+        _, kept = _split(stored.folders, dropped)
         folders = _joined(kept, *[new.folders for new in added])
         notes = {**self.progress, **(progress or {})}
         if not self.exists() or (folders, notes) != (stored.folders, self.progress):
@@ -324,6 +351,20 @@ def _file(version: int) -> str:
     return f"{version:08d}.json"
 
 
+def _label(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+def _split(folders: Folders, partitions: Collection[str]) -> tuple[Folders, Folders]:
+    """The folders of the named partitions or awaited parts, and all the others."""
+    named, others = {}, {}
+    for name, held in folders.items():
+        for folder in held:
+            side = named if name in partitions or _label(folder) in partitions else others
+            side.setdefault(name, []).append(folder)
+    return named, others
+
+
 def _joined(*parts: Folders) -> Folders:
     names = sorted({name for part in parts for name in part})
     return {name: [folder for part in parts for folder in part.get(name, ())] for name in names}

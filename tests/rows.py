@@ -88,6 +88,11 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in table.to_pylist()]
 
 
+def rows_written(folder: Path | str) -> int:
+    """The number of rows in all Parquet files under a folder, replaced ones included."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 def _arrow_table(table: schemas.RawTable, rows: Iterable[Sequence]) -> pa.Table:
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()})
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)

@@ -9,7 +9,7 @@ from ledgerloom.core.jobs import fact_trades_merge
 from ledgerloom.plans.jobs import scheduled_load_tests
 from ledgerloom.sources.schemas import TRADE_BATCHES
 from tests.compare import assert_matches_definition
-from tests.rows import deliver, trade, tuples, write_source
+from tests.rows import deliver, rows_written, trade, tuples, write_source
 
 
 def batch(day, trade_id, user):
@@ -38,6 +38,19 @@ def test_each_load_is_judged_as_it_stood(spark, source, warehouse):
     assert tuples(warehouse.read("failed_fact_user_id_known"), "trade_id") == [("t2",)]
 
 
+def test_trades_that_no_load_corrects_are_written_once(any_spark, tmp_path, warehouse):
+    source = write_source(
+        tmp_path / "many",
+        raw_trades=[trade(f"t{n}", "2025-01-01") for n in range(100)],
+        raw_trade_batches=[batch(day, f"t{day}", "stranger") for day in (2, 3)],
+        raw_users=[("u1", "ID", None)],
+    )
+    outcomes = scheduled_load_tests(any_spark, source, warehouse.root)
+    assert history(outcomes, "fact_user_id_known") == [(0, 100, 0), (1, 100, 1), (2, 100, 2)]
+    # Besides the first load: two corrections, and one copy of the trade that awaits the second.
+    assert rows_written(f"{warehouse.root}/fact_trades") == 103
+
+
 @pytest.mark.parametrize("loads_on_record", [1, 2])
 def test_a_restart_loses_and_repeats_no_outcome(
     spark, source, warehouse, stop_before_publishing, loads_on_record
