@@ -117,6 +117,6 @@ def _merge_daily(
 ) -> DataFrame:
     raw = RawSource(spark, source)
     loader = FactLoader(Warehouse(spark, target), product)
-    loader.load(raw, run_time)
+    loader.load(raw, run_time, loader.awaited_batches(raw))
     loader.load_batches(raw, one_by_one=True)
     return loader.table.read()

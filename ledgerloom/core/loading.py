@@ -66,11 +66,17 @@ class FactLoader:
         delivery = source.unseen(self.product.batches, self.table.progress)
         if not delivery.is_new:
             return
-        steps = [batches := delivery.rows]
-        if one_by_one:
-            steps = [batches.where(F.col("batch_date") == day) for day in batch_dates(batches)]
-        for step in steps:
-            self.merge_batches(step, delivery.files if step is steps[-1] else None)
+        batches, batch_date = delivery.rows, F.col("batch_date")
+        if not one_by_one:
+            self.merge_batches(batches, delivery.files)
+            return
+        days = batch_dates(batches)
+        for day in days:
+            due = batches.where(batch_date == day)
+            if day == days[-1]:
+                self.merge_batches(due, delivery.files)
+            else:
+                self.merge_batches(due, awaited=batches.where(batch_date > day))
 
     def merge_batches(
         self, batches: DataFrame, progress: Progress | None = None, awaited: DataFrame | None = None

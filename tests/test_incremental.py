@@ -21,7 +21,7 @@ from ledgerloom.sources.raw import RawSource, SchemaError
 from ledgerloom.sources.schemas import RAW_TRADES, TRADE_BATCHES, USER_EXTRACTS
 from ledgerloom.storage.tables import Warehouse
 from tests.compare import assert_matches_definition, assert_same_rows
-from tests.rows import at, deliver, trade, tuples, write_source
+from tests.rows import at, deliver, rows_written, trade, tuples, write_source
 
 
 def versions(warehouse: Warehouse) -> dict[str, int]:
@@ -42,6 +42,30 @@ def test_a_stopped_fact_merge_finishes_its_batches_on_restart(
     assert_matches_definition(merged, "fact_trades_merge", awkward_source)
 
 
+@pytest.mark.parametrize("loaded_earlier", [False, True])
+def test_a_backlog_copies_the_fact_at_most_once(any_spark, tmp_path, warehouse, loaded_earlier):
+    held = [trade(f"t{n}", ["2025-01-05", "2025-02-05", None][n % 3]) for n in range(150)]
+    source = write_source(tmp_path / "raw", raw_trades=held)
+    if loaded_earlier:
+        core.fact_trades_merge(any_spark, source, warehouse.root)
+    # Every batch takes a trade from each partition, and moves t0 and a new trade once more.
+    batches = [
+        (*trade(f"t{n}", f"2025-0{day - 1}-09", updated=f"2025-04-0{day}"), date(2025, 4, day))
+        for day in (2, 3, 4)
+        for n in (0, 999, 3 * day, 3 * day + 1, 3 * day + 2)
+    ]
+    stale = (*trade("t1", "2025-01-01"), date(2025, 4, 4))
+    deliver(source, TRADE_BATCHES, [*batches, stale])
+
+    merged = core.fact_trades_merge(any_spark, source, warehouse.root)
+
+    assert_matches_definition(merged, "fact_trades_merge", source)
+    table = warehouse.table(TRADES.table)
+    assert rows_written(table.path) <= len(held) * (1 + loaded_earlier) + 2 * len(batches)
+    recent = merged.where(F.col("event_ts_utc") >= at("2025-02-01"))
+    assert tuples(table.read(date(2025, 2, 1)), "trade_id") == tuples(recent, "trade_id")
+
+
 def test_grown_inputs_are_merged_again_and_ranked_by_their_raw_text(any_spark, tmp_path):
     first = [trade("t1", "2025-01-01", price="9"), trade("t2", "2025-01-01", status="filled")]
     # As text, '10' is less than '9' and 'PENDING' less than 'filled', so both rivals lose.
