@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.compliance import thresholds
+from ledgerloom.core.activity import condensed_before
 from ledgerloom.core.facts import stamped
 from ledgerloom.core.ledger import Ledger
 from ledgerloom.core.products import PRODUCTS, TRADES, Product
@@ -36,13 +37,25 @@ class RefreshMode(StrEnum):
 
 
 class Run:
-    """The inputs of one run, and the daily totals that several of its marts share."""
+    """The inputs of one run, and the daily totals that several of its marts share.
 
-    def __init__(self, ledger: Ledger, time: datetime):
+    A run that refreshes both cohort marts should ``share_events`` between them as well.
+    """
+
+    def __init__(self, ledger: Ledger, time: datetime, share_events: bool = False):
         self.ledger = ledger
         self.time = time
         self.user_days = _once(lambda: summaries.user_days(ledger.trades, ledger.unique_ids))
         self.token_days = _once(lambda: concentration.token_days(ledger.trades))
+        self._share_events = share_events
+        self._condensed: dict[date, Callable[[], DataFrame]] = {}
+
+    def events(self, since: date | None) -> DataFrame:
+        """The events, or as much of them as the cohorts from a date on depend on."""
+        if since is None or not self._share_events:
+            return self.ledger.events
+        condensed = _once(lambda: condensed_before(self.ledger.events, since))
+        return self._condensed.setdefault(since, condensed)()
 
 
 @dataclass(frozen=True)
@@ -121,12 +134,12 @@ def _token_concentration(period: Period) -> Mart:
 
 
 def _retention(run: Run, since: date | None = None) -> DataFrame:
-    rows = retention.user_retention(run.ledger.events, run.ledger.users, run.ledger.tokens, since)
+    rows = retention.user_retention(run.events(since), run.ledger.users, run.ledger.tokens, since)
     return stamped(rows, run.time, "loaded_at")
 
 
 def _funnel(run: Run, since: date | None = None) -> DataFrame:
-    rows = funnel.funnel_by_first_transfer(run.ledger.events, run.ledger.users, since=since)
+    rows = funnel.funnel_by_first_transfer(run.events(since), run.ledger.users, since=since)
     return stamped(rows, run.time)
 
 

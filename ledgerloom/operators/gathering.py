@@ -31,10 +31,10 @@ def gathered(
 def _hot_keys(keys: DataFrame, key: str) -> DataFrame | None:
     if fits_broadcast(keys):
         return None
-    # Counting every key would shuffle them all. These candidates miss none with a large share.
-    candidates = keys.freqItems([key], 1 / MAX_HOT_KEYS).toDF("items")
-    candidates = F.broadcast(candidates.select(F.explode("items").alias(key)))
-    counts = with_keys(keys, candidates, [key]).groupBy(key).agg(F.count("*").alias("_rows"))
+    # Counting every key would shuffle them all. This sketch misses none with a large share, and
+    # its estimates only choose the way that a key's rows take, never their result.
+    frequent = F.expr(f"approx_top_k(`{key}`, {MAX_HOT_KEYS}, {MAX_HOT_KEYS})")
+    counts = keys.select(F.inline(frequent)).toDF(key, "_rows")
     hot, measured = materialize_with(
         counts.where(F.col("_rows") >= MIN_HOT_ROWS), keys=F.count("*")
     )

@@ -3,7 +3,7 @@
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.core.facts import stamped
@@ -36,7 +36,18 @@ def build(warehouse: Warehouse, source: str, run_time: datetime) -> Outcome:
 
 
 def row_counts(warehouse: Warehouse) -> dict[str, int]:
-    """The number of rows read back from each of the warehouse's facts and marts."""
-    rows = [warehouse.read(name).select(F.lit(name).alias("name")) for name in LAYERS]
-    counts = reduce(DataFrame.union, rows).groupBy("name").count()
-    return dict.fromkeys(LAYERS, 0) | dict(counts.collect())
+    """The number of rows in each of the warehouse's facts and marts, read back from its files."""
+    stored = Warehouse(_counting_session(warehouse.spark), warehouse.root)
+    counts = [stored.read(name).select(F.lit(name), F.count("*")) for name in LAYERS]
+    # Files without rows report nothing, so the count of an empty table comes as null.
+    return {name: rows or 0 for name, rows in reduce(DataFrame.union, counts).collect()}
+
+
+def _counting_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session that adds up the row counts in Parquet footers instead of scanning."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.sources.useV1SourceList", "")
+    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return session

@@ -9,7 +9,7 @@ from ledgerloom.core.facts import stamped
 from ledgerloom.core.ledger import StoredLedger
 from ledgerloom.core.loading import FactLoader
 from ledgerloom.core.products import Product
-from ledgerloom.marts.catalog import MARTS, RETENTION, RUN_TIME_NOTE, Mart, RefreshMode, Run
+from ledgerloom.marts.catalog import FUNNEL, MARTS, RETENTION, RUN_TIME_NOTE, Mart, RefreshMode, Run
 from ledgerloom.marts.retention import ACTIVE_USERS, RETENTION_KEYS, retention_changes
 from ledgerloom.plans.layers import write_layers
 from ledgerloom.storage.merge import upsert
@@ -34,7 +34,7 @@ def refresh(
     older than the one it holds.
     """
     ledger = StoredLedger(warehouse, source)
-    run = Run(ledger, run_time)
+    run = Run(ledger, run_time, share_events=RETENTION in marts and FUNNEL in marts)
     lists = {table.name: table for mart in marts for table in mart.lists}
     list_files = {name: ledger.raw.files(table) for name, table in lists.items()}
 

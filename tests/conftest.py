@@ -1,5 +1,6 @@
 """Sessions and raw tables shared by all tests."""
 
+import json
 import os
 from contextlib import contextmanager
 
@@ -72,6 +73,37 @@ def stop_before_publishing():
     return stopping
 
 
+@pytest.fixture
+def rows_read(spark, tmp_path_factory):
+    """Runs a step and returns the number of rows that its tasks read, by Spark's event log."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+
+    def measure(step) -> int:
+        folder = tmp_path_factory.mktemp("events")
+        settings = context.getConf().set("spark.eventLog.compress", "false")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "step",
+            context.applicationAttemptId(),
+            jvm.java.net.URI(folder.as_uri()),
+            settings.set("spark.eventLog.rolling.enabled", "false"),
+            context.hadoopConfiguration(),
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            step()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "step").read_text().strip().split("\n"))
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+        return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def sample_source():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
