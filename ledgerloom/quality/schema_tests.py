@@ -1,8 +1,9 @@
 """The five declared tests on staged trades and the trade fact."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from ledgerloom.core.products import TRADES
 from ledgerloom.core.staging import stage_trades
 from ledgerloom.operators.assertions import accepted_values, not_null, relationships, unique
 from ledgerloom.sources.schemas import RAW_TRADES
+from ledgerloom.storage.scratch import materialize_with
 
 
 @dataclass(frozen=True)
@@ -22,7 +24,29 @@ class SchemaTest:
     name: str
     column: str
     rows: DataFrame
-    failing_rows: DataFrame
+    assertion: Callable[..., DataFrame]
+    arguments: Sequence[Any]
+
+    @property
+    def compares_rows(self) -> bool:
+        """Whether a row's fate depends on other rows, rather than on its own value alone."""
+        return self.assertion is unique
+
+    @cached_property
+    def failing_rows(self) -> DataFrame:
+        """What fails the test among the rows that it sees."""
+        return self.failing(self.rows)
+
+    def failing(self, rows: DataFrame) -> DataFrame:
+        """What fails the test among any rows that have its column."""
+        return self.assertion(rows, self.column, *self.arguments)
+
+
+class Counts(NamedTuple):
+    """How many rows a test saw, and how many failures it found."""
+
+    rows: int
+    failures: int
 
 
 @dataclass(frozen=True)
@@ -31,7 +55,12 @@ class Outcome:
 
     rows_tested: Mapping[str, int]
     failures: Mapping[str, int]
-    failing_rows: Mapping[str, DataFrame]
+    tests: Sequence[SchemaTest]
+
+    @property
+    def failing_rows(self) -> dict[str, DataFrame]:
+        """The rows that fail each test."""
+        return {test.name: test.failing_rows for test in self.tests}
 
     @property
     def passed(self) -> bool:
@@ -55,25 +84,19 @@ def declared_tests(ledger: Ledger, *later_trades: DataFrame) -> list[SchemaTest]
         "fact_user_id_known": (relationships, fact, "user_id", ledger.users, "user_id"),
     }
     return [
-        SchemaTest(name, column, rows, assertion(rows, column, *arguments))
+        SchemaTest(name, column, rows, assertion, arguments)
         for name, (assertion, rows, column, *arguments) in declared.items()
     ]
 
 
 def run_schema_tests(ledger: Ledger, *later_trades: DataFrame) -> Outcome:
-    """Run all tests as one Spark query; a failing test does not stop the others."""
+    """Run all tests; a failing test does not stop the others."""
     tests = declared_tests(ledger, *later_trades)
-    counts = [
-        test.failing_rows.agg(F.count("*").alias("failures")).select(
-            F.lit(test.name), test.rows.agg(F.count("*")).scalar(), "failures"
-        )
-        for test in tests
-    ]
-    results = reduce(DataFrame.union, counts).collect()
+    counts = _count(tests)
     return Outcome(
-        {name: rows for name, rows, _ in results},
-        {name: failures for name, _, failures in results},
-        {test.name: test.failing_rows for test in tests},
+        {test.name: counts[test.name].rows for test in tests},
+        {test.name: counts[test.name].failures for test in tests},
+        tests,
     )
 
 
@@ -89,3 +112,31 @@ def failing_values(ledger: Ledger) -> DataFrame:
         )
         reports.append(values.agg(rows.alias("row_count")))
     return reduce(DataFrame.unionByName, reports)
+
+
+def _count(tests: Sequence[SchemaTest]) -> dict[str, Counts]:
+    """Tests that judge each row by its own value share one pass over their table, its tally."""
+    sizes, found = {}, []
+    for rows in dict.fromkeys(test.rows for test in tests):
+        of_table = [test for test in tests if test.rows is rows]
+        tally, measured = materialize_with(_tally(rows, of_table), size=F.sum("row_count"))
+        for test in of_table:
+            sizes[test.name] = measured["size"] or 0
+            if test.compares_rows:
+                found.append(test.failing_rows.select(F.lit(test.name), F.lit(1)))
+            else:
+                found.append(test.failing(tally).select(F.lit(test.name), "row_count"))
+    totals = reduce(DataFrame.union, found).toDF("name", "failures").groupBy("name").sum("failures")
+    failures = dict(totals.collect())
+    return {name: Counts(size, failures.get(name, 0)) for name, size in sizes.items()}
+
+
+def _tally(rows: DataFrame, tests: Sequence[SchemaTest]) -> DataFrame:
+    """The ``row_count`` of each combination of tested values; to a null test, all are alike."""
+    values = {}
+    for test in tests:
+        if test.assertion is not_null:
+            values.setdefault(test.column, F.when(F.isnotnull(test.column), True))
+        elif not test.compares_rows:
+            values[test.column] = F.col(test.column)
+    return rows.withColumns(values).groupBy(*values).agg(F.count("*").alias("row_count"))

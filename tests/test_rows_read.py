@@ -2,12 +2,14 @@
 
 from datetime import date
 
+from ledgerloom.core.ledger import Ledger
 from ledgerloom.defaults import REFRESH_TIME, RUN_TIME
 from ledgerloom.marts.catalog import FUNNEL, RETENTION
 from ledgerloom.operators.gathering import gathered
 from ledgerloom.plans.build import row_counts
 from ledgerloom.plans.layers import LAYERS
 from ledgerloom.plans.refresh import refresh
+from ledgerloom.quality.schema_tests import run_schema_tests
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.tables import TableSpec
 from tests.compare import assert_matches_definition
@@ -16,6 +18,13 @@ from tests.rows import trade, transfer, write_source
 MANY = 2_000
 HISTORY = [trade(f"t{n}", "2025-01-01") for n in range(MANY)]
 USERS = [("u1", "ID", None), ("u2", "SG", None), ("u2", "SG", None), (None, "MY", None)]
+# Made up for the tests: rows that break the declared rules, or only seem to.
+BROKEN = [
+    *[trade(None, None, user="stranger", status="lost")] * 2,
+    *[trade("copied", "2025-01-01", user="stranger", status="")] * 3,
+    trade("anonymous", "2025-01-01", user=None, status=None),
+    trade("", "2025-01-01", user="u2", status=" filled "),
+]
 
 
 def test_hot_keys_are_found_in_one_pass_among_many_rare_ones(strained_spark, rows_read):
@@ -55,3 +64,20 @@ def test_the_cohort_marts_share_one_pass_in_a_refresh(tmp_path, warehouse, rows_
     assert rows_read(lambda: refresh(warehouse, source, REFRESH_TIME, marts=marts)) // MANY == 1
     for name in (mart.table.name for mart in marts):
         assert_matches_definition(warehouse.read(name), f"{name}_high_water", source)
+
+
+def test_the_schema_tests_share_their_passes(any_spark, tmp_path, rows_read):
+    source = write_source(tmp_path, raw_trades=HISTORY + BROKEN, raw_users=USERS)
+    ledger, outcomes = Ledger(any_spark, source), []
+
+    assert rows_read(lambda: outcomes.append(run_schema_tests(ledger))) // MANY == 3
+
+    (outcome,) = outcomes
+    assert list(outcome.rows_tested.values()) == [MANY + 7] * 3 + [MANY + 5] * 2
+    assert list(outcome.failures.values()) == [2, 1, 5, 0, 3]
+    assert {name: rows.count() for name, rows in outcome.failing_rows.items()} == outcome.failures
+
+
+def test_no_rows_pass_every_schema_test(any_spark, empty_source):
+    outcome = run_schema_tests(Ledger(any_spark, empty_source))
+    assert [*outcome.rows_tested.values(), *outcome.failures.values()] == [0] * 10
