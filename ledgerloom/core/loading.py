Stop rereading the history for every load of scheduled_load_tests

Symptom: scheduled_load_tests read 79.0 million rows to load and test 2.0 million trades in four loads.
Evidence: Each load scanned all raw trades and shuffled all their ids again, as did storing the failing rows, and each merge scanned the whole fact twice.
Fix: Reuse the run's earlier work: test the staged rows once and subtract what later batches added, and let merges look only at the rows set apart for them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1751 -> 1426 s, shuffle 3.99 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 9.24 -> 5.42 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 339 -> 339 MB; at 6 GB of input CPU 6613 -> 5725 s, shuffle 23.23 -> 19.60 GB, spill 0.00 -> 0.00 GB, read 55.95 -> 32.75 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 1 GB of input CPU 1875 -> 1678 s, shuffle 3.85 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 9.02 -> 5.29 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 372 -> 372 MB.

@@ -10,6 +10,7 @@ from ledgerloom.core.products import Product
 from ledgerloom.functions.times import utc_midnight
 from ledgerloom.operators.gathering import gathered
 from ledgerloom.sources.raw import RawSource
+from ledgerloom.storage.keys import without_keys
 from ledgerloom.storage.merge import stored_matches, upsert
 from ledgerloom.storage.sizes import estimated_bytes
 from ledgerloom.storage.tables import Progress, Table, Warehouse, bucket_count
@@ -33,7 +34,8 @@ class FactLoader:
     are new or have changed.
 
     Each step of a backlog can be given the ``awaited`` rows, those of the steps after it. That
-    changes no result, but the fact is then copied at most once rather than in every step.
+    changes no result, but the fact is then copied at most once rather than in every step. If the
+    backlog begins with the first load, its later steps also read only the rows set apart for them.
     """
 
     def __init__(self, warehouse: Warehouse, product: Product):
@@ -43,6 +45,8 @@ class FactLoader:
         self._kept_text = {
             name: f"_raw_{name}" for name in product.raw.columns if name not in product.unchanged
         }
+        # Rows whose ids are known to be stored in the table's awaited parts, or not at all.
+        self._set_apart: DataFrame | None = None
 
     def load(self, source: RawSource, run_time: datetime, awaited: DataFrame | None = None) -> None:
         """Merge the product's raw table. A fact that was built in full is replaced."""
@@ -101,12 +105,25 @@ class FactLoader:
             return
         if not is_merged(self.table):
             raise ValueError(f"{self.table.path} holds repeated ids; refresh it first")
-        with stored_matches(self.table, versions.select(self.product.id).distinct()) as contested:
+        within = self.table.awaited_parts() if self._are_set_apart(versions, awaited) else None
+        ids = versions.select(self.product.id).distinct()
+        with stored_matches(self.table, ids, within) as contested:
             held = self._as_delivered(contested).withColumn("is_stored", F.lit(True))
             rivals = held.unionByName(versions, allowMissingColumns=True)
             latest = self.product.latest(rivals, F.desc_nulls_last("is_stored"), F.asc(LOADED_AT))
             winners = self._as_facts(latest.where("is_stored IS NULL"))
-            upsert(self.table, winners, progress=progress, awaited=awaited)
+            upsert(self.table, winners, progress=progress, awaited=awaited, within=within)
+        self._set_apart = None if within is None else awaited
+
+    def _are_set_apart(self, versions: DataFrame, awaited: DataFrame | None) -> bool:
+        """Whether the step before awaited all these ids; a file that came since may hold others."""
+        if self._set_apart is None:
+            return False
+        key = self.product.id
+        ids = versions.select(key)
+        if awaited is not None:
+            ids = ids.union(awaited.select(key))
+        return without_keys(ids.distinct(), self._set_apart.select(key).distinct(), [key]).isEmpty()
 
     def _create(
         self, versions: DataFrame, progress: Progress | None, awaited: DataFrame | None
@@ -120,6 +137,7 @@ class FactLoader:
             buckets,
         )
         self.table.replace(self.table.stage(self._as_facts(latest), buckets, awaited), progress)
+        self._set_apart = awaited
 
     def _as_facts(self, latest: DataFrame) -> DataFrame:
         with_text = latest.withColumns({kept: F.col(raw) for raw, kept in self._kept_text.items()})

@@ -12,6 +12,7 @@ from ledgerloom.core.products import TRADES
 from ledgerloom.operators.literals import literal_rows
 from ledgerloom.parallel import concurrently
 from ledgerloom.quality.schema_tests import Outcome, run_schema_tests
+from ledgerloom.quality.staged_loads import StagedLoads
 from ledgerloom.storage.merge import upsert
 from ledgerloom.storage.tables import TableSpec, Warehouse
 
@@ -45,6 +46,7 @@ def load_and_test(warehouse: Warehouse, source: str, load_time: datetime) -> Out
     unseen = ledger.raw.unseen(TRADES.batches, loader.table.progress)
     if first < last and not unseen.is_new:
         raise ValueError(f"{loader.table.path} already holds batches that were never tested")
+    staged = StagedLoads(ledger, batches, loads[first:])
     for number, day in enumerate(loads[first:], first):
         so_far = F.col("batch_date") <= F.lit(day)
         if day and unseen.is_new:
@@ -53,18 +55,20 @@ def load_and_test(warehouse: Warehouse, source: str, load_time: datetime) -> Out
                 loader.merge_batches(unseen.rows.where(due), unseen.files)
             else:
                 loader.merge_batches(unseen.rows.where(due), awaited=unseen.rows.where(~so_far))
-        outcome = run_schema_tests(ledger, batches.where(so_far).drop("batch_date"))
+        outcome = run_schema_tests(
+            ledger, batches.where(so_far).drop("batch_date"), known=staged.counts[day]
+        )
         if number == last:
-            _store_failing_rows(warehouse, outcome)
+            _store_failing_rows(warehouse, outcome.failing_rows | staged.failing_rows)
         report = _report(warehouse.spark, number, day, outcome)
         upsert(outcomes, report, progress={_TESTED_NOTE: labels[: number + 1]})
     return outcome
 
 
-def _store_failing_rows(warehouse: Warehouse, outcome: Outcome) -> None:
+def _store_failing_rows(warehouse: Warehouse, failing_rows: dict[str, DataFrame]) -> None:
     writes = [
         partial(warehouse.store, TableSpec(f"failed_{name}"), rows)
-        for name, rows in outcome.failing_rows.items()
+        for name, rows in failing_rows.items()
     ]
     concurrently(warehouse.spark, *writes)
 

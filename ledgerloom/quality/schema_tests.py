@@ -27,6 +27,11 @@ class SchemaTest:
     assertion: Callable[..., DataFrame]
     arguments: Sequence[Any]
 
+    @property
+    def is_staged(self) -> bool:
+        """Whether the test sees the delivered rows, rather than the fact."""
+        return self.name.startswith("stg_")
+
     @property
     def compares_rows(self) -> bool:
         """Whether a row's fate depends on other rows, rather than on its own value alone."""
@@ -89,10 +94,13 @@ def declared_tests(ledger: Ledger, *later_trades: DataFrame) -> list[SchemaTest]
     ]
 
 
-def run_schema_tests(ledger: Ledger, *later_trades: DataFrame) -> Outcome:
-    """Run all tests; a failing test does not stop the others."""
-    tests = declared_tests(ledger, *later_trades)
-    counts = _count(tests)
+def run_schema_tests(
+    ledger: Ledger, *later_trades: DataFrame, known: Mapping[str, Counts] | None = None
+) -> Outcome:
+    """Run all tests whose counts are not ``known``; a failing test does not stop the others."""
+    tests, counts = declared_tests(ledger, *later_trades), dict(known or {})
+    if due := [test for test in tests if test.name not in counts]:
+        counts |= _count(due)
     return Outcome(
         {test.name: counts[test.name].rows for test in tests},
         {test.name: counts[test.name].failures for test in tests},

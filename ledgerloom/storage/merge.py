@@ -1,6 +1,6 @@
 """Keyed changes to stored tables. Each is published in one step and can be repeated safely."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
 
@@ -24,6 +24,7 @@ def upsert(
     null_safe: bool = True,
     progress: Progress | None = None,
     awaited: DataFrame | None = None,
+    within: Collection[str] | None = None,
 ) -> None:
     """Replace stored rows that have the key of a new row, insert the others and keep the rest.
 
@@ -31,6 +32,7 @@ def upsert(
     ``deleting`` go in the same step. Only the partitions that are hit are copied. Without
     ``null_safe``, keys with a null never match, as in SQL, and every run inserts them again.
     Naming the ``awaited`` keys of upserts that will follow spares those most of their copying.
+    Keys that move are looked for in all partitions, unless they are known to lie ``within`` some.
     """
     staged = table.stage_addition(rows, awaited)
     if not table.exists():
@@ -38,7 +40,9 @@ def upsert(
         return
     leaving, hit = table.rows_of(staged).select(*table.spec.keys), set(staged.folders)
     if hit and table.spec.keys_move:
-        hit = table.partitions_holding(lambda held: _join_stored(table, held, leaving, "left_semi"))
+        hit = table.partitions_holding(
+            lambda held: _join_stored(table, held, leaving, "left_semi"), within
+        )
     if deleting is not None:
         hit |= table.partitions_of(deleting)
         leaving = leaving.unionByName(deleting.select(*table.spec.keys))
@@ -52,9 +56,11 @@ def upsert(
 
 
 @contextmanager
-def stored_matches(table: Table, keys: DataFrame) -> Iterator[DataFrame]:
+def stored_matches(
+    table: Table, keys: DataFrame, within: Collection[str] | None = None
+) -> Iterator[DataFrame]:
     """The stored rows that have one of some distinct keys, for use inside the block."""
-    with table.scan_for_join() as held:
+    with table.scan_for_join(within) as held:
         yield _join_stored(table, held, keys, "left_semi")
 
 

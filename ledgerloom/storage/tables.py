@@ -147,9 +147,15 @@ class Table:
         with read_buckets(self.spark, stored.schema, paths, self.spec.keys, stored.buckets) as held:
             yield held.drop(FOLDER)
 
-    def partitions_holding(self, pick: Callable[[DataFrame], DataFrame]) -> set[str]:
+    def awaited_parts(self) -> set[str]:
+        """The parts of partitions in which the rows of awaited keys have been set apart."""
+        return {_label(folder) for folder in self._used_folders() if folder.endswith(_AWAITED)}
+
+    def partitions_holding(
+        self, pick: Callable[[DataFrame], DataFrame], within: Collection[str] | None = None
+    ) -> set[str]:
         """The partitions, or just their awaited parts, in which ``pick(stored rows)`` lie."""
-        stored = self._stored()
+        stored = self._stored(within)
         if not (stored.buckets and stored.folders and self.spec.partition_date):
             return self.partitions_of(pick(self.rows_of(stored)))
         paths = self._paths(stored)

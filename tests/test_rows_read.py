@@ -2,18 +2,25 @@
 
 from datetime import date
 
+import pytest
+from pyspark.sql import functions as F
+
 from ledgerloom.core.ledger import Ledger
+from ledgerloom.core.loading import FactLoader
+from ledgerloom.core.products import TRADES
 from ledgerloom.defaults import REFRESH_TIME, RUN_TIME
 from ledgerloom.marts.catalog import FUNNEL, RETENTION
 from ledgerloom.operators.gathering import gathered
 from ledgerloom.plans.build import row_counts
+from ledgerloom.plans.jobs import scheduled_load_tests
 from ledgerloom.plans.layers import LAYERS
 from ledgerloom.plans.refresh import refresh
 from ledgerloom.quality.schema_tests import run_schema_tests
+from ledgerloom.sources.raw import RawSource
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.tables import TableSpec
 from tests.compare import assert_matches_definition
-from tests.rows import trade, transfer, write_source
+from tests.rows import trade, transfer, tuples, write_source
 
 MANY = 2_000
 HISTORY = [trade(f"t{n}", "2025-01-01") for n in range(MANY)]
@@ -81,3 +88,39 @@ def test_the_schema_tests_share_their_passes(any_spark, tmp_path, rows_read):
 def test_no_rows_pass_every_schema_test(any_spark, empty_source):
     outcome = run_schema_tests(Ledger(any_spark, empty_source))
     assert [*outcome.rows_tested.values(), *outcome.failures.values()] == [0] * 10
+
+
+def test_a_tested_load_adds_one_pass_over_the_history(spark, tmp_path, warehouse, rows_read):
+    ids = {2: ["t1", "slow", "copied", None], 3: ["t1", "twin", "twin"], 5: ["slow", "t2", None]}
+    batches = [
+        (*trade(name, "2025-02-01", user="stranger", status=f"step {day}"), date(2025, 4, day))
+        for day, names in ids.items()
+        for name in names
+    ]
+    source = write_source(
+        tmp_path / "raw", raw_trades=HISTORY + BROKEN, raw_trade_batches=batches, raw_users=USERS
+    )
+
+    passes = rows_read(lambda: scheduled_load_tests(spark, source, warehouse.root)) // MANY
+
+    # One for the first load, four for the staged tests and two for the fact's failing rows.
+    assert passes <= 7 + len([None, *ids])
+    assert_matches_definition(warehouse.read("load_test_outcomes"), "scheduled_load_tests", source)
+    repeated = dict(tuples(warehouse.read("failed_stg_trade_id_unique")))
+    assert repeated == {"copied": 4, "slow": 2, "t1": 3, "t2": 2, "twin": 2}
+
+
+@pytest.mark.parametrize("first_id", ["t0", "new"])
+def test_ids_that_were_not_awaited_still_replace_their_rows(spark, tmp_path, warehouse, first_id):
+    ids = {2: first_id, 3: "t1"}
+    rows = [(*trade(name, "2025-02-01"), date(2025, 4, day)) for day, name in ids.items()]
+    source = write_source(tmp_path / "raw", raw_trades=HISTORY[:3], raw_trade_batches=rows)
+    raw, loader = RawSource(spark, source), FactLoader(warehouse, TRADES)
+    first, late = (raw.read(TRADES.batches).where(F.day("batch_date") == day) for day in ids)
+
+    loader.load(raw, RUN_TIME, awaited=first)
+    loader.merge_batches(first, awaited=first)
+    loader.merge_batches(first, awaited=late)
+    loader.merge_batches(late)
+
+    assert_matches_definition(loader.table.read(), "fact_trades_merge", source)
